@@ -58,8 +58,9 @@ def answer_searches(requests: DataFrame, products: DataFrame) -> DataFrame:
     matches = _match_terms(uses.select("term").distinct(), products, gram_lengths)
     shelved = materialize(keep_matching(_possible_shelves(matches, layouts), uses, SHELF))
     shelf_sizes = shelved.groupBy(SHELF).count()
-    totals = lookup(uses, shelf_sizes, SHELF).groupBy("listing")
-    totals = totals.agg(or_zero(F.sum("count")).alias("total_items"))
+    sized = lookup(uses, shelf_sizes, SHELF, "inner")
+    totals = sized.groupBy("listing").agg(F.sum("count").alias("total_items"))
+    counted = materialize(listings.join(totals, "listing", "left").fillna(0, "total_items"))
 
     depths = uses.groupBy(*SHELF, *SORT).agg(F.max("depth").alias("depth"))
     leaders = _leading(lookup(shelved, depths, SHELF, "inner"), [*SHELF, *SORT], deepest)
@@ -69,7 +70,7 @@ def answer_searches(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     page_key = ["listing", "page_size", "last_rank"]
-    asked = lookup(searches, materialize(listings.join(totals, "listing")), ["selection", *SORT])
+    asked = lookup(searches, counted, ["selection", *SORT])
     first_rank = F.col("last_rank") - F.col("page_size") + 1
     ranks = F.sequence(first_rank, F.least("last_rank", "total_items"))
     pages = (

@@ -7,7 +7,13 @@ after the shop's tables, and may read the shared statements below as if those we
 import re
 from pathlib import Path
 
-SHARED_STATEMENTS = ("json_variants", "webhook_deliveries", "webhook_events", "checked_carts")
+SHARED_STATEMENTS = (
+    "json_variants",
+    "checked_carts",
+    "sellable_catalog",
+    "webhook_deliveries",
+    "webhook_events",
+)
 
 
 def statement(name: str) -> str:

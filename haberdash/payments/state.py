@@ -25,6 +25,11 @@ STATUS_AFTER = {CHECKOUT: "pending", SUCCESS: "processing", FAILURE: "cancelled"
 PAYMENT_STATUS_AFTER = {CHECKOUT: "authorized", SUCCESS: "paid", FAILURE: "failed"}
 
 
+def stored_intents(orders: DataFrame) -> DataFrame:
+    """The order_number and payment `intent` of the stored orders."""
+    return orders.select("order_number", F.col("payment_data.payment_intent_id").alias("intent"))
+
+
 def named_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
     """The stored orders whose number the events name; of several, the one with the lowest id."""
     named = keep_matching(orders, events, "order_number").select(
@@ -59,14 +64,16 @@ def assign_events(events: DataFrame, orders: DataFrame) -> DataFrame:
         "intent",
         "email",
     )
-    origins = materialize(union_all([named_orders(orders, events), created]))
+    unnumbered = F.col("order_number").isNull()
+    reached_by_intent = keep_matching(stored_intents(orders), events.filter(unnumbered), "intent")
+    stored = named_orders(orders, union_all([events, reached_by_intent]))
+    origins = materialize(union_all([stored, created]))
     holders = _intent_holders(events, origins)
     by_number = origins.select(F.col("order_number").alias("target"), F.struct("*").alias("order"))
     targeted = events.join(holders, "seq", "left").withColumn(
         "target", F.coalesce("order_number", "holder")
     )
 
-    unnumbered = F.col("order_number").isNull()
     known = F.col("order").isNotNull() & ~is_true(F.col("order.created_seq") >= F.col("seq"))
     reason = first_match(
         (unnumbered & ~is_kind(SUCCESS), "no_number"),

@@ -23,6 +23,7 @@ from haberdash.payments.state import (
     merge_states,
     order_states,
     payment_notices,
+    stored_intents,
 )
 from haberdash.sources.storage import materialize
 from haberdash.sources.text_files import as_json_lines
@@ -230,10 +231,7 @@ def _payment_scopes(batch: MicroBatch) -> tuple[DataFrame | None, DataFrame | No
     if batch.is_first:
         return None, None
     history, touched = batch.history, materialize(_touched(batch).drop("body"))
-    intent = F.col("payment_data.payment_intent_id").alias("intent")
-    links = history.select("order_number", "intent").unionByName(
-        batch.shop.orders.select("order_number", intent)
-    )
+    links = history.select("order_number", "intent").unionByName(stored_intents(batch.shop.orders))
 
     def widen(known: DataFrame, by: DataFrame) -> DataFrame:
         return batch.scope(union_all([known, in_scope(links, by)]), known.columns)
