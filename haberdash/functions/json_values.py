@@ -12,9 +12,10 @@ from haberdash.functions.values import column
 
 def parse(text: Column | str) -> Column:
     """One JSON document as a VARIANT; null if it is unreadable or followed by other text."""
-    # The parser stops after the first value, so enclose the text to make it read to the end.
-    enclosed = F.concat(F.lit('{"document":'), column(text), F.lit("}"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$.document", "variant")
+    # The parser stops after the first value. Enclosed in an object, the text has to be read to its
+    # end; nested this deep, stray closing brackets in it cannot end that object early either.
+    enclosed = F.concat(F.lit('[{"a":[{"a":'), column(text), F.lit("}]}]"))
+    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].a[0].a", "variant")
 
 
 def member(value: Column, path: str) -> Column:

@@ -8,8 +8,9 @@ The sort order must be unique within a group. Results are backed by a scratch ta
 cheap to use several times and do not change when tasks are retried.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,34 +72,16 @@ def with_running(
         )
     )
 
-    closing = [each.merge(F.col(name), each.value).alias(name) for name, each in aggregates.items()]
-    ends = local.groupBy("_slice").agg(
-        F.min("_group").alias("opening_group"),
-        F.max("_group").alias("closing_group"),
-        F.max_by(F.struct(*closing), F.struct("_group", "_place")).alias("closing"),
-    )
-    both_ends = F.posexplode(F.array("opening_group", "closing_group")).alias("end", "_group")
-    earlier_ends = _earlier(["_group"], ["_slice", "end"])
-    carried = [
-        running.aggregate(F.when(F.col("end") == 1, F.col("closing")[name]))
-        .over(earlier_ends)
-        .alias(name)
-        for name, running in aggregates.items()
-    ]
-    carries = (
-        ends.select("_slice", "closing", both_ends)
-        .select("_slice", "_group", "end", F.struct(*carried).alias("_carry"))
-        .filter(F.col("end") == 0)
-        .drop("end")
-    )
-
-    merged = {
-        name: running.merge(F.col("_carry")[name], F.col(name))
-        for name, running in aggregates.items()
-    }
-    # One row per slice, and slices number at most spark.sql.shuffle.partitions.
-    joined = local.join(F.broadcast(carries), ["_slice", "_group"], "left")
-    return joined.withColumns(merged).drop("_slice", "_group", "_place", "_carry")
+    # Each slice writes its own files, so a single file means that there is nothing to carry over.
+    if len(local.inputFiles()) > 1:
+        # One row per slice, and slices number at most spark.sql.shuffle.partitions.
+        carries = F.broadcast(materialize(_carries(local, aggregates)))
+        local = local.join(carries, ["_slice", "_group"], "left")
+        carried = {name: F.col("_carry")[name] for name in aggregates}
+    else:
+        carried = dict.fromkeys(aggregates, F.lit(None))
+    merged = {name: each.merge(carried[name], F.col(name)) for name, each in aggregates.items()}
+    return local.withColumns(merged).drop("_slice", "_group", "_place", "_carry")
 
 
 def number_rows(
@@ -115,15 +98,35 @@ def number_rows(
         .sortWithinPartitions(*order_by)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    sizes = dict(local.groupBy("_slice").count().collect())
-    starts = [1]
-    for index in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(index, 0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_slice")]
+    start = F.lit(1)
+    if len(local.inputFiles()) > 1:
+        sizes = dict(local.groupBy("_slice").count().collect())
+        starts = accumulate((sizes.get(each, 0) for each in range(max(sizes))), initial=1)
+        start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_slice")]
     place = F.col("_row").bitwiseAND((1 << _ROW_BITS) - 1)
     return local.withColumn(name, start + place).drop("_slice", "_row")
 
 
+def _carries(local: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+    """Per slice, what earlier slices have aggregated for the group that it opens with."""
+    closing = [each.merge(F.col(name), each.value).alias(name) for name, each in aggregates.items()]
+    ends = local.groupBy("_slice").agg(
+        F.array(F.min("_group"), F.max("_group")).alias("groups"),
+        F.max_by(F.struct(*closing), F.struct("_group", "_place")).alias("closing"),
+    )
+    is_closing, earlier_ends = F.col("end") == 1, _earlier(["_group"], ["_slice", "end"])
+    carried = [
+        each.aggregate(F.when(is_closing, F.col("closing")[name])).over(earlier_ends).alias(name)
+        for name, each in aggregates.items()
+    ]
+    return (
+        ends.select("_slice", "closing", F.posexplode("groups").alias("end", "_group"))
+        .select("_slice", "_group", "end", F.struct(*carried).alias("_carry"))
+        .filter(~is_closing)
+        .drop("end")
+    )
+
+
 def _earlier(partition_by: Sequence[str], order_by: Order):
     window = Window.partitionBy(*partition_by).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -115,7 +115,7 @@ def resync_provider(run: Changeover, shop: Shop) -> StageResult:
         "price": plan_prices(shop.products, shop.variant_rows, objects),
     }
     figures = (_tally(plan, F.concat(F.lit(f"{name}_"), "action")) for name, plan in plans.items())
-    tables = {f"provider_{name}_actions": plan for name, plan in plans.items()}
+    tables = {f"changeover_{name}_actions": plan for name, plan in plans.items()}
     return StageResult(union_all(figures), tables)
 
 

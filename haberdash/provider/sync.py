@@ -136,6 +136,12 @@ def plan_coupons(codes: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def dated_plan(plan: DataFrame, run_date: date) -> Output:
+    """A plan as one day of a dated table. Appending it replaces an earlier plan of that day."""
+    dated = plan.withColumn("run_date", F.lit(run_date))
+    return Output(dated, partition_by=["run_date"], edition=run_date.isoformat())
+
+
 def provider_product_sync(
     spark: SparkSession,
     data_dir: str,
@@ -147,12 +153,9 @@ def provider_product_sync(
     """Plan the day's catalog sync: which products to create or update at the provider."""
     shop = Shop.open(spark, data_dir)
     plan = materialize(plan_products(shop.products, shop.provider_objects, max_products))
-    dated = plan.withColumn("run_date", F.lit(run_date))
-    tables = {
-        "provider_product_actions": Output(dated, partition_by=["run_date"]),
-        "provider_product_actions_summary": _count_actions(plan, "create", "update"),
-    }
-    return shop.publish(output_dir, tables).table("provider_product_actions").drop("run_date")
+    summary = {"provider_product_actions_summary": _count_actions(plan, "create", "update")}
+    shop.publish(output_dir, summary, {"provider_product_actions": dated_plan(plan, run_date)})
+    return plan
 
 
 def provider_price_sync(

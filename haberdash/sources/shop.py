@@ -30,13 +30,17 @@ CONCURRENT_WRITES = 8
 
 @dataclass(frozen=True)
 class Output:
-    """Rows to publish, with a file layout other than unpartitioned Parquet."""
+    """Rows to publish, with a file layout other than unpartitioned Parquet.
+
+    Rows appended under an `edition` take the place of those appended under the same one before.
+    """
 
     rows: DataFrame
     format: str = "parquet"
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    edition: str | None = None
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,7 @@ class Part:
     schema: dict | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    edition: str | None = None
 
 
 Tables = Mapping[str, DataFrame | Output]
@@ -189,11 +194,13 @@ def _write(table: DataFrame | Output, path: str) -> Part:
     options = {**output.options, **output.read_options}
     if output.partition_by:
         options["basePath"] = path
-    return Part([path], output.rows.schema.toNullable().jsonValue(), output.format, options)
+    schema = output.rows.schema.toNullable().jsonValue()
+    return Part([path], schema, output.format, options, output.edition)
 
 
 def _extend(parts: Sequence[Part], added: Part) -> list[Part]:
     """Append a part, merging it into the last one if only their paths differ."""
+    parts = [part for part in parts if added.edition is None or part.edition != added.edition]
     if parts and dataclasses.replace(parts[-1], paths=added.paths) == added:
         return [*parts[:-1], dataclasses.replace(added, paths=[*parts[-1].paths, *added.paths])]
     return [*parts, added]

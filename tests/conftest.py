@@ -1,5 +1,6 @@
 import inspect
 import os
+import tempfile
 from dataclasses import dataclass
 from functools import cache
 
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny queries, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -52,10 +55,11 @@ def make_shop(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def run(spark, tmp_path_factory):
     """Run a job by name on a folder. Tests that ask for the same run share it."""
+    outputs = tmp_path_factory.mktemp("outputs")
 
     @cache
     def run_once(name: str, data_dir: str, **options) -> Run:
-        job, output_dir = all_jobs()[name], str(tmp_path_factory.mktemp(name))
+        job, output_dir = all_jobs()[name], tempfile.mkdtemp(prefix=name, dir=outputs)
         if "output_dir" in inspect.signature(job).parameters:
             options["output_dir"] = output_dir
         return Run(rows_of(job(spark, data_dir, **options)), Shop.open(spark, output_dir))

@@ -23,14 +23,15 @@ def arrow_schema(table: str) -> pa.Schema:
 
 def write_table(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows as one Parquet file; columns and fields that a row leaves out are null."""
-    path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), path)
 
 
-def write_shop(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
-    """Write a whole shop in which the tables that are not given are empty."""
+def write_shop(folder: Path, tables: Mapping[str, Iterable[dict] | None]) -> str:
+    """Write a whole shop. Tables that are not given are empty, and None leaves a bare folder."""
     for table in TABLES:
-        write_table(folder / f"{table}.parquet" / "rows.parquet", table, tables.get(table, []))
+        (folder / f"{table}.parquet").mkdir()
+        if (rows := tables.get(table, [])) is not None:
+            write_table(folder / f"{table}.parquet" / "rows.parquet", table, rows)
     return str(folder)
 
 
