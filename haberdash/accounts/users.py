@@ -35,7 +35,7 @@ def sign_up(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame
     claims = materialize(
         flag_matching(valid.select("seq", claimed), users.select(claimed), claim, "stored")
     )
-    owners = first_owners(drop_matching(claims, claims.filter("stored"), "seq"), claim)
+    owners = first_owners(claims.join(claims.filter("stored"), "seq", "left_anti"), claim)
 
     taken = F.col("stored") | (F.col("owner_seq") < F.col("seq"))
     clashes = F.lit([f"{name}_taken" for name in UNIQUE_FIELDS])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import resolve_products, storefront, with_store
 from haberdash.functions.text import wildcard_pattern
-from haberdash.functions.values import is_true
+from haberdash.functions.values import computed_once, is_true
 from haberdash.functions.variants import read_variants
 from haberdash.operators.joins import flag_matching
 from haberdash.operators.paging import paginate, select_fields, sort_key, top_rows
@@ -77,14 +77,12 @@ def filter_by_variant(
     def meets_all(variant: Column) -> Column:
         return reduce(and_, (test(variant) for test in tests), F.lit(True))
 
-    def offers_each(variants: Column) -> Column:
-        return reduce(and_, (F.exists(variants, test) for test in tests), F.lit(True))
-
-    # A plain filter would be pushed below the parsing and repeat it once per condition.
-    offered = F.explode(F.filter(F.array(read_variants()), offers_each))
-    matching = products.withColumn("offered", offered)
-    return matching.withColumn("same_variant", is_true(F.exists("offered", meets_all))).drop(
-        "offered"
+    offers_each = reduce(and_, (F.exists("offered", test) for test in tests), F.lit(True))
+    return (
+        products.withColumn("offered", computed_once(read_variants()))
+        .filter(offers_each)
+        .withColumn("same_variant", is_true(F.exists("offered", meets_all)))
+        .drop("offered")
     )
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haberdash.functions.products import hosted_images, in_table, read_image_list
-from haberdash.functions.values import PRICE, first_match, is_empty, is_true, non_empty
+from haberdash.functions.values import (
+    PRICE,
+    computed_once,
+    first_match,
+    is_empty,
+    is_true,
+    non_empty,
+)
 from haberdash.functions.variants import (
     entry_variants,
     is_incomplete,
@@ -165,7 +172,7 @@ def product_import(spark: SparkSession, data_dir: str, output_dir: str | None =
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored products that an import would refuse today, with the rule they break."""
     products = Shop.open(spark, data_dir).products
-    checked = products.withColumn("problem", product_problem(read_variants()))
+    checked = products.withColumn("problem", computed_once(product_problem(read_variants())))
     return checked.select(*CATALOG_KEY, "name", "problem").dropna(subset="problem")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from haberdash.functions.values import column
 
+_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
+
 
 def parse(text: Column | str) -> Column:
     """One JSON document as a VARIANT; null if it is unreadable or followed by other text."""
@@ -34,12 +36,12 @@ def members(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def as_label(value: Column) -> Column:
     """A string as it is, or a number as text."""
-    return F.when(F.to_json(value).rlike(r'\A["0-9-]'), value.try_cast("string"))
+    return F.when(_has_type(value, "STRING", *_NUMBER_TYPES), value.try_cast("string"))
 
 
 def as_int(value: Column) -> Column:
@@ -49,5 +51,9 @@ def as_int(value: Column) -> Column:
 
 def as_whole_number(value: Column, max_digits: int) -> Column:
     """A bare whole number of at most `max_digits` digits."""
-    digits = rf"\A-?[0-9]{{1,{max_digits}}}\z"
-    return F.regexp_extract(F.to_json(value), digits, 0).try_cast("bigint")
+    number = F.when(_has_type(value, *_NUMBER_TYPES), value.try_cast("string"))
+    return F.regexp_extract(number, rf"\A-?[0-9]{{1,{max_digits}}}\z", 0).try_cast("bigint")
+
+
+def _has_type(value: Column, *types: str) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*types)

@@ -16,6 +16,15 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own that later steps read instead of recomputing it.
+
+    Spark pushes a filter below a projection by pasting in the projected expression at every use.
+    It cannot do that to the output of a generator, here one that yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def is_true(flag: Column | str) -> Column:
     """A condition that is false, never null, unless `flag` is true."""
     return column(flag).eqNullSafe(True)

@@ -10,17 +10,17 @@ that fits the low bounds is granted, and one that exceeds a high bound is refuse
 undecided is replayed in order, and never more than `task_rows` rows of it in one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import is_false, is_true
 from haberdash.operators.components import connected_components
-from haberdash.operators.joins import drop_matching, keep_matching, lookup, union_all
+from haberdash.operators.joins import keep_matching, lookup, union_all
 from haberdash.operators.running import Order, number_rows, peak_before, total_before, with_running
 from haberdash.sources.storage import materialize
 
@@ -61,21 +61,8 @@ def grant_in_order(
     to it and optionally a `floor` (see `with_levels`). Rows flagged `undecided` are the requests;
     the others are movements that happen regardless, such as restocking.
     """
-    verdicts = []
-    size = float("inf")
-    while True:
-        decided, ledger = _decide_by_bounds(ledger, resource)
-        verdicts.append(decided)
-        previous_size, size = size, ledger.count()
-        if size <= task_rows:
-            break
-        if size > previous_size * _STALLED_SHARE:
-            decided = _replay(_earliest_rows(ledger, resource, task_rows), resource)
-            verdicts.append(decided)
-            ledger = _apply_verdicts(ledger.join(decided, "seq", "left")).drop("granted")
-    if size:
-        verdicts.append(_replay(ledger.withColumn("group", F.lit(0)), resource))
-    return union_all(verdicts).filter("granted").select("seq")
+    verdicts, ledger = _decide_by_bounds(ledger, resource)
+    return _granted([verdicts, *_decide_remainder(ledger, resource, task_rows)])
 
 
 def first_owners(
@@ -86,20 +73,46 @@ def first_owners(
     `claims` lists the resources that each `seq` needs. A request that is the first to ask for all
     of its resources wins and defeats its rivals, which settles most of them by two aggregates.
     """
-    claims = claims.select("seq", *resource).distinct()
+    claims = claims.select("seq", *resource)
     firsts = claims.groupBy(*resource).agg(F.min("seq").alias("first_seq"))
-    claims = materialize(lookup(claims, firsts, resource))
-    behind = claims.filter(F.col("seq") != F.col("first_seq"))
-    won = drop_matching(claims, behind, "seq")
-    defeated = keep_matching(behind, won, resource)
-    contested = materialize(drop_matching(keep_matching(claims, behind, "seq"), defeated, "seq"))
-    if not contested.isEmpty():
-        single_units = {"opening": F.lit(1), "change": F.lit(-1), "undecided": F.lit(True)}
-        granted = grant_in_order(contested.withColumns(single_units), resource, task_rows)
-        won = won.unionByName(contested.join(granted, "seq", "left_semi"))
+    same_request = Window.partitionBy("seq")
+    leads = F.bool_and(F.col("seq") == F.col("first_seq")).over(same_request)
+    ranked = materialize(lookup(claims, firsts, resource).withColumn("leads", leads).distinct())
+    won = ranked.filter("leads").select(claims.columns)
+    contested = materialize(
+        lookup(ranked, won.select(*resource, F.col("seq").alias("owner_seq")), resource)
+        .withColumn("settled", F.count("owner_seq").over(same_request) > 0)
+        .filter(~F.col("settled"))
+        .select(claims.columns)
+    )
+    single_units = {"opening": F.lit(1), "change": F.lit(-1), "undecided": F.lit(True)}
+    if verdicts := list(_decide_remainder(contested.withColumns(single_units), resource, task_rows)):
+        won = won.unionByName(contested.join(_granted(verdicts), "seq", "left_semi"))
     return won.select(*resource, F.col("seq").alias("owner_seq"))
 
 
+def _granted(verdicts: Sequence[DataFrame]) -> DataFrame:
+    return union_all(verdicts).filter("granted").select("seq")
+
+
+def _decide_remainder(
+    ledger: DataFrame, resource: Sequence[str], task_rows: int
+) -> Iterator[DataFrame]:
+    """Tables of (seq, granted) verdicts that together decide all that a first pass left open."""
+    size, stalled = ledger.count(), False
+    while size > task_rows:
+        if stalled:
+            verdicts = _replay(_earliest_rows(ledger, resource, task_rows), resource)
+            ledger = _apply_verdicts(ledger.join(verdicts, "seq", "left")).drop("granted")
+            yield verdicts
+        verdicts, ledger = _decide_by_bounds(ledger, resource)
+        yield verdicts
+        previous_size, size = size, ledger.count()
+        stalled = size > previous_size * _STALLED_SHARE
+    if size:
+        yield _replay(ledger.withColumn("group", F.lit(0)), resource)
+
+
 def _decide_by_bounds(ledger: DataFrame, resource: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """One parallel pass: the (seq, granted) verdicts it reaches, and the ledger still needed."""
     change, undecided = F.col("change"), F.col("undecided")

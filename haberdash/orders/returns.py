@@ -12,7 +12,7 @@ from haberdash.functions.values import first_match, is_true, or_zero, zero_unles
 from haberdash.inventory.stock import add_stock, match_variants
 from haberdash.operators.changes import update_from
 from haberdash.operators.contention import first_owners
-from haberdash.operators.joins import drop_matching, lookup
+from haberdash.operators.joins import lookup
 from haberdash.operators.requests import entry_rows, first_problem, has_positive_quantities
 from haberdash.orders.access import with_order
 from haberdash.orders.notices import OUTBOX, notices
@@ -191,8 +191,8 @@ def _judge(
         .drop("named")
         .join(own_lines, ["order_item_id", "order_id"], "left")
     )
-    viable = drop_matching(entries, entries.filter(problem(F.lit(False)).isNotNull()), "seq")
-    owners = first_owners(viable, ["order_item_id"])
+    hopeless = entries.filter(problem(F.lit(False)).isNotNull())
+    owners = first_owners(entries.join(hopeless, "seq", "left_anti"), ["order_item_id"])
     settled = materialize(lookup(entries, owners, "order_item_id"))
 
     verdicts = (

@@ -7,11 +7,23 @@ from haberdash.catalog.tables import resolve_products
 from haberdash.functions import json_values as js
 from haberdash.functions.values import first_match, to_euros, translate
 from haberdash.payments.events import CHECKOUT, is_kind
-from haberdash.payments.state import PAYMENT_STATUS_AFTER, STATUS_AFTER
+from haberdash.payments.state import PAYMENT_STATUS_AFTER, STATE_FIELDS, STATUS_AFTER
 from haberdash.vocabulary import STOCK_PRECEDENCE
 
 DEFAULT_PAYMENT_METHOD = "card"
 
+# The details of an event that go into the order that it creates.
+ORDER_FIELDS = (
+    *STATE_FIELDS,
+    "object_id",
+    "name",
+    "phone",
+    "address",
+    "shipping_rate",
+    "shipping_method",
+    "payment_method",
+)
+
 
 def orders_from_events(creating: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """The order that each creating event makes, without an id, plus its seq and session_id.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haberdash.functions import json_values as js
 from haberdash.functions.values import (
     TOTAL,
+    computed_once,
     non_empty,
     or_zero,
     to_euros,
@@ -55,7 +56,7 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
     created = js.as_whole_number(js.member(document, "created"), EPOCH_DIGITS)
     known_kind = F.coalesce(translate("event_type", KINDS), F.lit("ignored"))
     envelopes = (
-        raw.withColumn("document", js.parse("body"))
+        raw.withColumn("document", computed_once(js.parse("body")))
         .withColumns({"event_id": text("id", document), "event_type": text("type", document)})
         .select(
             *raw.columns,

@@ -21,6 +21,9 @@ from haberdash.payments.events import CHECKOUT, FAILURE, SUCCESS, is_kind
 from haberdash.sources.schemas import PAYMENT_DATA
 from haberdash.sources.storage import materialize
 
+# What `assign_events` reads of an event, besides its seq, kind, order number and amount.
+STATE_FIELDS = ("intent", "user_id", "email")
+
 STATUS_AFTER = {CHECKOUT: "pending", SUCCESS: "processing", FAILURE: "cancelled"}
 PAYMENT_STATUS_AFTER = {CHECKOUT: "authorized", SUCCESS: "paid", FAILURE: "failed"}
 

@@ -101,9 +101,9 @@ class StreamingJob:
         if state.marks.get("applied") == batch:
             return state
         if state.marks.get("logged") != batch:
-            unseen = rows.dropDuplicates(["seq"])
+            unseen = _spread(rows).dropDuplicates(["seq"])
             if HISTORY in state:
-                seen = state.table(HISTORY).select("seq").join(unseen, "seq", "left_semi")
+                seen = state.table(HISTORY).select("seq").join(rows, "seq", "left_semi")
                 unseen = unseen.join(seen, "seq", "left_anti")
             entries = self.prepare(unseen).withColumn("logged_in", F.lit(state.version + 1))
             marks = {"stream": self.name, "logged": batch}
@@ -113,3 +113,10 @@ class StreamingJob:
         fresh = history.filter(F.col("logged_in") > state.marks.get("applied_through", 0))
         upserts = self.update(MicroBatch(shop, state, fresh, history, "applied" not in state.marks))
         return publish_upserts(state, upserts, {"applied": batch, "applied_through": state.version})
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Shuffle by seq over all cores. JSON packs so well that sizing by bytes would use too few."""
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(most, 2 * spark.sparkContext.defaultParallelism), "seq")

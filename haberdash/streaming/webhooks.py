@@ -1,5 +1,7 @@
 """Streaming jobs over the payment provider's webhook deliveries."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from haberdash.functions.products import line_key_columns, line_product_id
 from haberdash.functions.values import utc_hour
 from haberdash.operators.changes import conform, with_new_ids
 from haberdash.operators.joins import drop_matching, keep_matching, union_all
-from haberdash.payments.checkouts import items_from_events, orders_from_events
+from haberdash.payments.checkouts import ORDER_FIELDS, items_from_events, orders_from_events
 from haberdash.payments.events import (
     CHECKOUT,
     hourly_totals,
@@ -17,6 +19,7 @@ from haberdash.payments.events import (
     route_deliveries,
 )
 from haberdash.payments.state import (
+    STATE_FIELDS,
     assign_events,
     creating_events,
     dead_letters,
@@ -65,7 +68,7 @@ def checkout_orders(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Create a pending order, with customer, shipping and payment details, from each checkout."""
-    job = StreamingJob("checkout_orders", FEED, _parse_without_body, _update_checkout_orders)
+    job = StreamingJob("checkout_orders", FEED, _parser(*ORDER_FIELDS), _update_checkout_orders)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     shipping = "email first_name last_name address city postal_code has_address delivery_type"
     return current_rows(state, "checkout_orders").select(
@@ -86,7 +89,7 @@ def checkout_items(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Turn the item list of each order-creating checkout into priced lines. Stock is untouched."""
-    job = StreamingJob("checkout_items", FEED, _parse_without_body, _update_checkout_items)
+    job = StreamingJob("checkout_items", FEED, _parser("items"), _update_checkout_items)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "checkout_lines").select(
         "order_number",
@@ -108,7 +111,8 @@ def payment_dead_letters(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every payment event that applies to no order, with the reason, as JSON lines."""
-    job = StreamingJob("payment_dead_letters", FEED, _parse_without_body, _update_dead_letters)
+    parser = _parser(*STATE_FIELDS, "object_id", "error", "metadata")
+    job = StreamingJob("payment_dead_letters", FEED, parser, _update_dead_letters)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "dead_letters").select(
         "seq", "event_id", "reason", "object_id", "order_number", "amount"
@@ -123,7 +127,7 @@ def payment_notice_outbox(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Queue one confirmation for each order-creating checkout and each applied payment."""
-    job = StreamingJob("payment_notice_outbox", FEED, _parse_without_body, _update_notices)
+    job = StreamingJob("payment_notice_outbox", FEED, _parser(*STATE_FIELDS), _update_notices)
     return current_rows(job.run(spark, data_dir, output_dir, progress_dir, pace), "payment_notices")
 
 
@@ -155,8 +159,10 @@ def payment_webhook_processing(
     )
 
 
-def _parse_without_body(raw: DataFrame) -> DataFrame:
-    return parse_deliveries(raw).drop("body")
+def _parser(*fields: str) -> Callable[[DataFrame], DataFrame]:
+    """Parse and keep only what ties a delivery to an order, and the job's own `fields`."""
+    always = ["seq", "received_at", "event_id", "kind", "order_number", "amount"]
+    return lambda raw: parse_deliveries(raw).select(*always, *fields)
 
 
 def _parse_with_hour(raw: DataFrame) -> DataFrame:
