@@ -52,7 +52,8 @@ def seasonal_catalog_cleanup(
     shop = Shop.open(spark, data_dir)
     products = shop.products
     shown = ["name", "season", "last_stock_update"]
-    deleted = materialize(purge_candidates(products, shop.lines, as_of).select(*CATALOG_KEY, *shown))
+    candidates = purge_candidates(products, shop.lines, as_of)
+    deleted = materialize(candidates.select(*CATALOG_KEY, *shown))
     archived = archive_seasonal(products.filter(is_stale_seasonal(as_of)), as_of)
     actions = stack({"deleted": deleted, "archived": archived}, "action")
     cleaned = archive_seasonal(drop_matching(products, deleted, CATALOG_KEY), as_of)

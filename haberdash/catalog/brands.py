@@ -5,14 +5,14 @@ belongs to a brand if either of them gives that exact name.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.functions.products import in_table
-from haberdash.functions.values import PRICE, first_match, is_true
+from haberdash.functions.values import PRICE, first_match
 from haberdash.operators.changes import update_where
 from haberdash.operators.joins import union_all
 from haberdash.operators.running import number_rows
@@ -44,12 +44,15 @@ class BrandChange:
     active: bool | None = None
     is_new: bool | None = None
     store_type: str | None = None
+    description: str | None = None
+    tags: list[str] | None = None
+    details: list[str] | None = None
 
     def new_values(self) -> dict[str, Column]:
         values = {
-            name: F.lit(getattr(self, name))
-            for name in ("featured", "active", "is_new", "store_type")
-            if getattr(self, name) is not None
+            name: F.lit(value)
+            for name, value in asdict(self).items()
+            if value is not None and name not in ("price_percent", "name_prefix")
         }
         if self.price_percent is not None:
             factor = 1 + Decimal(self.price_percent) / 100

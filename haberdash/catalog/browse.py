@@ -93,15 +93,18 @@ def product_pages(
     descending: bool,
     page_size: int,
     page: int | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
-    """Page products by price or else by name, keeping their key, store and the listed fields."""
-    sort_column = "price" if sort_by == "price" else "name"
+    """Page products by price or else by name, keeping their key, store and the listed fields.
+
+    Names sort by code point, or by the rules of a `collation` such as 'fr'.
+    """
+    name = F.collate("name", collation) if collation else F.col("name")
+    sort_value = F.col("price") if sort_by == "price" else name
     shown = select_fields(products, fields, [*CATALOG_KEY, "store_type"]).columns
-    only_sorted = [] if sort_column in shown else [sort_column]
-    order = [sort_key(sort_column, descending), *CATALOG_KEY]
-    return paginate(products.select(*shown, *only_sorted), order, page_size, page).drop(
-        *only_sorted
-    )
+    sortable = products.select(*shown, sort_value.alias("sort_value"))
+    order = [sort_key("sort_value", descending), *CATALOG_KEY]
+    return paginate(sortable, order, page_size, page).drop("sort_value")
 
 
 def flag_favorites(rows: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -118,10 +121,12 @@ def storefront_listing(
     sort_by: str = "name",
     descending: bool = False,
     page_size: int = PAGE_SIZE,
+    collation: str | None = None,
 ) -> DataFrame:
     """Number the whole active storefront into pages, keeping only the requested fields."""
     on_sale = filter_catalog(storefront(Shop.open(spark, data_dir).products))
-    return product_pages(on_sale, fields, sort_by, descending, page_size).drop("total_items")
+    pages = product_pages(on_sale, fields, sort_by, descending, page_size, collation=collation)
+    return pages.drop("total_items")
 
 
 def store_catalog_pages(

@@ -30,8 +30,8 @@ from haberdash.vocabulary import CATALOG_KEY, CORNER, IMAGE_HOST, MAIN, PRODUCT_
 PATCHED_FIELDS = ("name", "description", "price", "old_price", "active", "featured")
 IMAGE_FIELDS = ("image_url", "images")
 
-# A series reference is three letters, one of these numbers and the place in the series. With
-# always three digits, two different references can never read the same.
+# A generated store reference is three letters, one of these numbers and the place in the series.
+# With always three digits, two different ones can never read the same.
 SERIES_NUMBERS = range(100, 1_000)
 
 

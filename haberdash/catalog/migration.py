@@ -72,7 +72,8 @@ def split_catalog(products: DataFrame, moves: DataFrame, keep_originals: bool =
     joined = products.join(by_key, ["source_table", "id"], "left")
     moved = F.col("new_table").isNotNull()
     copies = joined.filter(~F.col("exists")).withColumn("source_table", F.col("new_table"))
-    rest = update_where(joined, moved, {"active": False}) if keep_originals else joined.filter(~moved)
+    deactivated = update_where(joined, moved, {"active": False})
+    rest = deactivated if keep_originals else joined.filter(~moved)
     return rest.unionByName(copies).select(products.columns)
 
 

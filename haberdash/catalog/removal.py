@@ -26,37 +26,38 @@ from haberdash.vocabulary import (
 
 # Tables that name a product by source_table and the given id column.
 STACKED_KEYS = {"shop_products": "id", "product_variants": "product_id"}
-# Tables that have one key column for each of the given product tables.
+# Tables that have one key column for each of the given product tables, and their own row keys.
 SPREAD_KEYS = {"order_items": PRODUCT_TABLES, "product_feedback": (MAIN, CORNER)}
+ROW_KEYS = {"order_items": ["id"], "product_feedback": ["kind", "id"]}
 PURGED_TABLES = (*STACKED_KEYS, *SPREAD_KEYS)
 
 
-def named_products(rows: DataFrame, tables: Sequence[str] = PRODUCT_TABLES) -> DataFrame:
+def named_products(
+    rows: DataFrame, tables: Sequence[str] = PRODUCT_TABLES, kept: Sequence[str] = ()
+) -> DataFrame:
     """One (source_table, product_id) row per filled key column of order lines or feedback."""
     keys = F.create_map(*(part for table in tables for part in (F.lit(table), KEY_COLUMNS[table])))
-    return rows.select(F.explode(keys).alias(*PRODUCT_KEY)).dropna()
+    return rows.select(*kept, F.explode(keys).alias(*PRODUCT_KEY)).dropna(subset="product_id")
 
 
-def mark_removals(
-    tables: Mapping[str, DataFrame], doomed: DataFrame, sources: Sequence[str] = PRODUCT_TABLES
-) -> dict[str, DataFrame]:
+def mark_removals(tables: Mapping[str, DataFrame], doomed: DataFrame) -> dict[str, DataFrame]:
     """Add to every row the earliest `turn` in which a product that it names goes, or null.
 
-    `doomed` has source_table, product_id and turn. Naming the `sources` that it draws on spares
-    the joins on all other key columns.
+    `doomed` has source_table, product_id and turn.
     """
     marked = {}
     for name, rows in tables.items():
         if name in STACKED_KEYS:
+            key = ["source_table", STACKED_KEYS[name]]
             turns = doomed.withColumnRenamed("product_id", STACKED_KEYS[name])
-            joined = lookup(rows, turns, ["source_table", STACKED_KEYS[name]])
         else:
-            joined = rows.withColumn("turn", F.lit(None).cast("int"))
-            for table in (table for table in SPREAD_KEYS[name] if table in sources):
-                key = KEY_COLUMNS[table]
-                turns = doomed.filter(in_table(table)).select("product_id", "turn").toDF(key, table)
-                joined = lookup(joined, turns, key).withColumn("turn", F.least("turn", table))
-        marked[name] = joined.select(*rows.columns, "turn")
+            # Most key columns are null. Matching only the filled ones, and then joining on the
+            # row's own key, shuffles the wide rows once and evenly.
+            key = ROW_KEYS[name]
+            named = named_products(rows, SPREAD_KEYS[name], key)
+            hits = lookup(named, doomed, PRODUCT_KEY, "inner")
+            turns = hits.groupBy(key).agg(F.min("turn").alias("turn"))
+        marked[name] = rows.join(turns, key, "left").select(*rows.columns, "turn")
     return marked
 
 
@@ -88,8 +89,7 @@ def mark_stores(shop: Shop, stores: Sequence[str]) -> dict[str, DataFrame]:
     if not stores or not set(stores) <= set(STORE_TYPES.values()):
         raise ValueError(f"stores must be some of {', '.join(STORE_TYPES.values())}")
     turns = keyed(with_store(shop.products), rank_in("store_type", stores).alias("turn"))
-    sources = [table for table, store in STORE_TYPES.items() if store in stores]
-    return mark_removals({name: shop.table(name) for name in PURGED_TABLES}, turns.dropna(), sources)
+    return mark_removals({name: shop.table(name) for name in PURGED_TABLES}, turns.dropna())
 
 
 def judge_deletions(
@@ -171,7 +171,7 @@ def brand_purge(
     shop = Shop.open(spark, data_dir)
     doomed = keyed(products_of_brand(shop.products, shop.brands, brand), F.lit(0).alias("turn"))
     affected = {name: shop.table(name) for name in PURGED_TABLES if name != "order_items"}
-    marked = mark_removals(affected, doomed, [MAIN])
+    marked = mark_removals(affected, doomed)
     tables = {**survivors(marked), "brand_purge": removal_counts(marked, "brand", [brand])}
     return shop.publish(output_dir, tables).table("brand_purge")
 

@@ -42,7 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        headline = description.splitlines()[0]
+        command = commands.add_parser(name, help=headline, description=description)
         command.add_argument("data_dir", help="folder holding the shop's tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "output_dir":
@@ -64,7 +65,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif kind in _READERS:
-        command.add_argument(flag, type=_READERS[kind], default=default, help="default: %(default)s")
+        command.add_argument(flag, type=_READERS[kind], default=default, help=f"default: {default}")
     else:
         shown = json.dumps(default, ensure_ascii=False)
         command.add_argument(flag, type=json.loads, default=default, help=f"JSON; default: {shown}")

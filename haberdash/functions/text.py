@@ -1,4 +1,4 @@
-"""Text matching. Ignoring case means comparing Unicode lower case; accents always matter."""
+"""Expressions for searching text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 from haberdash.functions.values import column
 
 
-def contains_any_case(text: Column | str, part: str) -> Column:
-    return F.lower(text).contains(F.lower(F.lit(part)))
-
-
 def wildcard_pattern(term: Column) -> Column:
     """A regular expression that finds `term`, where % is any text and _ any one character.
 

@@ -5,7 +5,6 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haberdash.catalog.brands import DEFAULT_BRAND, products_of_brand
 from haberdash.catalog.tables import resolve_products
 from haberdash.functions.values import first_match, is_true, only_if, or_zero
 from haberdash.functions.variants import with_stock
@@ -16,7 +15,6 @@ from haberdash.operators.requests import entry_rows
 from haberdash.operators.running import total_before, with_running
 from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize
 from haberdash.vocabulary import CATALOG_KEY, PRODUCT_KEY, STOCK_PRECEDENCE, VARIANT_KEY
 
 ColorRule = Literal["exact", "any_case", "or_label"]
@@ -136,7 +134,7 @@ def stock_deduction(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Take sold quantities off variant stock in whichever store holds the product."""
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "stock_deduction")
-    outcomes = materialize(deduct_stock(journal.pending("deduct"), shop.products))
+    outcomes = deduct_stock(journal.pending("deduct"), shop.products)
     updated = F.col("outcome") == "updated"
     levels = outcomes.filter(updated).groupBy(VARIANT_KEY).agg(F.min("stock_after").alias("stock"))
     tables = {
@@ -146,27 +144,3 @@ def stock_deduction(spark: SparkSession, data_dir: str, output_dir: str | None =
         ),
     }
     return journal.publish(output_dir, outcomes, ["updated"], tables)
-
-
-def brand_size_restock(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    brand: str = DEFAULT_BRAND,
-    size: str = "M",
-    quantity: int = 5,
-) -> DataFrame:
-    """Book a delivery of one size for a whole brand: each variant of that size gains stock."""
-    shop = Shop.open(spark, data_dir)
-    variants = explode_variants(products_of_brand(shop.products, shop.brands, brand))
-    restocked = materialize(
-        variants.filter(F.col("size") == size).select(
-            *VARIANT_KEY,
-            "color",
-            F.col("stock").alias("old_stock"),
-            (or_zero("stock").cast("bigint") + quantity).alias("stock"),
-        )
-    )
-    tables = {"shop_products": write_stock(shop.products, restocked), "brand_restock": restocked}
-    return shop.publish(output_dir, tables).table("brand_restock")

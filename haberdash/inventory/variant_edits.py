@@ -50,9 +50,8 @@ def edit_variants(
     folded = _fold_stretches(checked.filter(F.col("problem").isNull()), stored, edits_per_pass)
 
     misses = folded.select(F.explode("missed").alias("seq"), F.lit("bad_position").alias("miss"))
-    outcomes = checked.join(misses, "seq", "left").select(
-        "seq", *PRODUCT_KEY, "kind", F.coalesce("problem", "miss", F.lit("applied")).alias("outcome")
-    )
+    outcome = F.coalesce("problem", "miss", F.lit("applied")).alias("outcome")
+    outcomes = checked.join(misses, "seq", "left").select("seq", *PRODUCT_KEY, "kind", outcome)
     # The stored list has neither stretch nor pass, so any edited list takes precedence over it.
     lists = (
         union_all([stored, folded.drop("missed")])

@@ -32,7 +32,8 @@ def explode_variants(
     """One row per JSON variant: the product, the 0-based pos, size, color, stock and `kept`."""
     variant = F.posexplode(read_variants(with_label=with_label)).alias("pos", "variant")
     exploded = keyed(products, variant, *kept)
-    return exploded.select(*("variant.*" if each == "variant" else each for each in exploded.columns))
+    unpacked = ["variant.*" if name == "variant" else name for name in exploded.columns]
+    return exploded.select(unpacked)
 
 
 def flatten_variants(products: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ RULES = {
         allowed={"store_type": tuple(STORE_TYPES.values())},
         parents={"brand_id": "brands", "category_id": "categories"},
     ),
-    "product_variants": TableRules(id_scope="source_table", parents={"product_id": "shop_products"}),
+    "product_variants": TableRules(
+        id_scope="source_table", parents={"product_id": "shop_products"}
+    ),
     "shop_orders": TableRules(
         not_null=["order_number", "status", "payment_status"],
         unique=["order_number"],
@@ -88,9 +90,9 @@ def _check_table(shop: Shop, name: str, rules: TableRules) -> Iterator[DataFrame
     def report(offenders: DataFrame, rule: Column | str) -> DataFrame:
         return offenders.select(row_key, F.lit(rule).alias("rule"))
 
-    within_row = [F.when(F.col(each).isNull(), f"null:{each}") for each in rules.not_null] + [
-        F.when(~F.col(each).isin(*values), f"check:{each}") for each, values in rules.allowed.items()
-    ]
+    within_row = [F.when(F.col(each).isNull(), f"null:{each}") for each in rules.not_null]
+    for column, values in rules.allowed.items():
+        within_row.append(F.when(~F.col(column).isin(*values), f"check:{column}"))
     if within_row:
         yield report(rows, F.explode(F.array(*within_row))).dropna()
     for column in rules.unique:

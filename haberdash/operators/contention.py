@@ -86,7 +86,8 @@ def first_owners(
         .select(claims.columns)
     )
     single_units = {"opening": F.lit(1), "change": F.lit(-1), "undecided": F.lit(True)}
-    if verdicts := list(_decide_remainder(contested.withColumns(single_units), resource, task_rows)):
+    ledger = contested.withColumns(single_units)
+    if verdicts := list(_decide_remainder(ledger, resource, task_rows)):
         won = won.unionByName(contested.join(_granted(verdicts), "seq", "left_semi"))
     return won.select(*resource, F.col("seq").alias("owner_seq"))
 

@@ -68,6 +68,26 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a stored order, flat, with that order and the table of its real product.
+
+    Unlike the nested history, this has no row that grows with the size of an order.
+    """
+    shop = Shop.open(spark, data_dir)
+    orders = shop.orders.select(F.col("id").alias("order_id"), "order_number", "user_id", "status")
+    lines = resolve_lines(shop.lines).select(
+        "order_id",
+        F.col("id").alias("line_id"),
+        "product_table",
+        "real_product_id",
+        "product_name",
+        "quantity",
+        "price",
+        "variant_info.*",
+    )
+    return orders.join(lines, "order_id")
+
+
 def order_history_export(spark: SparkSession, data_dir: str, *, page_size: int = 10) -> DataFrame:
     """Every order with its lines as one nested list, numbered and paged as the admin sees them."""
     shop = Shop.open(spark, data_dir)

@@ -33,7 +33,7 @@ def repair_addresses(orders: DataFrame) -> DataFrame:
     has a street, a city and a postal code.
     """
     info = F.col("shipping_info")
-    candidate = info["address"].isNull() | is_false(info["has_address"]) | is_false(info["is_valid"])
+    candidate = info["address"].isNull() | is_false(info["has_address"] & info["is_valid"])
     source = F.coalesce("customer_info.address", "payment_data.customer_address")
     usable = (source["line1"] != "") & (source["city"] != "") & (source["postal_code"] != "")
     recovered = {
@@ -82,7 +82,8 @@ def shipping_address_repair(
     shop = Shop.open(spark, data_dir)
     orders = repair_addresses(shop.orders)
     shown = (f"shipping_info.{name}" for name in (*ADDRESS_FIELDS, *COMPLETE, "delivery_type"))
-    candidates = orders.filter("candidate").select(F.col("id").alias("order_id"), "repaired", *shown)
+    order_id = F.col("id").alias("order_id")
+    candidates = orders.filter("candidate").select(order_id, "repaired", *shown)
     tables = {
         "shop_orders": orders.drop("candidate", "repaired"),
         "address_repair": candidates,

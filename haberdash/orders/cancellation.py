@@ -46,7 +46,8 @@ def cancel_orders(
 
     alone = F.coalesce("refusal", "obstacle", F.lit("cancelled"))
     outcome = F.when(F.col("first_seq") < F.col("seq"), "not_found").otherwise(alone)
-    ranked = with_first_seq(lookup(screened, contents, "order_id"), alone == "cancelled", "order_id")
+    informed = lookup(screened, contents, "order_id")
+    ranked = with_first_seq(informed, alone == "cancelled", "order_id")
     outcomes = materialize(
         ranked.select(
             "seq",

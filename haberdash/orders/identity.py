@@ -126,4 +126,5 @@ def _accounts_by_email(users: DataFrame, name: str) -> DataFrame:
 
 
 def _with_account_email(orders: DataFrame, users: DataFrame) -> DataFrame:
-    return orders.join(users.select("id", "email").toDF("user_id", "account_email"), "user_id", "left")
+    emails = users.select("id", "email").toDF("user_id", "account_email")
+    return orders.join(emails, "user_id", "left")

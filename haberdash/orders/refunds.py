@@ -36,6 +36,7 @@ def summarize_refunds(requests: DataFrame) -> DataFrame:
             F.max_by(note, noted_at).alias("admin_comment"),
             F.max(noted_at).alias("note_seq"),
         )
+        .withColumn("payment_status", F.lit("refunded"))
     )
 
 
@@ -64,7 +65,7 @@ def refund_marking(spark: SparkSession, data_dir: str, output_dir: str | None =
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "refund_requests")
     requests = with_order(journal.pending("refund"), shop.orders, shop.users)
-    refunds = materialize(summarize_refunds(requests).withColumn("payment_status", F.lit("refunded")))
+    refunds = materialize(summarize_refunds(requests))
 
     stored = shop.orders.select(
         F.col("id").alias("order_id"),

@@ -198,7 +198,7 @@ def _judge(
     verdicts = (
         settled.withColumn("problem", problem(F.col("owner_seq") < F.col("seq")))
         .groupBy("seq")
-        .agg(first_problem().alias("problem"), *(sums.alias(name) for name, sums in measures.items()))
+        .agg(first_problem().alias("problem"), *(measures[name].alias(name) for name in measures))
     )
     outcome = F.coalesce("refusal", "problem", F.lit("accepted"))
     outcomes = screened.join(verdicts, "seq", "left").select(

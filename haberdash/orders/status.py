@@ -11,7 +11,6 @@ from haberdash.orders.access import with_order
 from haberdash.orders.notices import notices
 from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize
 
 SETTABLE_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 TRACKING = ("tracking_number", "carrier")
@@ -93,6 +92,6 @@ def order_status_updates(
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "order_status_updates")
     requests = with_order(journal.pending("status"), shop.orders, shop.users, *TRACKING)
-    transitions = materialize(trace_statuses(requests).drop("given_number", "email"))
+    transitions = trace_statuses(requests).drop("given_number", "email")
     orders = update_from(shop.orders, final_statuses(transitions).drop("seq"), "id")
     return journal.publish(output_dir, transitions, ["applied"], {"shop_orders": orders})

@@ -26,7 +26,8 @@ def reconcile_payments(events: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("order_number", "intent")
         .agg(first_charge)
     )
-    intents = union_all([stored, numbered.filter(is_kind(CHECKOUT))]).select("order_number", "intent")
+    checkouts = numbered.filter(is_kind(CHECKOUT))
+    intents = union_all([stored, checkouts]).select("order_number", "intent")
     unnumbered = charges.filter(F.col("order_number").isNull()).drop("order_number")
     payments = (
         union_all([charges.dropna(), lookup(intents, unnumbered, "intent", "inner")])

@@ -83,7 +83,8 @@ def repair(run: Changeover, shop: Shop) -> StageResult:
         "shop_products": products.select(shop.products.columns),
         "variant_json_audit": audit.drop("original", "repaired"),
     }
-    return StageResult(union_all(figures), tables, {"malformed_variants": malformed_variants(audit)})
+    originals = {"malformed_variants": malformed_variants(audit)}
+    return StageResult(union_all(figures), tables, originals)
 
 
 def rebuild_variants(run: Changeover, shop: Shop) -> StageResult:

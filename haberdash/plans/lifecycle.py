@@ -105,9 +105,8 @@ def replay_lifecycle(shop: Shop, requests: DataFrame, events: DataFrame) -> Repl
     outcomes = (
         union_all([stored.outcomes, stock_outcomes, ordered])
         .join(new_ids, "created_seq", "left")
-        .select(
-            F.col("seq").alias("step"), F.coalesce("order_id", "new_id").alias("order_id"), "outcome"
-        )
+        .withColumn("order_id", F.coalesce("order_id", "new_id"))
+        .select(F.col("seq").alias("step"), "order_id", "outcome")
     )
     return Replay(
         outcomes=timeline.join(outcomes, "step"),
@@ -150,13 +149,16 @@ def _with_status_at_the_time(calls: DataFrame, payments: DataFrame) -> DataFrame
     applied = is_kind("status") & (status_outcome() == "applied")
     requested = calls.withColumn("new_status", F.when(applied, F.col("args.status")))
     paid = payments.select(
-        "seq", F.col("order.id").alias("order_id"), translate("kind", STATUS_AFTER).alias("new_status")
+        "seq",
+        F.col("order.id").alias("order_id"),
+        translate("kind", STATUS_AFTER).alias("new_status"),
     )
     traced = with_running(
         union_all([requested, paid.dropna()]), ["seq"], ["order_id"], met=last_before("new_status")
     )
     order = F.col("order").withField("status", F.coalesce("met", "order.status"))
-    return materialize(traced.dropna(subset="kind").withColumn("order", order).select(calls.columns))
+    only_calls = traced.dropna(subset="kind")
+    return only_calls.withColumn("order", order).select(calls.columns)
 
 
 def _hide_deleted_orders(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -179,10 +181,11 @@ def _replay_stored_orders(shop: Shop, requests: DataFrame, payments: DataFrame)
     calls = materialize(_hide_deleted_orders(calls, cancelled))
     payments = _hide_deleted_orders(payments.withColumn("order_id", F.col("order.id")), cancelled)
 
-    transitions = materialize(trace_statuses(calls.filter(is_kind("status"))))
+    transitions = trace_statuses(calls.filter(is_kind("status")))
     refund_calls = calls.filter(is_kind("refund"))
     refunds = summarize_refunds(refund_calls)
-    orders = _final_orders(shop.orders, order_states(payments), final_statuses(transitions), refunds)
+    statuses = final_statuses(transitions)
+    orders = _final_orders(shop.orders, order_states(payments), statuses, refunds)
     return_outcomes, lines, decisions = _replay_returns(calls, shop.lines)
 
     applied = F.when(F.col("order.created_seq") == F.col("seq"), "created").otherwise("applied")
@@ -235,7 +238,7 @@ def _final_orders(
         refunds.select(
             F.col("order_id").alias("id"),
             F.col("refund_seq").alias("seq"),
-            F.lit("refunded").alias("payment_status"),
+            "payment_status",
             "refund_id",
         ),
     ]
@@ -269,6 +272,8 @@ def _stock_updates(
         deductions.filter(updated)
         .groupBy(step)
         .agg((-F.sum("quantity")).alias("change"), F.lit(0).alias("floor")),
-        counts.filter(F.col("outcome") == "counted").select(*step, F.col("quantity").alias("counted")),
+        counts.filter(F.col("outcome") == "counted")
+        .withColumnRenamed("quantity", "counted")
+        .select(*step, "counted"),
     ]
     return deduction_outcomes.unionByName(counts.select("seq", "outcome")), union_all(movements)

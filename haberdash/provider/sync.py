@@ -183,10 +183,10 @@ def provider_clean_resync(
     """Plan a full reset of the provider's catalog: archive all, then send everything again."""
     shop = Shop.open(spark, data_dir)
     plan = plan_clean_resync(shop.products, shop.provider_objects, batch_size)
-    withdrawal = plan.filter(F.col("phase") < 3)
+    counts = _count_actions(plan.filter(F.col("phase") < 3), "archive_product", "deactivate_price")
     tables = {
         "provider_resync": Output(plan, partition_by=["phase"]),
-        "provider_resync_summary": _count_actions(withdrawal, "archive_product", "deactivate_price"),
+        "provider_resync_summary": counts,
     }
     return shop.publish(output_dir, tables).table("provider_resync").select(plan.columns)
 

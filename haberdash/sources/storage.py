@@ -44,6 +44,10 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends. Only for folders that it made."""
+        self._fs.deleteOnExit(self._path_of(self.uri))
+
     def _child(self, name: str):
         return self._path_of(f"{self.uri}/{name}")
 
@@ -70,7 +74,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read it back.
+    """Compute `rows` once into a scratch table that lasts as long as the application.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
     table has a known size for join planning, and later scans read only the columns they need.
@@ -78,4 +82,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

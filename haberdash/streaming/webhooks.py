@@ -225,7 +225,10 @@ def _update_checkout_items(batch: MicroBatch) -> dict[str, Upsert]:
     )
     # An unreadable list is reported once, under the position -1.
     skipped = items.dropna(subset="problem").select(*key, "seq", "problem").fillna(-1, "pos")
-    return {"checkout_lines": Upsert(lines, key, scope), "skipped_items": Upsert(skipped, key, scope)}
+    return {
+        "checkout_lines": Upsert(lines, key, scope),
+        "skipped_items": Upsert(skipped, key, scope),
+    }
 
 
 def _payment_scopes(batch: MicroBatch) -> tuple[DataFrame | None, DataFrame | None]:

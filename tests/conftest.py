@@ -1,6 +1,7 @@
 import inspect
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
 
@@ -27,7 +28,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny queries, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -53,17 +56,37 @@ def make_shop(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def run(spark, tmp_path_factory):
-    """Run a job by name on a folder. Tests that ask for the same run share it."""
-    outputs = tmp_path_factory.mktemp("outputs")
+def empty(make_shop) -> str:
+    return make_shop()
+
+
+@pytest.fixture
+def data_dir(request, shop: str) -> str:
+    """The folder of the shop that a test's `shop` parameter names: messy, sample or empty."""
+    return request.getfixturevalue(shop)
+
+
+@pytest.fixture(scope="session")
+def run(request, spark, tmp_path_factory):
+    """Run a job by name on a folder. Tests that ask for the same run share it.
+
+    A run on tiny tables leaves most cores idle. So those that the selected tests announce, through
+    parameters named `job` and `shop`, are all made side by side in advance.
+    """
+    jobs, outputs = all_jobs(), tmp_path_factory.mktemp("outputs")
 
     @cache
     def run_once(name: str, data_dir: str, **options) -> Run:
-        job, output_dir = all_jobs()[name], tempfile.mkdtemp(prefix=name, dir=outputs)
-        if "output_dir" in inspect.signature(job).parameters:
+        output_dir = tempfile.mkdtemp(prefix=name, dir=outputs)
+        if "output_dir" in inspect.signature(jobs[name]).parameters:
             options["output_dir"] = output_dir
-        return Run(rows_of(job(spark, data_dir, **options)), Shop.open(spark, output_dir))
+        return Run(rows_of(jobs[name](spark, data_dir, **options)), Shop.open(spark, output_dir))
 
+    cases = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
+    announced = [(case["job"], case["shop"]) for case in cases if {"job", "shop"} <= set(case)]
+    with ThreadPoolExecutor(8) as pool:
+        for job, shop in dict.fromkeys(announced):
+            pool.submit(run_once, job, request.getfixturevalue(shop))
     return run_once
 
 

@@ -57,7 +57,8 @@ def stock_count_upsert(shop: PlainShop) -> list[dict]:
     for count in shop.handle_all("set_stock"):
         if count["outcome"] == "counted":
             key = dict(zip(("source_table", "product_id", "pos"), count["variant"], strict=True))
-            row = rows.setdefault(count["variant"], key | {"old_stock": count["old"], "requests": 0})
+            first_count = key | {"old_stock": count["old"], "requests": 0}
+            row = rows.setdefault(count["variant"], first_count)
             row.update(new_stock=count["new"], last_seq=count["seq"], requests=row["requests"] + 1)
     return list(rows.values())
 

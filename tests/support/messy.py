@@ -15,7 +15,7 @@ from haberdash.vocabulary import KEY_COLUMNS, ORDER_STATUSES, PAYMENT_STATUSES,
 
 USERS, PRODUCTS, ORDERS, LINES = 14, 30, 70, 220
 
-BRANDS = ["Valdorne", "VALDORNE", "Brume Kessal", "Orsk & Fael", "Élvarin", "D'Ambrecy", "7043", "Zq"]
+BRANDS = "Valdorne|VALDORNE|Brume Kessal|Orsk & Fael|Élvarin|D'Ambrecy|7043|Zq".split("|")
 CODES = ["SALUT10", "salut10", "FIXE8", "TOUT", "FINI", "RIEN"]
 TEXTS = [
     "Veste en laine",
@@ -29,7 +29,8 @@ TEXTS = [
     "～ 🧦",
     "",
 ]
-TERMS = ["veste", "É", "t_shirt", "coton%bio", "100%", "%", "__", "k\\s", "(x) [", "e%e%e", "🧦", "zz"]
+TERMS = "veste|É|t_shirt|coton%bio|100%|%|__|k\\s|(x) [|e%e%e|🧦|zz".split("|")
+QUANTITIES = [1] * 14 + [2] * 6 + [4, 7, 0, -1]
 URLS = [
     "https://cdn.example.com/a/one.v2.jpg",
     "https://cdn.example.com/two",
@@ -153,7 +154,8 @@ class MessyShop:
 
     def product(self, table: str, id: int) -> dict:
         variants = [self.json_variant() for _ in range(self.random.randint(1, 6))]
-        french = [{"taille": " M ", "couleur": "Noir", "stock": 2, **self.random.choice([{}, {"size": None}])}]
+        also = self.random.choice([{}, {"size": None}])
+        french = [{"taille": " M ", "couleur": "Noir", "stock": 2, **also}]
         if id == 1:
             texts = [json.dumps([{"size": "M", "color": "Noir", "stock": 40}, *variants])]
         else:
@@ -237,7 +239,8 @@ class MessyShop:
         }
 
     def line(self, id: int) -> dict:
-        keys = self.random.choice([["product_id"]] * 8 + [self.random.sample([*KEY_COLUMNS.values()], 2)])
+        any_two = self.random.sample([*KEY_COLUMNS.values()], 2)
+        keys = self.random.choice([["product_id"]] * 8 + [any_two])
         return {
             "id": id,
             "order_id": self.maybe(self.id_below(ORDERS), 0.02),
@@ -270,7 +273,7 @@ class MessyShop:
             "object_id": f"obj_{number}",
             "object_type": "product" if number < 25 else "coupon" if number < 35 else "price",
             "active": self.chance(0.8),
-            "product_key": self.pick(*(f"{kind}_{self.id_below(9)}" for kind in ("regular", "corner"))),
+            "product_key": self.pick(f"regular_{self.id_below(9)}", f"corner_{self.id_below(9)}"),
             "parent_id": self.maybe(f"obj_{self.random.randrange(25)}"),
             "variant_id": self.maybe(self.random.randint(1, 12), 0.2),
             "unit_amount": self.maybe(int(self.money() * 100)),
@@ -283,7 +286,7 @@ class MessyShop:
             variant = {"size": self.pick("M", 38, ""), "color": self.color()}
             product = self.id_below(PRODUCTS)
             usual = {
-                "id": self.pick(product, f"{product}-M-Noir", f"0{product}", "gift-5", -3, "9" * 30),
+                "id": self.pick(product, f"{product}-M-Noir", f"0{product}", "gift5", -3, "9" * 30),
                 "quantity": self.pick(1, 2, "3", 0, 1.5, "x"),
                 "variant": self.pick(variant, json.dumps(variant), "{broken", [variant]),
             }
@@ -320,7 +323,8 @@ class MessyShop:
 
     def arrival(self, progress: float) -> datetime:
         """A clock that follows the feed's progress but is up to an hour off."""
-        return datetime(2025, 6, 10) + timedelta(hours=int(progress * 200) + self.random.randint(-1, 1))
+        hours = int(progress * 200) + self.random.randint(-1, 1)
+        return datetime(2025, 6, 10) + timedelta(hours=hours)
 
     def request(self, seq: int, lines: list[dict]) -> dict:
         kinds = """cart cart order order order deduct cancel view_order status refund return return
@@ -339,7 +343,7 @@ class MessyShop:
                 "pos": self.maybe(self.random.choice([0, 0, 0, 1, 1, 2, 4, -1]), 0.02),
                 "size": self.size(),
                 "color": self.color(),
-                "quantity": self.maybe(self.random.choice([1] * 14 + [2] * 6 + [4, 7, 0, -1]), 0.02),
+                "quantity": self.maybe(self.random.choice(QUANTITIES), 0.02),
                 "approved": self.maybe(self.chance(0.7), 0.02),
                 "note": self.pick("too small", "torn", ""),
             }
@@ -366,7 +370,9 @@ class MessyShop:
                 "note": self.pick("fine", "late", " ", ""),
                 "size": self.size(),
                 "color": self.color(),
-                "email": self.pick(*[f"user{self.random.randint(10, 30)}@example.com"] * 9, "a@b@c", "a @b"),
+                "email": self.pick(
+                    *[f"user{self.random.randint(10, 30)}@example.com"] * 9, "a@b@c", "a @b"
+                ),
                 "username": self.pick(*[f"name{self.random.randint(10, 30)}"] * 9, ""),
                 "quantity": self.pick(0, 3, 8, 20, -1),
                 "rating": self.pick(1, 3, 5, 5, 6),

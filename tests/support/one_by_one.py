@@ -303,7 +303,8 @@ class PlainShop:
         return {"outcome": min(outcomes, key="updated".__eq__, default="invalid")}
 
     def on_set_stock(self, request: dict) -> dict:
-        key, quantity = (request["source_table"], request["product_id"]), dig(request, "args.quantity")
+        key = request["source_table"], request["product_id"]
+        quantity = dig(request, "args.quantity")
         pos, variant = self.find_variant(*key, request["args"])
         if quantity is None or quantity < 0:
             return {"outcome": "invalid"}
@@ -380,7 +381,7 @@ class PlainShop:
             if kind == "failure" or event["amount"] is None:
                 return ("unknown_order" if kind == "failure" else "no_amount"), None
             draft = {"order_number": number, "user_id": event["user_id"]}
-            draft |= {"total_amount": event["amount"], "shipping_info": {"email": buyer_email(event)}}
+            draft.update(total_amount=event["amount"], shipping_info={"email": buyer_email(event)})
             order = self.numbered[number] = self.add_order(draft, self.checkout_lines(event))
             outcome = "created"
         order["status"], order["payment_status"] = {

@@ -7,7 +7,8 @@ from tests.support.tables import assert_same_rows, rows_of
 
 def assert_same_stock(published: Shop, model: PlainShop) -> None:
     """The catalog is the model's: its variants as JSON documents, all else exactly."""
-    written = [row | {"variants": load_json(row["variants"])} for row in rows_of(published.products)]
+    products = rows_of(published.products)
+    written = [row | {"variants": load_json(row["variants"])} for row in products]
     expected = [row | {"variants": model.documents[key]} for key, row in model.products.items()]
     assert_same_rows(written, expected)
 

@@ -18,7 +18,8 @@ from haberdash.sources.schemas import TABLES
 
 @cache
 def arrow_schema(table: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(TABLES[table].replace(" timestamp", " timestamp_ntz")))
+    without_zones = TABLES[table].replace(" timestamp", " timestamp_ntz")
+    return to_arrow_schema(StructType.fromDDL(without_zones))
 
 
 def write_table(path: Path, table: str, rows: Iterable[dict]) -> None:

@@ -113,7 +113,8 @@ def test_the_store_split_moves_everything_once(run, messy, stored):
     result, before = run("store_split_migration", messy), read_shop(messy)
     for move in result.rows:
         original, key = stored["products", move["id"]], move["new_table"][:-1] + "_id"
-        stored.setdefault((move["new_table"], move["id"]), original | {"source_table": move["new_table"]})
+        copy = original | {"source_table": move["new_table"]}
+        stored.setdefault((move["new_table"], move["id"]), copy)
         original["active"] = False
         for line in before["order_items"]:
             line[key] = move["id"] if line["product_id"] == move["id"] else line[key]
@@ -133,7 +134,7 @@ def test_the_store_split_moves_everything_once(run, messy, stored):
     assert values(run("store_migration_check", again.shop.root).rows, "missing_id") == [None, None]
 
 
-def test_the_store_split_publishes_nothing_if_products_go_missing(spark, messy, tmp_path, monkeypatch):
+def test_a_store_split_that_loses_products_publishes_nothing(spark, messy, tmp_path, monkeypatch):
     monkeypatch.setattr(migration, "split_catalog", lambda products, *_: products)
     with pytest.raises(RuntimeError, match="missing"):
         migration.store_split_migration(spark, messy, str(tmp_path))
@@ -159,14 +160,16 @@ def test_deep_search_pages_are_exact_too(spark, messy, many_tasks, monkeypatch):
 def test_a_single_search_treats_only_percent_and_underscore_as_wildcards(spark, messy, term):
     found = search_catalog(Shop.open(spark, messy).products, term).select("source_table", "id")
     test = f"name ILIKE '%{term}%' OR description ILIKE '%{term}%'"
-    assert_same_rows(found, run_sql(messy, f"SELECT source_table, id FROM shop_products WHERE {test}"))
+    expected = run_sql(messy, f"SELECT source_table, id FROM shop_products WHERE {test}")
+    assert_same_rows(found, expected)
 
 
 def test_price_bounds_are_inclusive_and_a_brand_id_overrides_the_brand(spark, messy):
     filters = {"brand_id": 1, "brand": "Zq", "featured": False, "active_only": False}
     prices = {"min_price": Decimal(0), "max_price": Decimal(20)}
     found = filter_catalog(Shop.open(spark, messy).products, **filters, **prices)
-    expected = run_sql(messy, "FROM shop_products WHERE brand_id = 1 AND NOT featured AND price <= 20")
+    test = "brand_id = 1 AND NOT featured AND price <= 20"
+    expected = run_sql(messy, f"FROM shop_products WHERE {test}")
     assert expected
     assert_same_rows(found, expected)
 
@@ -179,12 +182,21 @@ def test_the_listing_can_sort_by_a_field_that_it_does_not_show(run, messy, store
     assert "price" not in rows[0] and [row["page"] for row in rows[6:8]] == [1, 2]
 
 
+def test_names_can_sort_as_a_french_reader_expects(run, make_shop):
+    names = ["écharpe", "Étole", "gilet", "Veste"]
+    shoe = {"source_table": "sneakers_products", "active": True}
+    shop = make_shop(shop_products=[shoe | {"id": id, "name": n} for id, n in enumerate(names)])
+    rows = run("storefront_listing", shop, collation="fr").rows
+    assert values(rows, "position", "name") == list(enumerate(names, start=1))
+
+
 def test_a_brand_change_touches_only_what_it_names(spark, messy):
     shop = Shop.open(spark, messy)
-    change = BrandChange(active=False, store_type="kids")
-    changed = bulk_update_brand(shop.products, shop.brands, "Valdorne", change).dropna(subset="matched_by")
+    change = BrandChange(active=False, store_type="kids", tags=["sale"])
+    updated = bulk_update_brand(shop.products, shop.brands, "Valdorne", change)
+    changed = updated.dropna(subset="matched_by")
     assert set(values(changed, "active", "store_type")) == {(False, "kids")}
-    assert changed.filter("price != previous_price").isEmpty()
+    assert changed.filter("price != previous_price OR NOT tags <=> array('sale')").isEmpty()
 
 
 def test_spelling_rules_build_on_each_other(spark):
@@ -197,7 +209,8 @@ def test_a_missing_main_image_is_filled_only_on_request(spark, make_shop):
     product = {"id": 1, "source_table": "products", "images": ["https://cdn.example.com/a/b.c.jpg"]}
     products = Shop.open(spark, make_shop(shop_products=[product])).products
     assert values(repair_images(products), "repaired", "asset_id") == [(False, None)]
-    assert values(repair_images(products, fill_missing=True), "repaired", "asset_id") == [(True, "b")]
+    filled = repair_images(products, fill_missing=True)
+    assert values(filled, "repaired", "asset_id") == [(True, "b")]
 
 
 def test_collections_link_by_the_first_pattern_that_a_brand_shares(spark, make_shop, tmp_path):
@@ -226,6 +239,7 @@ def test_galleries_without_an_image_stay_galleries(spark, tmp_path):
     rows = [(1, "a.jpg"), (2, None), (3, ""), (4, "a.jpg")]
     galleries = spark.createDataFrame(rows, "archive_id bigint, image_path string")
     images = migrate_galleries(Shop.open(spark, str(tmp_path)), galleries, str(tmp_path))
-    assert values(images, "image_id", "archive_id", "display_order") == [(1, 1, 0), (2, 3, 0), (3, 4, 0)]
+    assert values(images, "image_id", "archive_id") == [(1, 1), (2, 3), (3, 4)]
+    assert values(images, "display_order") == [0, 0, 0]
     archives = Shop.open(spark, str(tmp_path)).table("archives")
     assert archives.columns == ["archive_id"] and archives.count() == 4

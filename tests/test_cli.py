@@ -34,7 +34,8 @@ def test_options_reach_the_job(spark, messy, tmp_path):
 
 
 def test_lists_are_given_as_json_and_summaries_are_printed(messy, tmp_path, capsys):
-    main(["guest_order_linking", messy, str(tmp_path), "--email-sources", '["customer_info.email"]'])
+    sources = ["--email-sources", '["customer_info.email"]']
+    main(["guest_order_linking", messy, str(tmp_path), *sources])
     assert "guest_order_linking_summary" in capsys.readouterr().out
 
 

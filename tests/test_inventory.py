@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from haberdash import Shop
 from haberdash.functions.variants import read_variants
 from haberdash.inventory.variant_edits import ADD, CHANGE, REMOVE, REPLACE, edit_variants
@@ -13,7 +15,8 @@ from tests.support.tables import assert_same_rows, read_shop, rows_of, values
 
 
 def texts_of(products) -> dict[tuple, str]:
-    return {(table, id): text for table, id, text in values(products, "source_table", "id", "variants")}
+    rows = values(products, "source_table", "id", "variants")
+    return {(table, id): text for table, id, text in rows}
 
 
 def test_variants_are_read_by_the_type_that_each_value_has(spark):
@@ -61,7 +64,9 @@ def test_flattening_and_nesting_again_keeps_every_variant(spark, run, messy):
     original = rows_of(explode_variants(Shop.open(spark, messy).products))
     assert_same_rows(explode_variants(nested.products), original)
     (summary,) = flattened.table("variant_table_rebuild_summary").collect()
-    assert tuple(summary) == (len(original), len(set(values(original, "source_table", "product_id"))))
+    assert summary.rows_written == len(original)
+    owners = set(values(original, "source_table", "product_id"))
+    assert summary.products_with_variants == len(owners)
 
 
 def test_edited_lists_are_stored_and_other_products_keep_their_text(run, messy):
@@ -87,13 +92,19 @@ def test_replaced_rows_are_retired_and_never_deleted(run, messy):
     for row in result.rows:
         new = {"source_table": "corner_products", "id": row["variant_id"], "price": None}
         stored = table.setdefault(("corner_products", row["variant_id"]), new)
-        stored.update({name: row[name] for name in ("product_id", "size", "color", "stock", "active")})
+        for name in ("product_id", "size", "color", "stock", "active"):
+            stored[name] = row[name]
     assert_same_rows(result.shop.variant_rows, table.values())
     flagged = result.shop.products.filter("has_variants")
     assert values(flagged, "id") == sorted(set(values(result.rows, "product_id")))
 
 
-def test_a_brand_restock_reaches_the_json_stock(run, messy):
-    result, shown = run("brand_size_restock", messy), ("source_table", "product_id", "pos", "stock")
-    written = values(explode_variants(result.shop.products), *shown)
-    assert set(values(result.rows, *shown)) <= set(written)
+@pytest.mark.parametrize("job", ["brand_size_restock", "brand_size_addition"])
+def test_a_change_to_a_brand_reaches_the_json_and_keeps_other_variants(spark, run, messy, job):
+    def by_place(variants) -> dict[tuple, tuple]:
+        rows = values(variants, "source_table", "product_id", "pos", "color", "stock")
+        return {row[:3]: row[3:] for row in rows}
+
+    result, before = run(job, messy), explode_variants(Shop.open(spark, messy).products)
+    after = explode_variants(result.shop.products)
+    assert by_place(after) == by_place(before) | by_place(result.rows)

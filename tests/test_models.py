@@ -35,7 +35,12 @@ def history() -> dict[str, list[dict]]:
         for id in range(PRODUCTS)
     ]
     users = [{"id": id} for id in range(USERS)]
-    return {"shop_orders": orders, "order_items": lines, "shop_products": products, "shop_users": users}
+    return {
+        "shop_orders": orders,
+        "order_items": lines,
+        "shop_products": products,
+        "shop_users": users,
+    }
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,8 @@ def test_refused_requests_are_kept_with_their_reasons(run, messy):
 def test_each_accepted_return_step_notifies_an_order_that_has_an_email(run, messy, job):
     orders, result = PlainShop(read_shop(messy)).orders, run(job, messy)
     accepted = (row for row in result.rows if row["outcome"] == "accepted")
-    due = [(row["seq"], text_at(orders[row["order_id"]], "shipping_info.email")) for row in accepted]
+    emails = {id: text_at(order, "shipping_info.email") for id, order in orders.items()}
+    due = [(row["seq"], emails[row["order_id"]]) for row in accepted]
     due = sorted(notice for notice in due if notice[1])
     assert due and values(result.shop.table("order_notices"), "seq", "recipient") == due
 
@@ -93,7 +94,8 @@ def test_address_repair_keeps_other_fields_and_is_done_after_one_run(run, messy)
     blank = dict.fromkeys(result.shop.orders.schema["shipping_info"].dataType.names)
     for row in (row for row in result.rows if row["repaired"]):
         info = orders[row["order_id"]]["shipping_info"] or blank
-        orders[row["order_id"]]["shipping_info"] = {name: row.get(name, info[name]) for name in info}
+        repaired = {name: row.get(name, stored) for name, stored in info.items()}
+        orders[row["order_id"]]["shipping_info"] = repaired
     assert_same_rows(result.shop.orders, orders.values())
     assert not any(values(run("shipping_address_repair", result.shop.root).rows, "repaired"))
 
@@ -110,7 +112,8 @@ def test_a_checkout_without_a_user_can_be_linked_by_email(spark, sample):
     shop = Shop.open(spark, sample)
     guests = order_events(parse_deliveries(shop.deliveries)).filter("user_id IS NULL")
     accounts = dict(values(shop.users, "email", "id"))
-    linked = orders_from_events(guests, shop.users).select("shipping_info.email", "user_id").collect()
+    orders = orders_from_events(guests, shop.users)
+    linked = orders.select("shipping_info.email", "user_id").collect()
     assert any(user_id for _, user_id in linked)
     assert all(user_id == accounts.get(email) for email, user_id in linked)
 
@@ -149,5 +152,6 @@ class TestSearchFunction:
 
 def test_an_unknown_sort_field_means_the_creation_time(run, messy):
     searches = (("e", 1, "created_at", "ASC"), ("e", 1, "nonsense", "ASC"))
-    pages = values(run("order_search", messy, searches=searches).rows, "call_no", "position", "order_id")
+    rows = run("order_search", messy, searches=searches).rows
+    pages = values(rows, "call_no", "position", "order_id")
     assert len(pages) == 20 and [row[1:] for row in pages[:10]] == [row[1:] for row in pages[10:]]

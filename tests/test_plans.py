@@ -33,9 +33,9 @@ def replay_one_by_one(model: PlainShop) -> list[tuple]:
 
 
 @pytest.mark.parametrize("shop", ["messy", "sample"])
-def test_the_lifecycle_replay_equals_applying_everything_one_by_one(request, run, shop):
-    data_dir = request.getfixturevalue(shop)
-    result, model = run("order_lifecycle_replay", data_dir), PlainShop(read_shop(data_dir))
+@pytest.mark.parametrize("job", ["order_lifecycle_replay"])
+def test_the_lifecycle_replay_equals_applying_everything_one_by_one(run, job, data_dir):
+    result, model = run(job, data_dir), PlainShop(read_shop(data_dir))
     assert values(result.rows, "step", "feed", "seq", "kind", "outcome") == replay_one_by_one(model)
     assert_same_orders(result.shop, model)
     assert_same_stock(result.shop, model)
@@ -69,7 +69,8 @@ def test_a_changeover_swaps_one_store_and_leaves_the_shop_consistent(spark, run,
     assert len(set(row_ids)) == len(row_ids)
 
     old_keys = {f"regular_{id}" for id in old_ids}
-    remote = rows_of(before.provider_objects.filter("active AND object_type = 'product'").distinct())
+    objects = before.provider_objects.distinct()
+    remote = rows_of(objects.filter("active AND object_type = 'product'"))
     archived = after.table("changeover_withdrawal_actions").filter("action = 'archive_product'")
     stale = [row for row in remote if row["product_key"] in old_keys]
     assert stale and values(archived, "target") == values(stale, "object_id")
@@ -89,7 +90,8 @@ def test_a_failed_changeover_shows_nothing_and_resumes(spark, run, messy, tmp_pa
 
     monkeypatch.setitem(changeover.STAGES, "purge", fail)
     monkeypatch.setitem(changeover.STAGES, "import", fail)
-    assert_same_rows(changeover.collection_changeover(spark, messy, str(tmp_path)), uninterrupted.rows)
+    resumed = changeover.collection_changeover(spark, messy, str(tmp_path))
+    assert_same_rows(resumed, uninterrupted.rows)
     # Run on its own output, it must not purge the collection that it has just imported.
     changeover.collection_changeover(spark, str(tmp_path), str(tmp_path))
     assert_same_rows(Shop.open(spark, str(tmp_path)).products, rows_of(uninterrupted.shop.products))

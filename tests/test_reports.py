@@ -20,11 +20,7 @@ LINES_WITH_PRODUCTS = """
         WHEN sneakers_product_id THEN 'sneakers_products' ELSE 'minots_products' END"""
 
 
-@pytest.fixture(params=["messy", "sample"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
+@pytest.mark.parametrize("shop", ["messy", "sample"])
 def test_buyer_estimates_are_close_to_the_true_counts(run, data_dir):
     exact = run_sql(
         data_dir,
@@ -37,11 +33,13 @@ def test_buyer_estimates_are_close_to_the_true_counts(run, data_dir):
     )
     columns = ("brand_id", "period", "line_count", "buyers")
     estimated = values(run("approx_brand_buyers", data_dir).rows, *columns)
-    for (*group, buyers), (*same_group, truth) in zip(estimated, values(exact, *columns), strict=True):
+    both = zip(estimated, values(exact, *columns), strict=True)
+    for (*group, buyers), (*same_group, truth) in both:
         assert group == same_group
         assert abs(buyers - truth) <= max(2, 0.05 * truth)
 
 
+@pytest.mark.parametrize("shop", ["messy", "sample"])
 def test_percentiles_are_amounts_of_about_the_right_rank(run, data_dir):
     groups = run_sql(
         data_dir,
@@ -71,7 +69,8 @@ def test_sales_can_include_the_lines_of_all_stores(run, messy):
 
 
 @pytest.mark.parametrize(
-    "job", ["monthly_sales", "daily_sales", "store_net_sales", "sitemap_feed", "live_payment_totals"]
+    "job",
+    ["monthly_sales", "daily_sales", "store_net_sales", "sitemap_feed", "live_payment_totals"],
 )
 def test_results_do_not_depend_on_the_session_time_zone(spark, messy, settings, job):
     settings({"spark.sql.session.timeZone": "America/St_Johns"})
@@ -82,7 +81,7 @@ def test_going_back_by_months_stops_at_the_end_of_a_short_month():
     assert months_before(datetime(2025, 5, 31, tzinfo=UTC), 15) == datetime(2024, 2, 29, tzinfo=UTC)
 
 
-def test_snapshots_are_reused_that_day_and_expire_after_a_week(spark, run, messy, make_shop, tmp_path):
+def test_snapshots_are_reused_that_day_and_last_a_week(spark, run, messy, make_shop, tmp_path):
     def run_on(day: int, data_dir: str, catch_up_days: int = 0) -> tuple[list[dict], int]:
         options = {"run_date": date(2025, 6, day), "catch_up_days": catch_up_days}
         rows = rows_of(daily_report_snapshots(spark, data_dir, str(tmp_path), **options))

@@ -1,7 +1,5 @@
 """Every job with an exact result, against plain SQL or against handling its rows one by one."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from haberdash.crosscheck import checked_jobs, statement
@@ -13,34 +11,23 @@ from tests.support.tables import assert_same_rows, read_shop, run_sql
 SHOPS = ("messy", "sample", "empty")
 
 
-@pytest.fixture(scope="module")
-def folders(request, run, messy, sample, make_shop) -> dict[str, str]:
-    """The shops by name, after running this module's selected jobs on them side by side."""
-    by_name = {"messy": messy, "sample": sample, "empty": make_shop()}
-    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
-    with ThreadPoolExecutor(6) as pool:
-        for case in cases:
-            pool.submit(run, case["job"], by_name[case["shop"]])
-    return by_name
-
-
 @pytest.mark.parametrize("shop", SHOPS)
 @pytest.mark.parametrize("job", checked_jobs())
-def test_job_agrees_with_its_sql_statement(run, folders, job, shop):
-    expected = run_sql(folders[shop], statement(job))
+def test_job_agrees_with_its_sql_statement(run, data_dir, job, shop):
+    expected = run_sql(data_dir, statement(job))
     assert expected or shop == "empty"
-    assert_same_rows(run(job, folders[shop]).rows, expected)
+    assert_same_rows(run(job, data_dir).rows, expected)
 
 
 @pytest.mark.parametrize("shop", SHOPS)
 @pytest.mark.parametrize("job", ONE_BY_ONE)
-def test_job_agrees_with_handling_rows_one_by_one(run, folders, job, shop):
-    expected = ONE_BY_ONE[job](PlainShop(read_shop(folders[shop])))
+def test_job_agrees_with_handling_rows_one_by_one(run, data_dir, job, shop):
+    expected = ONE_BY_ONE[job](PlainShop(read_shop(data_dir)))
     assert expected or shop == "empty"
-    assert_same_rows(run(job, folders[shop]).rows, expected)
+    assert_same_rows(run(job, data_dir).rows, expected)
 
 
 @pytest.mark.parametrize("shop", ["empty"])
 @pytest.mark.parametrize("job", sorted(set(all_jobs()) - {*checked_jobs(), *ONE_BY_ONE}))
-def test_job_finds_nothing_to_do_in_an_empty_shop(run, folders, job, shop):
-    assert all(row.get("row_count") == 0 for row in run(job, folders[shop]).rows)
+def test_job_finds_nothing_to_do_in_an_empty_shop(run, data_dir, job, shop):
+    assert all(row.get("row_count") == 0 for row in run(job, data_dir).rows)

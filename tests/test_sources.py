@@ -1,7 +1,6 @@
 """Publishing versions, scratch tables, CSV files and database scans."""
 
 from datetime import datetime
-from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -21,7 +20,7 @@ from tests.support.tables import assert_same_rows, rows_of, values
 AWKWARD_TEXTS = [
     *("", " ", " outer ", "\t", "\n", "\r", "\r\n", "a\rb\nc\r\n", '"', '""', '"a"', 'a"', '",'),
     *("\\", '\\"', "\\\\", "a\\", ",", "NULL", "null", "\\N", "#note", "{}", "{a,b}", "t"),
-    *("\x00", "a\x00b", "﻿mark", "é🧦 ", "x" * 70_000, '"\\' * 9_000),
+    *("\x00", "a\x00b", "\ufeffmark", "é🧦\u2028", "x" * 70_000, '"\\' * 9_000),
 ]
 
 
@@ -113,10 +112,13 @@ def test_tables_survive_csv_in_any_time_zone(spark, messy, tmp_path, settings, t
 def test_a_dump_written_by_a_database_is_read(spark, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
     (tmp_path / "dump.csv").write_text(
-        'tags,shown,at,note\n"{""a, b"",NULL,c,""NULL"",""\\""""}",t,2025-06-15 08:00:00.5,""\n{},f,,\n'
+        "tags,shown,at,note\n"
+        '"{""a, b"",NULL,c,""NULL"",""\\""""}",t,2025-06-15 08:00:00.5,""\n'
+        "{},f,,\n"
     )
     schema = "tags array<string>, shown boolean, at timestamp, note string"
-    assert values(import_csv(spark, str(tmp_path), schema, True), "shown", "tags", "at", "note") == [
+    restored = import_csv(spark, str(tmp_path), schema, database_style=True)
+    assert values(restored, "shown", "tags", "at", "note") == [
         (False, [], None, None),
         (True, ["a, b", None, "c", "NULL", '"'], datetime(2025, 6, 15, 8, 0, 0, 500_000), ""),
     ]

@@ -37,7 +37,8 @@ def delivery(seq: int, kind: str, intent: str, number: str | None = None, event:
     subject = {"id": intent, "payment_intent": intent, "amount": 2000, "amount_total": 2000}
     subject |= {"metadata": {"order_number": number}, "customer_email": "sam@example.com"}
     (event_type,) = (name for name in KINDS if KINDS[name] == kind)
-    body = {"id": f"evt_{event or seq}", "type": event_type, "created": seq, "data": {"object": subject}}
+    body = {"id": f"evt_{event or seq}", "type": event_type, "created": seq}
+    body["data"] = {"object": subject}
     return {"seq": seq, "received_at": datetime(2025, 6, 15), "body": json.dumps(body)}
 
 
@@ -94,7 +95,9 @@ def test_late_events_overturn_results_for_other_orders(spark, make_shop, tmp_pat
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crash_neither_loses_nor_repeats_rows(spark, make_shop, tmp_path, monkeypatch, after_publishing):
+def test_a_crash_neither_loses_nor_repeats_rows(
+    spark, make_shop, tmp_path, monkeypatch, after_publishing
+):
     def crash(*arguments):
         if after_publishing:
             upserts.publish_upserts(*arguments)
@@ -102,7 +105,8 @@ def test_a_crash_neither_loses_nor_repeats_rows(spark, make_shop, tmp_path, monk
 
     data_dir = make_shop(payment_events=[delivery(1, "checkout", "pay_a", "ORD-1")])
     webhooks.checkout_orders(spark, data_dir, str(tmp_path))
-    land(data_dir, webhooks.FEED, [delivery(n, "checkout", "pay_b", f"ORD-{n - 1}") for n in (2, 3)])
+    later = [delivery(2, "checkout", "pay_b", "ORD-1"), delivery(3, "checkout", "pay_b", "ORD-2")]
+    land(data_dir, webhooks.FEED, later)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(feed, "publish_upserts", crash)
         webhooks.checkout_orders(spark, data_dir, str(tmp_path))
