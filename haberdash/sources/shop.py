@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from haberdash.sources.storage import Folder, scratch_folder, unique_name
 VERSIONS = "_versions"
 CONCURRENT_WRITES = 8
 
+_RUN_NAME = re.compile(r"v([0-9]+)-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Output:
@@ -177,6 +180,20 @@ class Shop:
         """Publish a single table and read it back."""
         return self.publish(output_dir, {name: rows}).table(name)
 
+    def superseded_paths(self) -> list[str]:
+        """The directories that earlier or failed runs wrote here and this version does not use.
+
+        They can be removed once no reader, and no shop published elsewhere, needs an older version.
+        """
+        used = {path for parts in self.parts.values() for part in parts for path in part.paths}
+        written = (
+            f"{self.root}/{name}/{run}"
+            for name in self.parts
+            for run in Folder(self.spark, f"{self.root}/{name}").names()
+            if (match := _RUN_NAME.fullmatch(run)) and int(match[1]) <= self.version
+        )
+        return sorted(set(written) - used)
+
 
 def _version_file(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"
