@@ -32,6 +32,7 @@ PRICE_END = 1 << 36
 
 SHELF = ["term", "filters", "level", "block"]
 SORT = ["by_price", "descending"]
+PAGE = ["listing", "page_size", "last_rank"]
 RANKED = [*CATALOG_KEY, "name", "price"]
 
 
@@ -48,41 +49,13 @@ def answer_searches(requests: DataFrame, products: DataFrame) -> DataFrame:
     uses = listings.select(
         "listing", "depth", *SORT, "selection.term", "selection.filters", F.inline(blocks)
     )
-    # At most 2^5 patterns of filters times 10 block sizes.
-    used_filters = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
-    layout = F.struct(used_filters.alias("used"), "level")
-    layouts, deepest, gram_lengths = uses.agg(
-        F.to_json(F.collect_set(layout)), F.max("depth"), F.collect_set(_gram_length())
-    ).first()
+    shelved = materialize(_fill_shelves(uses, products))
 
-    matches = _match_terms(uses.select("term").distinct(), products, gram_lengths)
-    shelved = materialize(keep_matching(_possible_shelves(matches, layouts), uses, SHELF))
-    shelf_sizes = shelved.groupBy(SHELF).count()
-    sized = lookup(uses, shelf_sizes, SHELF, "inner")
+    sized = lookup(uses, shelved.groupBy(SHELF).count(), SHELF, "inner")
     totals = sized.groupBy("listing").agg(F.sum("count").alias("total_items"))
     counted = materialize(listings.join(totals, "listing", "left").fillna(0, "total_items"))
-
-    depths = uses.groupBy(*SHELF, *SORT).agg(F.max("depth").alias("depth"))
-    leaders = _leading(lookup(shelved, depths, SHELF, "inner"), [*SHELF, *SORT], deepest)
-    candidates = lookup(uses, leaders.drop("depth", "position"), [*SHELF, *SORT], "inner")
-    ranked = _leading(candidates, ["listing"], deepest).select(
-        "listing", "position", F.concat_ws(":", *CATALOG_KEY).alias("hit")
-    )
-
-    page_key = ["listing", "page_size", "last_rank"]
     asked = lookup(searches, counted, ["selection", *SORT])
-    first_rank = F.col("last_rank") - F.col("page_size") + 1
-    ranks = F.sequence(first_rank, F.least("last_rank", "total_items"))
-    pages = (
-        asked.filter(first_rank <= F.col("total_items"))
-        .select(*page_key, "total_items")
-        .distinct()
-        .select(*page_key, F.explode(ranks).alias("position"))
-        .join(ranked, ["listing", "position"])
-        .groupBy(page_key)
-        .agg(ordered_list("hit", "position").alias("hits"))
-    )
-    return lookup(asked, pages, page_key).select(
+    return lookup(asked, _cut_pages(asked, _rank_listings(uses, shelved)), PAGE).select(
         "seq",
         "total_items",
         page_of("total_items", F.col("page_size")).alias("total_pages"),
@@ -167,35 +140,73 @@ def _match_terms(terms: DataFrame, products: DataFrame, gram_lengths: Sequence[i
     return confirmed.select(kept).unionByName(products.withColumn("term", F.lit("")).select(kept))
 
 
-def _possible_shelves(matches: DataFrame, layouts_json: str) -> DataFrame:
-    """Each match on the one shelf that it belongs to in each layout of filters and block size."""
+def _fill_shelves(uses: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per shelf in use and product on it.
+
+    A layout is a choice of exact filters and a block size; there are at most 2^5 times 10 of them.
+    In each layout, a product belongs on exactly one shelf per term that it matches.
+    """
+    used_filters = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
+    layout = F.struct(used_filters.alias("used"), "level")
+    needs = uses.agg(F.to_json(F.collect_set(layout)), F.collect_set(_gram_length()))
+    layouts_json, gram_lengths = needs.first()
     layouts = F.from_json(F.lit(layouts_json), "array<struct<used:array<boolean>, level:int>>")
+
+    matches = _match_terms(uses.select("term").distinct(), products, gram_lengths)
     placed = matches.select("*", F.inline(layouts))
     values = []
     for place, name in enumerate(EXACT_FILTERS):
         placed = placed.filter(~F.col("used")[place] | F.col(name).isNotNull())
         values.append(F.when(F.col("used")[place], F.col(name)).alias(name))
-    return placed.select(
+    possible = placed.select(
         "term",
         F.struct(*values).alias("filters"),
         "level",
         block_of(_price_point("price"), F.col("level")).alias("block"),
         *RANKED,
     )
-
-
-def _leading(rows: DataFrame, within: Sequence[str], deepest: int | None) -> DataFrame:
+    return keep_matching(possible, uses, SHELF)
+
+
+def _rank_listings(uses: DataFrame, shelved: DataFrame) -> DataFrame:
+    """Each listing's `hit` at every `position` down to its depth."""
+    is_deep = F.col("depth") > TOP_K_LIMIT
+    deepest = dict(uses.groupBy(is_deep).agg(F.max("depth")).collect()) or {False: 1}
+    sorted_shelf, ranked = [*SHELF, *SORT], []
+    # A few very deep pages must not cost all other listings their cheap top-k.
+    for deep, limit in deepest.items():
+        tier = uses.filter(is_deep == deep)
+        depths = tier.groupBy(sorted_shelf).agg(F.max("depth").alias("depth"))
+        leaders = _leading(lookup(shelved, depths, SHELF, "inner"), sorted_shelf, limit)
+        offered = lookup(tier, leaders.drop("depth"), sorted_shelf, "inner")
+        needed = offered.filter(F.col("position") <= F.col("depth")).drop("position")
+        ranked.append(_leading(needed, ["listing"], limit))
+    hit = F.concat_ws(":", *CATALOG_KEY).alias("hit")
+    return union_all(ranked).select("listing", "position", hit)
+
+
+def _leading(rows: DataFrame, within: Sequence[str], limit: int) -> DataFrame:
     """The first `depth` products of each group in the group's own sort order, with `position`."""
-    by_price, descending, depth = F.col("by_price"), F.col("descending"), F.col("depth")
+    by_price, descending = F.col("by_price"), F.col("descending")
     order = [
         F.when(by_price, F.when(descending, -F.col("price")).otherwise(F.col("price"))),
         F.when(~by_price & ~descending, F.col("name")),
         F.when(~by_price & descending, F.col("name")).desc(),
         *CATALOG_KEY,
     ]
-    deepest = deepest or 1
-    # A few very deep pages must not cost all other groups their cheap top-k.
-    ranked = [top_rows(rows.filter(depth <= TOP_K_LIMIT), order, min(deepest, TOP_K_LIMIT), within)]
-    if deepest > TOP_K_LIMIT:
-        ranked.append(top_rows(rows.filter(depth > TOP_K_LIMIT), order, deepest, within))
-    return union_all(ranked).filter(F.col("position") <= depth)
+    return top_rows(rows, order, limit, within).filter(F.col("position") <= F.col("depth"))
+
+
+def _cut_pages(asked: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The `hits` of each distinct page that was asked for and is not empty."""
+    first_rank = F.col("last_rank") - F.col("page_size") + 1
+    ranks = F.sequence(first_rank, F.least("last_rank", "total_items"))
+    return (
+        asked.filter(first_rank <= F.col("total_items"))
+        .select(*PAGE, "total_items")
+        .distinct()
+        .select(*PAGE, F.explode(ranks).alias("position"))
+        .join(ranked, ["listing", "position"])
+        .groupBy(PAGE)
+        .agg(ordered_list("hit", "position").alias("hits"))
+    )

@@ -14,8 +14,8 @@ _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
 def parse(text: Column | str) -> Column:
     """One JSON document as a VARIANT; null if it is unreadable or followed by other text."""
-    # The parser stops after the first value. Enclosed in an object, the text has to be read to its
-    # end; nested this deep, stray closing brackets in it cannot end that object early either.
+    # The parser stops after the first value, so enclose the text to have it read to its end. The
+    # enclosure is several levels deep so that a stray closing bracket does not end it early.
     enclosed = F.concat(F.lit('[{"a":[{"a":'), column(text), F.lit("}]}]"))
     return F.try_variant_get(F.try_parse_json(enclosed), "$[0].a[0].a", "variant")
 

@@ -92,6 +92,11 @@ def assign_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def creates_its_order() -> Column:
+    """Whether an event from `assign_events` is the one that created its order."""
+    return F.col("order.created_seq") == F.col("seq")
+
+
 def order_states(assigned: DataFrame) -> DataFrame:
     """The final values of every order that an event applied to, with the last such seq."""
     payer_seq = F.when(is_kind(SUCCESS) & F.col("user_id").isNotNull(), F.col("seq"))

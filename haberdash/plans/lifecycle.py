@@ -30,7 +30,13 @@ from haberdash.orders.returns import decide_returns, decided_lines, request_retu
 from haberdash.orders.status import TRACKING, final_statuses, status_outcome, trace_statuses
 from haberdash.payments.checkouts import items_from_events, orders_from_events
 from haberdash.payments.events import is_kind, order_events, parse_deliveries
-from haberdash.payments.state import STATUS_AFTER, assign_events, merge_states, order_states
+from haberdash.payments.state import (
+    STATUS_AFTER,
+    assign_events,
+    creates_its_order,
+    merge_states,
+    order_states,
+)
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import VARIANT_KEY
@@ -90,7 +96,7 @@ def replay_lifecycle(shop: Shop, requests: DataFrame, events: DataFrame) -> Repl
     ordering = requests.filter(is_kind("order"))
     allocation = allocate_orders(ordering, shop.products, movements)
 
-    creating = payments.filter(F.col("order.created_seq") == F.col("seq"))
+    creating = payments.filter(creates_its_order())
     paid_for = merge_states(orders_from_events(creating), order_states(payments), "order_number")
     items = items_from_events(creating, shop.products).filter(F.col("problem").isNull())
     placed, new_lines = store_orders(
@@ -188,7 +194,7 @@ def _replay_stored_orders(shop: Shop, requests: DataFrame, payments: DataFrame)
     orders = _final_orders(shop.orders, order_states(payments), statuses, refunds)
     return_outcomes, lines, decisions = _replay_returns(calls, shop.lines)
 
-    applied = F.when(F.col("order.created_seq") == F.col("seq"), "created").otherwise("applied")
+    applied = F.when(creates_its_order(), "created").otherwise("applied")
     payment_outcome = F.coalesce("reason", F.when(F.col("too_late"), "order_cancelled"), applied)
     outcomes = [
         cancellations,

@@ -90,8 +90,8 @@ class Shop:
     deliveries = _table_property("payment_events")
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Shop:
-        """The newest version of the tables in `root`, which need not exist yet."""
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Shop:
+        """The tables in `root`, which need not exist yet, at the newest or the given version."""
         apply_query_settings(spark)
         folder = Folder(spark, root)
         present = set(folder.names())
@@ -100,7 +100,8 @@ class Shop:
             for name in TABLES
             if f"{name}.parquet" in present
         }
-        version = _newest_version(spark, folder.uri) if VERSIONS in present else 0
+        if version is None:
+            version = _newest_version(spark, folder.uri) if VERSIONS in present else 0
         if version == 0:
             return cls(spark, folder.uri, 0, parts, {})
         listing = json.loads(folder.read_text(_version_file(version)))
@@ -113,8 +114,6 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """Scan a table with its known schema; columns that older files lack read as null."""
-        if name not in self:
-            raise LookupError(f"{self.root} has no table {name}")
         scans = [
             self.spark.read.load(
                 list(part.paths),
@@ -122,10 +121,14 @@ class Shop:
                 StructType.fromJson(part.schema) if part.schema else TABLES[name],
                 **part.options,
             )
-            for part in self.parts[name]
+            for part in self._parts_of(name)
         ]
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
 
+    def paths(self, name: str) -> list[str]:
+        """The files and directories that hold a table."""
+        return [path for part in self._parts_of(name) for path in part.paths]
+
     def table_or_empty(self, name: str) -> DataFrame:
         """A declared table that a young shop may not have yet."""
         return self.table(name) if name in self else self.spark.createDataFrame([], TABLES[name])
@@ -185,7 +188,7 @@ class Shop:
 
         They can be removed once no reader, and no shop published elsewhere, needs an older version.
         """
-        used = {path for parts in self.parts.values() for part in parts for path in part.paths}
+        used = {path for name in self.parts for path in self.paths(name)}
         written = (
             f"{self.root}/{name}/{run}"
             for name in self.parts
@@ -194,6 +197,11 @@ class Shop:
         )
         return sorted(set(written) - used)
 
+    def _parts_of(self, name: str) -> Sequence[Part]:
+        if name not in self:
+            raise LookupError(f"{self.root} has no table {name}")
+        return self.parts[name]
+
 
 def _version_file(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haberdash.operators.joins import union_all
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize, scratch_folder
@@ -70,18 +71,15 @@ class StreamingJob:
         """
         shop = Shop.open(spark, data_dir)
         state = Shop.open(spark, output_dir or scratch_folder(spark))
-        if state.marks.get("stream", self.name) != self.name:
-            raise ValueError(f"{state.root} is the output of {state.marks['stream']}")
+        if state.version and state.marks.get("stream") != self.name:
+            owner = state.marks.get("stream", "another job")
+            raise ValueError(f"{state.root} is the output of {owner}")
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self._handle(shop, Shop.open(spark, state.root), rows, f"{query_id}/{batch_id}")
 
-        reader = spark.readStream.schema(TABLES[self.feed])
-        if pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-        # As a pattern, the path matches a single file as well as a folder that files land in.
-        stream = reader.parquet(f"{shop.root}/{{{self.feed}.parquet}}")
+        stream = _read_feed(shop, self.feed, pace)
         writer = stream.writeStream.foreachBatch(handle).option(
             "checkpointLocation", progress_dir or f"{state.root}/_progress"
         )
@@ -115,6 +113,15 @@ class StreamingJob:
         return publish_upserts(state, upserts, {"applied": batch, "applied_through": state.version})
 
 
+def _read_feed(shop: Shop, feed: str, pace: Pace) -> DataFrame:
+    reader = shop.spark.readStream.schema(TABLES[feed]).option("recursiveFileLookup", True)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    # As a pattern in braces, a path matches a single file as well as a folder that files land in.
+    locations = (path.rsplit("/", 1) for path in shop.paths(feed))
+    return union_all(reader.parquet(f"{parent}/{{{name}}}") for parent, name in locations)
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Shuffle by seq over all cores. JSON packs so well that sizing by bytes would use too few."""
     spark = rows.sparkSession

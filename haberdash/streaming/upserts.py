@@ -58,7 +58,7 @@ def publish_upserts(
         compared = _compare(in_scope(live, upsert.scope), upsert.rows, upsert.key)
         added = compared.dropna(subset="new").select("new.*", revision.alias("revision"))
         withdrawn = compared.dropna(subset="old").select(*upsert.key, "revision")
-        if sum(len(part.paths) for part in state.parts[name]) < COMPACT_AFTER:
+        if len(state.paths(name)) < COMPACT_AFTER:
             append |= {name: upsert.layout(added), f"{name}_withdrawn": withdrawn}
         else:
             kept = live.join(withdrawn, withdrawn.columns, "left_anti")

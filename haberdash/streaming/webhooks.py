@@ -21,6 +21,7 @@ from haberdash.payments.events import (
 from haberdash.payments.state import (
     STATE_FIELDS,
     assign_events,
+    creates_its_order,
     creating_events,
     dead_letters,
     merge_states,
@@ -276,18 +277,9 @@ def _process_payments(batch: MicroBatch) -> dict[str, Upsert]:
     numbers, seqs = _payment_scopes(batch)
     assigned = materialize(assign_events(_events_in(batch, seqs), batch.shop.orders))
     states = order_states(assigned)
+    creating = in_scope(assigned.filter(creates_its_order()), numbers)
+    created = _with_order_ids(orders_from_events(creating), batch, numbers)
     stored = batch.shop.orders.withColumn("last_seq", F.lit(None).cast("bigint"))
-
-    # A created order keeps the id that it was first given.
-    written = stored if batch.is_first else current_rows(batch.state, "orders")
-    given_ids = in_scope(written, numbers).select("order_number", "id")
-    creating = in_scope(assigned.filter(F.col("order.created_seq") == F.col("seq")), numbers)
-    drafts = orders_from_events(creating)
-    unnumbered = drafts if batch.is_first else drop_matching(drafts, given_ids, "order_number")
-    created = with_new_ids(unnumbered, written, ["seq"])
-    if not batch.is_first:
-        created = created.unionByName(drafts.join(given_ids, "order_number"))
-
     orders = merge_states(in_scope(stored, numbers), states, "id").unionByName(
         merge_states(conform(created, stored.schema), states, "order_number")
     )
@@ -296,3 +288,13 @@ def _process_payments(batch: MicroBatch) -> dict[str, Upsert]:
         **_dead_letter_upsert(assigned, seqs),
         **_log_deliveries(batch),
     }
+
+
+def _with_order_ids(drafts: DataFrame, batch: MicroBatch, numbers: DataFrame | None) -> DataFrame:
+    """Give created orders the next ids, unless an earlier batch has given them one."""
+    if batch.is_first:
+        return with_new_ids(drafts, batch.shop.orders, ["seq"])
+    given = in_scope(current_rows(batch.state, "orders"), numbers).select("order_number", "id")
+    new = drop_matching(drafts, given, "order_number")
+    numbered = with_new_ids(new, batch.state.table("orders"), ["seq"])
+    return numbered.unionByName(drafts.join(given, "order_number"))

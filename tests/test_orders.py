@@ -118,36 +118,37 @@ def test_a_checkout_without_a_user_can_be_linked_by_email(spark, sample):
     assert all(user_id == accounts.get(email) for email, user_id in linked)
 
 
-class TestSearchFunction:
-    @pytest.fixture(scope="class", autouse=True)
-    def registered(self, spark, make_shop):
-        amounts = {1: "20", 2: "100", 31: "3"}
-        orders = [
-            {"id": id, "total_amount": Decimal(amount), "order_number": f"Ord-{amount}%"}
-            for id, amount in amounts.items()
-        ]
-        register_order_search(Shop.open(spark, make_shop(shop_orders=orders)))
-
-    @pytest.mark.parametrize(
-        ("arguments", "ids"),
-        [
-            ("'ORD'", [1, 2, 31]),
-            ("NULL, 2, 2", [31]),
-            ("'31'", [31]),
-            ("'0%'", [1, 2]),
-            ("'o%0'", []),
-            ("'', 1, 10, 'total_amount', 'ASC'", [2, 1, 31]),
-            ("'', sort_field => 'total_amount', typed_sort => true", [2, 1, 31]),
-            ("'', 1, 10, 'total_amount', 'asc', true", [31, 1, 2]),
-            ("'', 1, 10, 'id'", [31, 2, 1]),
-        ],
-    )
-    def test_it_is_callable_from_sql(self, spark, arguments, ids):
-        page = spark.sql(f"SELECT id FROM search_orders({arguments}) ORDER BY position")
-        assert [row.id for row in page.collect()] == ids
-
-    def test_text_is_never_read_as_sql(self, spark):
-        assert search_orders(spark, "') OR true --").isEmpty()
+@pytest.fixture(scope="module")
+def search_function(spark, make_shop):
+    amounts = {1: "20", 2: "100", 31: "3"}
+    orders = [
+        {"id": id, "total_amount": Decimal(amount), "order_number": f"Ord-{amount}%"}
+        for id, amount in amounts.items()
+    ]
+    register_order_search(Shop.open(spark, make_shop(shop_orders=orders)))
+
+
+@pytest.mark.parametrize(
+    ("arguments", "ids"),
+    [
+        ("'ORD'", [1, 2, 31]),
+        ("NULL, 2, 2", [31]),
+        ("'31'", [31]),
+        ("'0%'", [1, 2]),
+        ("'o%0'", []),
+        ("'', 1, 10, 'total_amount', 'ASC'", [2, 1, 31]),
+        ("'', sort_field => 'total_amount', typed_sort => true", [2, 1, 31]),
+        ("'', 1, 10, 'total_amount', 'asc', true", [31, 1, 2]),
+        ("'', 1, 10, 'id'", [31, 2, 1]),
+    ],
+)
+def test_the_search_is_callable_from_sql(spark, search_function, arguments, ids):
+    page = spark.sql(f"SELECT id FROM search_orders({arguments}) ORDER BY position")
+    assert [row.id for row in page.collect()] == ids
+
+
+def test_search_text_is_never_read_as_sql(spark, search_function):
+    assert search_orders(spark, "') OR true --").isEmpty()
 
 
 def test_an_unknown_sort_field_means_the_creation_time(run, messy):

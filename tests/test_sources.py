@@ -74,8 +74,8 @@ def test_replaced_data_is_listed_but_left_on_disk(spark, tmp_path):
     first = Shop.open(spark, str(tmp_path)).publish(str(tmp_path), {"rows": spark.range(1)})
     second = first.publish(first.root, {"rows": spark.range(2)})
     assert first.superseded_paths() == []
-    assert second.superseded_paths() == list(first.parts["rows"][0].paths)
-    assert first.table("rows").count() == 1
+    assert second.superseded_paths() == first.paths("rows")
+    assert Shop.open(spark, first.root, version=1).table("rows").count() == 1
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
