@@ -18,7 +18,7 @@ from haberdash.functions.text import distinct_grams, wildcard_pattern
 from haberdash.functions.values import is_true, non_empty, or_zero, to_cents
 from haberdash.operators.joins import keep_matching, lookup, union_all
 from haberdash.operators.paging import TOP_K_LIMIT, ordered_list, page_of, top_rows
-from haberdash.operators.ranges import block_of, covering_blocks
+from haberdash.operators.ranges import Blocks
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import CATALOG_KEY
@@ -29,6 +29,8 @@ GRAM_LENGTH = 3
 # Prices have ten digits at most, so cents plus this offset lie between 0 and PRICE_END.
 PRICE_OFFSET = 1 << 35
 PRICE_END = 1 << 36
+# Products outnumber searches, so few block sizes suit them best.
+PRICE_BLOCKS = Blocks(bits=4)
 
 SHELF = ["term", "filters", "level", "block"]
 SORT = ["by_price", "descending"]
@@ -45,7 +47,7 @@ def answer_searches(requests: DataFrame, products: DataFrame) -> DataFrame:
             F.min("seq").alias("listing"), F.max("last_rank").alias("depth")
         )
     )
-    blocks = covering_blocks(F.col("selection.price_from"), F.col("selection.price_end"))
+    blocks = PRICE_BLOCKS.covering(F.col("selection.price_from"), F.col("selection.price_end"))
     uses = listings.select(
         "listing", "depth", *SORT, "selection.term", "selection.filters", F.inline(blocks)
     )
@@ -106,13 +108,13 @@ def _gram_length() -> Column:
     return F.least(F.array_max(stretches), F.lit(GRAM_LENGTH))
 
 
-def _match_terms(terms: DataFrame, products: DataFrame, gram_lengths: Sequence[int]) -> DataFrame:
+def _match_terms(terms: DataFrame, products: DataFrame) -> DataFrame:
     """The products once per term that they contain, and once under the empty term.
 
     A term is checked only against the products that hold its rarest gram. Terms made of wildcards
     alone have the empty gram, which every product holds.
     """
-    lengths = sorted(set(gram_lengths) - {0})
+    lengths = sorted(set(terms.agg(F.collect_set(_gram_length())).first()[0]) - {0})
     own_grams = [
         F.when(_gram_length() == length, distinct_grams("term", length, "[^%_]"))
         for length in lengths
@@ -143,29 +145,26 @@ def _match_terms(terms: DataFrame, products: DataFrame, gram_lengths: Sequence[i
 def _fill_shelves(uses: DataFrame, products: DataFrame) -> DataFrame:
     """One row per shelf in use and product on it.
 
-    A layout is a choice of exact filters and a block size; there are at most 2^5 times 10 of them.
-    In each layout, a product belongs on exactly one shelf per term that it matches.
+    A match is tried once for each choice of exact filters that its term is searched with, at most
+    2^5, and if some search has those values, once for each of its at most 10 block sizes.
     """
-    used_filters = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
-    layout = F.struct(used_filters.alias("used"), "level")
-    needs = uses.agg(F.to_json(F.collect_set(layout)), F.collect_set(_gram_length()))
-    layouts_json, gram_lengths = needs.first()
-    layouts = F.from_json(F.lit(layouts_json), "array<struct<used:array<boolean>, level:int>>")
-
-    matches = _match_terms(uses.select("term").distinct(), products, gram_lengths)
-    placed = matches.select("*", F.inline(layouts))
-    values = []
+    choice = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
+    terms = materialize(uses.groupBy("term").agg(F.collect_set(choice).alias("choices")))
+    matches = lookup(_match_terms(terms.select("term"), products), terms, "term", "inner")
+    tried, values = matches.withColumn("choice", F.explode("choices")), []
     for place, name in enumerate(EXACT_FILTERS):
-        placed = placed.filter(~F.col("used")[place] | F.col(name).isNotNull())
-        values.append(F.when(F.col("used")[place], F.col(name)).alias(name))
-    possible = placed.select(
-        "term",
-        F.struct(*values).alias("filters"),
-        "level",
-        block_of(_price_point("price"), F.col("level")).alias("block"),
-        *RANKED,
+        chosen = F.col("choice")[place]
+        tried = tried.filter(~chosen | F.col(name).isNotNull())
+        values.append(F.when(chosen, F.col(name)).alias(name))
+
+    selection = ["term", "filters"]
+    sizes = uses.groupBy(selection).agg(F.collect_set("level").alias("levels"))
+    placed = (
+        lookup(tried.withColumn("filters", F.struct(*values)), sizes, selection, "inner")
+        .withColumn("level", F.explode("levels"))
+        .withColumn("block", PRICE_BLOCKS.holding(_price_point("price"), F.col("level")))
     )
-    return keep_matching(possible, uses, SHELF)
+    return keep_matching(placed.select(*SHELF, *RANKED), uses, SHELF)
 
 
 def _rank_listings(uses: DataFrame, shelved: DataFrame) -> DataFrame:

@@ -77,14 +77,14 @@ def match_deductions(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 def deduct_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Each entry's outcome and the stock it leaves, which never falls below zero."""
+    updated = F.col("outcome") == "updated"
     entries = with_running(
         match_deductions(requests, products),
         ["seq", "entry_no"],
         VARIANT_KEY,
-        taken=total_before("quantity"),
+        taken=total_before(F.when(updated, F.col("quantity"))),
     )
     left = F.greatest(or_zero("stock") - F.col("taken") - F.col("quantity"), F.lit(0))
-    updated = F.col("outcome") == "updated"
     return entries.select(
         "seq",
         "entry_no",

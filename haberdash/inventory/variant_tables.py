@@ -13,7 +13,7 @@ from haberdash.functions.values import (
     or_zero,
     whole_division,
 )
-from haberdash.functions.variants import read_variants, write_variants
+from haberdash.functions.variants import read_variants, variant_elements, write_variants
 from haberdash.operators.changes import update_from
 from haberdash.operators.joins import stack
 from haberdash.operators.paging import ordered_list, sort_key, top_rows
@@ -24,6 +24,7 @@ from haberdash.vocabulary import CATALOG_KEY, PRODUCT_KEY
 
 # The product's columns that are repeated on each of its flat variant rows.
 COPIED_COLUMNS = ("store_reference", "category_id", "brand_id", "price", "active")
+IDS_PER_PRODUCT = 1 << 20
 
 
 def explode_variants(
@@ -37,9 +38,14 @@ def explode_variants(
 
 
 def flatten_variants(products: DataFrame) -> DataFrame:
-    """A flat variant table made from the JSON lists, with ids counting from 1 per source table."""
+    """A flat variant table made from the JSON lists, without any shuffle.
+
+    A row's id packs its product id and position, so it stays the same from rebuild to rebuild
+    whatever happens to other products. It is null if the two do not fit into a bigint.
+    """
     rows = explode_variants(products, F.col("name").alias("product_name"), *COPIED_COLUMNS)
-    return number_rows(rows, ["product_id", "pos"], ["source_table"], "id")
+    packed = F.try_multiply("product_id", F.lit(IDS_PER_PRODUCT)) + F.col("pos")
+    return rows.withColumn("id", F.when(F.col("pos") < IDS_PER_PRODUCT, packed))
 
 
 def nest_variants(variant_rows: DataFrame) -> DataFrame:
@@ -119,12 +125,14 @@ def variant_table_rebuild(
 ) -> DataFrame:
     """Replace the flat variant table by one rebuilt from the JSON variants of every product."""
     shop = Shop.open(spark, data_dir)
-    rebuilt = flatten_variants(shop.products)
-    summary = rebuilt.agg(
-        F.count("*").alias("rows_written"),
-        F.count_if(F.col("pos") == 0).alias("products_with_variants"),
+    summary = shop.products.select(F.array_size(variant_elements()).alias("length")).agg(
+        or_zero(F.sum("length")).alias("rows_written"),
+        F.count_if(F.col("length") > 0).alias("products_with_variants"),
     )
-    tables = {"product_variants": rebuilt, "variant_table_rebuild_summary": summary}
+    tables = {
+        "product_variants": flatten_variants(shop.products),
+        "variant_table_rebuild_summary": summary,
+    }
     return shop.publish(output_dir, tables).variant_rows.drop("id")
 
 

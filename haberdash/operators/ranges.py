@@ -1,11 +1,12 @@
 """Matching points to ranges by equality joins, without pairing every point with every range.
 
-The whole numbers are cut into aligned blocks of 1, 16, 256, ... values. A range is the disjoint
-union of a few blocks, and a point lies in exactly one block of each size. Aggregating per block
-therefore answers questions about ranges with work linear in points plus ranges.
+The whole numbers are cut into aligned blocks of growing sizes, such as 1, 16, 256 and so on. A
+range is the disjoint union of a few blocks, and a point lies in exactly one block of each size.
+Aggregating per block therefore answers questions about ranges with work linear in both.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,40 +14,44 @@ from pyspark.sql import functions as F
 from haberdash.functions.values import whole_division
 from haberdash.operators.joins import lookup
 
-BITS_PER_LEVEL = 4
 
+@dataclass(frozen=True)
+class Blocks:
+    """Blocks of 2^(bits * level) values. More bits mean fewer levels but more blocks per range."""
 
-def block_of(point: Column, level: Column) -> Column:
-    """The number of the block of this level that holds a non-negative point."""
-    return F.call_function("shiftright", point, level * BITS_PER_LEVEL)
+    bits: int
 
+    def holding(self, point: Column, level: Column) -> Column:
+        """The number of the block of this level that holds a point."""
+        return F.call_function("shiftright", point, level * self.bits)
 
-def levels_up_to(width: Column) -> Column:
-    """The levels whose blocks hold at most `width` values; always includes level 0."""
-    top = whole_division(F.length(F.bin(F.greatest(width, F.lit(1)))) - 1, BITS_PER_LEVEL)
-    return F.sequence(F.lit(0), top.cast("int"))
+    def levels_up_to(self, width: Column) -> Column:
+        """The levels whose blocks hold at most `width` values; always includes level 0."""
+        top = whole_division(_bit_length(F.greatest(width, F.lit(1))) - 1, self.bits)
+        return F.sequence(F.lit(0), top.cast("int"))
 
+    def covering(self, start: Column, end: Column) -> Column:
+        """The fewest (level, block) pairs that make up the non-negative range start <= x < end."""
 
-def covering_blocks(start: Column, end: Column) -> Column:
-    """The fewest (level, block) pairs that make up the non-negative range start <= x < end."""
+        def whole_blocks(level: Column) -> tuple[Column, Column]:
+            return self.holding(start - 1, level) + 1, self.holding(end, level)
 
-    def whole_blocks(level: Column) -> tuple[Column, Column]:
-        return block_of(start - 1, level) + 1, block_of(end, level)
+        def numbers(first: Column, stop: Column) -> Column:
+            return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
 
-    def numbers(first: Column, stop: Column) -> Column:
-        return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
+        def at_level(level: Column) -> Column:
+            first, stop = whole_blocks(level)
+            first_above, stop_above = whole_blocks(level + 1)
+            fringes = F.concat(
+                numbers(first, F.shiftleft(first_above, self.bits)),
+                numbers(F.shiftleft(stop_above, self.bits), stop),
+            )
+            blocks = F.when(first_above < stop_above, fringes).otherwise(numbers(first, stop))
+            return F.transform(
+                blocks, lambda block: F.struct(level.alias("level"), block.alias("block"))
+            )
 
-    def at_level(level: Column) -> Column:
-        first, stop = whole_blocks(level)
-        first_above, stop_above = whole_blocks(level + 1)
-        fringes = F.concat(
-            numbers(first, F.shiftleft(first_above, BITS_PER_LEVEL)),
-            numbers(F.shiftleft(stop_above, BITS_PER_LEVEL), stop),
-        )
-        blocks = F.when(first_above < stop_above, fringes).otherwise(numbers(first, stop))
-        return F.transform(blocks, lambda each: F.struct(level.alias("level"), each.alias("block")))
-
-    return F.flatten(F.transform(levels_up_to(end - start), at_level))
+        return F.flatten(F.transform(self.levels_up_to(end - start), at_level))
 
 
 def least_covering(
@@ -57,25 +62,31 @@ def least_covering(
     `ranges` has exclusive bounds `after` and `until`, where null is unbounded. The result has the
     key, `point` and `value`; points that no range covers are absent.
     """
+    blocks, origin, last = Blocks(bits=2), F.col("origin"), F.col("last")
     spans = points.groupBy(*on).agg(F.min(point).alias("origin"), F.max(point).alias("last"))
-    width = F.col("last") - F.col("origin") + 1
-    # Clipped to the span of its key's points, a range usually shrinks to a single block.
+    # Only the span of a key's points matters, here widened to a power of two. Clipped to it, a
+    # range that covers them all takes one or two blocks.
+    width = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit_length(last - origin))
     clipped = lookup(ranges, spans, on, "inner").select(
         *on,
         value,
-        F.greatest(F.col("after") + 1 - F.col("origin"), F.lit(0)).alias("start"),
-        F.least(F.col("until") - F.col("origin"), width).alias("end"),
+        F.greatest(F.col("after") + 1 - origin, F.lit(0)).alias("start"),
+        F.when(F.col("until") <= last, F.col("until") - origin).otherwise(width).alias("end"),
     )
     block_key = [*on, "level", "block"]
     least_per_block = (
-        clipped.select(*on, value, F.inline(covering_blocks(F.col("start"), F.col("end"))))
+        clipped.select(*on, value, F.inline(blocks.covering(F.col("start"), F.col("end"))))
         .groupBy(block_key)
         .agg(F.min(value).alias(value))
     )
     probes = (
         lookup(points.select(*on, point), spans, on, "inner")
-        .withColumn("level", F.explode(levels_up_to(width)))
-        .withColumn("block", block_of(F.col(point) - F.col("origin"), F.col("level")))
+        .withColumn("level", F.explode(blocks.levels_up_to(width)))
+        .withColumn("block", blocks.holding(F.col(point) - origin, F.col("level")))
     )
     covered = lookup(probes, least_per_block, block_key, "inner")
     return covered.groupBy(*on, point).agg(F.min(value).alias(value))
+
+
+def _bit_length(number: Column) -> Column:
+    return F.length(F.bin(number))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haberdash.catalog.tables import main_products
 from haberdash.operators.joins import stack
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import unique_name
+from haberdash.sources.storage import materialize, unique_name
 
 SEARCHED_FIELDS = (
     "order_number",
@@ -45,12 +45,10 @@ WITH matches AS (
         CASE sort_field {text_keys} END AS text_key,
         CASE WHEN NOT coalesce(sort_field IN {sort_fields}, false) THEN created_at END AS time_key,
         upper(sort_direction) <=> 'ASC' AS rising
-    FROM {name}_orders
+    FROM {name}_index
     WHERE startswith(CAST(id AS STRING), coalesce(search_query, '')) OR {text_tests}),
 ranked AS (
-    SELECT * EXCEPT (number_key, text_key, time_key, rising),
-        row_number() OVER (ORDER BY {sort_order}, id) AS place
-    FROM matches),
+    SELECT id, user_email, row_number() OVER (ORDER BY {sort_order}, id) AS place FROM matches),
 page AS (
     SELECT * FROM ranked
     WHERE place <= page_number * page_size AND place > (page_number - 1) * page_size),
@@ -59,9 +57,11 @@ nested AS (
     FROM {name}_items
     WHERE order_id IN (SELECT id FROM page)
     GROUP BY order_id)
-SELECT place - (page_number - 1) * page_size AS position, page.* EXCEPT (place), items,
+SELECT place - (page_number - 1) * page_size AS position, orders.*, user_email, items,
     (SELECT count(*) FROM matches) AS total_count
-FROM page LEFT JOIN nested ON order_id = id
+FROM page
+JOIN {name}_orders AS orders ON orders.id = page.id
+LEFT JOIN nested ON order_id = page.id
 """
 
 
@@ -73,10 +73,14 @@ def register_order_search(shop: Shop, name: str = "search_orders") -> None:
     An unknown sort field means created_at. Numbers sort as text, '100.00' before '20.00', unless
     `typed_sort` is true. Rows hold the order, its position on the page, user_email, its lines as
     `items` (null if none) and the total_count of matches.
+
+    Registering joins orders and emails once, into a narrow table. A search then only scans it.
     """
+    sort_fields = (*NUMERIC_FIELDS, *SEARCHED_FIELDS)
     emails = shop.users.select(F.col("id").alias("user_id"), F.col("email").alias("user_email"))
-    orders = shop.orders.join(emails, "user_id", "left").select(*shop.orders.columns, "user_email")
-    orders.createOrReplaceTempView(f"{name}_orders")
+    index = shop.orders.join(emails, "user_id", "left").select(*sort_fields, "created_at")
+    materialize(index).createOrReplaceTempView(f"{name}_index")
+    shop.orders.createOrReplaceTempView(f"{name}_orders")
 
     item = F.struct(
         "id",
@@ -90,7 +94,6 @@ def register_order_search(shop: Shop, name: str = "search_orders") -> None:
     lines = shop.lines.join(main_products(shop.products, "name", "image_url"), "product_id", "left")
     lines.select("order_id", item.alias("item")).createOrReplaceTempView(f"{name}_items")
 
-    sort_fields = (*NUMERIC_FIELDS, *SEARCHED_FIELDS)
     shop.spark.sql(
         _FUNCTION.format(
             name=name,

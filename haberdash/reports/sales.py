@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import keyed, main_products
@@ -19,7 +19,7 @@ from haberdash.functions.values import (
 from haberdash.operators.joins import stack, union_all
 from haberdash.operators.paging import top_rows
 from haberdash.sources.shop import Shop
-from haberdash.vocabulary import DEFAULT_AS_OF, MAIN, PRODUCT_KEY, PRODUCT_TABLES
+from haberdash.vocabulary import DEFAULT_AS_OF, MAIN, PRODUCT_KEY
 
 REPORT_MONTHS = 12
 
@@ -50,7 +50,7 @@ def dashboard_totals(orders: DataFrame, products: DataFrame, users: DataFrame) -
     return figures.agg(*(F.max(name).alias(name) for name in totals_first))
 
 
-def _by_month(rows: DataFrame, since: Column | datetime, by: Sequence[str]):
+def _by_month(rows: DataFrame, since: Column | datetime, by: Sequence[str]) -> GroupedData:
     recent = rows.filter(F.col("created_at") >= since)
     return recent.groupBy(*by, utc_month("created_at").alias("month"))
 
@@ -123,43 +123,43 @@ def sales_by_group(groups: DataFrame, sold: DataFrame, on: str) -> DataFrame:
 def net_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales less approved returns by month and store, with 'all' totals along both."""
     returned_units = F.least(or_zero("return_quantity"), "quantity")
-    approved = F.col("return_status") == "approved"
-    measures = {
-        "units": F.col("quantity"),
-        "gross": line_value(),
-        "returned": F.when(approved, returned_units * F.col("price")).otherwise(0),
-    }
-    line_store = F.coalesce(line_product_table(), F.lit("none"))
-
-    def share_of(store: str) -> Column:
-        counts = F.lit(True) if store == "all" else line_store == store
-        sums = (F.sum(F.when(counts, value)).alias(name) for name, value in measures.items())
-        return F.struct(F.lit(store).alias("store"), *sums)
-
-    # With one row per order and store, distinct orders are plain counts that add up over months.
-    shares = F.array(*map(share_of, (*PRODUCT_TABLES, "none", "all")))
-    by_order = lines.groupBy("order_id").agg(shares.alias("shares"))
+    returned = F.when(F.col("return_status") == "approved", returned_units * F.col("price"))
+    store = F.coalesce(line_product_table(), F.lit("none")).alias("store")
+    # With one row per order and store, and one of each order's rows marked as its first, distinct
+    # orders are plain counts at every level.
+    first_store = F.min("store").over(Window.partitionBy("order_id"))
+    shares = (
+        lines.groupBy("order_id", store)
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum(line_value()).alias("gross"),
+            F.sum(returned).alias("returned"),
+        )
+        .withColumn("is_first", F.col("store") == first_store)
+    )
     standing = orders.filter(
         F.col("created_at").isNotNull() & ~F.col("status").eqNullSafe("cancelled")
     ).select(
         F.col("id").alias("order_id"),
         F.date_format(utc_month("created_at"), "yyyy-MM").alias("month"),
     )
-    gross, returned = sum_money("gross"), sum_money("returned")
-    return (
-        by_order.join(standing, "order_id")
-        .select("month", F.inline("shares"))
-        .filter(F.col("units").isNotNull())
-        .withColumn("month", F.explode(F.array("month", F.lit("all"))))
+    cells = (
+        shares.join(standing, "order_id")
         .groupBy("month", "store")
         .agg(
-            F.count("*").alias("order_count"),
-            F.sum("units").alias("units"),
-            gross.alias("gross"),
-            returned.alias("returned"),
-            (gross - returned).cast(TOTAL).alias("net"),
+            F.count("*").alias("orders"),
+            F.count_if("is_first").alias("first_orders"),
+            *(F.sum(name).alias(name) for name in ("units", "gross", "returned")),
         )
     )
+    all_stores = F.grouping("store") == 1
+    totals = cells.cube("month", "store").agg(
+        F.when(all_stores, F.sum("first_orders")).otherwise(F.sum("orders")).alias("order_count"),
+        F.sum("units").alias("units"),
+        sum_money("gross").alias("gross"),
+        sum_money("returned").alias("returned"),
+    )
+    return totals.fillna("all").withColumn("net", (F.col("gross") - F.col("returned")).cast(TOTAL))
 
 
 def admin_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,16 @@ def test_variants_are_read_by_the_type_that_each_value_has(spark):
     assert {text: list(map(tuple, variants)) for text, variants in read} == cases
 
 
+def test_an_invalid_deduction_leaves_the_stock_to_later_ones(run, make_shop):
+    variant = {"size": "M", "color": "Noir"}
+    variants = json.dumps([variant | {"stock": 5}])
+    product = {"id": 1, "source_table": "products", "variants": variants}
+    entries = [variant | {"product_id": 1, "quantity": units} for units in (2, -4, 1, 9)]
+    request = {"seq": 1, "kind": "deduct", "entries": entries}
+    rows = run("stock_deduction", make_shop(shop_products=[product], shop_requests=[request])).rows
+    assert values(rows, "entry_no", "stock_after") == [(0, 3), (1, None), (2, 2), (3, 0)]
+
+
 def test_repair_translates_french_keys_and_is_done_after_one_run(run, messy):
     result, before = run("variant_json_repair", messy), texts_of(read_shop(messy)["shop_products"])
     after, changed = texts_of(result.shop.products), []
