@@ -74,11 +74,12 @@ def register_order_search(shop: Shop, name: str = "search_orders") -> None:
     `typed_sort` is true. Rows hold the order, its position on the page, user_email, its lines as
     `items` (null if none) and the total_count of matches.
 
-    Registering joins orders and emails once, into a narrow table. A search then only scans it.
+    Registering joins orders to emails and lowers their case once. A search only scans the result.
     """
     sort_fields = (*NUMERIC_FIELDS, *SEARCHED_FIELDS)
     emails = shop.users.select(F.col("id").alias("user_id"), F.col("email").alias("user_email"))
-    index = shop.orders.join(emails, "user_id", "left").select(*sort_fields, "created_at")
+    lowered = (F.lower(each).alias(f"lower_{each}") for each in SEARCHED_FIELDS)
+    index = shop.orders.join(emails, "user_id", "left").select(*sort_fields, "created_at", *lowered)
     materialize(index).createOrReplaceTempView(f"{name}_index")
     shop.orders.createOrReplaceTempView(f"{name}_orders")
 
@@ -101,7 +102,7 @@ def register_order_search(shop: Shop, name: str = "search_orders") -> None:
             number_keys=" ".join(f"WHEN '{each}' THEN {each}" for each in NUMERIC_FIELDS),
             text_keys=" ".join(f"WHEN '{each}' THEN string({each})" for each in sort_fields),
             text_tests=" OR ".join(
-                f"contains(lower({each}), lower(search_query))" for each in SEARCHED_FIELDS
+                f"contains(lower_{each}, lower(search_query))" for each in SEARCHED_FIELDS
             ),
             sort_order=", ".join(
                 f"if(rising, {key}, NULL) ASC NULLS LAST, if(rising, NULL, {key}) DESC NULLS FIRST"

@@ -46,7 +46,8 @@ def sample(spark) -> str:
 
 @pytest.fixture(scope="session")
 def messy(spark, tmp_path_factory) -> str:
-    return write_shop(tmp_path_factory.mktemp("messy"), MessyShop(seed=1).tables())
+    seed = int(os.environ.get("MESSY_SEED", "1"))
+    return write_shop(tmp_path_factory.mktemp("messy"), MessyShop(seed).tables())
 
 
 @pytest.fixture(scope="session")
