@@ -25,6 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(*(options.pop(each.name) for each in dataclasses.fields(Pace)))
 
     spark = build_session()
+    before = Shop.open(spark, options["data_dir"])
     result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -32,13 +33,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=60)
     if "output_dir" in options:
         published = Shop.open(spark, options["output_dir"])
-        for name in (name for name in published.parts if name.endswith("_summary")):
-            print(name)
-            published.table(name).show(shown, truncate=60)
+        for name, parts in published.parts.items():
+            if name.endswith("_summary") and parts != before.parts.get(name):
+                print(name)
+                published.table(name).show(shown, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="haberdash", description="Run a job on a shop's tables.")
+    parser = argparse.ArgumentParser(
+        prog="haberdash",
+        description="Run a job on a shop's tables. Give lists as JSON, and null for no value.",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
@@ -59,16 +64,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    if isinstance(kind, UnionType):
-        (kind,) = set(typing.get_args(kind)) - {NoneType}
     flag = f"--{name.replace('_', '-')}"
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif kind in _READERS:
-        command.add_argument(flag, type=_READERS[kind], default=default, help=f"default: {default}")
-    else:
-        shown = json.dumps(default, ensure_ascii=False)
-        command.add_argument(flag, type=json.loads, default=default, help=f"JSON; default: {shown}")
+        return
+    optional = isinstance(kind, UnionType)
+    if optional:
+        (kind,) = set(typing.get_args(kind)) - {NoneType}
+
+    def value(text: str) -> object:
+        return None if optional and text == "null" else _READERS.get(kind, json.loads)(text)
+
+    as_json = kind not in _READERS or default is None
+    shown = json.dumps(default, ensure_ascii=False) if as_json else default
+    command.add_argument(flag, type=value, default=default, help=f"default: {shown}")
 
 
 def _instant(text: str) -> datetime:

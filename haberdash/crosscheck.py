@@ -7,9 +7,12 @@ after the shop's tables, and may read the shared statements below as if those we
 import re
 from pathlib import Path
 
+from haberdash.jobs import all_jobs
+
 SHARED_STATEMENTS = (
     "json_variants",
     "checked_carts",
+    "lines_with_products",
     "sellable_catalog",
     "webhook_deliveries",
     "webhook_events",
@@ -28,6 +31,6 @@ def statement(name: str) -> str:
 
 
 def checked_jobs() -> list[str]:
-    """The names of the jobs that have a statement."""
+    """The names of the jobs whose result a statement of the same name gives exactly."""
     names = (path.stem for path in Path(__file__).parent.glob("*/sql/*.sql"))
-    return sorted(name for name in names if name not in SHARED_STATEMENTS)
+    return sorted(name for name in names if name in all_jobs())

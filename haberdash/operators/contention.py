@@ -28,6 +28,8 @@ TASK_ROWS = 100_000
 
 # A pass that keeps more than this share of the ledger has met long chains of dependent requests.
 _STALLED_SHARE = 0.75
+# Finding the independent groups of a stalled ledger costs about as much as this many replays.
+_GROUPING_COST = 8
 
 
 def with_levels(
@@ -103,6 +105,8 @@ def _decide_remainder(
     size, stalled = ledger.count(), False
     while size > task_rows:
         if stalled:
+            if "group" not in ledger.columns:
+                ledger = _with_groups(ledger, resource, size // task_rows)
             verdicts = _replay(_earliest_rows(ledger, resource, task_rows), resource)
             ledger = _apply_verdicts(ledger.join(verdicts, "seq", "left")).drop("granted")
             yield verdicts
@@ -154,13 +158,21 @@ def _apply_verdicts(judged: DataFrame) -> DataFrame:
     return judged.filter(~is_false("granted")).withColumn("undecided", still_open)
 
 
-def _earliest_rows(ledger: DataFrame, resource: Sequence[str], task_rows: int) -> DataFrame:
-    """The first `task_rows` rows, in whole requests, of each `group` of linked resources."""
+def _with_groups(ledger: DataFrame, resource: Sequence[str], replays: int) -> DataFrame:
+    """Add a `group` such that no request or resource spans two, given how many replays are due."""
+    if replays < _GROUPING_COST:
+        return ledger.withColumn("group", F.lit(0))
     firsts = ledger.groupBy(*resource).agg(F.min("seq").alias("rival"))
-    groups = connected_components(lookup(ledger, firsts, resource).select("seq", "rival"))
-    grouped = ledger.join(groups.toDF("seq", "group"), "seq", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "seq"))
-    numbered = number_rows(grouped, ["seq", *resource], ["group"])
+    roots = connected_components(lookup(ledger, firsts, resource).select("seq", "rival"))
+    # Components share groups, so that millions of small ones do not each need a Python call.
+    group = F.pmod(F.xxhash64(F.coalesce("root", "seq")), 2 * replays)
+    rooted = ledger.join(roots.withColumnRenamed("node", "seq"), "seq", "left")
+    return rooted.withColumn("group", group).drop("root")
+
+
+def _earliest_rows(ledger: DataFrame, resource: Sequence[str], task_rows: int) -> DataFrame:
+    """The first `task_rows` rows of each group, completed to whole requests."""
+    numbered = number_rows(ledger, ["seq", *resource], ["group"])
     leading = numbered.filter(F.col("position") <= task_rows)
     return keep_matching(numbered, leading, "seq")
 

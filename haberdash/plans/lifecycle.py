@@ -128,7 +128,8 @@ def order_lifecycle_replay(
     """Replay orders, cancellations, status changes, returns, refunds, stock updates and payments.
 
     Publishes the resulting orders, lines and stock together. Returns one row per request or event
-    that was not replayed before: its step on the timeline, its order and its outcome.
+    that was not replayed before: its step on the timeline, its order and its outcome. It takes
+    the place of the jobs for the single kinds of request, and does not read their journals.
     """
     shop = Shop.open(spark, data_dir)
     feeds = {

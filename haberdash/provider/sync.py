@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from haberdash.catalog.tables import keyed
 from haberdash.functions.products import in_table
 from haberdash.functions.values import first_match, is_false, to_cents
-from haberdash.operators.joins import flag_matching, keep_matching, stack
+from haberdash.operators.joins import flag_matching, keep_matching, lookup, stack
 from haberdash.operators.paging import page_of, top_rows
 from haberdash.operators.running import number_rows
 from haberdash.provider.feed import sellable_products, sending_order
 from haberdash.sources.shop import Output, Shop
-from haberdash.sources.storage import materialize
+from haberdash.sources.storage import materialize, scratch_folder
 from haberdash.vocabulary import DEFAULT_AS_OF, MAIN, PRODUCT_KEY
 
 CURRENCY = "eur"
@@ -71,17 +71,13 @@ def plan_prices(products: DataFrame, variant_rows: DataFrame, objects: DataFrame
         otherwise="replace",
     )
     parents = _newest(_of_type(objects, "product"), ["product_key"], "parent_id")
-    return (
-        wanted.join(parents, "product_key", "left")
-        .withColumn("variant", F.struct("variant_id"))
-        .join(current, scope, "left")
-        .select(
-            "product_key",
-            "variant_id",
-            F.col("wanted").alias("unit_amount"),
-            "price_id",
-            action.alias("action"),
-        )
+    placed = lookup(wanted, parents, "product_key").withColumn("variant", F.struct("variant_id"))
+    return lookup(placed, current, scope).select(
+        "product_key",
+        "variant_id",
+        F.col("wanted").alias("unit_amount"),
+        "price_id",
+        action.alias("action"),
     )
 
 
@@ -150,11 +146,15 @@ def provider_product_sync(
     run_date: date = DEFAULT_AS_OF.date(),
     max_products: int | None = None,
 ) -> DataFrame:
-    """Plan the day's catalog sync: which products to create or update at the provider."""
+    """Plan the day's catalog sync: which products to create or update at the provider.
+
+    The plan joins those of other days in the output folder's `provider_product_actions`.
+    """
     shop = Shop.open(spark, data_dir)
     plan = materialize(plan_products(shop.products, shop.provider_objects, max_products))
     summary = {"provider_product_actions_summary": _count_actions(plan, "create", "update")}
-    shop.publish(output_dir, summary, {"provider_product_actions": dated_plan(plan, run_date)})
+    plans = Shop.open(spark, output_dir or scratch_folder(spark))
+    plans.publish(plans.root, summary, {"provider_product_actions": dated_plan(plan, run_date)})
     return plan
 
 

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haberdash.operators.joins import union_all
+from haberdash.operators.joins import drop_matching, keep_matching, union_all
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize, scratch_folder
-from haberdash.streaming.upserts import Upsert, publish_upserts
+from haberdash.streaming.upserts import Upsert, is_fragmented, publish_upserts
 
 HISTORY = "feed_history"
 
@@ -76,8 +76,9 @@ class StreamingJob:
             raise ValueError(f"{state.root} is the output of {owner}")
 
         def handle(rows: DataFrame, batch_id: int) -> None:
+            nonlocal state
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._handle(shop, Shop.open(spark, state.root), rows, f"{query_id}/{batch_id}")
+            state = self._handle(shop, state, rows, f"{query_id}/{batch_id}")
 
         stream = _read_feed(shop, self.feed, pace)
         writer = stream.writeStream.foreachBatch(handle).option(
@@ -89,7 +90,6 @@ class StreamingJob:
             writer = writer.trigger(availableNow=True)
         writer.start().awaitTermination()
 
-        state = Shop.open(spark, state.root)
         if "applied" not in state.marks:
             no_rows = spark.createDataFrame([], TABLES[self.feed])
             state = self._handle(shop, state, no_rows, "empty feed")
@@ -99,19 +99,25 @@ class StreamingJob:
         if state.marks.get("applied") == batch:
             return state
         if state.marks.get("logged") != batch:
-            unseen = _spread(rows).dropDuplicates(["seq"])
-            if HISTORY in state:
-                seen = state.table(HISTORY).select("seq").join(rows, "seq", "left_semi")
-                unseen = unseen.join(seen, "seq", "left_anti")
-            entries = self.prepare(unseen).withColumn("logged_in", F.lit(state.version + 1))
-            marks = {"stream": self.name, "logged": batch}
-            state = state.publish(state.root, append={HISTORY: entries}, marks=marks)
-
+            state = self._log(state, rows, batch)
         history = state.table(HISTORY)
         fresh = history.filter(F.col("logged_in") > state.marks.get("applied_through", 0))
         upserts = self.update(MicroBatch(shop, state, fresh, history, "applied" not in state.marks))
         return publish_upserts(state, upserts, {"applied": batch, "applied_through": state.version})
 
+    def _log(self, state: Shop, rows: DataFrame, batch: str) -> Shop:
+        """Add the rows whose seq is new to the history."""
+        unseen = rows.dropDuplicates(["seq"])
+        if HISTORY in state:
+            # Narrowed to the batch's seqs first, the history need not be shuffled.
+            unseen = drop_matching(unseen, keep_matching(state.table(HISTORY), rows, "seq"), "seq")
+        entries = self.prepare(_spread(unseen)).withColumn("logged_in", F.lit(state.version + 1))
+        marks = {"stream": self.name, "logged": batch}
+        if HISTORY in state and is_fragmented(state, HISTORY):
+            compacted = entries.unionByName(state.table(HISTORY))
+            return state.publish(state.root, {HISTORY: compacted}, marks=marks)
+        return state.publish(state.root, append={HISTORY: entries}, marks=marks)
+
 
 def _read_feed(shop: Shop, feed: str, pace: Pace) -> DataFrame:
     reader = shop.spark.readStream.schema(TABLES[feed]).option("recursiveFileLookup", True)
@@ -123,7 +129,7 @@ def _read_feed(shop: Shop, feed: str, pace: Pace) -> DataFrame:
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Shuffle by seq over all cores. JSON packs so well that sizing by bytes would use too few."""
+    """Deal rows out to all cores. JSON packs so well that sizing by bytes would use too few."""
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(most, 2 * spark.sparkContext.defaultParallelism), "seq")
+    return rows.repartition(min(most, 2 * spark.sparkContext.defaultParallelism), F.xxhash64("seq"))

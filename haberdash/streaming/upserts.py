@@ -2,7 +2,7 @@
 
 Rows are never rewritten in place. A micro-batch appends the rows that are new or different, under
 its own `revision`, and notes those they supersede in the companion table `<name>_withdrawn`. So a
-consumer that follows the appended rows, such as a mailer reading an outbox, sees each one once.
+consumer that remembers the last revision it read, such as an outbox's mailer, sees each row once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +15,7 @@ from haberdash.operators.joins import lookup
 from haberdash.sources.shop import Output, Shop
 from haberdash.sources.storage import materialize
 
-# A table with this many appended folders is rewritten without its withdrawn rows.
+# A table with this many appended folders is rewritten as one, without its withdrawn rows.
 COMPACT_AFTER = 64
 
 
@@ -44,6 +44,10 @@ def current_rows(state: Shop, name: str) -> DataFrame:
     return _live_revisions(state, name).drop("revision")
 
 
+def is_fragmented(state: Shop, name: str) -> bool:
+    return len(state.paths(name)) >= COMPACT_AFTER
+
+
 def publish_upserts(
     state: Shop, upserts: Mapping[str, Upsert], marks: Mapping[str, object]
 ) -> Shop:
@@ -58,12 +62,12 @@ def publish_upserts(
         compared = _compare(in_scope(live, upsert.scope), upsert.rows, upsert.key)
         added = compared.dropna(subset="new").select("new.*", revision.alias("revision"))
         withdrawn = compared.dropna(subset="old").select(*upsert.key, "revision")
-        if len(state.paths(name)) < COMPACT_AFTER:
-            append |= {name: upsert.layout(added), f"{name}_withdrawn": withdrawn}
-        else:
+        if is_fragmented(state, name):
             kept = live.join(withdrawn, withdrawn.columns, "left_anti")
             compacted = upsert.layout(added.unionByName(kept))
             replace |= {name: compacted, f"{name}_withdrawn": withdrawn.limit(0)}
+        else:
+            append |= {name: upsert.layout(added), f"{name}_withdrawn": withdrawn}
     return state.publish(state.root, replace, append, marks)
 
 

@@ -18,6 +18,11 @@ def test_every_job_explains_itself(capsys):
         assert "usage" in capsys.readouterr().out
 
 
+def test_every_job_is_documented(pytestconfig):
+    listing = (pytestconfig.rootpath / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_times_without_a_zone_are_utc():
     for text in ("2025-01-01", "2025-01-01T01:00+01:00"):
         options = build_parser().parse_args(["monthly_sales", "in", "--as-of", text])
@@ -26,11 +31,12 @@ def test_times_without_a_zone_are_utc():
 
 def test_options_reach_the_job(spark, messy, tmp_path):
     output_dir, result_dir = str(tmp_path / "shop"), str(tmp_path / "result")
-    change = ["--price-percent", "100", "--no-featured", "--result-dir", result_dir]
-    main(["brand_repricing", messy, output_dir, *change])
+    change = ["--price-percent", "100", "--featured", "false", "--name-prefix", "null"]
+    main(["brand_repricing", messy, output_dir, *change, "--result-dir", result_dir])
     changed = values(spark.read.parquet(result_dir), "previous_price", "price", "featured")
     assert changed and all((new, shown) == (2 * old, False) for old, new, shown in changed)
-    assert Shop.open(spark, output_dir).version == 1
+    names = [values(Shop.open(spark, folder).products, "name") for folder in (messy, output_dir)]
+    assert names[0] == names[1]
 
 
 def test_lists_are_given_as_json_and_summaries_are_printed(messy, tmp_path, capsys):

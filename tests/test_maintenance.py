@@ -76,9 +76,9 @@ def test_a_capped_sync_takes_corner_products_first(run, messy):
 
 
 def test_sync_plans_are_kept_per_day(spark, messy, tmp_path):
-    folder = Shop.open(spark, messy).publish(str(tmp_path)).root
+    folder = str(tmp_path)
     for day in (1, 2, 2):
-        plan = provider_product_sync(spark, folder, folder, run_date=date(2025, 7, day))
+        plan = provider_product_sync(spark, messy, folder, run_date=date(2025, 7, day))
     days = Counter(values(Shop.open(spark, folder).table("provider_product_actions"), "run_date"))
     assert days == {date(2025, 7, 1): plan.count(), date(2025, 7, 2): plan.count()}
 

@@ -12,25 +12,10 @@ from haberdash.jobs import all_jobs
 from haberdash.reports.snapshots import daily_report_snapshots
 from tests.support.tables import assert_same_rows, rows_of, run_sql, values
 
-LINES_WITH_PRODUCTS = """
-    order_items i JOIN shop_products p
-    ON p.id = coalesce(product_id, corner_product_id, sneakers_product_id, minots_product_id)
-    AND source_table = CASE p.id WHEN product_id THEN 'products'
-        WHEN corner_product_id THEN 'corner_products'
-        WHEN sneakers_product_id THEN 'sneakers_products' ELSE 'minots_products' END"""
-
 
 @pytest.mark.parametrize("shop", ["messy", "sample"])
 def test_buyer_estimates_are_close_to_the_true_counts(run, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT brand_id, period, count(*) AS line_count, count(DISTINCT user_id) AS buyers
-        FROM (
-            SELECT *, unnest([year(o.created_at) || '-Q' || quarter(o.created_at), 'all']) AS period
-            FROM {LINES_WITH_PRODUCTS} JOIN shop_orders o ON o.id = order_id
-            WHERE brand_id NOTNULL AND user_id NOTNULL AND o.created_at NOTNULL)
-        GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, statement("exact_brand_buyers"))
     columns = ("brand_id", "period", "line_count", "buyers")
     estimated = values(run("approx_brand_buyers", data_dir).rows, *columns)
     both = zip(estimated, values(exact, *columns), strict=True)
@@ -41,12 +26,7 @@ def test_buyer_estimates_are_close_to_the_true_counts(run, data_dir):
 
 @pytest.mark.parametrize("shop", ["messy", "sample"])
 def test_percentiles_are_amounts_of_about_the_right_rank(run, data_dir):
-    groups = run_sql(
-        data_dir,
-        """SELECT date_trunc('month', created_at)::DATE AS month,
-            coalesce(shipping_method, 'standard') AS method, list_sort(list(total_amount)) AS sorted
-        FROM shop_orders WHERE created_at NOTNULL GROUP BY ALL""",
-    )
+    groups = run_sql(data_dir, statement("sorted_order_values"))
     amounts = {(group["month"], group["method"]): group["sorted"] for group in groups}
     for row in run("approx_order_value_percentiles", data_dir).rows:
         ordered = amounts.pop((row["month"], row["shipping_method"]))
@@ -59,13 +39,10 @@ def test_percentiles_are_amounts_of_about_the_right_rank(run, data_dir):
 
 
 def test_sales_can_include_the_lines_of_all_stores(run, messy):
-    (total,) = run_sql(
-        messy,
-        f"""SELECT sum(quantity) AS units FROM {LINES_WITH_PRODUCTS}
-        WHERE category_id IN (SELECT id FROM categories)""",
-    )
-    rows = run("category_sales", messy, all_stores=True).rows
-    assert sum(values(rows, "total_sold")) == total["units"]
+    lines = run_sql(messy, statement("lines_with_products"))
+    for row in run("category_sales", messy, all_stores=True).rows:
+        own = [line for line in lines if line["category_id"] == row["category_id"]]
+        assert row["total_sold"] == sum(values(own, "quantity"))
 
 
 @pytest.mark.parametrize(
