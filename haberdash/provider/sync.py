@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from haberdash.catalog.tables import keyed
 from haberdash.functions.products import in_table
 from haberdash.functions.values import first_match, is_false, to_cents
-from haberdash.operators.joins import flag_matching, keep_matching, lookup, stack
+from haberdash.operators.joins import (
+    drop_matching,
+    flag_matching,
+    keep_matching,
+    lookup,
+    stack,
+    union_all,
+)
 from haberdash.operators.paging import page_of, top_rows
 from haberdash.operators.running import number_rows
 from haberdash.provider.feed import sellable_products, sending_order
@@ -51,12 +58,11 @@ def plan_prices(products: DataFrame, variant_rows: DataFrame, objects: DataFrame
         F.col("price").alias("own_price"),
         F.col("active").alias("offered"),
     )
-    wanted = (
-        keyed(sellable_products(products), "product_key", "price")
-        .join(variants, PRODUCT_KEY, "left")
-        .filter(~is_false("offered"))
-        .withColumn("wanted", to_cents(F.coalesce("own_price", "price")))
-    )
+    sellable = keyed(sellable_products(products), "product_key", "price")
+    # Two joins instead of a left one, whose right side cannot be split when one product is hot.
+    with_variants = variants.join(sellable, PRODUCT_KEY).filter(~is_false("offered"))
+    wanted = union_all([with_variants, drop_matching(sellable, variants, PRODUCT_KEY)])
+    wanted = wanted.withColumn("wanted", to_cents(F.coalesce("own_price", "price")))
     # A price counts for its own variant and, as variant null, for a product without variants.
     scopes = F.array_distinct(F.array("variant_id", F.lit(None)))
     active_prices = _of_type(objects, "price").filter("active")

@@ -1,5 +1,6 @@
 """What the jobs without an SQL statement should return, worked out one row at a time."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from tests.support.one_by_one import (
@@ -82,25 +83,23 @@ def order_notice_outbox(shop: PlainShop) -> list[dict]:
 def customer_identity_clusters(shop: PlainShop) -> list[dict]:
     account_emails = {user["id"]: user["email"] for user in shop.tables["shop_users"]}
     paths = ("shipping_info.email", "payment_data.customer_email", "customer_info.email")
-    clusters = []
-    for order in shop.orders.values():
+    handles, carriers = {}, defaultdict(list)
+    for id, order in shop.orders.items():
         emails = [*(dig(order, path) for path in paths), account_emails.get(order["user_id"])]
-        handles = {(email or "").strip(" ").lower() for email in emails} | {order["user_id"]}
-        handles, members = handles - {"", None}, [order]
-        for cluster in [cluster for cluster in clusters if cluster[0] & handles]:
-            clusters.remove(cluster)
-            handles, members = handles | cluster[0], members + cluster[1]
-        clusters.append((handles, members))
-    return [
-        {
-            "order_id": order["id"],
-            "cluster_id": min(each["id"] for each in members),
-            "cluster_orders": len(members),
-            "cluster_accounts": len({each["user_id"] for each in members} - {None}),
-        }
-        for _, members in clusters
-        for order in members
-    ]
+        carried = {(email or "").strip(" ").lower() for email in emails} | {order["user_id"]}
+        handles[id] = carried - {"", None}
+        for handle in handles[id]:
+            carriers[handle].append(id)
+    rows = []
+    for lowest in (id for id in sorted(shop.orders) if id in handles):
+        members, frontier = set(), [lowest]
+        while frontier:
+            members.add(id := frontier.pop())
+            frontier += [other for each in handles.pop(id, ()) for other in carriers.pop(each, ())]
+        accounts = {shop.orders[id]["user_id"] for id in members} - {None}
+        sizes = {"cluster_orders": len(members), "cluster_accounts": len(accounts)}
+        rows += [{"order_id": id, "cluster_id": lowest, **sizes} for id in members]
+    return rows
 
 
 def _apply_events(shop: PlainShop) -> list[tuple[dict, str, dict | None]]:

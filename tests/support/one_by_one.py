@@ -92,6 +92,9 @@ class PlainShop:
         self.documents = {key: load_json(row["variants"]) for key, row in self.products.items()}
         self.orders = {row["id"]: row for row in tables["shop_orders"]}
         self.lines = {row["id"]: row for row in tables["order_items"]}
+        self.stored_lines = defaultdict(dict)
+        for id, line in self.lines.items():
+            self.stored_lines[line["order_id"]][id] = line
         self.last_order, self.last_line = max(self.orders, default=0), max(self.lines, default=0)
         self.stored_ids = set(self.orders)
         by_falling_id = sorted(self.orders.values(), key=lambda order: -order["id"])
@@ -139,9 +142,6 @@ class PlainShop:
         stored = request["order_id"] in self.stored_ids
         return self.orders.get(request["order_id"]) if stored else None
 
-    def lines_of(self, order: dict) -> dict[int, dict]:
-        return {id: line for id, line in self.lines.items() if line["order_id"] == order["id"]}
-
     def may_touch(self, request: dict, order: dict) -> bool:
         caller = request["user_id"]
         return caller is not None and (caller == order["user_id"] or caller in self.admins)
@@ -192,7 +192,7 @@ class PlainShop:
             return result | {"outcome": "forbidden"}
         if order["status"] != "pending":
             return result | {"outcome": "not_pending"}
-        lines = self.lines_of(order)
+        lines = self.stored_lines[order["id"]]
         if any(("products", line["product_id"]) not in self.products for line in lines.values()):
             return result | {"outcome": "no_product"}
         for id, line in lines.items():
@@ -226,7 +226,7 @@ class PlainShop:
             return result | {"outcome": "forbidden"}
         if order["status"] != "delivered":
             return result | {"outcome": "not_delivered"}
-        lines = self.lines_of(order)
+        lines = self.stored_lines[order["id"]]
         for entry in entries:
             line = lines.get(entry["order_item_id"])
             if line is None:
@@ -254,7 +254,7 @@ class PlainShop:
             return result | {"outcome": "not_found"}
         if order["status"] != "delivered":
             return result | {"outcome": "not_delivered"}
-        lines, named = self.lines_of(order), set()
+        lines, named = self.stored_lines[order["id"]], set()
         for entry in entries:
             line = lines.get(entry["order_item_id"])
             if line is None:
@@ -281,7 +281,7 @@ class PlainShop:
         if order is None:
             return {"outcome": "not_found"}
         order.update(payment_status="refunded", refund_id=text_at(request, "args.refund_id"))
-        for line in self.lines_of(order).values():
+        for line in self.stored_lines[order["id"]].values():
             if line["return_status"] == "approved":
                 comment = text_at(request, "args.note") or line["admin_comment"]
                 line.update(is_refunded=True, admin_comment=comment)
