@@ -1,7 +1,8 @@
 """Null-aware conditions, exact money and UTC calendar arithmetic."""
 
 import calendar
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -16,6 +17,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant_array(values: Iterable, kind: str) -> Column:
+    """A constant list that costs one plan node, where `lit` would build one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def computed_once(value: Column) -> Column:
     """A costly value as a column of its own that later steps read instead of recomputing it.
 

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import column, or_zero
+from haberdash.functions.values import column, constant_array, or_zero
 from haberdash.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -72,16 +72,16 @@ def with_running(
         )
     )
 
-    # Each slice writes its own files, so a single file means that there is nothing to carry over.
-    if len(local.inputFiles()) > 1:
-        # One row per slice, and slices number at most spark.sql.shuffle.partitions.
-        carries = F.broadcast(materialize(_carries(local, aggregates)))
-        local = local.join(carries, ["_slice", "_group"], "left")
-        carried = {name: F.col("_carry")[name] for name in aggregates}
-    else:
-        carried = dict.fromkeys(aggregates, F.lit(None))
-    merged = {name: each.merge(carried[name], F.col(name)) for name, each in aggregates.items()}
-    return local.withColumns(merged).drop("_slice", "_group", "_place", "_carry")
+    # One row per slice, and slices number at most spark.sql.shuffle.partitions.
+    carries = F.broadcast(materialize(_carries(local, aggregates)))
+    merged = {
+        name: each.merge(F.col("_carry")[name], F.col(name)) for name, each in aggregates.items()
+    }
+    return (
+        local.join(carries, ["_slice", "_group"], "left")
+        .withColumns(merged)
+        .drop("_slice", "_group", "_place", "_carry")
+    )
 
 
 def number_rows(
@@ -98,11 +98,9 @@ def number_rows(
         .sortWithinPartitions(*order_by)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    start = F.lit(1)
-    if len(local.inputFiles()) > 1:
-        sizes = dict(local.groupBy("_slice").count().collect())
-        starts = accumulate((sizes.get(each, 0) for each in range(max(sizes))), initial=1)
-        start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_slice")]
+    sizes = dict(local.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
+    start = constant_array(starts, "bigint")[F.col("_slice")]
     place = F.col("_row").bitwiseAND((1 << _ROW_BITS) - 1)
     return local.withColumn(name, start + place).drop("_slice", "_row")
 
