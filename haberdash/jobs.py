@@ -3,22 +3,42 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import haberdash
+JOB_PACKAGES = (
+    "accounts",
+    "catalog",
+    "inventory",
+    "maintenance",
+    "models",
+    "orders",
+    "payments",
+    "plans",
+    "provider",
+    "reports",
+    "streaming",
+)
 
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job in the library, grouped by the package that it lives in."""
-    jobs = {}
-    for found in pkgutil.walk_packages(haberdash.__path__, "haberdash."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
-    return jobs
+    """Every job on a shop's tables, grouped by the package that it lives in."""
+    return {
+        name: function
+        for module in _job_modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def _job_modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"haberdash.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)

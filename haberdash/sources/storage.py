@@ -3,9 +3,16 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scoped_tables: ContextVar[list | None] = ContextVar("scoped_tables", default=None)
+
 
 class Folder:
     """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
@@ -44,14 +51,23 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def remove_at_exit(self) -> None:
-        """Have the folder deleted when the application ends. Only for folders that it made."""
-        self._fs.deleteOnExit(self._path_of(self.uri))
-
     def _child(self, name: str):
         return self._path_of(f"{self.uri}/{name}")
 
 
+class _ScratchTable(Folder):
+    """A folder under a new random name. Nothing else is ever deleted."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path_of(self.uri), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path_of(self.uri))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -74,13 +90,45 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts as long as the application.
+    """Compute `rows` once into a table that lasts as long as its scratch scope or the application.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
     table has a known size for join planning, and later scans read only the columns they need.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    Folder(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = _ScratchTable(spark)
+    rows.write.parquet(table.uri)
+    if (scope := _scoped_tables.get()) is None:
+        table.remove_at_exit()
+    else:
+        scope.append(table)
+    return spark.read.schema(rows.schema).parquet(table.uri)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables that this thread materializes inside the block as soon as it ends."""
+    tables: list[_ScratchTable] = []
+    outer = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, so that passes do not pile them up.
+
+    Otherwise they stay until a garbage collection happens to find them unused.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
