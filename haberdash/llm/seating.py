@@ -57,5 +57,6 @@ def _further_tables(
         low, high = np.where(is_above, low, logit), np.where(is_above, logit, high)
     mean = -np.expm1(discount * log_rest) * np.exp(log_pull) / discount
     mean_less_variance = others * np.exp(log_rest) / (1 - discount * np.exp(log_z))
-    trials = np.ceil(mean / np.clip(mean_less_variance / mean, 1e-6, 1)).astype(np.int64)
-    return np.minimum(dice.binomial(trials, mean / trials), others)
+    chance = np.clip(mean_less_variance / mean, 1e-6, 1)
+    trials = np.maximum(np.rint(mean / chance), 1).astype(np.int64)
+    return np.minimum(dice.binomial(trials, np.minimum(mean / trials, 1)), others)
