@@ -41,9 +41,16 @@ class Bigrams(NamedTuple):
         context, word = (each.astype(np.int32) for each in np.divmod(keys, len(self.words)))
         return self._replace(context=context, word=word, value=totals(places, self.value))
 
+    def only(self, chosen: np.ndarray) -> Bigrams:
+        """The pairs at the chosen places, over just the words that they use."""
+        left, right = (pa.array(ids[chosen]).dictionary_encode() for ids in self[2:4])
+        contexts, words = self.contexts.take(left.dictionary), self.words.take(right.dictionary)
+        places = left.indices.to_numpy(), right.indices.to_numpy()
+        return Bigrams(contexts, words, *places, self.value[chosen])
+
 
-def cut_into_cells(texts: pa.Array, side: int) -> Iterator[tuple[int, Bigrams]]:
-    """Every pair of neighbouring tokens, by cell, with the row of its text as value."""
+def cut_into_cells(texts: pa.Array, side: int, cells: range) -> Iterator[tuple[int, Bigrams]]:
+    """The pairs of neighbouring tokens in each of `cells`, with the row of their text as value."""
     words = split_words(pc.ascii_lower(texts))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([BOUNDARY], words.vocabulary.type)])
     lengths = np.bincount(words.rows, minlength=len(texts))
@@ -54,11 +61,10 @@ def cut_into_cells(texts: pa.Array, side: int) -> Iterator[tuple[int, Bigrams]]:
     stripe = (hash_words(vocabulary) % side).astype(np.min_scalar_type(side * side))
     cell = stripe[context] * side + stripe[word]
     order = np.argsort(cell, kind="stable")
-    for pairs in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-        left, right = (pa.array(ids[pairs]).dictionary_encode() for ids in (context, word))
-        contexts, followers = vocabulary.take(left.dictionary), vocabulary.take(right.dictionary)
-        places = left.indices.to_numpy(), right.indices.to_numpy()
-        yield int(cell[pairs[0]]), Bigrams(contexts, followers, *places, row[pairs])
+    pairs = Bigrams(vocabulary, vocabulary, context, word, row)
+    for chosen in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+        if (number := int(cell[chosen[0]])) in cells:
+            yield number, pairs.only(chosen)
 
 
 def concatenate(blocks: Sequence[Bigrams]) -> Bigrams:
@@ -88,7 +94,7 @@ def find(wanted: pa.Array | np.ndarray, known: pa.Array | np.ndarray) -> np.ndar
     return pc.index_in(pa.array(wanted), pa.array(known)).fill_null(len(known)).to_numpy()
 
 
-def totals(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+def totals(places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
     return np.bincount(places, values).astype(np.int64)
 
 
@@ -111,7 +117,8 @@ def unpack(packed: Sequence[bytes]) -> list[pa.Array | np.ndarray]:
     for each in packed:
         kind, plain = each[:1], zstandard.decompress(each[1:])
         if kind == _TEXT:
-            columns.append(pc.split_pattern(pa.array([plain]), "\n").flatten().view(pa.string()))
+            lines = pc.split_pattern(pa.array([plain or None], pa.binary()), "\n")
+            columns.append(lines.flatten().view(pa.string()))
         else:
             dtype = np.dtype(kind.decode())
             planes = np.frombuffer(plain, np.uint8).reshape(dtype.itemsize, -1)

@@ -8,7 +8,8 @@ A restaurant with T tables couples its dishes only through Gamma(concentration /
 Given one gamma-distributed auxiliary variable per restaurant and a draw of the parent's
 distribution, all dishes are independent. A sweep therefore has two parallel halves: the cells of
 the bigram matrix reseat their dishes, and then the stripes of the vocabulary add up the tables,
-reseat the parent and redraw the auxiliary variables. No count is pruned and nothing is broadcast.
+reseat the parent and redraw the auxiliary variables. A pair that occurs once always has one table,
+so sweeps move only the repeated pairs. No count is pruned and nothing is broadcast.
 """
 
 import math
@@ -43,6 +44,7 @@ BLOCK_BYTES = 8 << 20
 CELL_BYTES = 12 << 20
 
 _LEAST_SIDE = 3
+_ROLES = ["context", "word"]
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class LanguageModel:
 
     `blocks` has cell, role, sweep and packed arrays. Per cell, these are its counted 'pairs'; the
     'context' and 'word' vocabularies of its two stripes, with counts; and for each sample the
-    'pair_tables', 'context_tables' and 'word_tables'. `parents` has an entry per sample.
+    'context_tables', 'word_tables' and 'repeated_tables'. `parents` has an entry per sample.
     """
 
     sampler: Sampler
@@ -110,21 +112,21 @@ def train_language_model(documents: DataFrame, sampler: Sampler = Sampler()) ->
     side = max(_LEAST_SIDE, math.ceil(math.sqrt(text_bytes(texts) / CELL_BYTES)))
     with short_lived_shuffles(documents.sparkSession):
         cells = materialize(_count_pairs(texts, side))
-        pairs = cells.select("cell", F.lit("pairs").alias("role"), "arrays")
-        blocks, parents, stripes, parent = [pairs], [], None, None
+        lexicon = materialize(_count_words(cells, side))
+        blocks = [_own(cells, "pairs"), _to_cells(lexicon, side, "vocabulary", "counts")]
+        parents, parent, draws = [], None, []
         for sweep in range(1 + sampler.burn_in + sampler.samples):
-            given = [pairs, _to_cells(stripes, side, "vocabulary", "draws")] if sweep else [pairs]
-            seated = materialize(_seat_cells(union_all(given), sampler, sweep, parent))
-            stripes = materialize(_seat_parent(seated, side, sampler, sweep, parent))
-            parent = _parent_totals(stripes)
+            given = union_all([_own(cells, "repeated"), *draws])
+            seated = materialize(_seat_cells(given, sampler, sweep, parent))
+            stripes = _seat_parent(lexicon, _to_stripes(seated, side), sampler, sweep, parent)
+            stripes = materialize(stripes)
+            parent, draws = _parent_totals(stripes), [_to_cells(stripes, side, "draws")]
             if sweep > sampler.burn_in:
-                own = seated.select("cell", F.lit("pair").alias("role"), "arrays")
-                sample = own.unionByName(_to_cells(stripes, side, "seating"))
+                sample = _own(seated, "repeated").unionByName(_to_cells(stripes, side, "seating"))
                 role = F.concat("role", F.lit("_tables"))
                 blocks.append(sample.withColumns({"role": role, "sweep": F.lit(sweep)}))
                 parents.append(parent)
-    blocks.append(_to_cells(stripes, side, "vocabulary", "counts"))
-    return LanguageModel(sampler, side, parents, union_all(blocks), cells.drop("arrays"))
+    return LanguageModel(sampler, side, parents, union_all(blocks), cells.select("cell", "tokens"))
 
 
 def text_bytes(documents: DataFrame) -> int:
@@ -141,26 +143,69 @@ def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(
                     [
                         {"cell": cell, "arrays": pack(*_counted(pairs))}
-                        for cell, pairs in cut_into_cells(batch["text"][rows], side)
+                        for cell, pairs in cut_into_cells(batch["text"][rows], side, range(side**2))
                     ]
                 )
 
     def merge(key: tuple, parts: pa.Table) -> pa.Table:
         pairs = concatenate([Bigrams(*unpack(part.as_py())) for part in parts["arrays"]]).summed()
-        row = {"cell": key[0].as_py(), "tokens": pairs.value.sum(), "arrays": pack(*pairs)}
+        row = {
+            "cell": key[0].as_py(),
+            "tokens": pairs.value.sum(),
+            "pairs": pack(*pairs),
+            "repeated": pack(*pairs.only(pairs.value > 1)),
+            "context": pack(totals(pairs.context, pairs.value), totals(pairs.context)),
+            "word": pack(totals(pairs.word, pairs.value), totals(pairs.word)),
+        }
         return pa.Table.from_pylist([row])
 
-    return (
-        texts.mapInArrow(count, "cell bigint, arrays array<binary>")
-        .groupBy("cell")
-        .applyInArrow(merge, "cell bigint, tokens bigint, arrays array<binary>")
-    )
+    schema = """
+        cell bigint, tokens bigint, pairs array<binary>, repeated array<binary>,
+        context array<binary>, word array<binary>
+    """
+    counted = texts.mapInArrow(count, "cell bigint, arrays array<binary>")
+    return counted.groupBy("cell").applyInArrow(merge, schema)
 
 
 def _counted(occurrences: Bigrams) -> Bigrams:
     return occurrences._replace(value=np.ones(len(occurrences.value))).summed()
 
 
+def _count_words(cells: DataFrame, side: int) -> DataFrame:
+    """Per stripe and role: the sorted vocabulary, with each word's count and distinct pairs."""
+
+    def merge(key: tuple, parts: pa.Table) -> pa.Table:
+        packed = zip(("vocabulary", "counts", "dishes"), map(pack, _add_by_word(parts)))
+        row = {"role": key[0].as_py(), "stripe": key[1].as_py(), **dict(packed)}
+        return pa.Table.from_pylist([row])
+
+    with_words = {role: F.array_prepend(role, F.col("pairs")[at]) for at, role in enumerate(_ROLES)}
+    schema = """
+        role string, stripe bigint,
+        vocabulary array<binary>, counts array<binary>, dishes array<binary>
+    """
+    parts = _to_stripes(cells.withColumns(with_words), side)
+    return parts.groupBy("role", "stripe").applyInArrow(merge, schema)
+
+
+def _add_by_word(parts: pa.Table) -> list[pa.Array | np.ndarray]:
+    """Merge packed (vocabulary, numbers, ...) into one sorted vocabulary with their sums."""
+    vocabularies, *columns = zip(*(unpack(part.as_py()) for part in parts["arrays"]))
+    vocabulary, places = unite(vocabularies)
+    return [vocabulary, *(totals(np.concatenate(places), np.concatenate(each)) for each in columns)]
+
+
+def _own(cells: DataFrame, role: str) -> DataFrame:
+    return cells.select("cell", F.lit(role).alias("role"), F.col(role).alias("arrays"))
+
+
+def _to_stripes(cells: DataFrame, side: int) -> DataFrame:
+    """The `context` and `word` arrays of each cell, for the stripe that they belong to."""
+    of_context = F.when(F.col("role") == "context", F.floor(F.col("cell") / side))
+    parts = cells.unpivot("cell", _ROLES, "role", "arrays")
+    return parts.withColumn("stripe", of_context.otherwise(F.col("cell") % side))
+
+
 def _to_cells(stripes: DataFrame, side: int, *names: str) -> DataFrame:
     """The named arrays of each stripe, once for every cell on its line of the matrix."""
     stripe, other = F.col("stripe"), F.col("other")
@@ -171,33 +216,34 @@ def _to_cells(stripes: DataFrame, side: int, *names: str) -> DataFrame:
 
 
 def _seat_cells(blocks: DataFrame, sampler: Sampler, sweep: int, parent: Parent | None) -> DataFrame:
-    """Reseat every pair, and total each cell's customers and tables by context and by word."""
+    """Reseat the repeated pairs, and total their tables beyond the first by context and by word."""
 
     def seat(key: tuple, rows: pa.Table) -> pa.Table:
         cell = key[0].as_py()
         given = {row["role"]: unpack(row["arrays"]) for row in rows.to_pylist()}
-        pairs = Bigrams(*given["pairs"])
+        pairs = Bigrams(*given["repeated"])
         tables = typical_tables(pairs.value, sampler.discount)
         if parent:
             (contexts, auxiliary), (words, mass) = given["context"], given["word"]
             shares = mass[find(pairs.words, words)].astype(np.float64) / parent.mass
             pull = auxiliary[find(pairs.contexts, contexts)][pairs.context] * shares[pairs.word]
             tables = draw_tables(pairs.value, pull, sampler.discount, sampler.dice(sweep, cell))
+        row = {
+            "cell": cell,
+            "repeated": pack(tables),
+            "context": pack(pairs.contexts, totals(pairs.context, tables - 1)),
+            "word": pack(pairs.words, totals(pairs.word, tables - 1)),
+        }
+        return pa.Table.from_pylist([row])
 
-        def by(vocabulary: pa.Array, places: np.ndarray) -> list[bytes]:
-            return pack(vocabulary, totals(places, pairs.value), totals(places, tables))
-
-        sums = {"context": by(pairs.contexts, pairs.context), "word": by(pairs.words, pairs.word)}
-        return pa.Table.from_pylist([{"cell": cell, "arrays": pack(tables), **sums}])
-
-    schema = "cell bigint, arrays array<binary>, context array<binary>, word array<binary>"
+    schema = "cell bigint, repeated array<binary>, context array<binary>, word array<binary>"
     return blocks.groupBy("cell").applyInArrow(seat, schema)
 
 
 def _seat_parent(
-    seated: DataFrame, side: int, sampler: Sampler, sweep: int, parent: Parent | None
+    lexicon: DataFrame, further: DataFrame, sampler: Sampler, sweep: int, parent: Parent | None
 ) -> DataFrame:
-    """Per stripe and role: the vocabulary, counts and tables, and the draws for the next sweep.
+    """Per stripe and role: the tables of every word, and the draws that the next sweep needs.
 
     Contexts draw their auxiliary variable. Words draw their tables in the parent and their mass in
     its distribution, in which the uniform base has its expected share.
@@ -208,11 +254,12 @@ def _seat_parent(
         pull = sampler.draw_auxiliary(parent.tables, sampler.dice(sweep)) / outcomes
         base_mass = sampler.opening(parent.tables) / outcomes
 
-    def seat(key: tuple, parts: pa.Table) -> pa.Table:
+    def seat(key: tuple, counted: pa.Table, parts: pa.Table) -> pa.Table:
         role, stripe = key[0].as_py(), key[1].as_py()
-        vocabularies, *columns = zip(*(unpack(part.as_py()) for part in parts["arrays"]))
-        vocabulary, places = unite(vocabularies)
-        counts, tables = (totals(np.concatenate(places), np.concatenate(each)) for each in columns)
+        counts, tables = unpack(counted["arrays"][0].as_py())
+        repeated_words, further_tables = _add_by_word(parts)
+        is_repeated = counts > tables
+        tables[is_repeated] += further_tables
         dice = sampler.dice(sweep, stripe, int(role == "word"))
         if role == "context":
             seating, draws = [tables], sampler.draw_auxiliary(tables, dice)
@@ -226,26 +273,19 @@ def _seat_parent(
         row = {
             "role": role,
             "stripe": stripe,
-            "vocabulary": pack(vocabulary),
-            "counts": pack(counts),
             "seating": pack(*seating),
-            "draws": pack(draws.astype(np.float32)),
+            "draws": pack(repeated_words, draws[is_repeated].astype(np.float32)),
             **sums._asdict(),
         }
         return pa.Table.from_pylist([row])
 
-    stripe = F.when(F.col("role") == "context", F.floor(F.col("cell") / side))
     schema = """
-        role string, stripe bigint, vocabulary array<binary>, counts array<binary>,
-        seating array<binary>, draws array<binary>,
+        role string, stripe bigint, seating array<binary>, draws array<binary>,
         tokens bigint, vocabulary_size bigint, customers bigint, tables bigint, mass double
     """
-    return (
-        seated.unpivot("cell", ["context", "word"], "role", "arrays")
-        .withColumn("stripe", stripe.otherwise(F.col("cell") % side))
-        .groupBy("role", "stripe")
-        .applyInArrow(seat, schema)
-    )
+    key = ["role", "stripe"]
+    counted = lexicon.select(*key, F.concat("counts", "dishes").alias("arrays"))
+    return counted.groupBy(key).cogroup(further.groupBy(key)).applyInArrow(seat, schema)
 
 
 def _parent_totals(stripes: DataFrame) -> Parent:

@@ -3,6 +3,7 @@
 Each block of documents sends its word pairs to the cells that hold their counts. A cell averages
 the predictive probabilities of the model's samples and answers with a sum per document. A cell with
 more than its share of the traffic, as that of a stock phrase has, is copied to several lanes.
+The cells are visited in waves, so that only part of the traffic is on disk at any time.
 """
 
 from collections import defaultdict
@@ -27,6 +28,8 @@ from haberdash.llm.language_model import (
     Sampler,
     text_bytes,
 )
+from haberdash.operators.joins import union_all
+from haberdash.sources.storage import materialize, short_lived_shuffles
 
 # The count that the unigram baseline adds to every word, and to the unknown word.
 BASELINE_SMOOTHING = 0.5
@@ -35,12 +38,13 @@ _LANE_BYTES = 2 * CELL_BYTES
 _SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
 
 
-def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
     """Per input row: doc_id, n_tokens, n_known, base_score, score and perplexity.
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of a smoothed
     unigram model of the same training text. n_known counts the tokens seen in training. A null or
     empty text is one end token. Null and repeated ids and rows are scored like any others.
+    More `waves` need less disk, and each splits the texts into words again.
     """
     sampler, parents = model.sampler, model.parents
     lanes = _lanes(model, text_bytes(documents))
@@ -56,12 +60,17 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         arrays = pa.array([pack(*each) for each in sums], pa.list_(pa.binary()))
         return asked.select(["block", "cell", "doc_ids"]).append_column("arrays", arrays)
 
+    def visit(wave: int) -> DataFrame:
+        asked = _ask(documents, model.side, range(wave, model.side**2, waves), lanes)
+        known = blocks.filter(F.col("cell") % waves == wave)
+        both = asked.groupBy("cell", "lane").cogroup(known.groupBy("cell", "lane"))
+        schema = "block bigint, cell bigint, doc_ids array<bigint>, arrays array<binary>"
+        return materialize(both.applyInArrow(answer, schema))
+
+    with short_lived_shuffles(documents.sparkSession):
+        answers = union_all(map(visit, range(waves)))
     return (
-        _ask(documents, model.side, lanes)
-        .groupBy("cell", "lane")
-        .cogroup(blocks.groupBy("cell", "lane"))
-        .applyInArrow(answer, "block bigint, cell bigint, doc_ids array<bigint>, arrays array<binary>")
-        .groupBy("block")
+        answers.groupBy("block")
         .applyInArrow(
             _add_answers,
             "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double",
@@ -77,7 +86,7 @@ def _lanes(model: LanguageModel, scored_bytes: int) -> dict[int, int]:
     return dict(model.cell_tokens.filter(lanes > 1).select("cell", lanes).collect())
 
 
-def _ask(documents: DataFrame, side: int, lanes: dict[int, int]) -> DataFrame:
+def _ask(documents: DataFrame, side: int, cells: range, lanes: dict[int, int]) -> DataFrame:
     """A row per block of documents and cell. The block's first row also carries its ids."""
     schema = "block bigint, cell bigint, lane bigint, doc_ids array<bigint>, arrays array<binary>"
 
@@ -92,10 +101,11 @@ def _ask(documents: DataFrame, side: int, lanes: dict[int, int]) -> DataFrame:
                     "lane": (partition + block) % lanes.get(cell, 1),
                     "arrays": pack(*pairs),
                 }
-                for cell, pairs in cut_into_cells(run["text"], side)
+                for cell, pairs in cut_into_cells(run["text"], side, cells)
             ]
-            doc_ids = pa.ListArray.from_arrays([0] + [len(run)] * len(rows), run["doc_id"])
-            yield pa.RecordBatch.from_pylist(rows).add_column(3, "doc_ids", doc_ids)
+            if rows:
+                doc_ids = pa.ListArray.from_arrays([0] + [len(run)] * len(rows), run["doc_id"])
+                yield pa.RecordBatch.from_pylist(rows).add_column(3, "doc_ids", doc_ids)
 
     # Sorted, so that a task retried after an executor is lost cuts the very same blocks.
     texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
@@ -127,8 +137,9 @@ class _Cell:
         smoothed = (self.counts + BASELINE_SMOOTHING) / (tokens + BASELINE_SMOOTHING * outcomes)
         self.baseline = np.log10(smoothed)
 
-        discounted = sampler.discount * samples("pair_tables").mean(axis=0)
-        self.joining = np.append(self.pairs.value, 0) - discounted
+        tables = np.ones(len(self.pairs.value))
+        tables[self.pairs.value > 1] = samples("repeated_tables").mean(axis=0)[:-1]
+        self.joining = np.append(self.pairs.value - sampler.discount * tables, 0)
         self.opening = sampler.opening(samples("context_tables"))
         above = samples("word_tables") - sampler.discount * samples("word_tables", 1)
         self.from_parent = [
@@ -171,7 +182,7 @@ def _look_up(blocks: Sequence[tuple[pa.Array, np.ndarray]], known: pa.Array) ->
 
 def _add_answers(answers: pa.Table) -> pa.Table:
     """One block's documents, with the answers of all cells added in a fixed order."""
-    doc_ids = answers["doc_ids"].combine_chunks().flatten()
+    doc_ids = max(answers["doc_ids"], key=len).values
     sums = {name: np.zeros(len(doc_ids), kind) for name, kind in _SUMS.items()}
     for answer in answers.sort_by("cell")["arrays"]:
         rows, *parts = unpack(answer.as_py())

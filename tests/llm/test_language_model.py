@@ -102,7 +102,7 @@ def test_odd_rows_score_the_same_however_the_work_is_cut(spark, model, monkeypat
     assert all(-math.inf < score < 0 for _, _, score in whole)
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", 100)
     monkeypatch.setattr(perplexity, "_LANE_BYTES", 20_000)
-    assert values(score_documents(documents, model), "doc_id", "n_tokens", "score") == whole
+    assert values(score_documents(documents, model, 3), "doc_id", "n_tokens", "score") == whole
 
 
 def test_the_report_has_the_exact_baseline_and_beats_it_on_held_out_texts(spark, sample):
