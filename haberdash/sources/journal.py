@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haberdash.operators.joins import Key, key_columns, lookup
 from haberdash.sources.shop import Shop, Tables
+from haberdash.vocabulary import SHOP_FEED
 
 
 @dataclass(frozen=True)
@@ -15,14 +17,35 @@ class Journal:
 
     shop: Shop
     name: str
+    feed: str = SHOP_FEED
 
     def pending(self, *kinds: str) -> DataFrame:
         """The requests of these kinds that have no outcome yet."""
-        requests = self.shop.requests(*kinds)
+        requests = self.shop.requests(*kinds, feed=self.feed)
         if self.name not in self.shop:
             return requests
         return requests.join(self.shop.table(self.name).select("seq"), "seq", "left_anti")
 
+    def with_overtaking(self, kind: str, key: Key, success: str) -> DataFrame:
+        """The pending requests, and the applied ones that follow one of them for the same key.
+
+        Applying these together keeps a request that arrived late from undoing a newer one.
+        """
+        pending = self.pending(kind)
+        if self.name not in self.shop:
+            return pending
+        applied = self.shop.table(self.name).filter(F.col("outcome") == success)
+        earlier = self.shop.requests(kind, feed=self.feed).join(applied, "seq", "left_semi")
+        firsts = pending.groupBy(key_columns(key)).agg(F.min("seq").alias("first_seq"))
+        overtaking = lookup(earlier, firsts, key, "inner").filter(F.col("seq") > F.col("first_seq"))
+        return pending.unionByName(overtaking.drop("first_seq"))
+
+    def with_earlier(self, outcomes: DataFrame) -> DataFrame:
+        """The outcomes of all runs, given those of this one."""
+        if self.name not in self.shop:
+            return outcomes
+        return outcomes.unionByName(self.shop.table(self.name))
+
     def entries(self, outcomes: DataFrame, successes: Sequence[str]) -> Tables:
         """What to append: all outcomes, and to `<name>_refused` those that are no success."""
         refused = outcomes.filter(~F.col("outcome").isin(*successes))

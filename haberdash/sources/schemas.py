@@ -71,4 +71,35 @@ TABLES = {
             term:string, store_type:string, brand:string, sort_by:string, direction:string,
             category_id:bigint, brand_id:bigint, min_price:decimal(10,2),
             max_price:decimal(10,2), featured:boolean, page:int, page_size:int>""",
+    "addresses": """
+        id bigint, user_id bigint, street string, city string, postal_code string, country string,
+        created_at timestamp""",
+    "collections": """
+        id bigint, name string, description string, image_url string, link_url string,
+        badge string, brand_id bigint, sort_order int, is_active boolean, created_at timestamp""",
+    "archives": """
+        id bigint, title string, description string, category string, date timestamp,
+        active boolean, image_paths array<string>""",
+    "service_requests": """
+        seq bigint, received_at timestamp, kind string, user_id bigint, order_id bigint,
+        entries array<struct<order_item_id:bigint, quantity:int, approved:boolean, note:string>>,
+        args struct<
+            status:string, tracking_number:string, carrier:string, refund_id:string, note:string>,
+        target_user_id bigint, address_id bigint, review_id bigint, session_id string,
+        is_admin boolean, setting string,
+        profile struct<username:string, email:string, first_name:string, last_name:string>,
+        settings struct<email:boolean, push:boolean, marketing:boolean, security:boolean>,
+        address struct<street:string, city:string, postal_code:string, country:string>,
+        review struct<rating:int, text:string>,
+        brand_id bigint, category_id bigint, collection_id bigint, archive_id bigint,
+        product_id bigint, variant_id bigint, label struct<name:string, description:string>,
+        collection struct<
+            name:string, description:string, image_url:string, link_url:string, badge:string,
+            sort_order:int, is_active:boolean>,
+        fields array<string>,
+        archive struct<
+            title:string, description:string, category:string, date:timestamp, active:boolean>,
+        image_paths array<string>,
+        variant struct<
+            size:string, color:string, stock:int, price:decimal(10,2), active:boolean>""",
 }

@@ -14,9 +14,11 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +26,7 @@ from pyspark.sql.types import StructType
 from haberdash.session import apply_query_settings
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.storage import Folder, scratch_folder, unique_name
+from haberdash.vocabulary import SHOP_FEED
 
 VERSIONS = "_versions"
 CONCURRENT_WRITES = 8
@@ -61,6 +64,14 @@ class Part:
 
 
 Tables = Mapping[str, DataFrame | Output]
+T = TypeVar("T")
+
+
+def stated(name: str, value: T | None, output_dir: str | None, for_trial: T) -> T:
+    """A destructive job's argument. Only a trial, which has no output folder, may leave it out."""
+    if value is None and output_dir is not None:
+        raise ValueError(f"{name} must be given to publish this change")
+    return for_trial if value is None else value
 
 
 def _table_property(name: str) -> property:
@@ -113,12 +124,12 @@ class Shop:
         return name in self.parts
 
     def table(self, name: str) -> DataFrame:
-        """Scan a table with its known schema; columns that older files lack read as null."""
+        """Scan a table. Declared columns that its files lack read as null, and others are kept."""
         scans = [
             self.spark.read.load(
                 list(part.paths),
                 part.format,
-                StructType.fromJson(part.schema) if part.schema else TABLES[name],
+                StructType.fromJson(part.schema) if part.schema else self._plain_schema(name, part),
                 **part.options,
             )
             for part in self._parts_of(name)
@@ -133,9 +144,9 @@ class Shop:
         """A declared table that a young shop may not have yet."""
         return self.table(name) if name in self else self.spark.createDataFrame([], TABLES[name])
 
-    def requests(self, *kinds: str) -> DataFrame:
+    def requests(self, *kinds: str, feed: str = SHOP_FEED) -> DataFrame:
         """The API calls of the given kinds."""
-        return self.table("shop_requests").filter(F.col("kind").isin(*kinds))
+        return self.table(feed).filter(F.col("kind").isin(*kinds))
 
     def publish(
         self,
@@ -197,12 +208,29 @@ class Shop:
         )
         return sorted(set(written) - used)
 
+    def _plain_schema(self, name: str, part: Part) -> StructType:
+        (path,) = part.paths
+        return _stored_schema(self.spark, name, path, Folder(self.spark, path).modified_at())
+
     def _parts_of(self, name: str) -> Sequence[Part]:
         if name not in self:
             raise LookupError(f"{self.root} has no table {name}")
         return self.parts[name]
 
 
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, name: str, path: str, modified_at: int) -> StructType:
+    """The declared columns, then those that only the files have. `modified_at` keys the cache."""
+    declared = StructType.fromDDL(TABLES[name])
+    try:
+        stored = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+    return StructType([*declared, *(c for c in stored if c.name.lower() not in declared.names)])
+
+
 def _version_file(version: int) -> str:
     return f"{VERSIONS}/{version:010d}.json"
 

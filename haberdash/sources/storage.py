@@ -30,6 +30,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(path)]
 
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._path_of(self.uri)).getModificationTime()
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

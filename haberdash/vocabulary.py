@@ -9,6 +9,10 @@ SNEAKERS = "sneakers_products"
 KIDS = "minots_products"
 PRODUCT_TABLES = (MAIN, CORNER, SNEAKERS, KIDS)
 
+# The two tables of API calls. Their seq values are on one clock.
+SHOP_FEED = "shop_requests"
+SERVICE_FEED = "service_requests"
+
 # How the catalog names a product, how other tables do, and how a JSON variant is named.
 CATALOG_KEY = ["source_table", "id"]
 PRODUCT_KEY = ["source_table", "product_id"]
