@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from haberdash.operators.joins import drop_matching, keep_matching, union_all
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize, scratch_folder
+from haberdash.sources.storage import materialize, scratch_folder, scratch_scope
 from haberdash.streaming.upserts import Upsert, is_fragmented, publish_upserts
 
 HISTORY = "feed_history"
@@ -102,15 +102,19 @@ class StreamingJob:
             state = self._log(state, rows, batch)
         history = state.table(HISTORY)
         fresh = history.filter(F.col("logged_in") > state.marks.get("applied_through", 0))
-        upserts = self.update(MicroBatch(shop, state, fresh, history, "applied" not in state.marks))
-        return publish_upserts(state, upserts, {"applied": batch, "applied_through": state.version})
+        given = MicroBatch(shop, state, fresh, history, "applied" not in state.marks)
+        marks = {"applied": batch, "applied_through": state.version}
+        with scratch_scope():
+            return publish_upserts(state, self.update(given), marks)
 
     def _log(self, state: Shop, rows: DataFrame, batch: str) -> Shop:
         """Add the rows whose seq is new to the history."""
         unseen = rows.dropDuplicates(["seq"])
         if HISTORY in state:
-            # Narrowed to the batch's seqs first, the history need not be shuffled.
-            unseen = drop_matching(unseen, keep_matching(state.table(HISTORY), rows, "seq"), "seq")
+            # The bounds let the scan skip older files, and the batch's seqs spare it a shuffle.
+            bounds = rows.agg(F.min("seq"), F.max("seq")).first()
+            nearby = state.table(HISTORY).filter(F.col("seq").between(*map(F.lit, bounds)))
+            unseen = drop_matching(unseen, keep_matching(nearby, rows, "seq"), "seq")
         entries = self.prepare(_spread(unseen)).withColumn("logged_in", F.lit(state.version + 1))
         marks = {"stream": self.name, "logged": batch}
         if HISTORY in state and is_fragmented(state, HISTORY):

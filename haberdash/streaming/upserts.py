@@ -3,6 +3,7 @@
 Rows are never rewritten in place. A micro-batch appends the rows that are new or different, under
 its own `revision`, and notes those they supersede in the companion table `<name>_withdrawn`. So a
 consumer that remembers the last revision it read, such as an outbox's mailer, sees each row once.
+Withdrawals are never forgotten, and `withdrawn_in` is the revision that made them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -61,13 +62,15 @@ def publish_upserts(
         live = _live_revisions(state, name)
         compared = _compare(in_scope(live, upsert.scope), upsert.rows, upsert.key)
         added = compared.dropna(subset="new").select("new.*", revision.alias("revision"))
-        withdrawn = compared.dropna(subset="old").select(*upsert.key, "revision")
+        superseded = compared.dropna(subset="old").select(*upsert.key, "revision")
+        log, withdrawn = f"{name}_withdrawn", superseded.withColumn("withdrawn_in", revision)
         if is_fragmented(state, name):
-            kept = live.join(withdrawn, withdrawn.columns, "left_anti")
-            compacted = upsert.layout(added.unionByName(kept))
-            replace |= {name: compacted, f"{name}_withdrawn": withdrawn.limit(0)}
+            kept = live.join(superseded, superseded.columns, "left_anti")
+            replace[name] = upsert.layout(added.unionByName(kept))
+            replace[log] = withdrawn.unionByName(state.table(log)) if log in state else withdrawn
+            marks = {**marks, f"{name}_compacted_in": state.version + 1}
         else:
-            append |= {name: upsert.layout(added), f"{name}_withdrawn": withdrawn}
+            append |= {name: upsert.layout(added), log: withdrawn}
     return state.publish(state.root, replace, append, marks)
 
 
@@ -75,7 +78,8 @@ def _live_revisions(state: Shop, name: str) -> DataFrame:
     rows = state.table(name)
     if f"{name}_withdrawn" not in state:
         return rows
-    withdrawn = state.table(f"{name}_withdrawn")
+    still_stored = F.col("withdrawn_in") > state.marks.get(f"{name}_compacted_in", 0)
+    withdrawn = state.table(f"{name}_withdrawn").filter(still_stored).drop("withdrawn_in")
     return rows.join(withdrawn, withdrawn.columns, "left_anti").select(rows.columns)
 
 

@@ -130,7 +130,9 @@ def test_a_long_lived_table_is_compacted(spark, make_shop, tmp_path, monkeypatch
     for seq in (1, 2, 4_000):
         land(data_dir, webhooks.FEED, [delivery(seq, "success", "pay_a")])
     webhooks.live_payment_totals(spark, data_dir, str(tmp_path), pace=Pace(files_per_batch=1))
-    assert values(Shop.open(spark, str(tmp_path)).table("hourly_totals"), "successes") == [1, 2]
+    state = Shop.open(spark, str(tmp_path))
+    assert values(state.table("hourly_totals"), "successes") == [1, 2]
+    assert values(state.table("hourly_totals_withdrawn"), "revision", "withdrawn_in") == [(2, 4)]
 
 
 def test_two_streams_cannot_share_an_output_folder(spark, run, messy):
