@@ -4,6 +4,8 @@
 strings. These helpers work on VARIANT values instead and give null for anything unexpected.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +13,20 @@ from haberdash.functions.values import column
 
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
+# Drawn anew by every process, so that no stored text can contain it.
+_END_MARK = secrets.token_hex(8)
+
 
 def parse(text: Column | str) -> Column:
     """One JSON document as a VARIANT; null if it is unreadable or followed by other text."""
-    # The parser stops after the first value, so enclose the text to have it read to its end. The
-    # enclosure is several levels deep so that a stray closing bracket does not end it early.
-    enclosed = F.concat(F.lit('[{"a":[{"a":'), column(text), F.lit("}]}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].a[0].a", "variant")
+
+    def sole_value(pair: Column) -> Column:
+        is_complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_complete, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # The parser stops after the first value, so the text goes into an array with an end mark.
+    enclosed = F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]'))
+    return F.transform(F.array(F.try_parse_json(enclosed)), sole_value)[0]
 
 
 def member(value: Column, path: str) -> Column:
