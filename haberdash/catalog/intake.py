@@ -21,18 +21,25 @@ from haberdash.functions.variants import (
     write_variants,
 )
 from haberdash.operators.changes import conform, flag_duplicates, patch_rows, with_new_ids
-from haberdash.operators.joins import flag_matching
+from haberdash.operators.joins import flag_matching, union_all
 from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
-from haberdash.vocabulary import CATALOG_KEY, CORNER, IMAGE_HOST, MAIN, PRODUCT_TABLES, STORE_TYPES
+from haberdash.vocabulary import (
+    CATALOG_KEY,
+    CORNER,
+    IMAGE_HOST,
+    MAIN,
+    PRODUCT_KEY,
+    PRODUCT_TABLES,
+    STORE_TYPES,
+)
 
 PATCHED_FIELDS = ("name", "description", "price", "old_price", "active", "featured")
 IMAGE_FIELDS = ("image_url", "images")
 
 # A generated store reference is three letters, one of these numbers and the place in the series.
-# With always three digits, two different ones can never read the same.
-SERIES_NUMBERS = range(100, 1_000)
+SERIES_NUMBERS = range(1_000)
 
 
 def product_problem(variants: Column) -> Column:
@@ -125,34 +132,20 @@ def expand_series(
         .withColumn("series_no", F.explode(F.sequence(F.lit(1), F.lit(count))))
     )
 
-    def stored_part(group: int) -> Column:
-        return F.regexp_extract("store_reference", r"\A([A-Z]{3})([0-9]{3})([0-9]+)\z", group)
-
-    taken = (
-        main.select(
-            stored_part(1).alias("prefix"),
-            stored_part(2).try_cast("int").alias("number"),
-            stored_part(3).try_cast("int").alias("series_no"),
-        )
-        .filter(F.col("series_no").between(1, count))
-        .groupBy("prefix", "series_no")
-        .agg(F.collect_set("number").alias("taken"))
-    )
-    # Brands that share a prefix take the free numbers in turn.
-    numbers = F.sequence(F.lit(SERIES_NUMBERS[0]), F.lit(SERIES_NUMBERS[-1]))
-    free = F.array_except(numbers, F.coalesce("taken", F.array()))
-    exhausted = F.raise_error(F.concat(F.lit("no unused store reference is left for "), "prefix"))
-    number = F.coalesce(F.try_element_at(free, "turn"), exhausted)
-    store_reference = F.concat_ws("", "prefix", number, "series_no")
-    described = series.join(taken, ["prefix", "series_no"], "left").select(
+    # References can read the same only if their places differ in length, as 1+11 and 11+1 do.
+    referenced = []
+    for digits in range(len(str(count)), 0, -1):
+        used = union_all(rows.select("store_reference") for rows in (main, *referenced))
+        referenced.append(materialize(_with_free_references(series, digits, used)))
+    described = union_all(referenced).select(
         "brand_id",
         "series_no",
         F.col("name").alias("brand"),
         F.concat_ws(" ", F.lit("Produit"), "name", "series_no").alias("name"),
         (F.col("series_no") + base_price).cast(PRICE).alias("price"),
         "prefix",
-        store_reference.alias("store_reference"),
-        store_reference.alias("sku"),
+        "store_reference",
+        F.col("store_reference").alias("sku"),
         F.lit(MAIN).alias("source_table"),
         F.lit(STORE_TYPES[MAIN]).alias("store_type"),
         F.lit(True).alias("active"),
@@ -161,6 +154,26 @@ def expand_series(
     return with_new_ids(described, main, ["brand_id", "series_no"])
 
 
+def _with_free_references(series: DataFrame, digits: int, used: DataFrame) -> DataFrame:
+    """The rows whose series_no has that many digits, each with a store_reference not in `used`."""
+    form = rf"\A([A-Z]{{3}})(0|[1-9][0-9]{{0,2}})([0-9]{{{digits}}})\z"
+    prefix, number, series_no = (F.regexp_extract("store_reference", form, at) for at in (1, 2, 3))
+    taken = used.groupBy(prefix.alias("prefix"), series_no.try_cast("int").alias("series_no")).agg(
+        F.collect_set(number.try_cast("int")).alias("taken")
+    )
+    # Brands that share a prefix take the free numbers in turn.
+    numbers = F.sequence(F.lit(SERIES_NUMBERS[0]), F.lit(SERIES_NUMBERS[-1]))
+    free = F.array_except(numbers, F.coalesce("taken", F.array()))
+    exhausted = F.raise_error(F.concat(F.lit("no unused store reference is left for "), "prefix"))
+    chosen = F.coalesce(F.try_element_at(free, "turn"), exhausted)
+    return (
+        series.filter(F.length(F.col("series_no").cast("string")) == digits)
+        .join(taken, ["prefix", "series_no"], "left")
+        .withColumn("store_reference", F.concat_ws("", "prefix", chosen, "series_no"))
+        .drop("taken")
+    )
+
+
 def product_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate submitted products and add those whose store reference is new to their table."""
     shop = Shop.open(spark, data_dir)
@@ -185,15 +198,16 @@ def product_patch_merge(
     """
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "product_patches")
-    patches = read_patches(journal.pending("patch"), host)
+    patches = read_patches(journal.with_overtaking("patch", PRODUCT_KEY, "merged"), host)
     fields = [*PATCHED_FIELDS, *IMAGE_FIELDS]
     merged = patch_rows(shop.products, patches, CATALOG_KEY, fields)
-    counts = patches.groupBy(CATALOG_KEY).agg(F.count("*").alias("patches"))
-    outcomes = flag_matching(patches, shop.products, CATALOG_KEY, "found").select(
+    pending = journal.pending("patch").withColumnRenamed("product_id", "id")
+    outcomes = flag_matching(pending, shop.products, CATALOG_KEY, "found").select(
         "seq",
         *CATALOG_KEY,
         F.when(F.col("found"), "merged").otherwise("not_found").alias("outcome"),
     )
+    counts = journal.with_earlier(outcomes).groupBy(CATALOG_KEY).agg(F.count("*").alias("patches"))
     tables = {
         "shop_products": merged,
         "patched_products": merged.select(*CATALOG_KEY, *fields, "updated_at").join(

@@ -1,6 +1,6 @@
 """The two homes of a product's variants: its JSON list and the flat variant table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import keyed
@@ -14,7 +14,7 @@ from haberdash.functions.values import (
     whole_division,
 )
 from haberdash.functions.variants import read_variants, variant_elements, write_variants
-from haberdash.operators.changes import update_from
+from haberdash.operators.changes import update_from, with_new_ids
 from haberdash.operators.joins import stack
 from haberdash.operators.paging import ordered_list, sort_key, top_rows
 from haberdash.operators.running import number_rows
@@ -24,7 +24,6 @@ from haberdash.vocabulary import CATALOG_KEY, PRODUCT_KEY
 
 # The product's columns that are repeated on each of its flat variant rows.
 COPIED_COLUMNS = ("store_reference", "category_id", "brand_id", "price", "active")
-IDS_PER_PRODUCT = 1 << 20
 
 
 def explode_variants(
@@ -37,15 +36,25 @@ def explode_variants(
     return exploded.select(unpacked)
 
 
-def flatten_variants(products: DataFrame) -> DataFrame:
-    """A flat variant table made from the JSON lists, without any shuffle.
+def flatten_variants(products: DataFrame, variant_rows: DataFrame) -> DataFrame:
+    """A flat variant table made from the JSON lists, to take the place of `variant_rows`.
 
-    A row's id packs its product id and position, so it stays the same from rebuild to rebuild
-    whatever happens to other products. It is null if the two do not fit into a bigint.
+    The provider's prices point to row ids. So a variant keeps the id of a stored row with its size
+    and colour, live rows first, and only the others get new ids.
     """
-    rows = explode_variants(products, F.col("name").alias("product_name"), *COPIED_COLUMNS)
-    packed = F.try_multiply("product_id", F.lit(IDS_PER_PRODUCT)) + F.col("pos")
-    return rows.withColumn("id", F.when(F.col("pos") < IDS_PER_PRODUCT, packed))
+    slot = F.struct(*PRODUCT_KEY, "size", "color")
+    precedence = [is_false("active"), *(["pos"] if "pos" in variant_rows.columns else []), "id"]
+    stored = number_rows(variant_rows.withColumn("slot", slot), precedence, ["slot"], "repeat")
+    rows = materialize(
+        explode_variants(products, F.col("name").alias("product_name"), *COPIED_COLUMNS)
+        .withColumn("slot", slot)
+        .withColumn("repeat", F.row_number().over(Window.partitionBy("slot").orderBy("pos")))
+        .join(stored.select("slot", "repeat", "id"), ["slot", "repeat"], "left")
+        .drop("slot", "repeat")
+    )
+    unmatched = rows.filter(F.col("id").isNull()).drop("id")
+    added = with_new_ids(unmatched, variant_rows, ["product_id", "pos"], ["source_table"])
+    return rows.dropna(subset="id").unionByName(added)
 
 
 def nest_variants(variant_rows: DataFrame) -> DataFrame:
@@ -129,8 +138,9 @@ def variant_table_rebuild(
         or_zero(F.sum("length")).alias("rows_written"),
         F.count_if(F.col("length") > 0).alias("products_with_variants"),
     )
+    stored = shop.table_or_empty("product_variants")
     tables = {
-        "product_variants": flatten_variants(shop.products),
+        "product_variants": flatten_variants(shop.products, stored),
         "variant_table_rebuild_summary": summary,
     }
     return shop.publish(output_dir, tables).variant_rows.drop("id")

@@ -65,7 +65,8 @@ def refund_marking(spark: SparkSession, data_dir: str, output_dir: str | None =
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "refund_requests")
     requests = with_order(journal.pending("refund"), shop.orders, shop.users)
-    refunds = materialize(summarize_refunds(requests))
+    in_force = journal.with_overtaking("refund", "order_id", "refunded")
+    refunds = materialize(summarize_refunds(with_order(in_force, shop.orders, shop.users)))
 
     stored = shop.orders.select(
         F.col("id").alias("order_id"),

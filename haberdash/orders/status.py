@@ -91,7 +91,9 @@ def order_status_updates(
     """Apply admins' status and tracking changes to orders, and record each transition."""
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "order_status_updates")
-    requests = with_order(journal.pending("status"), shop.orders, shop.users, *TRACKING)
+    in_force = journal.with_overtaking("status", "order_id", "applied")
+    requests = with_order(in_force, shop.orders, shop.users, *TRACKING)
     transitions = trace_statuses(requests).drop("given_number", "email")
     orders = update_from(shop.orders, final_statuses(transitions).drop("seq"), "id")
-    return journal.publish(output_dir, transitions, ["applied"], {"shop_orders": orders})
+    outcomes = transitions.join(journal.pending("status"), "seq", "left_semi")
+    return journal.publish(output_dir, outcomes, ["applied"], {"shop_orders": orders})
