@@ -12,7 +12,7 @@ from haberdash.functions.values import first_match, rank_in, zero_unless
 from haberdash.operators.changes import update_from
 from haberdash.operators.joins import flag_matching, lookup, stack, with_first_seq
 from haberdash.sources.journal import Journal
-from haberdash.sources.shop import Shop
+from haberdash.sources.shop import Shop, stated
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import (
     CATALOG_KEY,
@@ -152,9 +152,13 @@ def store_purge(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    stores: Sequence[str] = ("sneakers", "kids", "adult"),
+    stores: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Empty whole stores in turn, with their variants, order lines and feedback; count the rest."""
+    """Empty whole stores in turn, with their variants, order lines and feedback; count the rest.
+
+    Publishing needs `stores`. A trial without them shows what emptying all but the corner would do.
+    """
+    stores = stated("stores", stores, output_dir, for_trial=("sneakers", "kids", "adult"))
     shop = Shop.open(spark, data_dir)
     marked = mark_stores(shop, stores)
     tables = {**survivors(marked), "store_purge": removal_counts(marked, "store", stores)}
@@ -162,12 +166,14 @@ def store_purge(
 
 
 def brand_purge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, brand: str = DEFAULT_BRAND
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, brand: str | None = None
 ) -> DataFrame:
     """Delist a brand: delete its main products with their variants and feedback.
 
-    Order lines stay, since they carry the name and price at which the product was sold.
+    Order lines stay, since they carry the name and price at which the product was sold. Publishing
+    needs `brand`.
     """
+    brand = stated("brand", brand, output_dir, for_trial=DEFAULT_BRAND)
     shop = Shop.open(spark, data_dir)
     doomed = keyed(products_of_brand(shop.products, shop.brands, brand), F.lit(0).alias("turn"))
     affected = {name: shop.table(name) for name in PURGED_TABLES if name != "order_items"}

@@ -68,6 +68,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         return
+    if kind in (datetime, date):
+        now = datetime.now(UTC)
+        default = now if kind is datetime else now.date()
+        command.add_argument(flag, type=_READERS[kind], default=default, help="default: now")
+        return
     optional = isinstance(kind, UnionType)
     if optional:
         (kind,) = set(typing.get_args(kind)) - {NoneType}

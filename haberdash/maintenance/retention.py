@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haberdash.operators.changes import expire_rows
 from haberdash.operators.joins import stack
-from haberdash.sources.shop import Shop
+from haberdash.sources.shop import Shop, stated
 from haberdash.vocabulary import DEFAULT_AS_OF
 
 
@@ -16,15 +16,19 @@ def table_expiry(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    table: str = "payment_events",
+    table: str | None = None,
     time_column: str = "received_at",
-    keep_minutes: int = 7 * 24 * 60,
-    as_of: datetime = DEFAULT_AS_OF + timedelta(days=30),
+    keep_minutes: int | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Drop a table's rows that are older than its time to live; by default, week-old webhooks.
+    """Drop a table's rows that are older than its time to live.
 
     Returns the number of kept and of expired rows, with the oldest and newest time of each.
+    Publishing needs `table`, `keep_minutes` and `as_of`; a trial looks at week-old webhooks.
     """
+    table = stated("table", table, output_dir, for_trial="payment_events")
+    keep_minutes = stated("keep_minutes", keep_minutes, output_dir, for_trial=7 * 24 * 60)
+    as_of = stated("as_of", as_of, output_dir, for_trial=DEFAULT_AS_OF + timedelta(days=30))
     shop = Shop.open(spark, data_dir)
     time = F.col(time_column)
     kept, expired = expire_rows(shop.table(table), time, timedelta(minutes=keep_minutes), as_of)

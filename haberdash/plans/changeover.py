@@ -28,6 +28,7 @@ from haberdash.sources.storage import materialize, scratch_folder
 from haberdash.vocabulary import CATALOG_KEY, PRODUCT_KEY, STORE_TYPES
 
 SUMMARY = "changeover_summary"
+SUMMARY_COLUMNS = "stage_no int, stage string, measure string, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,14 @@ class Changeover:
     def collection(self, shop: Shop) -> DataFrame:
         return with_store(shop.products).filter(F.col("store_type") == self.store)
 
+    def submitted(self, shop: Shop) -> DataFrame:
+        return Journal(shop, "product_import").pending("create").filter(in_table(self.table))
+
+    def has_replacement(self) -> bool:
+        """Whether the import would accept any product once the old collection is gone."""
+        others = drop_matching(self.before.products, self.collection(self.before), CATALOG_KEY)
+        return not import_products(self.submitted(self.before), others)[1].isEmpty()
+
 
 @dataclass(frozen=True)
 class StageResult:
@@ -65,22 +74,25 @@ def purge(run: Changeover, shop: Shop) -> StageResult:
 def import_collection(run: Changeover, shop: Shop) -> StageResult:
     """Add the store's submitted products. The ids of purged products are not used again."""
     journal = Journal(shop, "product_import")
-    requests = journal.pending("create").filter(in_table(run.table))
+    requests = run.submitted(shop)
     outcomes, created = import_products(requests, shop.products, used_ids=run.before.products)
     added = {"shop_products": created, **journal.entries(outcomes, ["created"])}
     return StageResult(_tally(outcomes, "outcome"), append=added)
 
 
 def repair(run: Changeover, shop: Shop) -> StageResult:
-    """Repair variant JSON across the catalog, and the main images in the store's table."""
-    audit = materialize(audit_variants(shop.products))
-    products = repair_images(repair_variants(shop.products, audit), source_table=run.table)
+    """Repair the variant JSON and main images of the store's products, and of no others."""
+    collection = run.collection(shop)
+    own = keep_matching(shop.products, collection, CATALOG_KEY)
+    others = drop_matching(shop.products, collection, CATALOG_KEY)
+    audit = materialize(audit_variants(own))
+    products = repair_images(repair_variants(own, audit), source_table=run.table)
     figures = [
         _tally(audit, F.concat(F.lit("variants_"), "action")),
         _tally(products.filter("repaired"), F.lit("images_repaired")),
     ]
     tables = {
-        "shop_products": products.select(shop.products.columns),
+        "shop_products": others.unionByName(products.select(others.columns)),
         "variant_json_audit": audit.drop("original", "repaired"),
     }
     originals = {"malformed_variants": malformed_variants(audit)}
@@ -88,20 +100,15 @@ def repair(run: Changeover, shop: Shop) -> StageResult:
 
 
 def rebuild_variants(run: Changeover, shop: Shop) -> StageResult:
-    """Make flat rows for the new products, and for those whose JSON has just become readable.
-
-    All other rows keep their ids, because the provider's prices point to them.
-    """
-    mapped = shop.table("variant_json_audit").filter(F.col("action") == "mapped")
-    changed = union_all([keyed(run.collection(shop)), mapped.select(PRODUCT_KEY)])
-    products = keep_matching(shop.products, changed.toDF(*CATALOG_KEY), CATALOG_KEY)
+    """Make flat rows for the new products. Others keep the ids that the provider's prices name."""
+    products = run.collection(shop)
     rows = with_new_ids(
         explode_variants(products, "active"),
         run.before.variant_rows,
         ["product_id", "pos"],
         ["source_table"],
     )
-    kept = drop_matching(shop.variant_rows, changed, PRODUCT_KEY)
+    kept = drop_matching(shop.variant_rows, keyed(products), PRODUCT_KEY)
     rebuilt = kept.unionByName(conform(rows, kept.schema))
     return StageResult(_tally(rows, F.lit("variant_rows_written")), {"product_variants": rebuilt})
 
@@ -134,17 +141,18 @@ def collection_changeover(
 ) -> DataFrame:
     """Swap a store's collection: purge, import, repair, rebuild flat variants, resync the provider.
 
-    Returns what each stage did, as counts. A shop that this changeover has already produced is
-    left alone until new products are submitted for the store.
+    Returns what each stage did, as counts. Unless a submitted product is waiting that the import
+    accepts, nothing changes, so no repeated or premature run can leave a store empty.
     """
     if store not in STORE_TYPES.values():
         raise ValueError(f"store must be one of {', '.join(STORE_TYPES.values())}")
     before = Shop.open(spark, data_dir)
     run = Changeover(store, before)
-    if before.marks.get("changed_over") == store:
-        submitted = Journal(before, "product_import").pending("create").filter(in_table(run.table))
-        if submitted.isEmpty():
-            return before.publish(output_dir).table(SUMMARY)
+    if not run.has_replacement():
+        unchanged = before.publish(output_dir)
+        if before.marks.get("changed_over") == store:
+            return unchanged.table(SUMMARY)
+        return spark.createDataFrame([], SUMMARY_COLUMNS)
 
     output_dir = output_dir or scratch_folder(spark)
     work_dir = f"{output_dir}/changeover_work"
