@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import keyed
 from haberdash.functions.products import in_table
-from haberdash.functions.values import first_match, is_true, non_empty, or_zero
+from haberdash.functions.values import first_match, is_true, or_zero
 from haberdash.functions.variants import entry_variants, is_incomplete, read_variants
 from haberdash.inventory.variant_tables import set_variant_lists
 from haberdash.operators.changes import conform, update_from, with_new_ids
 from haberdash.operators.joins import flag_matching, keep_matching, lookup, union_all
-from haberdash.operators.paging import ordered_list, page_of
+from haberdash.operators.replay import Rows, replay
 from haberdash.operators.requests import entry_rows
-from haberdash.operators.running import last_before, number_rows, with_running
+from haberdash.operators.running import last_before, with_running
 from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
@@ -20,20 +20,15 @@ from haberdash.vocabulary import CATALOG_KEY, CORNER, PRODUCT_KEY
 
 ADD, REPLACE, CHANGE, REMOVE = "variant_add", "variant_replace", "variant_change", "variant_remove"
 
-# The most edits of one product that are ever gathered in one row.
-EDITS_PER_PASS = 5_000
-
 STRETCH = [*PRODUCT_KEY, "stretch"]
 
 
-def edit_variants(
-    requests: DataFrame, products: DataFrame, edits_per_pass: int = EDITS_PER_PASS
-) -> tuple[DataFrame, DataFrame]:
+def edit_variants(requests: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply edit requests by seq. Returns their outcomes and the named products' final lists.
 
     An edit depends on the list that the edits before it left, but nothing reaches across a
     replacement. A product's edits are therefore cut into stretches that each begin with one, and
-    the stretches are folded independently.
+    the stretches are streamed independently, in one pass however long they are.
     """
     edits = requests.select("seq", *PRODUCT_KEY, "kind", "entries")
     checked = flag_matching(edits, keyed(products), PRODUCT_KEY, "found")
@@ -43,21 +38,18 @@ def edit_variants(
         ["seq"],
         PRODUCT_KEY,
         last_reset=last_before(resets),
-    ).withColumn("stretch", F.struct(F.coalesce(resets, "last_reset").alias("from_seq")))
+    ).withColumn("stretch", F.coalesce(resets, "last_reset"))
 
     named = keep_matching(keyed(products, "variants"), checked, PRODUCT_KEY)
     stored = named.withColumn("variants", read_variants())
-    folded = _fold_stretches(checked.filter(F.col("problem").isNull()), stored, edits_per_pass)
+    folded = _fold_stretches(checked.filter(F.col("problem").isNull()), stored)
 
-    misses = folded.select(F.explode("missed").alias("seq"), F.lit("bad_position").alias("miss"))
+    is_miss = F.col("miss").isNotNull()
+    misses = folded.filter(is_miss).select("seq", "miss")
     outcome = F.coalesce("problem", "miss", F.lit("applied")).alias("outcome")
     outcomes = checked.join(misses, "seq", "left").select("seq", *PRODUCT_KEY, "kind", outcome)
-    # The stored list has neither stretch nor pass, so any edited list takes precedence over it.
-    lists = (
-        union_all([stored, folded.drop("missed")])
-        .groupBy(PRODUCT_KEY)
-        .agg(F.max_by("variants", F.struct("stretch", "pass_no")).alias("variants"))
-    )
+    latest = F.max_by("variants", F.struct("seq")).alias("variants")
+    lists = folded.filter(~is_miss).groupBy(PRODUCT_KEY).agg(latest)
     return outcomes, materialize(lists)
 
 
@@ -155,50 +147,35 @@ def _edit_problem() -> Column:
     )
 
 
-def _fold_stretches(edits: DataFrame, stored: DataFrame, edits_per_pass: int) -> DataFrame:
-    """Per stretch and pass, the list that results and the edits that `missed` its positions."""
-    longest = edits.groupBy(STRETCH).count().agg(F.max("count")).first()[0] or 1
-    if longest > edits_per_pass:
-        numbered = number_rows(edits, ["seq"], STRETCH)
-        edits = numbered.withColumn("pass_no", page_of("position", edits_per_pass))
-    else:
-        edits = edits.withColumn("pass_no", F.lit(1))
-
-    edit = F.struct("seq", "kind", F.coalesce("entries", F.array()).alias("entries"))
-    start = F.struct("variants", F.array().cast("array<bigint>").alias("missed"))
-    lists, key, passes = stored, PRODUCT_KEY, []
-    while len(passes) * edits_per_pass < longest:
-        gathered = (
-            edits.filter(F.col("pass_no") == len(passes) + 1)
-            .groupBy(*STRETCH, "pass_no")
-            .agg(ordered_list(edit, "seq").alias("edits"))
-        )
-        result = F.inline(F.array(F.aggregate("edits", start, _apply_edit)))
-        passes.append(materialize(lookup(gathered, lists, key).select(*STRETCH, "pass_no", result)))
-        lists, key = passes[-1].select(*STRETCH, "variants"), STRETCH
-    return union_all(passes)
-
-
-def _apply_edit(state: Column, edit: Column) -> Column:
-    variants, kind, entries = state["variants"], edit["kind"], edit["entries"]
-    misses = kind.isin(CHANGE, REMOVE) & (F.array_max(entries["pos"]) >= F.size(variants))
+def _fold_stretches(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """A row with a `miss` per edit that names no variant, and a row with each stretch's result.
 
-    def overwrite(variant: Column, entry: Column) -> Column:
-        return F.struct(
-            F.coalesce(non_empty(entry["size"]), variant["size"]).alias("size"),
-            F.coalesce(non_empty(entry["color"]), variant["color"]).alias("color"),
-            F.coalesce(entry["quantity"], variant["stock"]).alias("stock"),
-        )
-
-    def changed(variant: Column, pos: Column) -> Column:
-        return F.aggregate(F.filter(entries, lambda entry: entry["pos"] == pos), variant, overwrite)
+    A stored list has neither stretch nor seq, so it opens the stretch before any replacement.
+    """
 
-    after = first_match(
-        (misses, variants),
-        (kind == ADD, F.concat(variants, entry_variants(entries))),
-        (kind == REPLACE, entry_variants(entries)),
-        (kind == CHANGE, F.transform(variants, changed)),
-        otherwise=F.filter(variants, lambda _, pos: ~F.array_contains(entries["pos"], pos)),
-    )
-    missed = F.when(misses, F.array_append(state["missed"], edit["seq"])).otherwise(state["missed"])
-    return F.struct(after.alias("variants"), missed.alias("missed"))
+    def fold(rows: Rows) -> Rows:
+        variants = []
+        for row in rows:
+            kind, entries = row["kind"], row["entries"] or []
+            if kind in (None, REPLACE):
+                variants = row["variants"]
+            elif kind == ADD:
+                variants += row["variants"]
+            elif any(entry["pos"] >= len(variants) for entry in entries):
+                yield {"seq": row["seq"], "miss": "bad_position"}
+            elif kind == REMOVE:
+                for pos in sorted({entry["pos"] for entry in entries}, reverse=True):
+                    del variants[pos]
+            else:
+                for entry in entries:
+                    given = dict(size=entry["size"], color=entry["color"], stock=entry["quantity"])
+                    filled = {name: new for name, new in given.items() if new not in (None, "")}
+                    variants[entry["pos"]] |= filled
+        yield row | {"variants": variants}
+
+    listed = edits.select(*STRETCH, "seq", "kind", "entries", entry_variants().alias("variants"))
+    schema = """
+        source_table string, product_id bigint, seq bigint, miss string,
+        variants array<struct<size string, color string, stock int>>
+    """
+    return replay(union_all([stored, listed]), STRETCH, fold, schema)

@@ -6,30 +6,29 @@ refused and granted. A request for several resources also ties their histories t
 
 Each parallel pass therefore brackets every resource's level at every request. The low bound
 assumes that all undecided earlier requests are granted, the high bound that none is. A request
-that fits the low bounds is granted, and one that exceeds a high bound is refused. Only what stays
-undecided is replayed in order, and never more than `task_rows` rows of it in one task.
+that fits the low bounds is granted, and one that exceeds a high bound is refused. Once passes stop
+paying off, what is left is split into independent chains, and each is streamed once in order.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import is_false, is_true
 from haberdash.operators.components import connected_components
-from haberdash.operators.joins import keep_matching, lookup, union_all
-from haberdash.operators.running import Order, number_rows, peak_before, total_before, with_running
+from haberdash.operators.joins import lookup, union_all
+from haberdash.operators.replay import Rows, replay
+from haberdash.operators.running import Order, peak_before, total_before, with_running
 from haberdash.sources.storage import materialize
 
+# A remainder of at most this many rows is not worth splitting into chains.
 TASK_ROWS = 100_000
 
 # A pass that keeps more than this share of the ledger has met long chains of dependent requests.
 _STALLED_SHARE = 0.75
-# Finding the independent groups of a stalled ledger costs about as much as this many replays.
-_GROUPING_COST = 8
 
 
 def with_levels(
@@ -61,8 +60,12 @@ def grant_in_order(
 
     `ledger` has one row per seq and resource, with the resource's `opening` level, the `change`
     to it and optionally a `floor` (see `with_levels`). Rows flagged `undecided` are the requests;
-    the others are movements that happen regardless, such as restocking.
+    the others are movements that happen regardless, such as restocking. An undecided row whose
+    optional column `request` names an earlier seq is a movement that happens only if that request is
+    granted, such as the restocking of a cancelled order.
     """
+    if "request" not in ledger.columns:
+        ledger = ledger.withColumn("request", F.col("seq"))
     verdicts, ledger = _decide_by_bounds(ledger, resource)
     return _granted([verdicts, *_decide_remainder(ledger, resource, task_rows)])
 
@@ -88,52 +91,51 @@ def first_owners(
         .select(claims.columns)
     )
     single_units = {"opening": F.lit(1), "change": F.lit(-1), "undecided": F.lit(True)}
-    ledger = contested.withColumns(single_units)
+    ledger = contested.withColumns({**single_units, "request": F.col("seq")})
     if verdicts := list(_decide_remainder(ledger, resource, task_rows)):
         won = won.unionByName(contested.join(_granted(verdicts), "seq", "left_semi"))
     return won.select(*resource, F.col("seq").alias("owner_seq"))
 
 
 def _granted(verdicts: Sequence[DataFrame]) -> DataFrame:
-    return union_all(verdicts).filter("granted").select("seq")
+    return union_all(verdicts).filter("granted").select(F.col("request").alias("seq"))
 
 
 def _decide_remainder(
     ledger: DataFrame, resource: Sequence[str], task_rows: int
 ) -> Iterator[DataFrame]:
-    """Tables of (seq, granted) verdicts that together decide all that a first pass left open."""
+    """Tables of (request, granted) verdicts that together decide all that a first pass left open."""
     size, stalled = ledger.count(), False
-    while size > task_rows:
-        if stalled:
-            if "group" not in ledger.columns:
-                ledger = _with_groups(ledger, resource, size // task_rows)
-            verdicts = _replay(_earliest_rows(ledger, resource, task_rows), resource)
-            ledger = _apply_verdicts(ledger.join(verdicts, "seq", "left")).drop("granted")
-            yield verdicts
+    while size > task_rows and not stalled:
         verdicts, ledger = _decide_by_bounds(ledger, resource)
         yield verdicts
         previous_size, size = size, ledger.count()
         stalled = size > previous_size * _STALLED_SHARE
-    if size:
-        yield _replay(ledger.withColumn("group", F.lit(0)), resource)
+    if size > task_rows:
+        yield _replay(_with_chains(ledger, resource), resource)
+    elif size:
+        yield _replay(ledger.withColumn("chain", F.lit(0)), resource)
 
 
 def _decide_by_bounds(ledger: DataFrame, resource: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """One parallel pass: the (seq, granted) verdicts it reaches, and the ledger still needed."""
+    """One parallel pass: its (request, granted) verdicts, and the ledger still needed."""
     change, undecided = F.col("change"), F.col("undecided")
-    bounds = {"low": change, "high": F.when(undecided, 0).otherwise(change)}
+    bounds = {
+        "low": F.when(undecided & (change > 0), 0).otherwise(change),
+        "high": F.when(undecided & (change < 0), 0).otherwise(change),
+    }
     levels = with_levels(ledger, resource, ["seq"], bounds)
     fits, exceeds = F.bool_and(F.col("low") + change >= 0), F.bool_or(F.col("high") + change < 0)
     verdicts = materialize(
-        levels.filter(undecided)
-        .groupBy("seq")
+        levels.filter(undecided & (F.col("request") == F.col("seq")))
+        .groupBy("request")
         .agg(F.when(fits, True).when(exceeds, False).alias("granted"))
         .dropna()
     )
 
     # Rows before a resource's first request fold into its opening level, and rows after its last
     # open request cannot influence any verdict.
-    judged = levels.join(verdicts, "seq", "left")
+    judged = levels.join(verdicts, "request", "left")
     open_spans = (
         judged.filter(undecided)
         .groupBy(*resource)
@@ -158,43 +160,32 @@ def _apply_verdicts(judged: DataFrame) -> DataFrame:
     return judged.filter(~is_false("granted")).withColumn("undecided", still_open)
 
 
-def _with_groups(ledger: DataFrame, resource: Sequence[str], replays: int) -> DataFrame:
-    """Add a `group` such that no request or resource spans two, given how many replays are due."""
-    if replays < _GROUPING_COST:
-        return ledger.withColumn("group", F.lit(0))
-    firsts = ledger.groupBy(*resource).agg(F.min("seq").alias("rival"))
-    roots = connected_components(lookup(ledger, firsts, resource).select("seq", "rival"))
-    # Components share groups, so that millions of small ones do not each need a Python call.
-    group = F.pmod(F.xxhash64(F.coalesce("root", "seq")), 2 * replays)
-    rooted = ledger.join(roots.withColumnRenamed("node", "seq"), "seq", "left")
-    return rooted.withColumn("group", group).drop("root")
-
-
-def _earliest_rows(ledger: DataFrame, resource: Sequence[str], task_rows: int) -> DataFrame:
-    """The first `task_rows` rows of each group, completed to whole requests."""
-    numbered = number_rows(ledger, ["seq", *resource], ["group"])
-    leading = numbered.filter(F.col("position") <= task_rows)
-    return keep_matching(numbered, leading, "seq")
+def _with_chains(ledger: DataFrame, resource: Sequence[str]) -> DataFrame:
+    """Add a `chain` such that no request or resource spans two."""
+    firsts = ledger.groupBy(*resource).agg(F.min("request").alias("rival"))
+    roots = connected_components(lookup(ledger, firsts, resource).select("request", "rival"))
+    rooted = ledger.join(roots.withColumnRenamed("node", "request"), "request", "left")
+    return rooted.withColumn("chain", F.coalesce("root", "request")).drop("root")
 
 
 def _replay(ledger: DataFrame, resource: Sequence[str]) -> DataFrame:
-    """Decide the requests of each `group` one at a time. Callers bound the size of a group."""
+    """Decide the requests of each `chain` one at a time, holding only levels and verdicts."""
 
-    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+    def decide(rows: Rows) -> Rows:
         resource_of = itemgetter(*resource)
-        levels, verdicts = {}, []
-        for seq, same_seq in groupby(rows.sort_values("seq").to_dict("records"), itemgetter("seq")):
-            after, undecided = {}, False
+        levels, refused = {}, set()
+        for (seq, request), same_seq in groupby(rows, itemgetter("seq", "request")):
+            after, is_asking = {}, False
             for row in same_seq:
                 level = levels.get(resource_of(row), row["opening"]) + row["change"]
                 floor = row.get("floor")
-                after[resource_of(row)] = level if pd.isna(floor) else max(level, int(floor))
-                undecided = row["undecided"]
-            granted = not undecided or min(after.values()) >= 0
-            if granted:
+                after[resource_of(row)] = level if floor is None else max(level, floor)
+                is_asking = row["undecided"] and seq == request
+            if is_asking:
+                if min(after.values()) < 0:
+                    refused.add(request)
+                yield {"request": request, "granted": request not in refused}
+            if request not in refused:
                 levels.update(after)
-            if undecided:
-                verdicts.append((seq, granted))
-        return pd.DataFrame(verdicts, columns=["seq", "granted"])
 
-    return materialize(ledger.groupBy("group").applyInPandas(replay, "seq bigint, granted boolean"))
+    return replay(ledger, ["chain"], decide, "request bigint, granted boolean")

@@ -87,10 +87,11 @@ def test_edited_lists_are_stored_and_other_products_keep_their_text(run, messy):
     assert after.items() <= before.items()
 
 
-def test_many_edits_of_one_product_are_folded_in_several_passes(spark, messy):
+def test_edits_of_one_product_are_folded_across_batches(spark, messy, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     shop = Shop.open(spark, messy)
     requests = shop.requests(ADD, REPLACE, CHANGE, REMOVE)
-    outcomes, lists = edit_variants(requests, shop.products, edits_per_pass=2)
+    outcomes, lists = edit_variants(requests, shop.products)
     expected = variant_edit_replay(PlainShop(read_shop(messy)))
     assert_same_rows(lists, [{name: row[name] for name in lists.columns} for row in expected])
     assert outcomes.filter("outcome = 'applied'").count() == sum(values(expected, "applied"))
