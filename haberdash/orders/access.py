@@ -31,6 +31,18 @@ def resolve_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_standing() -> Column:
+    """Whether an order was not cancelled; one without a status was not."""
+    return ~F.col("status").eqNullSafe("cancelled")
+
+
+def standing_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of those `orders` that stand, with their product as source_table and product_id."""
+    standing = orders.filter(is_standing()).select(F.col("id").alias("order_id"))
+    product = {"source_table": line_product_table(), "product_id": line_product_id()}
+    return lines.join(standing, "order_id", "left_semi").withColumns(product)
+
+
 def with_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add `items` to rows with an order_id: its lines in id order, [] if there are none."""
     item = F.struct(

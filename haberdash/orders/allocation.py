@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from haberdash.functions.products import line_value
 from haberdash.functions.values import TOTAL, or_zero
 from haberdash.inventory.stock import write_stock
-from haberdash.operators.changes import conform
 from haberdash.operators.contention import TASK_ROWS, grant_in_order, with_levels
 from haberdash.operators.joins import flag_matching, union_all
 from haberdash.operators.requests import first_problem
 from haberdash.operators.running import last_before, with_running
 from haberdash.orders.notices import OUTBOX, notices
-from haberdash.orders.placing import draft_orders, match_entries, store_orders
+from haberdash.orders.placing import as_order_rows, draft_orders, match_entries, store_orders
 from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
@@ -40,12 +39,15 @@ def allocate_orders(
 
     `movements` are other stock changes on the same seq scale. Each names a variant with its
     stored `stock`, and has either a `change`, optionally with a `floor`, or a `counted` level.
+    One with a `request` happens only if the order with that seq is accepted.
     """
     same_request = Window.partitionBy("seq")
     rows = match_entries(requests, products).withColumns(
         {
             "change": -F.col("quantity").cast("bigint"),
+            "is_entry": F.lit(True),
             "undecided": F.lit(True),
+            "request": F.col("seq"),
             "viable": F.count("problem").over(same_request) == 0,
         }
     )
@@ -56,12 +58,12 @@ def allocate_orders(
     rows = materialize(rows)
 
     constant = [name for name in ("opening", "floor", "undecided") if name in rows.columns]
-    ledger = rows.filter("viable").groupBy("seq", *resource, *constant)
+    ledger = rows.filter("viable").groupBy("seq", "request", *resource, *constant)
     granted = grant_in_order(ledger.agg(F.sum("change").alias("change")), resource, task_rows)
 
     applied = F.col("granted") | ~F.col("undecided")
     history = with_levels(
-        flag_matching(rows, granted, "seq", "granted"),
+        flag_matching(rows, granted.toDF("request"), "request", "granted"),
         resource,
         ["seq", "entry_no"],
         {"level": F.when(applied, F.col("change")).otherwise(0)},
@@ -71,8 +73,8 @@ def allocate_orders(
         level_after = F.greatest(level_after, "floor")
     final_level = F.max_by(level_after, F.struct("seq", "entry_no")).alias("stock")
     return Allocation(
-        outcomes=materialize(_explain(requests, history.filter("undecided"))),
-        entries=rows.filter("undecided"),
+        outcomes=materialize(_explain(requests, history.filter("is_entry"))),
+        entries=rows.filter("is_entry"),
         stock=history.filter(applied).groupBy(VARIANT_KEY).agg(final_level),
     )
 
@@ -103,7 +105,7 @@ def order_allocation(
     accounts = shop.table_or_empty("shop_users").select(F.col("id").alias("user_id"), "email")
     addressed = placed.withColumnRenamed("id", "order_id").join(accounts, "user_id")
     added = {
-        "shop_orders": conform(placed, orders.schema),
+        "shop_orders": as_order_rows(placed, orders),
         "order_items": new_lines,
         OUTBOX: notices(addressed, "order_placed", recipient="email"),
     }
@@ -113,12 +115,18 @@ def order_allocation(
 
 def _interleave(entries: DataFrame, movements: DataFrame) -> DataFrame:
     """Stack entries and movements. A count starts the variant's history afresh from its level."""
-    certain = movements.withColumns(
-        {"change": or_zero("change"), "undecided": F.lit(False), "viable": F.lit(True)}
+    described = movements.withColumns(
+        {
+            "change": or_zero("change"),
+            "is_entry": F.lit(False),
+            "undecided": F.col("request").isNotNull(),
+            "request": F.coalesce("request", "seq"),
+            "viable": F.lit(True),
+        }
     )
     count = F.when(F.col("counted").isNotNull(), F.struct("seq", "counted"))
     rows = with_running(
-        union_all([entries, certain]),
+        union_all([entries, described]),
         ["seq", "entry_no"],
         VARIANT_KEY,
         last_count=last_before(count),

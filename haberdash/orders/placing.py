@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import main_products
 from haberdash.functions.products import line_key_columns
-from haberdash.functions.values import PRICE, first_match
+from haberdash.functions.values import TOTAL, first_match
 from haberdash.inventory.stock import match_variants
 from haberdash.operators.changes import conform, with_new_ids
 from haberdash.operators.requests import entry_rows, has_positive_quantities
@@ -35,14 +35,10 @@ def match_entries(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def draft_orders(accepted: DataFrame, payment_status: str) -> DataFrame:
-    """Add the columns that make accepted requests pending orders.
-
-    A total_amount too large for the orders table is left null rather than failing the run.
-    """
+    """Add the columns that make accepted requests pending orders."""
     return accepted.withColumns(
         {
             "order_number": F.concat_ws("-", F.lit("ORD"), F.unix_millis("received_at"), "seq"),
-            "total_amount": F.col("total_amount").try_cast(PRICE),
             "status": F.lit("pending"),
             "payment_status": F.lit(payment_status),
             "created_at": F.col("received_at"),
@@ -50,6 +46,12 @@ def draft_orders(accepted: DataFrame, payment_status: str) -> DataFrame:
     )
 
 
+def as_order_rows(placed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Placed orders with the columns of `orders`, and a total wide enough for any sum of lines."""
+    widened = orders.withColumn("total_amount", F.col("total_amount").cast(TOTAL))
+    return conform(placed, widened.schema)
+
+
 def store_orders(
     drafts: DataFrame, entries: DataFrame, orders: DataFrame, lines: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -58,8 +60,13 @@ def store_orders(
     Returns the drafts with their id, and their entries as rows of the lines table.
     """
     placed = with_new_ids(drafts, orders, ["seq"])
+    return placed, store_lines(entries, placed, lines)
+
+
+def store_lines(entries: DataFrame, placed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The entries of placed orders as rows of the lines table, numbered order by order."""
     ordered = entries.join(placed.select("seq", F.col("id").alias("order_id")), "seq")
-    new_lines = with_new_ids(ordered, lines, ["seq", "entry_no"]).withColumns(
+    new_lines = with_new_ids(ordered, lines, ["order_id", "entry_no"]).withColumns(
         {**line_key_columns(), "variant_info": F.struct("size", "color")}
     )
-    return placed, conform(new_lines, lines.schema)
+    return conform(new_lines, lines.schema)

@@ -7,7 +7,7 @@ from haberdash.functions.products import line_value
 from haberdash.functions.values import first_match, is_true, only_if, or_zero, to_cents, to_euros
 from haberdash.operators.changes import conform
 from haberdash.operators.requests import first_problem
-from haberdash.orders.placing import draft_orders, match_entries, store_orders
+from haberdash.orders.placing import as_order_rows, draft_orders, match_entries, store_orders
 from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
@@ -114,7 +114,7 @@ def cart_pricing(
     orders, lines = shop.table_or_empty("shop_orders"), shop.table_or_empty("order_items")
     drafts = draft_orders(charged.withColumns(amounts), "pending")
     placed, new_lines = store_orders(drafts, entries, orders, lines)
-    added = {"shop_orders": conform(placed, orders.schema), "order_items": new_lines}
+    added = {"shop_orders": as_order_rows(placed, orders), "order_items": new_lines}
     prices = carts.select("seq", "units", "outcome", "subtotal", "shipping", "discount", "total")
     return journal.publish(output_dir, prices, ["priced"], append=added)
 

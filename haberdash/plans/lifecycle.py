@@ -5,11 +5,16 @@ way only, so each layer is settled for the whole timeline before the next one re
 
     payments and status changes -> cancellations -> return requests -> decisions -> refunds, stock
 
-Requests name orders by id, so they reach only orders that were stored before the replay. An event
-for an order that was cancelled and deleted earlier is set aside as 'order_cancelled'. Checkouts
-take no stock themselves: the storefront reports their sales in 'deduct' requests.
+Every 'order' request reserves an id, and one for each of its entries, whether or not it is accepted;
+orders that payment events create take the ids after those. So it is known in advance what later
+requests would do to each new order, and the stock that they would give back enters the allocation
+on the condition that the order is accepted.
+
+An event for an order that was cancelled and deleted earlier is set aside as 'order_cancelled'.
+Checkouts take no stock themselves: the storefront reports their sales in 'deduct' requests.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +22,19 @@ from pyspark.sql import functions as F
 
 from haberdash.functions.values import is_true, translate
 from haberdash.inventory.stock import match_counts, match_deductions, write_stock
-from haberdash.operators.changes import conform, patch_rows, update_from
+from haberdash.operators.changes import patch_rows, update_from, with_new_ids
 from haberdash.operators.joins import drop_matching, lookup, stack, union_all
-from haberdash.operators.requests import first_problem
+from haberdash.operators.requests import entry_rows, first_problem
 from haberdash.operators.running import last_before, number_rows, peak_before, with_running
 from haberdash.orders.access import with_order
-from haberdash.orders.allocation import accepted_orders, allocate_orders
+from haberdash.orders.allocation import allocate_orders
 from haberdash.orders.cancellation import cancel_orders, cancelled_orders
-from haberdash.orders.placing import store_orders
+from haberdash.orders.placing import as_order_rows, draft_orders, match_entries, store_lines
 from haberdash.orders.refunds import refund_lines, refund_outcome, summarize_refunds
 from haberdash.orders.returns import decide_returns, decided_lines, request_returns, returned_stock
 from haberdash.orders.status import TRACKING, final_statuses, status_outcome, trace_statuses
 from haberdash.payments.checkouts import items_from_events, orders_from_events
-from haberdash.payments.events import is_kind, order_events, parse_deliveries
+from haberdash.payments.events import SUCCESS, is_kind, order_events, parse_deliveries
 from haberdash.payments.state import (
     STATUS_AFTER,
     assign_events,
@@ -39,7 +44,7 @@ from haberdash.payments.state import (
 )
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
-from haberdash.vocabulary import VARIANT_KEY
+from haberdash.vocabulary import PRODUCT_KEY, SERVICE_FEED, VARIANT_KEY
 
 JOURNAL = "order_lifecycle"
 ORDER_KINDS = ("cancel", "status", "return", "decide", "refund")
@@ -57,8 +62,8 @@ class Replay:
 
 
 @dataclass(frozen=True)
-class _StoredOrders:
-    """What becomes of the stored orders, with the quantities that go back to stock."""
+class _FollowUps:
+    """What becomes of orders once they exist, with the quantities that go back to stock."""
 
     outcomes: DataFrame
     orders: DataFrame
@@ -66,7 +71,7 @@ class _StoredOrders:
     restocked: DataFrame
 
 
-def merge_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Number the rows of several feeds from 1 as `step`, by arrival time.
 
     Within a feed, seq is the order of arrival even where its clock went backwards, so a row is
@@ -80,44 +85,53 @@ def merge_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     return number_rows(clocked, order, name="step").select("step", "feed", "seq", "kind")
 
 
-def replay_lifecycle(shop: Shop, requests: DataFrame, events: DataFrame) -> Replay:
-    """Apply requests and payment events together to the shop's orders, lines and stock."""
-    timeline = merge_feeds({"payment": events, "request": requests})
-
-    def on_timeline(rows: DataFrame, feed: str) -> DataFrame:
-        steps = timeline.filter(F.col("feed") == feed).select("seq", "step")
-        return materialize(rows.join(steps, "seq").drop("seq").withColumnRenamed("step", "seq"))
-
-    requests = on_timeline(requests.drop("product", "criteria"), "request")
-    payments = materialize(assign_events(on_timeline(events, "payment"), shop.orders))
-    stored = _replay_stored_orders(shop, requests.filter(is_kind(*ORDER_KINDS)), payments)
+def replay_lifecycle(shop: Shop, feeds: Mapping[str, DataFrame]) -> Replay:
+    """Apply the feed 'payment' of events, and feeds of requests, to orders, lines and stock."""
+    timeline = merge_feeds(feeds)
+
+    def on_timeline(*names: str) -> DataFrame:
+        rows = stack({name: feeds[name] for name in names}, "feed")
+        placed = rows.join(timeline.drop("kind"), ["feed", "seq"]).drop("feed", "seq")
+        return materialize(placed.withColumnRenamed("step", "seq"))
+
+    requests = on_timeline(*(name for name in feeds if name != "payment"))
+    ordering, calls = requests.filter(is_kind("order")), requests.filter(is_kind(*ORDER_KINDS))
+    payments = materialize(assign_events(on_timeline("payment"), shop.orders))
+    reserved, reserved_lines = _reserve_orders(shop, ordering, payments)
+    new_ids = reserved.select("created_seq", F.col("id").alias("new_id"))
+    payments = materialize(
+        lookup(payments.select("*", "order.created_seq"), new_ids, "created_seq")
+        .withColumn("order", F.col("order").withField("id", F.coalesce("order.id", "new_id")))
+        .drop("created_seq", "new_id")
+    )
 
-    stock_outcomes, movements = _stock_updates(requests, shop.products, stored.restocked)
-    ordering = requests.filter(is_kind("order"))
+    def follow_up(new_orders: DataFrame) -> _FollowUps:
+        orders = union_all([shop.orders, new_orders])
+        named = new_orders.select(F.col("id").alias("order_id"))
+        lines = shop.lines.unionByName(reserved_lines.join(named, "order_id", "left_semi"))
+        return _follow_up(shop, materialize(orders), materialize(lines), calls, payments)
+
+    requested = reserved.join(ordering.select(F.col("seq").alias("created_seq")), "created_seq")
+    conditions = requested.select("id", "created_seq").toDF("order_id", "request")
+    conditional = lookup(calls.select("seq", "order_id"), conditions, "order_id")
+    restocked = follow_up(reserved).restocked.join(conditional, "seq")
+    stock_outcomes, movements = _stock_updates(requests, shop.products, restocked)
     allocation = allocate_orders(ordering, shop.products, movements)
 
-    creating = payments.filter(creates_its_order())
-    paid_for = merge_states(orders_from_events(creating), order_states(payments), "order_number")
-    items = items_from_events(creating, shop.products).filter(F.col("problem").isNull())
-    placed, new_lines = store_orders(
-        union_all([accepted_orders(ordering, allocation.outcomes), paid_for]),
-        union_all([allocation.entries, items.withColumnRenamed("pos", "entry_no")]),
-        shop.orders,
-        shop.lines,
-    )
-
-    ordered = allocation.outcomes.select("seq", "outcome", F.col("seq").alias("created_seq"))
-    new_ids = placed.select("seq", "id").toDF("created_seq", "new_id")
-    outcomes = (
-        union_all([stored.outcomes, stock_outcomes, ordered])
-        .join(new_ids, "created_seq", "left")
-        .withColumn("order_id", F.coalesce("order_id", "new_id"))
-        .select(F.col("seq").alias("step"), "order_id", "outcome")
+    verdicts = allocation.outcomes.withColumnRenamed("seq", "created_seq")
+    totalled = update_from(reserved, verdicts.select("created_seq", "total_amount"), "created_seq")
+    is_accepted = F.col("outcome") == "accepted"
+    final = follow_up(drop_matching(totalled, verdicts.filter(~is_accepted), "created_seq"))
+    ordered = verdicts.join(new_ids, "created_seq").select(
+        F.col("created_seq").alias("seq"),
+        F.when(is_accepted, F.col("new_id")).alias("order_id"),
+        "outcome",
     )
+    outcomes = union_all([final.outcomes, stock_outcomes, ordered]).withColumnRenamed("seq", "step")
     return Replay(
         outcomes=timeline.join(outcomes, "step"),
-        orders=stored.orders.unionByName(conform(placed, shop.orders.schema)),
-        lines=stored.lines.unionByName(new_lines),
+        orders=final.orders.drop("created_seq"),
+        lines=final.lines,
         products=write_stock(shop.products, allocation.stock),
     )
 
@@ -132,16 +146,20 @@ def order_lifecycle_replay(
     the place of the jobs for the single kinds of request, and does not read their journals.
     """
     shop = Shop.open(spark, data_dir)
+    shared = ["seq", "received_at", "kind", "user_id", "order_id", "entries", "args"]
     feeds = {
-        "request": shop.requests(*ORDER_KINDS, *STOCK_KINDS),
         "payment": order_events(parse_deliveries(shop.deliveries).drop("body", "metadata")),
+        "request": shop.requests(*ORDER_KINDS, *STOCK_KINDS).select(*shared, *PRODUCT_KEY),
+        "service": shop.table_or_empty(SERVICE_FEED).filter(is_kind(*ORDER_KINDS)).select(shared),
     }
+    steps_before = 0
     if JOURNAL in shop:
         replayed = shop.table(JOURNAL)
+        steps_before = replayed.count()
         for name, rows in feeds.items():
             feeds[name] = drop_matching(rows, replayed.filter(F.col("feed") == name), "seq")
-    replay = replay_lifecycle(shop, feeds["request"], materialize(feeds["payment"]))
-    outcomes = materialize(replay.outcomes)
+    replay = replay_lifecycle(shop, feeds | {"payment": materialize(feeds["payment"])})
+    outcomes = materialize(replay.outcomes.withColumn("step", F.col("step") + steps_before))
     tables = {
         "shop_orders": replay.orders,
         "order_items": replay.lines,
@@ -151,6 +169,40 @@ def order_lifecycle_replay(
     return outcomes
 
 
+def _reserve_orders(
+    shop: Shop, ordering: DataFrame, payments: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """All orders that may come to exist, each with its `created_seq`, and their lines."""
+    creating = payments.filter(creates_its_order())
+    drafts = {False: draft_orders(ordering, "completed"), True: orders_from_events(creating)}
+    orders = with_new_ids(stack(drafts, "by_event"), shop.orders, ["by_event", "seq"])
+
+    asked = entry_rows(ordering).select("seq", "entry_no")
+    items = items_from_events(creating, shop.products).filter(F.col("problem").isNull())
+    entries = {
+        False: asked.join(match_entries(ordering, shop.products), ["seq", "entry_no"], "left"),
+        True: items.withColumnRenamed("pos", "entry_no"),
+    }
+    lines = store_lines(stack(entries, "by_event"), orders, shop.lines)
+    columns = shop.orders.withColumn("created_seq", F.lit(None).cast("bigint"))
+    return as_order_rows(orders.withColumnRenamed("seq", "created_seq"), columns), lines
+
+
+def _with_owner_at_the_time(calls: DataFrame, payments: DataFrame) -> DataFrame:
+    """Hide orders that do not exist yet, and authorize the user who has paid for a guest order."""
+    payers = (
+        payments.filter(is_kind(SUCCESS) & F.col("user_id").isNotNull())
+        .groupBy(F.col("order.id").alias("order_id"))
+        .agg(F.min(F.struct("seq", "user_id")).alias("payer"))
+    )
+    has_paid = (F.col("payer.seq") < F.col("seq")) & (F.col("payer.user_id") == F.col("user_id"))
+    current = {
+        "authorized": F.col("authorized") | is_true(F.col("order.user_id").isNull() & has_paid),
+        "order": F.when(~is_true(F.col("order.created_seq") > F.col("seq")), F.col("order")),
+    }
+    return lookup(calls, payers, "order_id").withColumns(current).drop("payer")
+
+
 def _with_status_at_the_time(calls: DataFrame, payments: DataFrame) -> DataFrame:
     """Replace the stored status in each request's `order` by the one that the request meets."""
     applied = is_kind("status") & (status_outcome() == "applied")
@@ -178,12 +230,12 @@ def _hide_deleted_orders(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
     )
 
 
-def _replay_stored_orders(shop: Shop, requests: DataFrame, payments: DataFrame) -> _StoredOrders:
-    calls = with_order(requests, shop.orders, shop.users, *TRACKING)
-    calls = _with_status_at_the_time(calls, payments)
-    cancellations, given_back = cancel_orders(
-        calls.filter(is_kind("cancel")), shop.lines, shop.products
-    )
+def _follow_up(
+    shop: Shop, orders: DataFrame, lines: DataFrame, requests: DataFrame, payments: DataFrame
+) -> _FollowUps:
+    calls = with_order(requests, orders, shop.users, *TRACKING, "created_seq")
+    calls = _with_status_at_the_time(_with_owner_at_the_time(calls, payments), payments)
+    cancellations, given_back = cancel_orders(calls.filter(is_kind("cancel")), lines, shop.products)
     cancelled = cancelled_orders(cancellations)
     calls = materialize(_hide_deleted_orders(calls, cancelled))
     payments = _hide_deleted_orders(payments.withColumn("order_id", F.col("order.id")), cancelled)
@@ -192,8 +244,8 @@ def _replay_stored_orders(shop: Shop, requests: DataFrame, payments: DataFrame)
     refund_calls = calls.filter(is_kind("refund"))
     refunds = summarize_refunds(refund_calls)
     statuses = final_statuses(transitions)
-    orders = _final_orders(shop.orders, order_states(payments), statuses, refunds)
-    return_outcomes, lines, decisions = _replay_returns(calls, shop.lines)
+    orders = _final_orders(orders, order_states(payments), statuses, refunds)
+    return_outcomes, lines, decisions = _replay_returns(calls, lines)
 
     applied = F.when(creates_its_order(), "created").otherwise("applied")
     payment_outcome = F.coalesce("reason", F.when(F.col("too_late"), "order_cancelled"), applied)
@@ -204,13 +256,11 @@ def _replay_stored_orders(shop: Shop, requests: DataFrame, payments: DataFrame)
         refund_calls.withColumn("outcome", refund_outcome()),
     ]
     restocked = [given_back.dropna(subset="pos"), returned_stock(decisions, shop.products)]
-    return _StoredOrders(
+    return _FollowUps(
         outcomes=union_all(
             [
                 *(rows.select("seq", "order_id", "outcome") for rows in outcomes),
-                payments.select(
-                    "seq", "order_id", payment_outcome.alias("outcome"), "order.created_seq"
-                ),
+                payments.select("seq", "order_id", payment_outcome.alias("outcome")),
             ]
         ),
         orders=drop_matching(orders, cancelled.toDF("id", "seq"), "id"),
@@ -275,7 +325,7 @@ def _stock_updates(
 
     step = ["seq", *VARIANT_KEY, "stock"]
     movements = [
-        restocked.groupBy(step).agg(F.sum("quantity").alias("change")),
+        restocked.groupBy(*step, "request").agg(F.sum("quantity").alias("change")),
         deductions.filter(updated)
         .groupBy(step)
         .agg((-F.sum("quantity")).alias("change"), F.lit(0).alias("floor")),

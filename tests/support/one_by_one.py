@@ -92,11 +92,10 @@ class PlainShop:
         self.documents = {key: load_json(row["variants"]) for key, row in self.products.items()}
         self.orders = {row["id"]: row for row in tables["shop_orders"]}
         self.lines = {row["id"]: row for row in tables["order_items"]}
-        self.stored_lines = defaultdict(dict)
+        self.lines_of = defaultdict(dict)
         for id, line in self.lines.items():
-            self.stored_lines[line["order_id"]][id] = line
+            self.lines_of[line["order_id"]][id] = line
         self.last_order, self.last_line = max(self.orders, default=0), max(self.lines, default=0)
-        self.stored_ids = set(self.orders)
         by_falling_id = sorted(self.orders.values(), key=lambda order: -order["id"])
         self.numbered = {order["order_number"]: order for order in by_falling_id}
         self.numbered.pop(None, None)
@@ -108,8 +107,8 @@ class PlainShop:
             if row["kind"] == "favorite"
         }
 
-    def requests(self, *kinds: str) -> list[dict]:
-        chosen = (row for row in self.tables["shop_requests"] if row["kind"] in kinds)
+    def requests(self, *kinds: str, feed: str = "shop_requests") -> list[dict]:
+        chosen = (row for row in self.tables[feed] if row["kind"] in kinds)
         return sorted(chosen, key=lambda row: row["seq"])
 
     def handle(self, request: dict) -> dict:
@@ -139,21 +138,25 @@ class PlainShop:
         return quantity
 
     def order_of(self, request: dict):
-        stored = request["order_id"] in self.stored_ids
-        return self.orders.get(request["order_id"]) if stored else None
+        return self.orders.get(request["order_id"])
 
     def may_touch(self, request: dict, order: dict) -> bool:
         caller = request["user_id"]
         return caller is not None and (caller == order["user_id"] or caller in self.admins)
 
-    def add_order(self, order: dict, lines: list[dict]) -> dict:
-        self.last_order += 1
-        order = self.orders[self.last_order] = order | {"id": self.last_order}
-        for line in lines:
-            self.last_line += 1
-            self.lines[self.last_line] = {
-                "id": self.last_line,
-                "order_id": order["id"],
+    def reserve_ids(self, lines: int) -> tuple[int, int]:
+        """The next order id, and the first of that many line ids."""
+        self.last_order, self.last_line = self.last_order + 1, self.last_line + lines
+        return self.last_order, self.last_line - lines + 1
+
+    def add_order(self, order: dict, lines: list[dict], ids: tuple[int, int] | None = None) -> dict:
+        order_id, first_line = ids or self.reserve_ids(len(lines))
+        order = self.orders[order_id] = order | dict(id=order_id, tracking_number=None, carrier=None)
+        for id, line in enumerate(lines, start=first_line):
+            self.lines[id] = self.lines_of[order_id][id] = {
+                "id": id,
+                "order_id": order_id,
+                **dict.fromkeys(["product_id", "return_status", "return_quantity", "admin_comment"]),
                 KEY_COLUMNS[line["source_table"]]: line["product_id"],
                 **{name: line[name] for name in ("product_name", "quantity", "price")},
                 "variant_info": {"size": line["size"], "color": line["color"]},
@@ -180,7 +183,8 @@ class PlainShop:
             variant["stock"] = stock_of(variant) - units
         total = sum(line["price"] * line["quantity"] for line in lines)
         state = {"status": "pending", "payment_status": "completed"}
-        self.add_order({"user_id": request["user_id"], "total_amount": total, **state}, lines)
+        order = {"user_id": request["user_id"], "total_amount": total, **state}
+        self.add_order(order, lines, request.get("reserved"))
         return result | {"outcome": "accepted", "total_amount": total}
 
     def on_cancel(self, request: dict) -> dict:
@@ -192,7 +196,7 @@ class PlainShop:
             return result | {"outcome": "forbidden"}
         if order["status"] != "pending":
             return result | {"outcome": "not_pending"}
-        lines = self.stored_lines[order["id"]]
+        lines = self.lines_of[order["id"]]
         if any(("products", line["product_id"]) not in self.products for line in lines.values()):
             return result | {"outcome": "no_product"}
         for id, line in lines.items():
@@ -226,7 +230,7 @@ class PlainShop:
             return result | {"outcome": "forbidden"}
         if order["status"] != "delivered":
             return result | {"outcome": "not_delivered"}
-        lines = self.stored_lines[order["id"]]
+        lines = self.lines_of[order["id"]]
         for entry in entries:
             line = lines.get(entry["order_item_id"])
             if line is None:
@@ -254,7 +258,7 @@ class PlainShop:
             return result | {"outcome": "not_found"}
         if order["status"] != "delivered":
             return result | {"outcome": "not_delivered"}
-        lines, named = self.stored_lines[order["id"]], set()
+        lines, named = self.lines_of[order["id"]], set()
         for entry in entries:
             line = lines.get(entry["order_item_id"])
             if line is None:
@@ -281,7 +285,7 @@ class PlainShop:
         if order is None:
             return {"outcome": "not_found"}
         order.update(payment_status="refunded", refund_id=text_at(request, "args.refund_id"))
-        for line in self.stored_lines[order["id"]].values():
+        for line in self.lines_of[order["id"]].values():
             if line["return_status"] == "approved":
                 comment = text_at(request, "args.note") or line["admin_comment"]
                 line.update(is_refunded=True, admin_comment=comment)

@@ -1,5 +1,7 @@
 """The runs that chain several jobs."""
 
+from datetime import datetime
+
 import pytest
 
 from haberdash import Shop
@@ -18,7 +20,10 @@ def replay_one_by_one(model: PlainShop) -> list[tuple]:
     feeds = {
         "payment": read_events(model.tables["payment_events"]),
         "request": model.requests(*ORDER_KINDS, *STOCK_KINDS),
+        "service": model.requests(*ORDER_KINDS, feed="service_requests"),
     }
+    for request in model.requests("order"):
+        request["reserved"] = model.reserve_ids(len(request["entries"] or []))
     arrivals = {}
     for feed, rows in feeds.items():
         clock = rows[0]["received_at"]
@@ -41,6 +46,48 @@ def test_the_lifecycle_replay_equals_applying_everything_one_by_one(run, job, da
     assert_same_stock(result.shop, model)
 
 
+def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
+    def units(count: int) -> dict:
+        return {"entries": [{"product_id": 1, "size": "M", "color": "Noir", "quantity": count}]}
+
+    steps = [
+        ("cancel", {"order_id": 1}, "not_found"),
+        ("order", units(5), "accepted"),
+        ("order", units(1), "no_stock"),
+        ("cancel", {"order_id": 2}, "not_found"),
+        ("cancel", {"order_id": 1}, "cancelled"),
+        ("order", units(4), "accepted"),
+        ("status", {"order_id": 3, "args": {"status": "delivered"}}, "applied"),
+        ("return", {"order_id": 3, "entries": [{"order_item_id": 3, "quantity": 2}]}, "accepted"),
+        ("decide", {"order_id": 3, "entries": [{"order_item_id": 3, "approved": True}]}, "accepted"),
+        ("refund", {"order_id": 3}, "refunded"),
+    ]
+    stock = '[{"size": "M", "color": "Noir", "stock": 5}]'
+    shop = make_shop(
+        shop_users=[{"id": 1, "is_admin": True}],
+        shop_products=[{"id": 1, "source_table": "products", "price": 10, "variants": stock}],
+        shop_requests=[
+            {"seq": seq, "received_at": datetime(2025, 6, 15), "kind": kind, "user_id": 1, **fields}
+            for seq, (kind, fields, _) in enumerate(steps)
+        ],
+    )
+    result = run("order_lifecycle_replay", shop)
+    assert values(result.rows, "seq", "outcome") == list(enumerate(step[2] for step in steps))
+    assert values(result.shop.orders, "id", "total_amount", "payment_status") == [(3, 40, "refunded")]
+    assert values(result.shop.lines, "id", "is_refunded") == [(3, True)]
+    assert values(explode_variants(result.shop.products), "stock") == [3]
+
+
+def test_a_changeover_with_nothing_to_import_empties_no_store(run, messy):
+    adult = run("collection_changeover", messy).shop
+    kids = run("collection_changeover", adult.root, store="kids").shop
+    assert_same_rows(kids.products.filter(ADULT), rows_of(adult.products.filter(ADULT)))
+    for shop in (kids, run("product_import", messy).shop):
+        again = run("collection_changeover", shop.root)
+        assert again.rows == []
+        assert_same_rows(again.shop.products, rows_of(shop.products))
+
+
 def test_a_second_replay_finds_nothing_left(run, messy):
     first = run("order_lifecycle_replay", messy).shop
     second = run("order_lifecycle_replay", first.root)
@@ -56,12 +103,12 @@ def test_a_changeover_swaps_one_store_and_leaves_the_shop_consistent(spark, run,
     assert new_ids == values(after.table("product_import").dropna(subset="new_id"), "new_id")
     assert min(new_ids) > max(values(before.products.filter("source_table = 'products'"), "id"))
     others = [shop.products.filter(f"NOT ({ADULT})") for shop in (before, after)]
-    assert values(others[0], "source_table", "id") == values(others[1], "source_table", "id")
+    assert_same_rows(others[1], rows_of(others[0]))
 
     main_rows = after.variant_rows.filter("source_table = 'products'")
     for dependents in (main_rows, after.lines, after.feedback):
         assert not set(values(dependents, "product_id")) & set(old_ids)
-    assert set(values(audit_variants(after.products), "action")) == {"kept"}
+    assert set(values(audit_variants(new), "action")) == {"kept"}
     shown = ("product_id", "size", "color", "stock")
     flat = main_rows.filter(main_rows.product_id.isin(new_ids))
     assert values(flat, *shown) == values(explode_variants(new), *shown)
