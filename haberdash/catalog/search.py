@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haberdash.catalog.browse import PAGE_SIZE, filter_catalog
 from haberdash.catalog.tables import storefront
 from haberdash.functions.text import distinct_grams, wildcard_pattern
-from haberdash.functions.values import is_true, non_empty, or_zero, to_cents
+from haberdash.functions.values import first_match, is_true, non_empty, or_zero, to_cents
 from haberdash.operators.joins import keep_matching, lookup, union_all
 from haberdash.operators.paging import TOP_K_LIMIT, ordered_list, page_of, top_rows
 from haberdash.operators.ranges import Blocks
@@ -132,11 +132,25 @@ def _match_terms(terms: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.min(F.struct(or_zero("count"), "gram"))["gram"].alias("gram"))
     )
-    pattern = wildcard_pattern(F.col("term"))
+    term = F.col("term")
+    # Only a term that mixes wildcards with other characters needs a regular expression.
+    tests = {
+        "least_length": F.when(F.col("gram") == "", F.length(F.replace(term, F.lit("%")))),
+        "pattern": F.when(term.rlike("[%_]"), wildcard_pattern(term)),
+    }
+
+    def holds(lowered: Column) -> Column:
+        return first_match(
+            (F.col("least_length").isNotNull(), F.length(lowered) >= F.col("least_length")),
+            (F.col("pattern").isNull(), lowered.contains(term)),
+            otherwise=F.regexp(lowered, "pattern"),
+        )
+
+    searched = {f"lower_{name}": F.lower(name) for name in ("name", "description")}
     confirmed = (
-        lookup(postings, rarest.withColumn("pattern", pattern), "gram", "inner")
-        .join(products, CATALOG_KEY)
-        .filter(F.regexp(F.lower("name"), "pattern") | F.regexp(F.lower("description"), "pattern"))
+        lookup(postings, rarest.withColumns(tests), "gram", "inner")
+        .join(products.withColumns(searched), CATALOG_KEY)
+        .filter(holds(F.col("lower_name")) | holds(F.col("lower_description")))
     )
     kept = ["term", *RANKED, *EXACT_FILTERS]
     return confirmed.select(kept).unionByName(products.withColumn("term", F.lit("")).select(kept))

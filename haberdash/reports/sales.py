@@ -56,11 +56,14 @@ def _by_month(rows: DataFrame, since: Column | datetime, by: Sequence[str]) -> G
 
 
 def sales_by_month(
-    orders: DataFrame, since: Column | datetime, by: Sequence[str] = ()
+    orders: DataFrame, since: Column | datetime, by: Sequence[str] = (), weight: Column | int = 1
 ) -> DataFrame:
-    """Orders, revenue and distinct accounts for the newest twelve months from `since` on."""
+    """Orders, revenue and distinct accounts for the newest twelve months from `since` on.
+
+    Each row stands for `weight` orders.
+    """
     months = _by_month(orders, since, by).agg(
-        F.count("*").alias("order_count"),
+        F.sum(F.lit(weight)).alias("order_count"),
         sum_money("total_amount").alias("revenue"),
         F.count_distinct("user_id").alias("unique_customers"),
     )
@@ -79,10 +82,14 @@ def sales_by_day(orders: DataFrame, start: datetime, end: datetime | None = None
 
 
 def activity_by_month(
-    users: DataFrame, orders: DataFrame, since: Column | datetime, by: Sequence[str] = ()
+    users: DataFrame,
+    orders: DataFrame,
+    since: Column | datetime,
+    by: Sequence[str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """New accounts and distinct buyers for each month with a sign-up from `since` on."""
-    joiners = _by_month(users, since, by).agg(F.count("*").alias("new_users"))
+    joiners = _by_month(users, since, by).agg(F.sum(F.lit(weight)).alias("new_users"))
     buyers = _by_month(orders, since, by).agg(F.count_distinct("user_id").alias("active_users"))
     return joiners.join(buyers, [*by, "month"], "left").fillna(0, "active_users")
 

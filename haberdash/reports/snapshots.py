@@ -95,11 +95,19 @@ def _for_each_date(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def _report_rows(shop: Shop, days: Sequence[date]) -> DataFrame:
-    orders, users = _for_each_date(shop.orders, days), _for_each_date(shop.users, days)
+    """All windows start at midnight, so rows are reduced to days before they are spread over dates."""
+    recent = F.col("created_at") >= months_before(_midnight(min(days)), REPORT_MONTHS)
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 86_400) * 86_400)
+    day, rows = day.alias("created_at"), F.count("*").alias("rows")
+    spent = F.sum("total_amount").alias("total_amount")
+    orders = shop.orders.filter(recent).groupBy(day, "user_id").agg(rows, spent)
+    users = shop.users.filter(recent).groupBy(day).agg(rows)
+    orders, users = _for_each_date(orders, days), _for_each_date(users, days)
+    window = F.col("since"), ["stat_date"], F.col("rows")
     best_sellers = best_selling_names(shop.lines, shop.products, shop.categories)
     reports = {
-        "monthly_sales": sales_by_month(orders, F.col("since"), ["stat_date"]),
-        "customer_stats": activity_by_month(users, orders, F.col("since"), ["stat_date"]),
+        "monthly_sales": sales_by_month(orders, *window),
+        "customer_stats": activity_by_month(users, orders, *window),
         "top_products": _for_each_date(best_sellers, days).drop("since"),
     }
     documents = {
