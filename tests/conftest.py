@@ -3,15 +3,27 @@ import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cache
 
 import pytest
 
 from haberdash import Shop, build_session
 from haberdash.jobs import all_jobs
-from tests.support.messy import MessyShop
+from tests.support.messy_service import MessyShopWithServices
 from tests.support.tables import rows_of, write_shop
 
+# What the destructive jobs must be told before they publish.
+STATED = {
+    "store_purge": {"stores": ("sneakers", "kids", "adult")},
+    "brand_purge": {"brand": "Valdorne"},
+    "table_expiry": {
+        "table": "payment_events",
+        "keep_minutes": 7 * 24 * 60,
+        "as_of": datetime(2025, 7, 15, tzinfo=UTC),
+    },
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -47,7 +59,7 @@ def sample(spark) -> str:
 @pytest.fixture(scope="session")
 def messy(spark, tmp_path_factory) -> str:
     seed = int(os.environ.get("MESSY_SEED", "1"))
-    return write_shop(tmp_path_factory.mktemp("messy"), MessyShop(seed).tables())
+    return write_shop(tmp_path_factory.mktemp("messy"), MessyShopWithServices(seed).tables())
 
 
 @pytest.fixture(scope="session")
@@ -79,6 +91,7 @@ def run(request, spark, tmp_path_factory):
     @cache
     def run_once(name: str, data_dir: str, **options) -> Run:
         output_dir = tempfile.mkdtemp(prefix=name, dir=outputs)
+        options = STATED.get(name, {}) | options
         if "output_dir" in inspect.signature(jobs[name]).parameters:
             options["output_dir"] = output_dir
         return Run(rows_of(jobs[name](spark, data_dir, **options)), Shop.open(spark, output_dir))

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable
 
+from tests.support import service
 from tests.support.one_by_one import (
     PlainShop,
     buyer_email,
@@ -197,4 +198,5 @@ ONE_BY_ONE: dict[str, Callable[[PlainShop], list[dict]]] = {
     "payment_notice_outbox": payment_notice_outbox,
     "checkout_orders": checkout_orders,
     "checkout_items": checkout_items,
+    **{model.__name__: model for model in service.MODELS},
 }

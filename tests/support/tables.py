@@ -18,7 +18,7 @@ from haberdash.sources.schemas import TABLES
 
 @cache
 def arrow_schema(table: str) -> pa.Schema:
-    without_zones = TABLES[table].replace(" timestamp", " timestamp_ntz")
+    without_zones = TABLES[table].replace("timestamp", "timestamp_ntz")
     return to_arrow_schema(StructType.fromDDL(without_zones))
 
 
