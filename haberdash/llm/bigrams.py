@@ -24,7 +24,7 @@ _TEXT = b"T"
 
 
 class Bigrams(NamedTuple):
-    """Pairs, as places in two vocabularies, with a number each: a count, or the row of their text."""
+    """Pairs, as places in two vocabularies, with a number each: a count, or their text's row."""
 
     contexts: pa.Array
     words: pa.Array

@@ -209,13 +209,16 @@ def _to_stripes(cells: DataFrame, side: int) -> DataFrame:
 def _to_cells(stripes: DataFrame, side: int, *names: str) -> DataFrame:
     """The named arrays of each stripe, once for every cell on its line of the matrix."""
     stripe, other = F.col("stripe"), F.col("other")
-    cell = F.when(F.col("role") == "context", stripe * side + other).otherwise(other * side + stripe)
+    along_row = F.when(F.col("role") == "context", stripe * side + other)
+    cell = along_row.otherwise(other * side + stripe)
     return stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(side - 1)))).select(
         cell.alias("cell"), "role", F.concat(*names).alias("arrays")
     )
 
 
-def _seat_cells(blocks: DataFrame, sampler: Sampler, sweep: int, parent: Parent | None) -> DataFrame:
+def _seat_cells(
+    blocks: DataFrame, sampler: Sampler, sweep: int, parent: Parent | None
+) -> DataFrame:
     """Reseat the repeated pairs, and total their tables beyond the first by context and by word."""
 
     def seat(key: tuple, rows: pa.Table) -> pa.Table:

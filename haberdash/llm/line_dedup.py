@@ -111,7 +111,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def _rank_documents(occurrences: DataFrame, *keys: str) -> DataFrame:
-    """Number each key's documents from 1 as they stream past; the window reuses the sorted ranges."""
+    """Number each key's documents from 1 as they stream past; the window reuses the sort."""
     return (
         occurrences.repartitionByRange(*keys)
         .sortWithinPartitions(*keys, F.desc("document"), "position")

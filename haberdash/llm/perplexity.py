@@ -131,7 +131,8 @@ class _Cell:
         self.pairs = Bigrams(*(given["pairs"] or [[no_words] * 2 + [nothing] * 3])[0])
         self.contexts, customers = (given["context"] or [[no_words, nothing]])[0]
         self.words, counts = (given["word"] or [[no_words, nothing]])[0]
-        self.counts, self.crowd = np.append(counts, 0), np.append(customers, 0) + sampler.concentration
+        self.counts = np.append(counts, 0)
+        self.crowd = np.append(customers, 0) + sampler.concentration
 
         tokens, outcomes = parents[0].tokens, parents[0].vocabulary_size + 1
         smoothed = (self.counts + BASELINE_SMOOTHING) / (tokens + BASELINE_SMOOTHING * outcomes)

@@ -53,7 +53,7 @@ _SURROUNDINGS = (
 
 
 def made_up_examples(count: int = 3200, seed: int = 0) -> list[Example]:
-    """Short lines with one or two entities or lookalikes each. The same seed gives the same lines."""
+    """Short lines with one or two entities or lookalikes each. A seed fixes them all."""
     dice = Random(seed)
     return [_line(dice) for _ in range(count)]
 

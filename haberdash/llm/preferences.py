@@ -57,8 +57,8 @@ def format_preferences(
     """Pair two tables of turns (conv_id, turn, role, text) by conv_id, with turns counted from 0.
 
     Returns conv_id, part, status and shared_turns, the text and token ids of the `prompt`, and the
-    text, ids and mask of the `chosen` and `rejected` completions. A mask is true on the text and end
-    marker of the trained role's turns. Status is 'ok' if both completions have such a turn,
+    text, ids and mask of the `chosen` and `rejected` completions. A mask is true on the text and
+    end marker of the trained role's turns. Status is 'ok' if both completions have such a turn,
     'identical' if the sides never differ, and otherwise 'no_answer', as when a side is missing.
 
     A pair is one row, part 0. Beyond `turns_per_row` it continues in further parts, whose columns

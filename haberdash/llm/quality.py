@@ -35,7 +35,7 @@ _CALIBRATION_FOLDS = 4
 
 
 class QualityModel(NamedTuple):
-    """A weight per hash bucket and an intercept, which together give the log-odds of good quality."""
+    """A weight per hash bucket and an intercept, which give the log-odds of good quality."""
 
     weights: np.ndarray
     intercept: float
@@ -82,7 +82,7 @@ def train_quality_model(
     """Fit on at most `max_rows` labelled documents, chosen by a hash of their id.
 
     `labels` has doc_id and quality, 1 for good and 0 for bad. Other values, null ids, ids with both
-    labels and ids without a document are ignored. Unless both classes occur, nothing can be learned:
+    labels and ids without a document are ignored. Unless both classes occur, nothing is learned:
     every text then gets probability 0.5, and only the hard rules reject.
     """
     model = QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
@@ -138,11 +138,12 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
 
 
 def _mix_round(examples: DataFrame, start: QualityModel) -> QualityModel:
-    """Let each worker descend from the same weights, and average them by their share of the rows."""
+    """Let each worker descend from the same weights, and average them by their share of rows."""
 
     def descend(key: tuple, share: pa.Table) -> pa.Table:
         share, dice = share.sort_by("doc_id"), np.random.default_rng(key[0].as_py())
-        rows = list(zip(_feature_rows(share["text"].combine_chunks()), share["quality"].to_pylist()))
+        features = _feature_rows(share["text"].combine_chunks())
+        rows = list(zip(features, share["quality"].to_pylist()))
         weights, intercept = start.weights.astype(np.float64), start.intercept
         for _ in range(_EPOCHS):
             weights *= _DECAY_PER_EPOCH
@@ -178,14 +179,15 @@ def _measure(documents: DataFrame, model: QualityModel) -> Column:
         features = hashed_ngrams(texts, words)
         terms = weights.value[features.buckets] * features.values
         log_odds = np.bincount(features.rows, terms, len(texts)) + intercept
-        return pa.record_batch({**rule_counts(texts, words), "log_odds": log_odds}).to_struct_array()
+        columns = {**rule_counts(texts, words), "log_odds": log_odds}
+        return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf(
         """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
         n_repeat_words bigint, log_odds double"""
     )
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure_slice(texts[rows]) for rows in slices(texts, _SLICE_BYTES)])
+        return pa.concat_arrays([measure_slice(texts[run]) for run in slices(texts, _SLICE_BYTES)])
 
     return measure(decodable("text"))
 

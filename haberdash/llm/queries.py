@@ -116,7 +116,8 @@ def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document: how many lines were boilerplate, and a digest of the text without them."""
-    cleaned = drop_repeated_lines(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, corpus_dir, "documents")
+    cleaned = drop_repeated_lines(documents.select("doc_id", "text"))
     digest = F.sha2(or_empty("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 

@@ -116,7 +116,7 @@ def expectations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: each segment's probability per kind, and the expected transitions.
 
-    `first` counts tokens within the line. The backward pass is the forward pass of the mirror image.
+    `first` counts tokens within the line. The backward pass is a forward pass in the mirror.
     """
     after = first + length
     size = after.max(initial=0)
@@ -138,7 +138,8 @@ def _forward(line, after, length, scores, bonus, size) -> tuple[np.ndarray, np.n
         reach = min(at, MAX_SEGMENT_TOKENS)
         outside = np.logaddexp(outside, np.logaddexp.reduce(ended[:, at - 1], 1, keepdims=True))
         ended[:, at] = np.logaddexp.reduce(entering[:, at - reach : at] + by_end[:, at, -reach:], 1)
-        entering[:, at] = np.logaddexp(outside, np.logaddexp.reduce(ended[:, at, :, None] + bonus, 1))
+        touching = np.logaddexp.reduce(ended[:, at, :, None] + bonus, 1)
+        entering[:, at] = np.logaddexp(outside, touching)
     return entering, ended
 
 
@@ -168,7 +169,7 @@ class _Step:
                         self.touching[label_ending_at[first[at]], label] += 1
 
     def gradient(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Observed less expected counts, for the rows `buckets` of the weights and the transitions."""
+        """Observed less expected counts, for the weights of `buckets` and the transitions."""
         scores = weights[self.buckets][self.features].sum(axis=1, dtype=np.float64)
         entities, touching = expectations(self.line, self.first, self.length, scores, transitions)
         surplus = np.repeat((self.entities - entities).T, self.features.shape[1], axis=1)

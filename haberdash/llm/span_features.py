@@ -46,7 +46,7 @@ class Segments(NamedTuple):
 
 
 class Tokens:
-    """The tokens of several lines end to end, with the line and the code points that each covers."""
+    """The tokens of several lines end to end, with the line and code points of each."""
 
     def __init__(self, lines: Sequence[str]):
         padding = [(-1, 0, 0, 0)] * _PADDING

@@ -83,8 +83,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
 def train_url_model(labelled: DataFrame, lexicon: DataFrame, smoothing: float = 1.0) -> UrlModel:
     """Fit multinomial naive Bayes on every row of (url, blocked) whose label is not null.
 
-    Each token gets `smoothing` extra occurrences, shared between the classes by their sizes, so that
-    rare tokens do not lean towards the smaller class. With one class or none, only the prior speaks.
+    Each token gets `smoothing` extra occurrences, shared between the classes by their sizes, so
+    that rare tokens do not lean towards the smaller one. Without both, only the prior speaks.
     """
     blocked = F.col("blocked")
     urls = materialize(labelled.filter(blocked.isNotNull()).select(blocked, *_host_and_path()))

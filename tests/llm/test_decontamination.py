@@ -56,8 +56,8 @@ def test_odd_items_and_rows_equal_brute_force(spark, monkeypatch, filter_slots):
 
 def test_only_documents_with_a_whole_window_go(spark):
     shuffled = " ".join(sorted(QUESTION.split()))
-    rows = [(1, f"Quiz: {QUESTION}"), (1, shuffled), (2, QUESTION[15:]), (None, QUESTION), (3, None)]
-    documents = documents_of(spark, rows)
+    rows = [(1, f"Quiz: {QUESTION}"), (1, shuffled), (2, QUESTION[15:])]
+    documents = documents_of(spark, [*rows, (None, QUESTION), (3, None)])
     kept = drop_contaminated(documents, benchmark_of(spark, [(1, QUESTION)]))
     assert values(kept, "doc_id") == [1, 2, 3] and kept.columns == documents.columns
 

@@ -17,7 +17,7 @@ def test_the_report_equals_plain_sql(spark, sample):
 
 def test_lines_need_forty_code_points_and_five_documents(spark):
     short, long, rare = "é" * 39, "😀" * 40, "r" * 40
-    rows = [(n, f"{short}\n {long}\r\n{rare if n else ''}\n{rare.upper() * bool(n)}") for n in range(5)]
+    rows = [(n, f"{short}\n {long}\r\n" + f"{rare}\n{rare}" * bool(n)) for n in range(5)]
     rows += [(10 + n, f"{letter}{FOOTER}") for n, letter in enumerate("éééÉÉ")]
     dropped = values(drop_repeated_lines(documents_of(spark, rows)), "doc_id", "n_dropped")
     assert [pair for pair in dropped if pair[1]] == [(0, 1), (1, 1), (2, 1), (3, 1)]

@@ -6,7 +6,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from haberdash.llm.pii import default_model, find_personal_data, redact_personal_data, train_span_model
+from haberdash.llm.pii import (
+    default_model,
+    find_personal_data,
+    redact_personal_data,
+    train_span_model,
+)
 from haberdash.llm.pii_examples import made_up_examples
 from haberdash.llm.queries import personal_data_report
 from haberdash.llm.semi_crf import best_segmentation, expectations, tag_lines
@@ -75,8 +80,8 @@ def test_redaction_covers_what_the_patterns_miss(spark):
         "call +1 (202) 555-0143 4111111111111111 now": "call [PHONE] [CARD] now",
         "from 192[.]0[.]2[.]17, paid with 4111-1111-1111-1112": "from [IP], paid with [CARD]",
     }
-    harmless = ["Version 2.0. of 2024-01-15 costs $1,250.00", "a" * 300_000 + "@", "7" * 300_000, ""]
-    cases |= {text: text for text in [*harmless, None]}
+    harmless = ["Version 2.0. of 2024-01-15 costs $1,250.00", "a" * 300_000 + "@", "7" * 300_000]
+    cases |= {text: text for text in [*harmless, "", None]}
     documents = documents_of(spark, list(enumerate(cases)))
     redacted = redact_personal_data(documents)
     assert values(redacted, "doc_id", "text") == list(enumerate(cases.values()))

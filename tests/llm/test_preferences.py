@@ -10,7 +10,7 @@ TURNS = "conv_id bigint, turn int, role string, text string"
 START, END = 256, 257
 
 # All conversations here are made up for the test.
-OPENING = [(0, "system", "Be brief."), (1, "user", "Hi"), (2, "assistant", "Yes?"), (3, "user", "2+2")]
+OPENING = [(0, "system", "Be brief"), (1, "user", "Hi"), (2, "assistant", "Hi"), (3, "user", "2+2")]
 LONG = [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(25)]
 PAIRS = {
     1: ([*OPENING, (4, "assistant", "4")], [*OPENING, (4, "assistant", "5")]),

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haberdash.llm.corpus import read_table
 from haberdash.llm.quality import (
     QualityModel,
     assess_quality,
@@ -61,7 +62,7 @@ def test_odd_rows_and_the_edges_of_the_rules(spark):
 
 def test_the_classifier_is_right_on_labels_that_it_never_saw(spark, sample):
     corpus = sample.replace("sf0.01", "sf0.1")
-    documents, labels = (spark.read.parquet(f"{corpus}/{t}.parquet") for t in ("documents", "labels"))
+    documents, labels = (read_table(spark, corpus, name) for name in ("documents", "labels"))
     is_unseen = F.col("doc_id") % 3 == 0
     model = train_quality_model(documents, labels.filter(~is_unseen), max_rows=1_500)
     assessed = assess_quality(documents.filter(is_unseen), model).join(labels, "doc_id")

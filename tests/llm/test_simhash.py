@@ -73,8 +73,9 @@ def test_odd_rows_each_get_a_group(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long = prose(1, 3_000)
-    rows = [(None, long), (7, long), (3, f"{long.upper()} end"), (8, "a b"), (8, "a b"), (None, "c")]
-    documents = documents_of(spark, rows + [(100 + n, "many copies") for n in range(500)])
+    rows = [(None, long), (7, long), (3, f"{long.upper()} end"), (8, "a b"), (8, "a b")]
+    rows += [(None, "c"), *((100 + n, "many copies") for n in range(500))]
+    documents = documents_of(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert values(kept, "doc_id") == [None, 3, 8, 100]

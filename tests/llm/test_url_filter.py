@@ -20,7 +20,8 @@ COMMON = ["best", "online", "my", "the", "news", "test"]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    lexicon = table_of(spark, [(w, 50) for w in SHADY + DECENT + COMMON], "word string, count bigint")
+    counts = [(word, 50) for word in SHADY + DECENT + COMMON]
+    lexicon = table_of(spark, counts, "word string, count bigint")
     labelled = [
         (f"https://{common}{word}.test/news", word in SHADY)
         for common, word in product(COMMON[:3], SHADY + DECENT)
@@ -32,7 +33,8 @@ def model(spark):
 @pytest.mark.parametrize("seed", range(20))
 def test_viterbi_finds_the_best_of_all_splits(seed):
     dice = Random(seed)
-    counts = {"".join(dice.choices("ab", k=dice.randint(1, 4))): dice.randint(1, 99) for _ in "123456"}
+    known = ("".join(dice.choices("ab", k=dice.randint(1, 4))) for _ in range(6))
+    counts = {word: dice.randint(1, 99) for word in known}
     name = "".join(dice.choices("ab", k=9))
 
     def score(words):
@@ -72,7 +74,8 @@ def test_the_longest_fitting_rule_overrides_the_model(spark, model):
     ]
     numbered = [(None, *cases[0]), *((n, *case) for n, case in enumerate(cases) for _ in "12")]
     pages = with_clashes(table_of(spark, [row[:2] for row in numbered], PAGES))
-    more = [("allow", "tie.net", None), ("block", "Tie.net", ""), (None, "com", "/"), ("block", None, "")]
+    more = [("allow", "tie.net", None), ("block", "Tie.net", "")]
+    more += [(None, "com", "/"), ("block", None, "")]
     judged = judge_urls(pages, table_of(spark, [*URL_RULES, *more], RULES), model)
     found = values(judged, "page_id", "host", "path", "rule", "verdict")
     assert found == [(page_id, *rest) for page_id, _, *rest in numbered]
