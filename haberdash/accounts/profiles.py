@@ -62,7 +62,7 @@ def update_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
 def user_profile_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply profile, role and notification changes, refusing emails and usernames that are in use."""
+    """Apply profile, role and notification changes, refusing emails and usernames in use."""
     shop = Shop.open(spark, data_dir)
     journal = Journal(shop, "account_updates", SERVICE_FEED)
     outcomes = materialize(update_accounts(journal.pending(*KINDS), shop.users))
@@ -127,8 +127,8 @@ def _clashes(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
     claims = states.select("account_id", F.posexplode(F.array(*UNIQUE_FIELDS)).alias(*value))
     rivals = claims.groupBy(value).agg(F.min("account_id").alias("rival"))
     roots = connected_components(lookup(claims, rivals, value).select("account_id", "rival"))
-    members = roots.select(F.explode(F.array("node", "root")).alias("account_id"), "root").distinct()
-    contested = lookup(states, members, "account_id", "inner")
+    members = roots.select(F.explode(F.array("node", "root")).alias("account_id"), "root")
+    contested = lookup(states, members.distinct(), "account_id", "inner")
     return replay(contested, ["root"], claim, "seq bigint, clash string")
 
 

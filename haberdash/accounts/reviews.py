@@ -66,7 +66,8 @@ def review_edits(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     by_review = judged.withColumnRenamed("review_id", "id")
     edits, deletions = (by_review.filter(F.col("outcome") == each) for each in SUCCESSES)
-    kept = patch_rows(drop_matching(reviews, deletions, "id"), edits, "id", ["rating", "review_text"])
+    remaining = drop_matching(reviews, deletions, "id")
+    kept = patch_rows(remaining, edits, "id", ["rating", "review_text"])
     names = main_products(shop.products, F.col("name").alias("product_name"))
     outcomes = judged.join(names, "product_id", "left").select(
         *judged.columns[:4], "product_name", *judged.columns[4:]

@@ -67,7 +67,7 @@ def keep_collections(
 def keep_galleries(
     requests: DataFrame, archives: DataFrame, users: DataFrame, used_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply admins' gallery requests by seq. Returns their outcomes and the galleries afterwards."""
+    """Apply admins' gallery requests by seq. Returns their outcomes and the final galleries."""
     is_incomplete = any_empty("title", "description", "category")
     is_incomplete |= F.col("date").isNull() | F.col("image_paths").isNull()
     problem = first_match(
@@ -96,15 +96,15 @@ def carousel_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def gallery_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply admins' changes to the photo galleries, and number them for the public and for admins."""
+    """Apply admins' changes to the galleries, and number them for the public and for admins."""
     shop = Shop.open(spark, data_dir)
     journal, stored = Journal(shop, "archive_requests", SERVICE_FEED), shop.table("archives")
     requests = journal.pending("archive_create", "archive_update", "archive_delete")
     outcomes, final = keep_galleries(requests, stored, shop.users, ids_ever_used(journal, stored))
     after = shop.publish(output_dir, {"archives": final}, journal.entries(outcomes, [APPLIED]))
     order = newest_first("date", "id")
-    for_admins = number_rows(after.table("archives"), order, name="admin_position")
-    return _number_shown(for_admins.select("id", "admin_position", *GALLERY_FIELDS), "active", order)
+    listed = number_rows(after.table("archives"), order, name="admin_position")
+    return _number_shown(listed.select("id", "admin_position", *GALLERY_FIELDS), "active", order)
 
 
 def _number_shown(rows: DataFrame, flag: str, order: Order) -> DataFrame:

@@ -37,8 +37,8 @@ def keep_brands(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply brand requests, keeping names unique. Returns outcomes and the final table.
 
-    A name decides whether a creation gets an id, and so which brand every later id names. That makes
-    all well-formed requests one chain; only their ids and names are streamed through it.
+    A name decides whether a creation gets an id, and so which brand every later id names. That
+    makes all well-formed requests one chain; only their ids and names are streamed through it.
     """
     holders = [shop.products, shop.table_or_empty("collections")]
     is_nameless = is_creation() & F.col("name").isNull()

@@ -52,7 +52,7 @@ def keep_corner_rows(
 def variant_row_upkeep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Create, update, restock and delete the corner's flat variant rows, keeping has_variants right.
+    """Create, update, restock and delete the corner's variant rows, keeping has_variants right.
 
     Returns the corner's rows, and one row for each corner product that has none.
     """

@@ -61,8 +61,8 @@ def grant_in_order(
     `ledger` has one row per seq and resource, with the resource's `opening` level, the `change`
     to it and optionally a `floor` (see `with_levels`). Rows flagged `undecided` are the requests;
     the others are movements that happen regardless, such as restocking. An undecided row whose
-    optional column `request` names an earlier seq is a movement that happens only if that request is
-    granted, such as the restocking of a cancelled order.
+    optional column `request` names an earlier seq is a movement that happens only if that request
+    is granted, such as the restocking of a cancelled order.
     """
     if "request" not in ledger.columns:
         ledger = ledger.withColumn("request", F.col("seq"))
@@ -104,7 +104,7 @@ def _granted(verdicts: Sequence[DataFrame]) -> DataFrame:
 def _decide_remainder(
     ledger: DataFrame, resource: Sequence[str], task_rows: int
 ) -> Iterator[DataFrame]:
-    """Tables of (request, granted) verdicts that together decide all that a first pass left open."""
+    """Tables of (request, granted) verdicts that decide all that a first pass left open."""
     size, stalled = ledger.count(), False
     while size > task_rows and not stalled:
         verdicts, ledger = _decide_by_bounds(ledger, resource)

@@ -5,7 +5,7 @@ way only, so each layer is settled for the whole timeline before the next one re
 
     payments and status changes -> cancellations -> return requests -> decisions -> refunds, stock
 
-Every 'order' request reserves an id, and one for each of its entries, whether or not it is accepted;
+Every 'order' request reserves an id, and one for each entry, whether or not it is accepted;
 orders that payment events create take the ids after those. So it is known in advance what later
 requests would do to each new order, and the stock that they would give back enters the allocation
 on the condition that the order is accepted.

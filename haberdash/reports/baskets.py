@@ -18,7 +18,7 @@ from haberdash.vocabulary import PRODUCT_KEY
 
 
 def rank_partners(items: DataFrame, k: int) -> DataFrame:
-    """Each product's first `k` partners in distinct (order_id, product) rows, with their measures."""
+    """Each product's first `k` partners in distinct (order_id, product) rows, with measures."""
     sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")))
     products = materialize(
         lookup(items, sizes, "order_id")
@@ -53,7 +53,8 @@ def rank_partners(items: DataFrame, k: int) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """For each product, those that most often share an order with it, with confidence and lift."""
     shop = Shop.open(spark, data_dir)
-    lines = keep_matching(standing_lines(shop.lines, shop.orders), keyed(shop.products), PRODUCT_KEY)
+    standing = standing_lines(shop.lines, shop.orders)
+    lines = keep_matching(standing, keyed(shop.products), PRODUCT_KEY)
     items = lines.select("order_id", F.struct(*PRODUCT_KEY).alias("product")).distinct()
     return rank_partners(materialize(items), k).select(
         "product.*",

@@ -95,7 +95,7 @@ def _for_each_date(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def _report_rows(shop: Shop, days: Sequence[date]) -> DataFrame:
-    """All windows start at midnight, so rows are reduced to days before they are spread over dates."""
+    """Windows start at midnight, so rows are reduced to days before being spread over dates."""
     recent = F.col("created_at") >= months_before(_midnight(min(days)), REPORT_MONTHS)
     day = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 86_400) * 86_400)
     day, rows = day.alias("created_at"), F.count("*").alias("rows")

@@ -151,12 +151,14 @@ class PlainShop:
 
     def add_order(self, order: dict, lines: list[dict], ids: tuple[int, int] | None = None) -> dict:
         order_id, first_line = ids or self.reserve_ids(len(lines))
-        order = self.orders[order_id] = order | dict(id=order_id, tracking_number=None, carrier=None)
+        blank = dict.fromkeys(["product_id", "return_status", "return_quantity", "admin_comment"])
+        order = order | {"id": order_id, "tracking_number": None, "carrier": None}
+        self.orders[order_id] = order
         for id, line in enumerate(lines, start=first_line):
             self.lines[id] = self.lines_of[order_id][id] = {
                 "id": id,
                 "order_id": order_id,
-                **dict.fromkeys(["product_id", "return_status", "return_quantity", "admin_comment"]),
+                **blank,
                 KEY_COLUMNS[line["source_table"]]: line["product_id"],
                 **{name: line[name] for name in ("product_name", "quantity", "price")},
                 "variant_info": {"size": line["size"], "color": line["color"]},

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import permutations
+from operator import itemgetter
 
 from haberdash.vocabulary import KEY_COLUMNS
 from tests.support.one_by_one import PlainShop, dig, int32, label, read_events
@@ -44,7 +45,8 @@ def _keep(shop: PlainShop, stored: list[dict], entity: str, handle) -> list[dict
         subject, _, action = request["kind"].partition("_")
         if subject != entity or request["user_id"] not in users:
             continue
-        row = {"id": last_id + 1} if action in ("add", "create") else rows.get(request[f"{entity}_id"])
+        creates = action in ("add", "create")
+        row = {"id": last_id + 1} if creates else rows.get(request[f"{entity}_id"])
         if row and (values := handle(action, request, row, rows)) is not None:
             rows[row["id"]], last_id = row | values, max(last_id, row["id"])
             if action == "delete":
@@ -56,9 +58,9 @@ def user_profile_updates(shop: PlainShop) -> list[dict]:
     users, results = _by_id(shop.tables["shop_users"]), []
     shown = ("username", "email", "first_name", "last_name", "is_admin", "notification_settings")
     for request in shop.requests("profile", "role", "settings", "toggle", feed="service_requests"):
-        kind, caller, new = request["kind"], users.get(request["user_id"]), _given(request, "profile")
+        kind, new = request["kind"], _given(request, "profile")
         id = request["target_user_id" if kind in ("profile", "role") else "user_id"]
-        account = users.get(id)
+        caller, account = users.get(request["user_id"]), users.get(id)
         valid = {
             "profile": new["username"] and re.fullmatch("[^@ ]+@[^@ ]+", new["email"] or ""),
             "role": request["is_admin"] is not None,
@@ -68,7 +70,7 @@ def user_profile_updates(shop: PlainShop) -> list[dict]:
             "no_user": lambda: caller is None,
             "not_admin": lambda: kind == "role" and not caller["is_admin"],
             "invalid": lambda: not valid.get(kind, True),
-            "forbidden": lambda: kind == "profile" and not (caller["is_admin"] or caller is account),
+            "forbidden": lambda: not (caller["is_admin"] or caller is account),
             "not_found": lambda: account is None,
             "taken": lambda: kind == "profile" and any(
                 other[name] == new[name] and other is not account
@@ -101,9 +103,11 @@ def address_book_upkeep(shop: PlainShop) -> list[dict]:
             return None
         if action == "add":
             return address | {"user_id": caller, "created_at": request["received_at"], "changes": 0}
-        return (address or {}) | {"changes": row["changes"] + 1} if row["user_id"] == caller else None
+        changed = (address or {}) | {"changes": row["changes"] + 1}
+        return changed if row["user_id"] == caller else None
 
-    rows = _keep(shop, [row | {"changes": 0} for row in shop.tables["addresses"]], "address", handle)
+    stored = [row | {"changes": 0} for row in shop.tables["addresses"]]
+    rows = _keep(shop, stored, "address", handle)
     _number(rows, lambda r: _newest(r["created_at"], r["id"]), group=lambda row: row["user_id"])
     return rows
 
@@ -138,14 +142,17 @@ def review_edits(shop: PlainShop) -> list[dict]:
 def checkout_session_lookup(shop: PlainShop) -> list[dict]:
     users, sessions, results = _by_id(shop.tables["shop_users"]), {}, []
     requests = shop.requests("find_session", feed="service_requests")
-    for row in sorted(requests + read_events(shop.tables["payment_events"]), key=lambda r: r["seq"]):
+    events = read_events(shop.tables["payment_events"])
+    for row in sorted(requests + events, key=lambda row: row["seq"]):
         if row["kind"] != "find_session":
             outcome, order = shop.on_event(row)
             if (outcome, row["kind"]) == ("created", "checkout") and row["object_id"]:
                 sessions.setdefault(row["object_id"], order)
             continue
         order = sessions.get(row["session_id"])
-        outcome = "not_found" if not order else "found" if shop.may_touch(row, order) else "forbidden"
+        outcome = "not_found"
+        if order:
+            outcome = "found" if shop.may_touch(row, order) else "forbidden"
         outcome = outcome if row["user_id"] in users else "no_user"
         shown = ("order_number", "total_amount", "status", "payment_status")
         values = {name: order[name] if outcome == "found" else None for name in shown}
@@ -281,7 +288,7 @@ def products_bought_together(shop: PlainShop) -> list[dict]:
         for (one, other), together in sorted(pairs.items())
         if together >= 2
     ]
-    _number(rows, lambda row: -row["together"], group=lambda r: (r["source_table"], r["product_id"]))
+    _number(rows, lambda row: -row["together"], group=itemgetter("source_table", "product_id"))
     return [row for row in rows if row["position"] <= 5]
 
 

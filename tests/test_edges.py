@@ -21,7 +21,7 @@ ADMIN = [{"id": 1, "is_admin": True}]
 
 def product(id: int = 1, price: str = "10", stock: int = 100) -> dict:
     variants = f'[{{"size": "M", "color": "Noir", "stock": {stock}}}]'
-    return dict(id=id, source_table="products", name="Pull", price=Decimal(price), variants=variants)
+    return dict(id=id, source_table="products", name="Cap", price=Decimal(price), variants=variants)
 
 
 def request(seq: int, kind: str, **fields) -> dict:
@@ -68,7 +68,9 @@ def test_shipping_is_free_only_above_its_threshold_and_half_cents_round_up(run,
     ]
 
 
-@pytest.mark.parametrize(("name", "kind"), [("order_allocation", "order"), ("cart_pricing", "cart")])
+@pytest.mark.parametrize(
+    ("name", "kind"), [("order_allocation", "order"), ("cart_pricing", "cart")]
+)
 def test_a_total_beyond_any_single_price_is_stored(run, make_shop, name, kind):
     requests = [request(1, kind, entries=units(2))]
     shop = make_shop(shop_products=[product(price="90000000")], shop_requests=requests)

@@ -50,6 +50,7 @@ def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
     def units(count: int) -> dict:
         return {"entries": [{"product_id": 1, "size": "M", "color": "Noir", "quantity": count}]}
 
+    returned = {"order_item_id": 3, "quantity": 2, "approved": True}
     steps = [
         ("cancel", {"order_id": 1}, "not_found"),
         ("order", units(5), "accepted"),
@@ -58,8 +59,8 @@ def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
         ("cancel", {"order_id": 1}, "cancelled"),
         ("order", units(4), "accepted"),
         ("status", {"order_id": 3, "args": {"status": "delivered"}}, "applied"),
-        ("return", {"order_id": 3, "entries": [{"order_item_id": 3, "quantity": 2}]}, "accepted"),
-        ("decide", {"order_id": 3, "entries": [{"order_item_id": 3, "approved": True}]}, "accepted"),
+        ("return", {"order_id": 3, "entries": [returned]}, "accepted"),
+        ("decide", {"order_id": 3, "entries": [returned]}, "accepted"),
         ("refund", {"order_id": 3}, "refunded"),
     ]
     stock = '[{"size": "M", "color": "Noir", "stock": 5}]'
@@ -73,7 +74,8 @@ def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
     )
     result = run("order_lifecycle_replay", shop)
     assert values(result.rows, "seq", "outcome") == list(enumerate(step[2] for step in steps))
-    assert values(result.shop.orders, "id", "total_amount", "payment_status") == [(3, 40, "refunded")]
+    orders = values(result.shop.orders, "id", "total_amount", "payment_status")
+    assert orders == [(3, 40, "refunded")]
     assert values(result.shop.lines, "id", "is_refunded") == [(3, True)]
     assert values(explode_variants(result.shop.products), "stock") == [3]
 
