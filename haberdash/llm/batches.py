@@ -47,3 +47,9 @@ def hash_words(vocabulary: pa.Array) -> np.ndarray:
     """A 32-bit hash per word that is the same in every process."""
     words = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
+
+
+def release_memory() -> None:
+    """Hand freed pages back. Arrow and NumPy each keep their own, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

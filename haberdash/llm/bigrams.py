@@ -89,9 +89,9 @@ def unite(vocabularies: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]
     return encoded.dictionary.take(order), np.split(places, ends[:-1])
 
 
-def find(wanted: pa.Array | np.ndarray, known: pa.Array | np.ndarray) -> np.ndarray:
-    """The place of each wanted value among the known ones, or the place after the last."""
-    return pc.index_in(pa.array(wanted), pa.array(known)).fill_null(len(known)).to_numpy()
+def find(wanted: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    """The place of each wanted word among the known ones, or the place after the last."""
+    return pc.index_in(wanted, known).fill_null(len(known)).to_numpy()
 
 
 def totals(places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:

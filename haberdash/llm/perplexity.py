@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import constant_array
-from haberdash.llm.batches import slices
+from haberdash.llm.batches import release_memory, slices
 from haberdash.llm.bigrams import Bigrams, cut_into_cells, find, pack, unpack
 from haberdash.llm.corpus import or_empty
 from haberdash.llm.language_model import (
@@ -55,8 +55,11 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2)
     blocks = model.blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        release_memory()
+        cell = _Cell(known, sampler, parents)
+        release_memory()
         questions = [Bigrams(*unpack(each.as_py())) for each in asked["arrays"]]
-        sums = _Cell(known, sampler, parents).sums(questions) if questions else []
+        sums = cell.sums(questions) if questions else []
         arrays = pa.array([pack(*each) for each in sums], pa.list_(pa.binary()))
         return asked.select(["block", "cell", "doc_ids"]).append_column("arrays", arrays)
 
@@ -138,6 +141,7 @@ class _Cell:
         smoothed = (self.counts + BASELINE_SMOOTHING) / (tokens + BASELINE_SMOOTHING * outcomes)
         self.baseline = np.log10(smoothed)
 
+        self.keys = np.append(self.pairs.keys(), np.iinfo(np.int64).max)
         tables = np.ones(len(self.pairs.value))
         tables[self.pairs.value > 1] = samples("repeated_tables").mean(axis=0)[:-1]
         self.joining = np.append(self.pairs.value - sampler.discount * tables, 0)
@@ -151,34 +155,31 @@ class _Cell:
 
     def sums(self, questions: Sequence[Bigrams]) -> Iterator[list[np.ndarray]]:
         """Per block: the rows of its texts that have pairs here, and their parts of `_SUMS`."""
-        contexts = [(each.contexts, each.context) for each in questions]
-        words = [(each.words, each.word) for each in questions]
-        probability = self.joining[self._find_pairs(contexts, words)]
-        context, word = _look_up(contexts, self.contexts), _look_up(words, self.words)
-        for opening, from_parent in zip(self.opening, self.from_parent):
-            probability += opening[context] * from_parent[word] / len(self.opening)
-        scores = np.log10(probability / self.crowd[context])
-
-        ends = np.cumsum([len(each.value) for each in questions])[:-1]
-        for question, word, score in zip(questions, np.split(word, ends), np.split(scores, ends)):
-            rows, starts, tokens = np.unique(question.value, return_index=True, return_counts=True)
+        contexts, words = ([each[side] for each in questions] for side in (0, 1))
+        in_stripes = zip(_look_up(contexts, self.contexts), _look_up(words, self.words))
+        in_cell = zip(_look_up(contexts, self.pairs.contexts), _look_up(words, self.pairs.words))
+        for asked, (context, word), (row, column) in zip(questions, in_stripes, in_cell):
+            context, word = context[asked.context], word[asked.word]
+            probability = self.joining[self._find_pairs(row[asked.context], column[asked.word])]
+            for opening, from_parent in zip(self.opening, self.from_parent):
+                probability += opening[context] * from_parent[word] / len(self.opening)
+            score = np.log10(probability / self.crowd[context])
+
+            rows, starts, tokens = np.unique(asked.value, return_index=True, return_counts=True)
             terms = np.minimum(self.counts[word], 1), self.baseline[word], score
             yield [rows, tokens, *(np.add.reduceat(term, starts) for term in terms)]
 
-    def _find_pairs(self, contexts: list, words: list) -> np.ndarray:
-        pairs = self.pairs
-        asked = pairs._replace(
-            context=_look_up(contexts, pairs.contexts), word=_look_up(words, pairs.words)
-        )
-        return find(np.where(asked.word < len(pairs.words), asked.keys(), -1), pairs.keys())
+    def _find_pairs(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The places of pairs, given by places in the cell's vocabularies, or -1."""
+        keys = self.pairs._replace(context=context, word=word).keys()
+        at = np.searchsorted(self.keys, keys)
+        return np.where((self.keys[at] == keys) & (word < len(self.pairs.words)), at, -1)
 
 
-def _look_up(blocks: Sequence[tuple[pa.Array, np.ndarray]], known: pa.Array) -> np.ndarray:
-    """Where the tokens of several (vocabulary, places) blocks are among the known words."""
-    vocabularies = [vocabulary for vocabulary, _ in blocks]
+def _look_up(vocabularies: Sequence[pa.Array], known: pa.Array) -> list[np.ndarray]:
+    """Where the words of each vocabulary are among the known ones."""
     ends = np.cumsum([len(vocabulary) for vocabulary in vocabularies])
-    found = np.split(find(pa.concat_arrays(vocabularies), known), ends[:-1])
-    return np.concatenate([places[tokens] for places, (_, tokens) in zip(found, blocks)])
+    return np.split(find(pa.chunked_array(vocabularies), known), ends[:-1])
 
 
 def _add_answers(answers: pa.Table) -> pa.Table:
