@@ -58,8 +58,12 @@ def flatten_variants(products: DataFrame, variant_rows: DataFrame) -> DataFrame:
 
 
 def nest_variants(variant_rows: DataFrame) -> DataFrame:
-    """Each product's flat rows, retired ones too, as one `variants` list in id order."""
-    variants = ordered_list(F.struct("size", "color", "stock"), "id")
+    """Each product's flat rows, retired ones too, as one `variants` list in id order.
+
+    Rows that remember their `pos` from `flatten_variants` come first, in that order.
+    """
+    remembered = [F.isnull("pos"), "pos"] if "pos" in variant_rows.columns else []
+    variants = ordered_list(F.struct("size", "color", "stock"), F.struct(*remembered, "id"))
     return variant_rows.groupBy(PRODUCT_KEY).agg(variants.alias("variants"))
 
 
