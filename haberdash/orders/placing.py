@@ -64,9 +64,12 @@ def store_orders(
 
 
 def store_lines(entries: DataFrame, placed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The entries of placed orders as rows of the lines table, numbered order by order."""
+    """The entries of placed orders as rows of the lines table, numbered order by order.
+
+    An entry with a `problem` uses up its id but gives no row.
+    """
     ordered = entries.join(placed.select("seq", F.col("id").alias("order_id")), "seq")
     new_lines = with_new_ids(ordered, lines, ["order_id", "entry_no"]).withColumns(
         {**line_key_columns(), "variant_info": F.struct("size", "color")}
     )
-    return conform(new_lines, lines.schema)
+    return conform(new_lines.filter(F.col("problem").isNull()), lines.schema)

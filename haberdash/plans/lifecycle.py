@@ -5,10 +5,10 @@ way only, so each layer is settled for the whole timeline before the next one re
 
     payments and status changes -> cancellations -> return requests -> decisions -> refunds, stock
 
-Every 'order' request reserves an id, and one for each entry, whether or not it is accepted;
-orders that payment events create take the ids after those. So it is known in advance what later
-requests would do to each new order, and the stock that they would give back enters the allocation
-on the condition that the order is accepted.
+Every 'order' request, checkout and success reserves an order id, and a line id per entry or usable
+item, whether or not an order comes of it. So it is known in advance what later requests would do to
+each new order, and the stock that they would give back enters the allocation on the condition that
+the order is accepted.
 
 An event for an order that was cancelled and deleted earlier is set aside as 'order_cancelled'.
 Checkouts take no stock themselves: the storefront reports their sales in 'deduct' requests.
@@ -25,7 +25,7 @@ from haberdash.inventory.stock import match_counts, match_deductions, write_stoc
 from haberdash.operators.changes import patch_rows, update_from, with_new_ids
 from haberdash.operators.joins import drop_matching, lookup, stack, union_all
 from haberdash.operators.requests import entry_rows, first_problem
-from haberdash.operators.running import last_before, number_rows, peak_before, with_running
+from haberdash.operators.running import last_before, number_rows, with_running
 from haberdash.orders.access import with_order
 from haberdash.orders.allocation import allocate_orders
 from haberdash.orders.cancellation import cancel_orders, cancelled_orders
@@ -34,7 +34,7 @@ from haberdash.orders.refunds import refund_lines, refund_outcome, summarize_ref
 from haberdash.orders.returns import decide_returns, decided_lines, request_returns, returned_stock
 from haberdash.orders.status import TRACKING, final_statuses, status_outcome, trace_statuses
 from haberdash.payments.checkouts import items_from_events, orders_from_events
-from haberdash.payments.events import SUCCESS, is_kind, order_events, parse_deliveries
+from haberdash.payments.events import CHECKOUT, SUCCESS, is_kind, order_events, parse_deliveries
 from haberdash.payments.state import (
     STATUS_AFTER,
     assign_events,
@@ -72,17 +72,9 @@ class _FollowUps:
 
 
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Number the rows of several feeds from 1 as `step`, by arrival time.
-
-    Within a feed, seq is the order of arrival even where its clock went backwards, so a row is
-    never placed earlier than the one before it.
-    """
-    arrivals = stack(
-        {name: rows.select("seq", "kind", "received_at") for name, rows in feeds.items()}, "feed"
-    )
-    clocked = with_running(arrivals, ["seq"], ["feed"], clock=peak_before("received_at"))
-    order = [F.greatest("clock", "received_at"), "feed", "seq"]
-    return number_rows(clocked, order, name="step").select("step", "feed", "seq", "kind")
+    """Number the rows of several feeds from 1 as `step`: by seq, and by the feed's name on ties."""
+    arrivals = stack({name: rows.select("seq", "kind") for name, rows in feeds.items()}, "feed")
+    return number_rows(arrivals, ["seq", "feed"], name="step").select("step", "feed", "seq", "kind")
 
 
 def replay_lifecycle(shop: Shop, feeds: Mapping[str, DataFrame]) -> Replay:
@@ -173,17 +165,19 @@ def _reserve_orders(
     shop: Shop, ordering: DataFrame, payments: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """All orders that may come to exist, each with its `created_seq`, and their lines."""
-    creating = payments.filter(creates_its_order())
-    drafts = {False: draft_orders(ordering, "completed"), True: orders_from_events(creating)}
-    orders = with_new_ids(stack(drafts, "by_event"), shop.orders, ["by_event", "seq"])
+    paying = payments.filter(is_kind(CHECKOUT, SUCCESS))
+    ids = with_new_ids(union_all([ordering, paying]).select("seq"), shop.orders, ["seq"])
+    paid_for = orders_from_events(paying.filter(creates_its_order()))
+    drafts = union_all([draft_orders(ordering, "completed"), paid_for])
+    orders = materialize(drafts.join(ids, "seq"))
 
     asked = entry_rows(ordering).select("seq", "entry_no")
-    items = items_from_events(creating, shop.products).filter(F.col("problem").isNull())
-    entries = {
-        False: asked.join(match_entries(ordering, shop.products), ["seq", "entry_no"], "left"),
-        True: items.withColumnRenamed("pos", "entry_no"),
-    }
-    lines = store_lines(stack(entries, "by_event"), orders, shop.lines)
+    items = items_from_events(paying, shop.products).withColumnRenamed("pos", "entry_no")
+    entries = [
+        asked.join(match_entries(ordering, shop.products), ["seq", "entry_no"], "left"),
+        items.filter(F.col("problem").isNull()),
+    ]
+    lines = store_lines(union_all(entries), ids, shop.lines)
     columns = shop.orders.withColumn("created_seq", F.lit(None).cast("bigint"))
     return as_order_rows(orders.withColumnRenamed("seq", "created_seq"), columns), lines
 

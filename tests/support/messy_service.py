@@ -11,6 +11,7 @@ KINDS = """
     collection_toggle collection_delete archive_create archive_update archive_update archive_delete
     variant_create variant_update variant_stock variant_delete cancel status return decide refund
 """.split()
+CLOCK = range(10**11)
 FLAGS = ("email", "push", "marketing", "security")
 POSTAL = ("street", "city", "postal_code", "country")
 TILE = ("name", "description", "image_url", "link_url", "badge")
@@ -19,10 +20,12 @@ TILE = ("name", "description", "image_url", "link_url", "badge")
 class MessyShopWithServices(MessyShop):
     def tables(self) -> dict[str, list[dict]]:
         tables = super().tables()
-        event_seqs = {row["seq"] for row in tables["payment_events"]}
-        seqs = sorted(event_seqs | set(self.random.sample(range(10**9), 900)))
-        sessions = [event["object_id"] for event in read_events(tables["payment_events"])]
+        # All three feeds interleave on one clock, and some requests tie with an event.
+        deliveries = [row | {"seq": row["seq"] * 100} for row in tables["payment_events"]]
+        seqs = sorted({*(row["seq"] for row in deliveries), *self.random.sample(CLOCK, 900)})
+        sessions = [event["object_id"] for event in read_events(deliveries)]
         return tables | {
+            "payment_events": deliveries,
             "addresses": [
                 dict.fromkeys(POSTAL, "x")
                 | {"id": id, "user_id": self.caller(), "created_at": self.maybe(self.time())}

@@ -388,7 +388,8 @@ class PlainShop:
                 return ("unknown_order" if kind == "failure" else "no_amount"), None
             draft = {"order_number": number, "user_id": event["user_id"]}
             draft.update(total_amount=event["amount"], shipping_info={"email": buyer_email(event)})
-            order = self.numbered[number] = self.add_order(draft, self.checkout_lines(event))
+            order = self.add_order(draft, self.checkout_lines(event), event.get("reserved"))
+            self.numbered[number] = order
             outcome = "created"
         order["status"], order["payment_status"] = {
             "checkout": ("pending", "authorized"),

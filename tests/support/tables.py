@@ -42,10 +42,9 @@ def read_shop(folder: str) -> dict[str, list[dict]]:
 
 def run_sql(folder: str, query: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         cursor = database.execute(query)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row, strict=True)) for row in cursor.fetchall()]

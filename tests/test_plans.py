@@ -22,16 +22,12 @@ def replay_one_by_one(model: PlainShop) -> list[tuple]:
         "request": model.requests(*ORDER_KINDS, *STOCK_KINDS),
         "service": model.requests(*ORDER_KINDS, feed="service_requests"),
     }
-    for request in model.requests("order"):
-        request["reserved"] = model.reserve_ids(len(request["entries"] or []))
-    arrivals = {}
-    for feed, rows in feeds.items():
-        clock = rows[0]["received_at"]
-        for row in rows:
-            clock = max(clock, row["received_at"])
-            arrivals[clock, feed, row["seq"]] = row
+    arrivals = {(row["seq"], feed): row for feed, rows in feeds.items() for row in rows}
     steps = []
-    for step, ((_, feed, seq), row) in enumerate(sorted(arrivals.items()), start=1):
+    for step, ((seq, feed), row) in enumerate(sorted(arrivals.items()), start=1):
+        if row["kind"] in ("order", "checkout", "success"):
+            lines = model.checkout_lines(row) if feed == "payment" else row["entries"]
+            row["reserved"] = model.reserve_ids(len(lines or []))
         outcome = model.on_event(row)[0] if feed == "payment" else model.handle(row)["outcome"]
         steps.append((step, feed, seq, row["kind"], outcome))
     return steps
