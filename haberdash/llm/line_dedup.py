@@ -12,14 +12,12 @@ those leaders alone.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haberdash.llm.corpus import ascii_lower, document_key, keyed_rows, or_empty
+from haberdash.llm.corpus import ascii_lower, document_key, keyed_rows, or_empty, shuffle_partitions
 from haberdash.sources.storage import materialize
 
 # What is stripped from both ends of a line before comparing: space, and tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 
-_BANDS = 4096
-
 
 def drop_repeated_lines(
     documents: DataFrame, min_length: int = 40, min_documents: int = 5
@@ -66,7 +64,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
         .select(F.unhex(F.md5(ascii_lower(stripped))).alias("hash"), "document", "position")
     )
     rank = F.col("rank")
-    banded = occurrences.withColumn("band", F.pmod(F.hash("document"), F.lit(_BANDS)))
+    bands = F.lit(shuffle_partitions(documents))
+    banded = occurrences.withColumn("band", F.pmod(F.hash("document"), bands))
     in_band = materialize(_rank_documents(banded, "hash", "band").drop("band"))
     leaders = _rank_documents(in_band.filter(rank <= min_documents), "hash")
     holders = F.max(rank).over(_whole(_by_document("hash")))

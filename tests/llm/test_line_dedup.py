@@ -1,6 +1,5 @@
 import pytest
 
-from haberdash.llm import line_dedup
 from haberdash.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from haberdash.llm.queries import duckdb_statement, repeated_line_report
 from tests.llm.texts import documents_of, odd_rows, run_sql
@@ -23,9 +22,9 @@ def test_lines_need_forty_code_points_and_five_documents(spark):
     assert [pair for pair in dropped if pair[1]] == [(0, 1), (1, 1), (2, 1), (3, 1)]
 
 
-@pytest.mark.parametrize("bands", [2, 4096])
-def test_a_line_in_every_document_stays_whole_in_the_last(spark, many_tasks, monkeypatch, bands):
-    monkeypatch.setattr(line_dedup, "_BANDS", bands)
+@pytest.mark.parametrize("bands", ["2", "100"])
+def test_a_line_in_every_document_stays_whole_in_the_last(spark, many_tasks, settings, bands):
+    settings({"spark.sql.shuffle.partitions": bands})
     rows = [(n, f"{FOOTER}\n{n}\n\t{FOOTER.upper()}\n{FOOTER}\n") for n in range(300)]
     cleaned = values(drop_repeated_lines(documents_of(spark, rows)), "doc_id", "text", "n_lines")
     assert cleaned == [*((n, f"{n}\n", 5) for n in range(299)), (*rows[-1], 5)]
