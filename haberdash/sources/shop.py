@@ -140,6 +140,19 @@ class Shop:
         """The files and directories that hold a table."""
         return [path for part in self._parts_of(name) for path in part.paths]
 
+    def split(self, name: str, folders: int) -> tuple[Shop, Shop]:
+        """Two views of this shop: with only a table's oldest `folders`, and with only the rest."""
+        single = [
+            dataclasses.replace(part, paths=[path])
+            for part in self._parts_of(name)
+            for path in part.paths
+        ]
+        older, newer = (
+            dataclasses.replace(self, parts={**self.parts, name: reduce(_extend, chosen, [])})
+            for chosen in (single[:folders], single[folders:])
+        )
+        return older, newer
+
     def table_or_empty(self, name: str) -> DataFrame:
         """A declared table that a young shop may not have yet."""
         return self.table(name) if name in self else self.spark.createDataFrame([], TABLES[name])

@@ -20,7 +20,8 @@ from haberdash.orders.refunds import refund_outcome
 from haberdash.orders.status import TRACKING, status_notices, trace_statuses
 from haberdash.sources.storage import materialize
 from haberdash.streaming.feed import MicroBatch, Pace, StreamingJob
-from haberdash.streaming.upserts import Upsert, current_rows, in_scope
+from haberdash.streaming.scopes import Scope, in_scope
+from haberdash.streaming.upserts import Upsert, current_rows
 from haberdash.vocabulary import CATALOG_KEY, PRODUCT_KEY, VARIANT_KEY
 
 FEED = "shop_requests"
@@ -72,7 +73,7 @@ def _of_kinds(*kinds: str) -> Callable[[DataFrame], DataFrame]:
     return lambda requests: requests.filter(F.col("kind").isin(*kinds)).drop("product", "criteria")
 
 
-def _seqs_around(batch: MicroBatch, scope: DataFrame | None) -> DataFrame | None:
+def _seqs_around(batch: MicroBatch, scope: Scope | None) -> Scope | None:
     """The requests in `scope`, plus the new ones that lie in none because their key is null."""
     return batch.scope(union_all([batch.fresh, in_scope(batch.history, scope)]), ["seq"])
 
@@ -80,7 +81,7 @@ def _seqs_around(batch: MicroBatch, scope: DataFrame | None) -> DataFrame | None
 def _update_stock(batch: MicroBatch) -> dict[str, Upsert]:
     scope = batch.scope(batch.fresh, PRODUCT_KEY)
     seqs = _seqs_around(batch, scope)
-    products = in_scope(batch.shop.products, scope and scope.toDF(*CATALOG_KEY))
+    products = in_scope(batch.shop.products, scope and scope.named(*CATALOG_KEY))
     counts = materialize(match_counts(in_scope(batch.history, seqs), products))
     stock = stock_after_counts(explode_variants(products), counts)
     refused = counts.filter(F.col("outcome") != "counted").select(
@@ -105,7 +106,7 @@ def _update_favorites(batch: MicroBatch) -> dict[str, Upsert]:
 
 def _update_notices(batch: MicroBatch) -> dict[str, Upsert]:
     shop, scope = batch.shop, batch.scope(batch.fresh, ["order_id"])
-    orders = in_scope(shop.orders, scope and scope.toDF("id"))
+    orders = in_scope(shop.orders, scope and scope.named("id"))
     requests = with_order(in_scope(batch.history, scope), orders, shop.users, *TRACKING)
     transitions = trace_statuses(requests.filter(F.col("kind") == "status"))
     refunds = requests.filter((F.col("kind") == "refund") & (refund_outcome() == "refunded"))

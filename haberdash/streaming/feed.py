@@ -12,14 +12,15 @@ batch again, and whichever step had completed is skipped.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haberdash.operators.joins import drop_matching, keep_matching, union_all
+from haberdash.operators.joins import drop_matching, union_all
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize, scratch_folder, scratch_scope
-from haberdash.streaming.upserts import Upsert, is_fragmented, publish_upserts
+from haberdash.sources.storage import scratch_folder, scratch_scope
+from haberdash.streaming.scopes import Scope, in_scope, with_bloom_filters
+from haberdash.streaming.upserts import Upsert, publish_upserts, start_append
 
 HISTORY = "feed_history"
 
@@ -42,9 +43,9 @@ class MicroBatch:
     history: DataFrame
     is_first: bool
 
-    def scope(self, touched: DataFrame, key: Sequence[Column | str]) -> DataFrame | None:
+    def scope(self, touched: DataFrame, key: Sequence[str]) -> Scope | None:
         """The distinct keys to recompute. The first batch computes everything, so it has none."""
-        return None if self.is_first else materialize(touched.select(*key).distinct())
+        return None if self.is_first else Scope.of(touched, key)
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,8 @@ class StreamingJob:
         if state.marks.get("applied") == batch:
             return state
         if state.marks.get("logged") != batch:
-            state = self._log(state, rows, batch)
+            with scratch_scope():
+                state = self._log(state, rows, batch)
         history = state.table(HISTORY)
         fresh = history.filter(F.col("logged_in") > state.marks.get("applied_through", 0))
         given = MicroBatch(shop, state, fresh, history, "applied" not in state.marks)
@@ -111,16 +113,15 @@ class StreamingJob:
         """Add the rows whose seq is new to the history."""
         unseen = rows.dropDuplicates(["seq"])
         if HISTORY in state:
-            # The bounds let the scan skip older files, and the batch's seqs spare it a shuffle.
+            # The bounds let the scan skip older files even if the batch is a large one.
             bounds = rows.agg(F.min("seq"), F.max("seq")).first()
             nearby = state.table(HISTORY).filter(F.col("seq").between(*map(F.lit, bounds)))
-            unseen = drop_matching(unseen, keep_matching(nearby, rows, "seq"), "seq")
+            unseen = drop_matching(unseen, in_scope(nearby, Scope.of(rows, ["seq"])), "seq")
         entries = self.prepare(_spread(unseen)).withColumn("logged_in", F.lit(state.version + 1))
         marks = {"stream": self.name, "logged": batch}
-        if HISTORY in state and is_fragmented(state, HISTORY):
-            compacted = entries.unionByName(state.table(HISTORY))
-            return state.publish(state.root, {HISTORY: compacted}, marks=marks)
-        return state.publish(state.root, append={HISTORY: entries}, marks=marks)
+        state, merged = start_append(state, HISTORY)
+        appended = with_bloom_filters(union_all([entries, *merged]))
+        return state.publish(state.root, append={HISTORY: appended}, marks=marks)
 
 
 def _read_feed(shop: Shop, feed: str, pace: Pace) -> DataFrame:

@@ -6,18 +6,20 @@ consumer that remembers the last revision it read, such as an outbox's mailer, s
 Withdrawals are never forgotten, and `withdrawn_in` is the revision that made them.
 """
 
+import dataclasses
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haberdash.operators.joins import lookup
+from haberdash.operators.joins import union_all
 from haberdash.sources.shop import Output, Shop
 from haberdash.sources.storage import materialize
+from haberdash.streaming.scopes import Scope, in_scope, with_bloom_filters
 
-# A table with this many appended folders is rewritten as one, without its withdrawn rows.
-COMPACT_AFTER = 64
+# This many folders that each hold equally many appends are merged into one.
+COMPACT_AFTER = 16
 
 
 @dataclass(frozen=True)
@@ -29,63 +31,78 @@ class Upsert:
 
     rows: DataFrame
     key: Sequence[str]
-    scope: DataFrame | None
-    layout: Callable[[DataFrame], Output] = Output
-
-
-def in_scope(rows: DataFrame, scope: DataFrame | None) -> DataFrame:
-    """The rows that agree with some row of `scope` on all its columns; every row without one."""
-    if scope is None:
-        return rows
-    return lookup(rows, scope, scope.columns, "left_semi").select(rows.columns)
+    scope: Scope | None
+    layout: Callable[[DataFrame], Output] = with_bloom_filters
 
 
 def current_rows(state: Shop, name: str) -> DataFrame:
     """The present content of a table that a streaming job maintains."""
-    return _live_revisions(state, name).drop("revision")
+    return _not_withdrawn(state, name, state.table(name)).drop("revision")
 
 
-def is_fragmented(state: Shop, name: str) -> bool:
-    return len(state.paths(name)) >= COMPACT_AFTER
+def start_append(state: Shop, name: str) -> tuple[Shop, list[DataFrame]]:
+    """Count an append to a table, and take out the rows, if any, that it has to write again.
+
+    Folders merge as the digits of a counter carry. So the number of folders, and the number of
+    times that a row is written, grow only with the logarithm of the stream's age.
+    """
+    appends = state.marks.get(f"{name}_appends", 0) + 1
+    state = dataclasses.replace(state, marks={**state.marks, f"{name}_appends": appends})
+    if appends % COMPACT_AFTER:
+        return state, []
+    folders = 0
+    while appends:
+        appends, digit = divmod(appends, COMPACT_AFTER)
+        folders += digit
+    older, newer = state.split(name, folders - 1)
+    return older, [newer.table(name)]
 
 
 def publish_upserts(
     state: Shop, upserts: Mapping[str, Upsert], marks: Mapping[str, object]
 ) -> Shop:
     """Apply changes to several tables as one new version of `state`."""
-    replace, append = {}, {}
+    before, append = state, {}
     revision = F.lit(state.version + 1)
     for name, upsert in upserts.items():
-        if name not in state:
-            replace[name] = upsert.layout(upsert.rows.withColumn("revision", revision))
+        state, merged = start_append(state, name)
+        if name not in before:
+            append[name] = upsert.layout(upsert.rows.withColumn("revision", revision))
             continue
-        live = _live_revisions(state, name)
-        compared = _compare(in_scope(live, upsert.scope), upsert.rows, upsert.key)
-        added = compared.dropna(subset="new").select("new.*", revision.alias("revision"))
-        superseded = compared.dropna(subset="old").select(*upsert.key, "revision")
-        log, withdrawn = f"{name}_withdrawn", superseded.withColumn("withdrawn_in", revision)
-        if is_fragmented(state, name):
-            kept = live.join(superseded, superseded.columns, "left_anti")
-            replace[name] = upsert.layout(added.unionByName(kept))
-            replace[log] = withdrawn.unionByName(state.table(log)) if log in state else withdrawn
+        added, superseded = _changes(_not_withdrawn(before, name, before.table(name)), upsert)
+        kept = (
+            _not_withdrawn(before, name, rows).join(superseded, superseded.columns, "left_anti")
+            for rows in merged
+        )
+        append[name] = upsert.layout(union_all([added.withColumn("revision", revision), *kept]))
+        if not state.paths(name):
             marks = {**marks, f"{name}_compacted_in": state.version + 1}
-        else:
-            append |= {name: upsert.layout(added), log: withdrawn}
-    return state.publish(state.root, replace, append, marks)
+
+        log, withdrawn = f"{name}_withdrawn", superseded.withColumn("withdrawn_in", revision)
+        state, logged = start_append(state, log)
+        append[log] = with_bloom_filters(union_all([withdrawn, *logged]))
+    return state.publish(state.root, append=append, marks=marks)
 
 
-def _live_revisions(state: Shop, name: str) -> DataFrame:
-    rows = state.table(name)
+def _not_withdrawn(state: Shop, name: str, rows: DataFrame) -> DataFrame:
     if f"{name}_withdrawn" not in state:
         return rows
-    still_stored = F.col("withdrawn_in") > state.marks.get(f"{name}_compacted_in", 0)
-    withdrawn = state.table(f"{name}_withdrawn").filter(still_stored).drop("withdrawn_in")
+    maybe_stored = F.col("withdrawn_in") > state.marks.get(f"{name}_compacted_in", 0)
+    withdrawn = state.table(f"{name}_withdrawn").filter(maybe_stored).drop("withdrawn_in")
     return rows.join(withdrawn, withdrawn.columns, "left_anti").select(rows.columns)
 
 
-def _compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys whose row differs, with the `old` row and its revision, and the `new` row."""
-    content = F.struct(*new.columns)
-    before = old.select(*key, content.alias("old"), "revision")
-    both = before.join(new.select(*key, content.alias("new")), list(key), "full")
-    return materialize(both.filter(~F.col("old").eqNullSafe(F.col("new"))))
+def _changes(live: DataFrame, upsert: Upsert) -> tuple[DataFrame, DataFrame]:
+    """The rows that are new or different, and the key and revision of those that they supersede.
+
+    The latter carry the scope's columns too, so that a scope also narrows the scan of withdrawals.
+    """
+    key, content = list(upsert.key), F.struct(*upsert.rows.columns)
+    old = in_scope(live, upsert.scope).select(*key, content.alias("old"), "revision")
+    both = old.join(upsert.rows.select(*key, content.alias("new")), key, "full")
+    differing = materialize(both.filter(~F.col("old").eqNullSafe(F.col("new"))))
+    named_by = dict.fromkeys(key + (upsert.scope.keys.columns if upsert.scope else []))
+    return (
+        differing.dropna(subset="new").select("new.*"),
+        differing.dropna(subset="old").select(*(f"old.{name}" for name in named_by), "revision"),
+    )

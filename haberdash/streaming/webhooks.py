@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haberdash.functions.products import line_key_columns, line_product_id
 from haberdash.functions.values import utc_hour
 from haberdash.operators.changes import conform, with_new_ids
-from haberdash.operators.joins import drop_matching, keep_matching, union_all
+from haberdash.operators.joins import drop_matching, union_all
 from haberdash.payments.checkouts import ORDER_FIELDS, items_from_events, orders_from_events
 from haberdash.payments.events import (
     CHECKOUT,
@@ -32,7 +32,8 @@ from haberdash.payments.state import (
 from haberdash.sources.storage import materialize
 from haberdash.sources.text_files import as_json_lines
 from haberdash.streaming.feed import MicroBatch, Pace, StreamingJob
-from haberdash.streaming.upserts import Upsert, current_rows, in_scope
+from haberdash.streaming.scopes import Scope, in_scope
+from haberdash.streaming.upserts import Upsert, current_rows
 
 FEED = "payment_events"
 
@@ -171,16 +172,18 @@ def _parse_with_hour(raw: DataFrame) -> DataFrame:
     return parse_deliveries(raw).select("seq", "event_id", "kind", "event_time", "amount", hour)
 
 
+def _with_same_events(batch: MicroBatch, deliveries: DataFrame) -> DataFrame:
+    return in_scope(batch.history, batch.scope(deliveries, ["event_id"]))
+
+
 def _touched(batch: MicroBatch) -> DataFrame:
     """All deliveries of the batch's event ids. A late one can turn an event into a replay."""
-    return keep_matching(batch.history, batch.fresh, "event_id")
+    return _with_same_events(batch, batch.fresh)
 
 
-def _events_in(batch: MicroBatch, scope: DataFrame | None) -> DataFrame:
+def _events_in(batch: MicroBatch, scope: Scope | None) -> DataFrame:
     """The events in `scope`. Deliveries outside it still decide which of those inside count."""
-    deliveries = batch.history
-    if scope is not None:
-        deliveries = keep_matching(deliveries, in_scope(deliveries, scope), "event_id")
+    deliveries = _with_same_events(batch, in_scope(batch.history, scope))
     return materialize(in_scope(order_events(deliveries.drop("body")), scope))
 
 
@@ -204,7 +207,7 @@ def _update_hours(batch: MicroBatch) -> dict[str, Upsert]:
     return {"hourly_totals": Upsert(hourly_totals(_events_in(batch, scope)), ["hour_start"], scope)}
 
 
-def _creating_checkouts(batch: MicroBatch) -> tuple[DataFrame, DataFrame | None]:
+def _creating_checkouts(batch: MicroBatch) -> tuple[DataFrame, Scope | None]:
     scope = batch.scope(_touched(batch), ["order_number"])
     creating = creating_events(_events_in(batch, scope), batch.shop.orders)
     return creating.filter(is_kind(CHECKOUT)), scope
@@ -232,7 +235,7 @@ def _update_checkout_items(batch: MicroBatch) -> dict[str, Upsert]:
     }
 
 
-def _payment_scopes(batch: MicroBatch) -> tuple[DataFrame | None, DataFrame | None]:
+def _payment_scopes(batch: MicroBatch) -> tuple[Scope | None, Scope | None]:
     """The order numbers whose state the batch can change, and the seqs that decide their state.
 
     A change to one order can hand a success without number to any order that shares an intent
@@ -243,22 +246,22 @@ def _payment_scopes(batch: MicroBatch) -> tuple[DataFrame | None, DataFrame | No
     history, touched = batch.history, materialize(_touched(batch).drop("body"))
     links = history.select("order_number", "intent").unionByName(stored_intents(batch.shop.orders))
 
-    def widen(known: DataFrame, by: DataFrame) -> DataFrame:
-        return batch.scope(union_all([known, in_scope(links, by)]), known.columns)
+    def widen(known: DataFrame, by: Scope) -> Scope:
+        return Scope.of(union_all([known, in_scope(links, by)]), known.columns)
 
-    numbers = touched.select("order_number")
-    intents = widen(touched.select("intent"), numbers.distinct())
-    changed = widen(numbers, intents)
-    intents = widen(intents, changed)
+    numbers = Scope.of(touched, ["order_number"])
+    intents = widen(touched.select("intent"), numbers)
+    changed = widen(numbers.keys, intents)
+    intents = widen(intents.keys, changed)
     deciding = [
         touched,
-        in_scope(history, widen(changed, intents)),
+        in_scope(history, widen(changed.keys, intents)),
         in_scope(history.filter(F.col("order_number").isNull()), intents),
     ]
-    return changed, batch.scope(union_all(deciding), ["seq"])
+    return changed, Scope.of(union_all(deciding), ["seq"])
 
 
-def _dead_letter_upsert(assigned: DataFrame, seqs: DataFrame | None) -> dict[str, Upsert]:
+def _dead_letter_upsert(assigned: DataFrame, seqs: Scope | None) -> dict[str, Upsert]:
     return {"dead_letters": Upsert(dead_letters(assigned), ["seq"], seqs, as_json_lines)}
 
 
@@ -290,7 +293,7 @@ def _process_payments(batch: MicroBatch) -> dict[str, Upsert]:
     }
 
 
-def _with_order_ids(drafts: DataFrame, batch: MicroBatch, numbers: DataFrame | None) -> DataFrame:
+def _with_order_ids(drafts: DataFrame, batch: MicroBatch, numbers: Scope | None) -> DataFrame:
     """Give created orders the next ids, unless an earlier batch has given them one."""
     if batch.is_first:
         return with_new_ids(drafts, batch.shop.orders, ["seq"])

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from haberdash import Shop
 from haberdash.jobs import all_jobs
 from haberdash.payments.events import KINDS
-from haberdash.streaming import api_calls, feed, upserts, webhooks
+from haberdash.streaming import api_calls, feed, scopes, upserts, webhooks
 from haberdash.streaming.feed import HISTORY, Pace
 from haberdash.streaming.upserts import current_rows
 from tests.support.expected import ONE_BY_ONE
@@ -58,23 +58,28 @@ def piecemeal(request, spark, messy, make_shop, tmp_path_factory) -> dict:
 
     selected = (test for test in request.session.items if "piecemeal" in test.fixturenames)
     outputs = {}
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
         for name in (test.callspec.params["job"] for test in selected):
             data_dir = make_shop(**read_shop(messy) | {FEEDS[name]: None})
             outputs[name] = pool.submit(follow, name, data_dir, str(tmp_path_factory.mktemp(name)))
     return outputs
 
 
+@pytest.mark.parametrize("shop", ["messy"])
 @pytest.mark.parametrize("job", FEEDS)
-def test_batch_boundaries_row_order_and_restarts_do_not_matter(run, messy, piecemeal, job):
-    at_once, in_pieces = run(job, messy).shop, piecemeal[job].result()
+def test_batch_boundaries_row_order_and_restarts_do_not_matter(run, data_dir, piecemeal, job):
+    at_once, in_pieces = run(job, data_dir).shop, piecemeal[job].result()
     for table in set(at_once.parts) - {HISTORY}:
         # Created orders are numbered as they appear, so only their ids may differ.
         expected = rows_of(current_rows(at_once, table).drop("id"))
         assert_same_rows(current_rows(in_pieces, table).drop("id"), expected)
 
 
-def test_late_events_overturn_results_for_other_orders(spark, make_shop, tmp_path):
+@pytest.mark.parametrize("pushed_keys", [0, scopes.PUSHED_KEYS])
+def test_late_events_overturn_results_for_other_orders(
+    spark, make_shop, tmp_path, monkeypatch, pushed_keys
+):
+    monkeypatch.setattr(scopes, "PUSHED_KEYS", pushed_keys)
     early = [
         delivery(10, "checkout", "pay_a", "ORD-1"),
         delivery(20, "checkout", "pay_a", "ORD-2"),
