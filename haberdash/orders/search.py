@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import main_products
-from haberdash.operators.joins import stack
+from haberdash.operators.joins import stack, union_all
+from haberdash.operators.paging import TOP_K_LIMIT
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize, unique_name
+from haberdash.sources.storage import unique_name
 
 SEARCHED_FIELDS = (
     "order_number",
@@ -27,8 +28,10 @@ SAVED_SEARCHES = (
     ("express", 3, "user_email", "ASC"),
 )
 
-# With constant arguments, Spark folds the sort keys down to one and turns the bound on the row
-# number into a top-k that every task applies before anything is merged.
+# A deep page is looked for among at most 2 ** SLICE_BITS slices of the sort order.
+SLICE_BITS = 14
+
+# Orders and emails are each tested before they are joined, and only the page gets its details.
 _FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     search_query STRING,
@@ -39,33 +42,72 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     typed_sort BOOLEAN DEFAULT false)
 RETURNS TABLE
 RETURN
-WITH matches AS (
-    SELECT *,
+WITH tested AS (
+    SELECT *, (startswith(string(id), coalesce(search_query, '')) OR {text_tests}) IS TRUE AS by_own
+    FROM {name}_orders),
+found AS (
+    SELECT {fields} FROM tested LEFT JOIN {name}_emails USING (user_id) WHERE by_own
+    UNION ALL
+    SELECT {fields} FROM tested JOIN {name}_emails USING (user_id)
+    WHERE NOT by_own AND contains(lower(user_email), lower(search_query))),
+keyed AS (
+    SELECT id, user_email,
         CASE WHEN typed_sort THEN CASE sort_field {number_keys} END END AS number_key,
         CASE sort_field {text_keys} END AS text_key,
         CASE WHEN NOT coalesce(sort_field IN {sort_fields}, false) THEN created_at END AS time_key,
         upper(sort_direction) <=> 'ASC' AS rising
-    FROM {name}_index
-    WHERE startswith(CAST(id AS STRING), coalesce(search_query, '')) OR {text_tests}),
+    FROM found),
+matches AS (
+    SELECT id, user_email, rising, struct(
+        text_key IS NULL AND time_key IS NULL, number_key, text_key, time_key, if(rising, id, ~id)
+    ) AS sort_key
+    FROM keyed),
 ranked AS (
-    SELECT id, user_email, row_number() OVER (ORDER BY {sort_order}, id) AS place FROM matches),
-page AS (
-    SELECT * FROM ranked
-    WHERE place <= page_number * page_size AND place > (page_number - 1) * page_size),
-nested AS (
-    SELECT order_id, sort_array(collect_list(item)) AS items
-    FROM {name}_items
-    WHERE order_id IN (SELECT id FROM page)
-    GROUP BY order_id)
-SELECT place - (page_number - 1) * page_size AS position, orders.*, user_email, items,
-    (SELECT count(*) FROM matches) AS total_count
-FROM page
-JOIN {name}_orders AS orders ON orders.id = page.id
-LEFT JOIN nested ON order_id = page.id
+    SELECT id, user_email, row_number() OVER (ORDER BY {sort_order}) AS place FROM matches),
+{numbering}
+SELECT position, stored.*, user_email, if(size(items) > 0, items, NULL) AS items,
+    (SELECT count(*) FROM found) AS total_count
+FROM (
+    SELECT position, user_email, any_value(stored, true) AS stored,
+        sort_array(collect_list(item)) AS items
+    FROM (SELECT *, int(place - {before}) AS position FROM numbered WHERE place > {before})
+    JOIN {name}_details USING (id)
+    GROUP BY position, user_email)
+"""
+
+# Spark turns the bound on the row number into a top-k that every task applies before merging.
+_EARLY_PAGES = "numbered AS (SELECT * FROM ranked WHERE place <= {last})"
+
+# For a deep page, sampled keys cut the matches into slices, and only those on the page are sorted.
+# With constant arguments, Spark keeps just one side of the union. Giving the key a second name lets
+# it fold `bounds` into the binary search instead of copying that list into every row.
+_ALL_PAGES = """
+sampled AS (
+    SELECT min_by(sort_key, xxhash64(id)) AS bound FROM matches GROUP BY pmod(hash(id), {bounds})),
+sliced AS (
+    SELECT id, user_email, rising, sort_key, if(rising, 1, -1) * aggregate(
+        array({halvings}), 0,
+        (below, step) -> if(get(bounds, below + step - 1) <= probe, below + step, below)
+    ) AS slice
+    FROM (
+        SELECT *, sort_key AS probe, (SELECT sort_array(collect_list(bound)) FROM sampled) AS bounds
+        FROM matches)),
+slices AS (
+    SELECT slice, count(*) AS size, sum(count(*)) OVER (ORDER BY slice) - count(*) AS skipped
+    FROM sliced GROUP BY slice),
+numbered AS (
+    SELECT * FROM (
+        SELECT * FROM ranked WHERE {last} <= {top_k}
+        UNION ALL
+        SELECT id, user_email,
+            skipped + row_number() OVER (PARTITION BY slice ORDER BY {sort_order})
+        FROM sliced JOIN slices USING (slice)
+        WHERE {last} > {top_k} AND skipped < {last} AND skipped + size > {before})
+    WHERE place <= {last})
 """
 
 
-def register_order_search(shop: Shop, name: str = "search_orders") -> None:
+def register_order_search(shop: Shop, name: str = "search_orders", deep_pages: bool = True) -> None:
     """Make the search callable from the session's SQL: `SELECT * FROM search_orders('ORD-17')`.
 
     Further arguments are the page number and size, sort field, direction and `typed_sort`. An
@@ -74,13 +116,12 @@ def register_order_search(shop: Shop, name: str = "search_orders") -> None:
     `typed_sort` is true. Rows hold the order, its position on the page, user_email, its lines as
     `items` (null if none) and the total_count of matches.
 
-    Registering joins orders to emails and lowers their case once. A search only scans the result.
+    Registering reads no rows. Without `deep_pages` a search is quicker to plan, but a page beyond
+    rank `TOP_K_LIMIT` is then sorted in a single task.
     """
     sort_fields = (*NUMERIC_FIELDS, *SEARCHED_FIELDS)
     emails = shop.users.select(F.col("id").alias("user_id"), F.col("email").alias("user_email"))
-    lowered = (F.lower(each).alias(f"lower_{each}") for each in SEARCHED_FIELDS)
-    index = shop.orders.join(emails, "user_id", "left").select(*sort_fields, "created_at", *lowered)
-    materialize(index).createOrReplaceTempView(f"{name}_index")
+    emails.createOrReplaceTempView(f"{name}_emails")
     shop.orders.createOrReplaceTempView(f"{name}_orders")
 
     item = F.struct(
@@ -93,23 +134,31 @@ def register_order_search(shop: Shop, name: str = "search_orders") -> None:
         "variant_info",
     )
     lines = shop.lines.join(main_products(shop.products, "name", "image_url"), "product_id", "left")
-    lines.select("order_id", item.alias("item")).createOrReplaceTempView(f"{name}_items")
-
-    shop.spark.sql(
-        _FUNCTION.format(
-            name=name,
-            sort_fields=sort_fields,
-            number_keys=" ".join(f"WHEN '{each}' THEN {each}" for each in NUMERIC_FIELDS),
-            text_keys=" ".join(f"WHEN '{each}' THEN string({each})" for each in sort_fields),
-            text_tests=" OR ".join(
-                f"contains(lower_{each}, lower(search_query))" for each in SEARCHED_FIELDS
-            ),
-            sort_order=", ".join(
-                f"if(rising, {key}, NULL) ASC NULLS LAST, if(rising, NULL, {key}) DESC NULLS FIRST"
-                for key in ("number_key", "text_key", "time_key")
-            ),
-        )
-    )
+    details = [
+        shop.orders.select("id", F.struct("*").alias("stored")),
+        lines.select(F.col("order_id").alias("id"), item.alias("item")),
+    ]
+    union_all(details).createOrReplaceTempView(f"{name}_details")
+
+    own_fields = (each for each in SEARCHED_FIELDS if each != "user_email")
+    pieces = {
+        "name": name,
+        "fields": ", ".join([*sort_fields, "created_at"]),
+        "sort_fields": sort_fields,
+        "number_keys": " ".join(f"WHEN '{each}' THEN {each}" for each in NUMERIC_FIELDS),
+        "text_keys": " ".join(f"WHEN '{each}' THEN string({each})" for each in sort_fields),
+        "text_tests": " OR ".join(
+            f"contains(lower({each}), lower(search_query))" for each in own_fields
+        ),
+        "sort_order": "if(rising, sort_key, NULL), if(rising, NULL, sort_key) DESC",
+        "before": "(bigint(page_number) - 1) * page_size",
+        "last": "bigint(page_number) * page_size",
+        "top_k": TOP_K_LIMIT,
+        "bounds": 2**SLICE_BITS - 1,
+        "halvings": ", ".join(str(2**bit) for bit in reversed(range(SLICE_BITS))),
+    }
+    numbering = (_ALL_PAGES if deep_pages else _EARLY_PAGES).format(**pieces)
+    shop.spark.sql(_FUNCTION.format(numbering=numbering, **pieces))
 
 
 def search_orders(
@@ -144,7 +193,8 @@ def order_search(
 ) -> DataFrame:
     """Run order searches through the SQL function; each gives one page and its total count."""
     name = f"search_orders_{unique_name()}"
-    register_order_search(Shop.open(spark, data_dir), name)
+    deep_pages = any(page * page_size > TOP_K_LIMIT for _, page, _, _ in searches)
+    register_order_search(Shop.open(spark, data_dir), name, deep_pages)
     pages = {
         call_no: search_orders(spark, text, page, page_size, field, direction, name=name)
         for call_no, (text, page, field, direction) in enumerate(searches, start=1)

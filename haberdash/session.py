@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 QUERY_SETTINGS = {
     # Split a hot join key across tasks even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep "row_number() <= n" a per-task top-n for deep result pages too.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # A JSON object that repeats a key keeps the last value instead of becoming unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

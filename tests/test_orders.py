@@ -147,6 +147,23 @@ def test_the_search_is_callable_from_sql(spark, search_function, arguments, ids)
     assert [row.id for row in page.collect()] == ids
 
 
+@pytest.mark.parametrize(("field", "direction"), [("status", "ASC"), ("user_email", "DESC")])
+def test_deep_pages_continue_the_sorted_matches(spark, make_shop, monkeypatch, field, direction):
+    monkeypatch.setattr("haberdash.orders.search.SLICE_BITS", 4)
+    emails = {1: "ann@example.com", 2: "paige@example.com"}
+    statuses = ["paid", None, "unpaid", "shipped"]
+    orders = [{"id": n - 9, "user_id": n % 3, "status": statuses[n % 4]} for n in range(2_400)]
+    users = [{"id": id, "email": email} for id, email in emails.items()]
+    register_order_search(Shop.open(spark, make_shop(shop_orders=orders, shop_users=users)), "deep")
+
+    joined = (order | {"user_email": emails.get(order["user_id"])} for order in orders)
+    matches = [order for order in joined if "pai" in f"{order['status']} {order['user_email']}"]
+    matches.sort(key=lambda order: order[field] or "~", reverse=direction == "DESC")
+    page = search_orders(spark, "PAI", 2, 900, field, direction, name="deep")
+    expected = [(at, order["id"], 1_600) for at, order in enumerate(matches[900:], start=1)]
+    assert values(page, "position", "id", "total_count") == expected
+
+
 def test_search_text_is_never_read_as_sql(spark, search_function):
     assert search_orders(spark, "') OR true --").isEmpty()
 

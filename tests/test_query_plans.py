@@ -1,5 +1,8 @@
 """Properties of physical plans that decide whether a job holds up on large tables."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from haberdash.jobs import all_jobs
 from haberdash.operators.joins import with_first_seq
 from haberdash.operators.running import number_rows
 from haberdash.payments.events import order_events, parse_deliveries
+from haberdash.reports import snapshots
 
 
 @pytest.fixture
@@ -47,10 +51,27 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, messy, pla
     assert "struct<user_id:bigint,total_amount:decimal(10,2),created_at:timestamp>" in plan
 
 
-def test_a_deep_page_of_the_order_search_is_still_a_top_k(spark, messy, plan_of):
-    searches = [("ord", 500, "status", "ASC")]
+def test_an_early_page_of_the_order_search_is_a_top_k_of_filtered_tables(spark, messy, plan_of):
+    pages = all_jobs()["order_search"](spark, messy, searches=[("ord", 100, "status", "ASC")])
+    plan = plan_of(pages)
+    assert "TakeOrderedAndProject(limit=1000" in plan and "slice" not in plan
+    for field in ("order_number", "email"):
+        assert re.search(rf"Filter .*Contains\(lower\({field}#.*\n.*FileScan", plan)
+    assert all(messy in path for path in pages.inputFiles())
+
+
+def test_a_deep_page_of_the_order_search_is_numbered_by_slices(spark, messy, plan_of):
+    searches = [("ord", 101, "status", "ASC")]
     plan = plan_of(all_jobs()["order_search"](spark, messy, searches=searches))
-    assert "TakeOrderedAndProject(limit=5000" in plan
+    assert set(re.findall(r"row_number\(\) windowspecdefinition\((\w+)", plan)) == {"slice"}
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "AS bounds"))
+
+
+def test_snapshots_push_their_earliest_date_into_the_scans(spark, messy, plan_of):
+    days = [date(2025, 6, 14), date(2025, 6, 15)]
+    plan = plan_of(snapshots._report_rows(Shop.open(spark, messy), days))
+    scans = re.findall(r"FileScan.*(?:shop_orders|shop_users).*", plan)
+    assert scans and all("GreaterThanOrEqual(created_at,2024-06-1" in scan for scan in scans)
 
 
 def test_a_webhook_body_is_parsed_once(spark, messy, plan_of):
