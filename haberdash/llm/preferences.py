@@ -1,7 +1,8 @@
 """Preference pairs for training: one shared prompt, and two completions with loss masks.
 
 The point where a chosen and a rejected conversation part is found from hashes of their turns, so
-the texts are shuffled only to be rendered. The turns before it are rendered and tokenized once.
+the texts cross a single shuffle, in which a long conversation is spread by stretches of turns. The
+turns before that point are rendered and tokenized once.
 """
 
 import base64
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from haberdash.functions.values import first_match
 from haberdash.llm.corpus import decodable
 from haberdash.operators.joins import lookup
+from haberdash.sources.storage import materialize, short_lived_shuffles
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -32,6 +34,7 @@ _RENDERED = """
     rejected string, rejected_ids array<int>, rejected_mask array<boolean>
 """
 _ROWS_AT_ONCE = 256
+_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,10 @@ def format_preferences(
 
     `ranks_path` names a tiktoken rank file, by default in the folder TOKENIZER_DIR.
     """
-    turns = _turns(chosen, True).unionByName(_turns(rejected, False))
+    stretch = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
+    turns = _turns(chosen, True).unionByName(_turns(rejected, False)).withColumn("stretch", stretch)
+    with short_lived_shuffles(turns.sparkSession):
+        forks = materialize(_forks(materialize(_compare_stretches(turns, template.trained_role))))
     place = F.coalesce("turn", "after_last")
     is_shared, is_chosen = place < F.col("fork"), F.col("is_chosen")
 
@@ -76,11 +82,13 @@ def format_preferences(
         turn = F.struct(place.alias("turn"), "role", "text")
         return F.sort_array(F.collect_set(F.when(belongs, turn)))
 
-    part = F.floor(F.greatest(place, F.lit(0)) / turns_per_row).alias("part")
+    # Unnumbered turns travel with the first stretch, but end a long pair as a part of their own.
+    is_appended = F.col("turn").isNull() & (F.col("last_stretch") > 0)
+    part = F.when(is_appended, F.col("last_stretch") + 1).otherwise(F.col("stretch"))
     sections = (
-        lookup(turns, _forks(turns, template.trained_role), "pair")
+        turns.join(forks, ["pair", "stretch"])
         .filter(is_chosen | ~is_shared)
-        .groupBy("pair", part, "status")
+        .groupBy("pair", "stretch", part.alias("part"), "status")
         .agg(
             section(is_shared).alias("prompt"),
             section(~is_shared & is_chosen).alias("chosen"),
@@ -103,32 +111,39 @@ def _turns(side: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
-def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Per pair: the first turn that differs, the place for unnumbered turns, and the status."""
+def _compare_stretches(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Per stretch of a pair: the first turn that differs, the last, and each side's last answer."""
     content = F.xxhash64("role", "text").alias("content")
     is_answer = (F.col("role") == trained_role).alias("is_answer")
-    compared = turns.groupBy("pair", "turn", content, is_answer).agg(
-        F.bool_or("is_chosen").alias("in_chosen"),
-        F.bool_or(~F.col("is_chosen")).alias("in_rejected"),
+    compared = turns.groupBy("pair", "stretch", "turn", content, is_answer).agg(
+        F.bool_or("is_chosen").alias("chosen"), F.bool_or(~F.col("is_chosen")).alias("rejected")
+    )
+    turn = F.coalesce("turn", F.lit(_NEVER))
+    return compared.groupBy("pair", "stretch").agg(
+        F.min(F.when(F.col("chosen") != F.col("rejected"), turn)).alias("differs_at"),
+        F.max("turn").alias("last_turn"),
+        *(
+            F.max(F.when(F.col(side) & F.col("is_answer"), turn)).alias(f"{side}_answer")
+            for side in ("chosen", "rejected")
+        ),
     )
 
-    never = F.lit(2**63 - 1)
-    turn, after_last = F.coalesce("turn", never), F.coalesce(F.max("turn") + 1, F.lit(0))
-    fork = F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), turn))
-
-    def answers(side: str) -> Column:
-        return F.max(F.when(F.col(side) & F.col("is_answer"), turn)) >= fork
 
+def _forks(stretches: DataFrame) -> DataFrame:
+    """For each stretch: where its whole pair parts, where that ends, and the pair's status."""
+    fork, after_last = F.min("differs_at"), F.coalesce(F.max("last_turn") + 1, F.lit(0))
     status = first_match(
         (fork.isNull(), "identical"),
-        (answers("in_chosen") & answers("in_rejected"), "ok"),
+        ((F.max("chosen_answer") >= fork) & (F.max("rejected_answer") >= fork), "ok"),
         otherwise="no_answer",
     )
-    return compared.groupBy("pair").agg(
-        F.when(fork.isNull(), never).otherwise(F.least(fork, after_last)).alias("fork"),
+    pairs = stretches.groupBy("pair").agg(
+        F.when(fork.isNull(), _NEVER).otherwise(F.least(fork, after_last)).alias("fork"),
         after_last.alias("after_last"),
+        F.max("stretch").alias("last_stretch"),
         status.alias("status"),
     )
+    return lookup(stretches.select("pair", "stretch"), pairs, "pair")
 
 
 def _read_ranks(path: Path) -> dict[bytes, int]:

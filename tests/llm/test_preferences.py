@@ -26,6 +26,7 @@ PAIRS = {
     7: ([(0, "user", "b"), (0, "user", "a"), (1, "assistant", "")],
         [(0, "user", "a"), (1, "assistant", "")]),
     8: (LONG, [*LONG[:13], (13, "assistant", "other")]),
+    9: ([*LONG, (None, "assistant", "yes")], [*LONG, (None, "assistant", "no")]),
     None: ([(0, "assistant", "A")], [(0, "user", "A"), (1, "assistant", "B")]),
 }
 
@@ -96,6 +97,22 @@ def test_the_parts_of_a_long_pair_concatenate(pairs):
     assert "".join(part["chosen"] for part in parts) == rendered(LONG[13:])
 
 
+def test_an_unnumbered_turn_ends_a_long_pair(pairs):
+    parts = [pairs[9, part] for part in range(4)]
+    assert "".join(part["prompt"] for part in parts) == rendered(LONG)
+    assert [trained(part, "rejected") for part in parts] == ["", "", "", "no<|im_end|>"]
+
+
+def test_texts_cross_one_shuffle_even_if_nothing_can_be_broadcast(spark, ranks, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sides = (table_of(spark, [(1, *turn) for turn in side], TURNS) for side in PAIRS[1])
+    formatted = format_preferences(*sides, ranks_path=ranks)
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    # One for the texts, and one for the forks that they are joined to.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert [pair["prompt"] for pair in rows_of(formatted)] == [rendered(OPENING)]
+
+
 def test_empty_tables_give_no_pairs(spark, ranks):
     empty = table_of(spark, [], TURNS)
     assert format_preferences(empty, empty, ranks_path=ranks).count() == 0
