@@ -3,7 +3,9 @@
 Each block of documents sends its word pairs to the cells that hold their counts. A cell averages
 the predictive probabilities of the model's samples and answers with a sum per document. A cell with
 more than its share of the traffic, as that of a stock phrase has, is copied to several lanes.
-The cells are visited in waves, so that only part of the traffic is on disk at any time.
+
+The cells are visited in waves, so that only part of the traffic is on disk at any time. Every wave
+reads the documents anew and may find them partitioned otherwise, so waves meet by document key.
 """
 
 from collections import defaultdict
@@ -13,13 +15,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import constant_array
+from haberdash.functions.values import constant_array, or_zero
 from haberdash.llm.batches import release_memory, slices
 from haberdash.llm.bigrams import Bigrams, cut_into_cells, find, pack, unpack
-from haberdash.llm.corpus import or_empty
+from haberdash.llm.corpus import document_key, or_empty
 from haberdash.llm.language_model import (
     BLOCK_BYTES,
     CELL_BYTES,
@@ -28,14 +30,18 @@ from haberdash.llm.language_model import (
     Sampler,
     text_bytes,
 )
-from haberdash.operators.joins import union_all
+from haberdash.operators.joins import lookup, union_all
 from haberdash.sources.storage import materialize, short_lived_shuffles
 
 # The count that the unigram baseline adds to every word, and to the unknown word.
 BASELINE_SMOOTHING = 0.5
 
 _LANE_BYTES = 2 * CELL_BYTES
-_SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+_KEY = "struct<doc_id bigint, digest bigint>"
+
+# Scores are added as whole numbers and as this many parts of one, so that order does not matter.
+_PARTS = 2**40
+_SUMS = ("n_tokens", "n_known", "base_wholes", "wholes", "base_parts", "parts")
 
 
 def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
@@ -61,27 +67,31 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2)
         questions = [Bigrams(*unpack(each.as_py())) for each in asked["arrays"]]
         sums = cell.sums(questions) if questions else []
         arrays = pa.array([pack(*each) for each in sums], pa.list_(pa.binary()))
-        return asked.select(["block", "cell", "doc_ids"]).append_column("arrays", arrays)
+        return asked.select(["block", "documents"]).append_column("arrays", arrays)
 
     def visit(wave: int) -> DataFrame:
         asked = _ask(documents, model.side, range(wave, model.side**2, waves), lanes)
         known = blocks.filter(F.col("cell") % waves == wave)
         both = asked.groupBy("cell", "lane").cogroup(known.groupBy("cell", "lane"))
-        schema = "block bigint, cell bigint, doc_ids array<bigint>, arrays array<binary>"
-        return materialize(both.applyInArrow(answer, schema))
+        schema = f"block bigint, documents array<{_KEY}>, arrays array<binary>"
+        by_block = both.applyInArrow(answer, schema).groupBy("block")
+        columns = ", ".join([f"document {_KEY}", *(f"{name} bigint" for name in _SUMS)])
+        sums = by_block.applyInArrow(_add_answers, columns)
+        return materialize(sums).withColumn("wave", F.lit(wave))
 
     with short_lived_shuffles(documents.sparkSession):
-        answers = union_all(map(visit, range(waves)))
+        scores = _add_waves(union_all(map(visit, range(waves))), waves)
     return (
-        answers.groupBy("block")
-        .applyInArrow(
-            _add_answers,
-            "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double",
-        )
+        lookup(documents.select(_key()), scores, "document")
+        .select("document.doc_id", "n_tokens", "n_known", "base_score", "score")
         .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
     )
 
 
+def _key() -> Column:
+    return document_key().cast(_KEY).alias("document")
+
+
 def _lanes(model: LanguageModel, scored_bytes: int) -> dict[int, int]:
     """The number of lanes of the cells that need several, judging by the training text."""
     bytes_per_token = scored_bytes / max(model.parents[0].tokens, 1)
@@ -90,8 +100,10 @@ def _lanes(model: LanguageModel, scored_bytes: int) -> dict[int, int]:
 
 
 def _ask(documents: DataFrame, side: int, cells: range, lanes: dict[int, int]) -> DataFrame:
-    """A row per block of documents and cell. The block's first row also carries its ids."""
-    schema = "block bigint, cell bigint, lane bigint, doc_ids array<bigint>, arrays array<binary>"
+    """A row per block of documents and cell. The block's first row also carries their keys."""
+    schema = f"""
+        block bigint, cell bigint, lane bigint, documents array<{_KEY}>, arrays array<binary>
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -107,12 +119,12 @@ def _ask(documents: DataFrame, side: int, cells: range, lanes: dict[int, int]) -
                 for cell, pairs in cut_into_cells(run["text"], side, cells)
             ]
             if rows:
-                doc_ids = pa.ListArray.from_arrays([0] + [len(run)] * len(rows), run["doc_id"])
-                yield pa.RecordBatch.from_pylist(rows).add_column(3, "doc_ids", doc_ids)
+                keys = pa.ListArray.from_arrays([0] + [len(run)] * len(rows), run["document"])
+                yield pa.RecordBatch.from_pylist(rows).add_column(3, "documents", keys)
 
     # Sorted, so that a task retried after an executor is lost cuts the very same blocks.
-    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(ask, schema)
+    texts = documents.select(_key(), or_empty("text").alias("text"))
+    return texts.sortWithinPartitions("document.digest", "document.doc_id").mapInArrow(ask, schema)
 
 
 class _Cell:
@@ -154,7 +166,7 @@ class _Cell:
         ]
 
     def sums(self, questions: Sequence[Bigrams]) -> Iterator[list[np.ndarray]]:
-        """Per block: the rows of its texts that have pairs here, and their parts of `_SUMS`."""
+        """Per block: the rows of its texts that have pairs here, and their counts and scores."""
         contexts, words = ([each[side] for each in questions] for side in (0, 1))
         in_stripes = zip(_look_up(contexts, self.contexts), _look_up(words, self.words))
         in_cell = zip(_look_up(contexts, self.pairs.contexts), _look_up(words, self.pairs.words))
@@ -183,11 +195,27 @@ def _look_up(vocabularies: Sequence[pa.Array], known: pa.Array) -> list[np.ndarr
 
 
 def _add_answers(answers: pa.Table) -> pa.Table:
-    """One block's documents, with the answers of all cells added in a fixed order."""
-    doc_ids = max(answers["doc_ids"], key=len).values
-    sums = {name: np.zeros(len(doc_ids), kind) for name, kind in _SUMS.items()}
-    for answer in answers.sort_by("cell")["arrays"]:
-        rows, *parts = unpack(answer.as_py())
-        for total, part in zip(sums.values(), parts):
-            total[rows] += part
-    return pa.table({"doc_id": doc_ids, **sums})
+    """One block's documents, with the `_SUMS` of all the answers that a wave has for them."""
+    documents = max(answers["documents"], key=len).values
+    sums = np.zeros((len(_SUMS), len(documents)), np.int64)
+    for answer in answers["arrays"]:
+        rows, tokens, known, *scores = unpack(answer.as_py())
+        fractions, wholes = np.modf(scores)
+        added = np.vstack([tokens, known, wholes, np.rint(fractions * _PARTS)])
+        sums[:, rows] += added.astype(np.int64)
+    return pa.table({"document": documents, **dict(zip(_SUMS, sums))})
+
+
+def _add_waves(sums: DataFrame, waves: int) -> DataFrame:
+    """Each document's counts and scores. Its repeated rows have equal sums, which count once."""
+
+    def total(name: str) -> Column:
+        shares = (F.max(F.when(F.col("wave") == wave, F.col(name))) for wave in range(waves))
+        return sum(map(or_zero, shares))
+
+    return sums.groupBy("document").agg(
+        total("n_tokens").alias("n_tokens"),
+        total("n_known").alias("n_known"),
+        (total("base_wholes") + total("base_parts") / _PARTS).alias("base_score"),
+        (total("wholes") + total("parts") / _PARTS).alias("score"),
+    )

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from haberdash.llm import perplexity
 from haberdash.llm.language_model import Sampler, train_language_model
@@ -13,7 +14,7 @@ from haberdash.llm.perplexity import score_documents
 from haberdash.llm.queries import perplexity_report
 from haberdash.llm.seating import draw_tables
 from tests.llm.texts import documents_of, lower, odd_rows, prose, stored, words_of
-from tests.support.tables import rows_of, values
+from tests.support.tables import assert_same_rows, rows_of, values
 
 SAMPLER = Sampler(discount=0.6, concentration=2.0, burn_in=1, samples=3)
 TRAINING = [(n, prose(n, 40, 150) + " ba de fi go") for n in range(150)] + [(None, None)] * 2
@@ -105,6 +106,13 @@ def test_odd_rows_score_the_same_however_the_work_is_cut(spark, model, monkeypat
     assert values(score_documents(documents, model, 3), "doc_id", "n_tokens", "score") == whole
 
 
+def test_documents_may_be_partitioned_otherwise_in_every_wave(spark, model):
+    documents = documents_of(spark, TRAINING)
+    unsteady = documents.repartition(4, F.xxhash64("doc_id", F.current_timestamp()))
+    expected, found = (rows_of(score_documents(rows, model)) for rows in (documents, unsteady))
+    assert_same_rows(found, expected)
+
+
 def test_the_report_has_the_exact_baseline_and_beats_it_on_held_out_texts(spark, sample):
     texts = {row["doc_id"]: tokens_of(row["text"]) for row in stored(sample, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
