@@ -2,9 +2,12 @@
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder with the `documents`,
 `labels` and `benchmark` tables. Each stage's result is written as Parquet and read back as the next
-one's documents, so a lost executor never costs more than part of one stage.
+one's documents, so a lost executor never costs more than part of one stage. Given a work folder, a
+lost application does not either.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haberdash.llm.corpus import read_table
@@ -14,7 +17,7 @@ from haberdash.llm.quality import drop_low_quality, train_quality_model
 from haberdash.llm.queries import SHARDS
 from haberdash.llm.sharding import shard_documents
 from haberdash.llm.simhash import drop_near_duplicates
-from haberdash.sources.storage import materialize
+from haberdash.sources.storage import Folder, materialize, unique_name
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in `work_dir` and skip the stages finished there.
+
+    A finished stage has a file `<stage>.json` that names its table and counts its rows. The folder
+    belongs to one corpus as it then was, so take a new one after the tables have changed.
+    """
+    corpus, work = Folder(spark, sf_dir).uri, Folder(spark, work_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not work.holds(f"{name}.json"):
+            table = f"{name}-{unique_name()}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work.uri}/{table}")
+            rows = spark.read.parquet(f"{work.uri}/{table}").count()
+            receipt = {"corpus": corpus, "table": table, "rows": rows}
+            work.create_text(f"{name}.json", json.dumps(receipt))
+        receipt = json.loads(work.read_text(f"{name}.json"))
+        if receipt["corpus"] != corpus:
+            raise ValueError(f"{work.uri} holds the stages of {receipt['corpus']}")
+        docs = spark.read.parquet(f"{work.uri}/{receipt['table']}")
+    return docs

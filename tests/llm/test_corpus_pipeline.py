@@ -1,6 +1,8 @@
+import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import documents_of, odd_rows, prose, table_of
@@ -52,3 +54,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch)
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_passes_an_empty_table_on(spark, corpus, stage):
     assert stage(spark, documents_of(spark, [], ", source string"), corpus).count() == 0
+
+
+def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, corpus, tmp_path, monkeypatch):
+    calls = []
+
+    def thin(session, docs, folder):
+        calls.append("thin")
+        return docs.filter("doc_id BETWEEN 0 AND 9")
+
+    def fail_once(session, docs, folder):
+        calls.append("fail_once")
+        is_retry = F.lit(calls.count("fail_once") > 1)
+        return docs.filter(F.when(is_retry, F.col("doc_id") < 3).otherwise(F.raise_error("lost")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("thin", thin), ("fail_once", fail_once)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, corpus, str(tmp_path))
+    assert values(corpus_pipeline.resume(spark, corpus, str(tmp_path)), "doc_id") == [0, 1, 2]
+    assert calls == ["thin", "fail_once", "fail_once"]
+    assert json.loads((tmp_path / "thin.json").read_text())["rows"] == 10
+
+
+def test_a_work_folder_serves_one_corpus(spark, corpus, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda session, docs, folder: docs)])
+    corpus_pipeline.resume(spark, corpus, str(tmp_path))
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, sample, str(tmp_path))
