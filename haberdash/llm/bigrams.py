@@ -7,7 +7,7 @@ crosses the shuffle as a few compressed arrays, at a fifth of the size of one ro
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +67,21 @@ def cut_into_cells(texts: pa.Array, side: int, cells: range) -> Iterator[tuple[i
             yield number, pairs.only(chosen)
 
 
+def add_up(blocks: Iterable[Bigrams], at_once: int = 2_000_000) -> Bigrams:
+    """The distinct pairs of a stream of blocks with their sums, in memory that follows the result.
+
+    Blocks are folded in whenever they have `at_once` pairs and outnumber the sums so far.
+    """
+    held, room = [], at_once
+    for block in blocks:
+        if room <= 0:
+            held = [concatenate(held).summed()]
+            room = max(at_once, len(held[0].value))
+        held.append(block)
+        room -= len(block.value)
+    return concatenate(held).summed()
+
+
 def concatenate(blocks: Sequence[Bigrams]) -> Bigrams:
     """The pairs of several blocks end to end, over shared, sorted vocabularies."""
     contexts, context_places = unite([block.contexts for block in blocks])

@@ -26,7 +26,7 @@ from haberdash.functions.values import or_zero
 from haberdash.llm.batches import slices
 from haberdash.llm.bigrams import (
     Bigrams,
-    concatenate,
+    add_up,
     cut_into_cells,
     find,
     pack,
@@ -147,8 +147,9 @@ def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
                     ]
                 )
 
-    def merge(key: tuple, parts: pa.Table) -> pa.Table:
-        pairs = concatenate([Bigrams(*unpack(part.as_py())) for part in parts["arrays"]]).summed()
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part.as_py() for batch in batches for part in batch["arrays"])
+        pairs = add_up(Bigrams(*unpack(part)) for part in parts)
         row = {
             "cell": key[0].as_py(),
             "tokens": pairs.value.sum(),
@@ -157,7 +158,7 @@ def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
             "context": pack(totals(pairs.context, pairs.value), totals(pairs.context)),
             "word": pack(totals(pairs.word, pairs.value), totals(pairs.word)),
         }
-        return pa.Table.from_pylist([row])
+        yield pa.RecordBatch.from_pylist([row])
 
     schema = """
         cell bigint, tokens bigint, pairs array<binary>, repeated array<binary>,
