@@ -3,11 +3,11 @@
 Comparing every search with every product would grow with the product of the two tables. Instead
 the searches are expressed in *shelves*: a shelf holds the products that match one term, one set of
 exact filters and one aligned block of prices. A search's matches are the disjoint union of a few
-shelves, and many searches share them. Each shelf is counted and cut down to its leading products
-once; a search then adds up its shelves' counts and merges their leaders.
+shelves, and many searches share them. Only a shelf's count and its leading products are stored; a
+search then adds up its shelves' counts and merges their leaders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,10 @@ PRICE_END = 1 << 36
 # Products outnumber searches, so few block sizes suit them best.
 PRICE_BLOCKS = Blocks(bits=4)
 
-SHELF = ["term", "filters", "level", "block"]
+SELECTION = ["term", "filters"]
+SHELF = [*SELECTION, "level", "block"]
 SORT = ["by_price", "descending"]
+SORTED_SHELF = [*SHELF, *SORT, "is_deep"]
 PAGE = ["listing", "page_size", "last_rank"]
 RANKED = [*CATALOG_KEY, "name", "price"]
 
@@ -41,23 +43,24 @@ RANKED = [*CATALOG_KEY, "name", "price"]
 def answer_searches(requests: DataFrame, products: DataFrame) -> DataFrame:
     """For each request's `criteria`: total_items, total_pages and the page's `hits` in order."""
     searches = _read_criteria(requests)
-    # Searches that differ only in their page share one listing, named after the first of them.
-    listings = materialize(
-        searches.groupBy("selection", *SORT).agg(
-            F.min("seq").alias("listing"), F.max("last_rank").alias("depth")
-        )
-    )
-    blocks = PRICE_BLOCKS.covering(F.col("selection.price_from"), F.col("selection.price_end"))
-    uses = listings.select(
-        "listing", "depth", *SORT, "selection.term", "selection.filters", F.inline(blocks)
-    )
-    shelved = materialize(_fill_shelves(uses, products))
+    listings = materialize(_list_searches(searches))
+    uses = listings.select("listing", "depth", "is_deep", *SORT, *SELECTION, F.inline("blocks"))
+    # A few very deep pages must not cost all other listings their cheap top-k.
+    gram_lengths = F.collect_set(F.length(F.get("grams", 0))).alias("lengths")
+    tiers = listings.groupBy("is_deep").agg(F.max("depth").alias("depth"), gram_lengths).collect()
+    deepest = {tier.is_deep: tier.depth for tier in tiers} or {False: 1}
+    lengths = sorted({length for tier in tiers for length in tier.lengths if length})
+
+    shelved = _fill_shelves(uses, _match_terms(listings, products, lengths))
+    shelves = materialize(_sum_up_shelves(uses, shelved, deepest))
+    sizes = shelves.dropna(subset="count").select(*SHELF, "count")
+    leaders = shelves.dropna(subset="position").drop("count")
 
-    sized = lookup(uses, shelved.groupBy(SHELF).count(), SHELF, "inner")
+    sized = lookup(uses, sizes, SHELF, "inner")
     totals = sized.groupBy("listing").agg(F.sum("count").alias("total_items"))
-    counted = materialize(listings.join(totals, "listing", "left").fillna(0, "total_items"))
-    asked = lookup(searches, counted, ["selection", *SORT])
-    return lookup(asked, _cut_pages(asked, _rank_listings(uses, shelved)), PAGE).select(
+    counted = listings.select("selection", *SORT, "listing").join(totals, "listing", "left")
+    asked = lookup(searches, counted.fillna(0, "total_items"), ["selection", *SORT])
+    return lookup(asked, _cut_pages(asked, _rank_listings(uses, leaders, deepest)), PAGE).select(
         "seq",
         "total_items",
         page_of("total_items", F.col("page_size")).alias("total_pages"),
@@ -82,7 +85,7 @@ def _read_criteria(requests: DataFrame) -> DataFrame:
         given["featured"].alias("featured"),
     )
     selection = F.struct(
-        F.coalesce(F.lower(given["term"]), F.lit("")).alias("term"),
+        _shortest_spelling(F.coalesce(F.lower(given["term"]), F.lit(""))).alias("term"),
         filters.alias("filters"),
         or_zero(_price_point(given["min_price"])).alias("price_from"),
         F.coalesce(_price_point(given["max_price"]) + 1, F.lit(PRICE_END)).alias("price_end"),
@@ -102,26 +105,48 @@ def _price_point(price: Column | str) -> Column:
     return to_cents(price) + PRICE_OFFSET
 
 
-def _gram_length() -> Column:
-    """The length of the grams that index a term: its longest stretch without wildcards, up to 3."""
-    stretches = F.transform(F.split("term", "[%_]"), lambda stretch: F.length(stretch))
-    return F.least(F.array_max(stretches), F.lit(GRAM_LENGTH))
+def _shortest_spelling(term: Column) -> Column:
+    """The term without the % signs that change nothing. A lone one still demands some text."""
+    return first_match(
+        (term.rlike(r"\A%+\z"), "%"),
+        (term.rlike(r"\A[%_]+\z"), F.replace(term, F.lit("%"))),
+        otherwise=F.btrim(F.regexp_replace(term, "%+", "%"), F.lit("%")),
+    )
 
 
-def _match_terms(terms: DataFrame, products: DataFrame) -> DataFrame:
-    """The products once per term that they contain, and once under the empty term.
+def _list_searches(searches: DataFrame) -> DataFrame:
+    """One listing for all searches that differ only in their page, named after the first of them.
 
-    A term is checked only against the products that hold its rarest gram. Terms made of wildcards
-    alone have the empty gram, which every product holds.
+    `blocks` make up its price range. `grams` are its term's longest pieces without wildcards, of at
+    most `GRAM_LENGTH` characters. Wildcards alone give the empty gram, and no term gives none.
     """
-    lengths = sorted(set(terms.agg(F.collect_set(_gram_length())).first()[0]) - {0})
-    own_grams = [
-        F.when(_gram_length() == length, distinct_grams("term", length, "[^%_]"))
-        for length in lengths
+    term = F.col("selection.term")
+    longest_first = [
+        (term.rlike(f"[^%_]{{{length}}}"), distinct_grams(term, length, "[^%_]"))
+        for length in range(GRAM_LENGTH, 0, -1)
     ]
-    term_grams = terms.filter(F.col("term") != "").select(
-        "term", F.explode(F.coalesce(*own_grams, F.lit([""]))).alias("gram")
+    prices = F.col("selection.price_from"), F.col("selection.price_end")
+    return (
+        searches.groupBy("selection", *SORT)
+        .agg(F.min("seq").alias("listing"), F.max("last_rank").alias("depth"))
+        .select(
+            "*",
+            term,
+            "selection.filters",
+            (F.col("depth") > TOP_K_LIMIT).alias("is_deep"),
+            PRICE_BLOCKS.covering(*prices).alias("blocks"),
+            first_match(*longest_first, (term != "", F.lit([""]))).alias("grams"),
+        )
     )
+
+
+def _match_terms(listings: DataFrame, products: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The products once per term that they contain, and once under the empty term.
+
+    A term is checked only against the products that hold its rarest gram, which has one of the
+    `lengths` or is empty. Every product holds the empty gram.
+    """
+    term_grams = listings.select("term", F.explode("grams").alias("gram"))
     text = F.concat_ws("\n", F.lower("name"), F.lower("description"))
     grams = F.concat(F.lit([""]), *(distinct_grams(text, length) for length in lengths))
     all_postings = products.select(*CATALOG_KEY, F.explode(grams).alias("gram"))
@@ -156,44 +181,51 @@ def _match_terms(terms: DataFrame, products: DataFrame) -> DataFrame:
     return confirmed.select(kept).unionByName(products.withColumn("term", F.lit("")).select(kept))
 
 
-def _fill_shelves(uses: DataFrame, products: DataFrame) -> DataFrame:
+def _fill_shelves(uses: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per shelf in use and product on it.
 
     A match is tried once for each choice of exact filters that its term is searched with, at most
     2^5, and if some search has those values, once for each of its at most 10 block sizes.
     """
     choice = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
-    terms = materialize(uses.groupBy("term").agg(F.collect_set(choice).alias("choices")))
-    matches = lookup(_match_terms(terms.select("term"), products), terms, "term", "inner")
-    tried, values = matches.withColumn("choice", F.explode("choices")), []
+    terms = uses.groupBy("term").agg(F.collect_set(choice).alias("choices"))
+    tried = lookup(matches, terms, "term", "inner").withColumn("choice", F.explode("choices"))
+    values = []
     for place, name in enumerate(EXACT_FILTERS):
         chosen = F.col("choice")[place]
         tried = tried.filter(~chosen | F.col(name).isNotNull())
         values.append(F.when(chosen, F.col(name)).alias(name))
 
-    selection = ["term", "filters"]
-    sizes = uses.groupBy(selection).agg(F.collect_set("level").alias("levels"))
+    sizes = uses.groupBy(SELECTION).agg(F.collect_set("level").alias("levels"))
     placed = (
-        lookup(tried.withColumn("filters", F.struct(*values)), sizes, selection, "inner")
+        lookup(tried.withColumn("filters", F.struct(*values)), sizes, SELECTION, "inner")
         .withColumn("level", F.explode("levels"))
         .withColumn("block", PRICE_BLOCKS.holding(_price_point("price"), F.col("level")))
     )
     return keep_matching(placed.select(*SHELF, *RANKED), uses, SHELF)
 
 
-def _rank_listings(uses: DataFrame, shelved: DataFrame) -> DataFrame:
+def _sum_up_shelves(uses: DataFrame, shelved: DataFrame, deepest: Mapping[bool, int]) -> DataFrame:
+    """A row with each shelf's `count`, and rows with its leaders at each `position` in use.
+
+    Both come from one query, in which tasks reduce their products before the shuffle.
+    """
+    summaries = [shelved.groupBy(SHELF).count()]
+    for is_deep, limit in deepest.items():
+        tier = uses.filter(F.col("is_deep") == is_deep)
+        depths = tier.groupBy(SORTED_SHELF).agg(F.max("depth").alias("depth"))
+        summaries.append(_leading(lookup(shelved, depths, SHELF, "inner"), SORTED_SHELF, limit))
+    return union_all(summaries).drop("depth")
+
+
+def _rank_listings(uses: DataFrame, leaders: DataFrame, deepest: Mapping[bool, int]) -> DataFrame:
     """Each listing's `hit` at every `position` down to its depth."""
-    is_deep = F.col("depth") > TOP_K_LIMIT
-    deepest = dict(uses.groupBy(is_deep).agg(F.max("depth")).collect()) or {False: 1}
-    sorted_shelf, ranked = [*SHELF, *SORT], []
-    # A few very deep pages must not cost all other listings their cheap top-k.
-    for deep, limit in deepest.items():
-        tier = uses.filter(is_deep == deep)
-        depths = tier.groupBy(sorted_shelf).agg(F.max("depth").alias("depth"))
-        leaders = _leading(lookup(shelved, depths, SHELF, "inner"), sorted_shelf, limit)
-        offered = lookup(tier, leaders.drop("depth"), sorted_shelf, "inner")
-        needed = offered.filter(F.col("position") <= F.col("depth")).drop("position")
-        ranked.append(_leading(needed, ["listing"], limit))
+    offered = lookup(uses, leaders, SORTED_SHELF, "inner")
+    needed = offered.filter(F.col("position") <= F.col("depth")).drop("position")
+    ranked = (
+        _leading(needed.filter(F.col("is_deep") == is_deep), ["listing"], limit)
+        for is_deep, limit in deepest.items()
+    )
     hit = F.concat_ws(":", *CATALOG_KEY).alias("hit")
     return union_all(ranked).select("listing", "position", hit)
 

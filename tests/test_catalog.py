@@ -16,6 +16,7 @@ from haberdash.catalog.images import migrate_galleries, repair_images
 from haberdash.catalog.showcase import refresh_carousel
 from haberdash.crosscheck import statement
 from haberdash.operators import paging
+from haberdash.sources.storage import materialize
 from tests.support.messy import TERMS
 from tests.support.tables import assert_same_rows, read_shop, rows_of, run_sql, values
 
@@ -156,6 +157,33 @@ def test_deep_search_pages_are_exact_too(spark, messy, many_tasks, monkeypatch):
     assert_same_rows(search.storefront_search(spark, messy), expected)
 
 
+def test_searches_store_only_counts_and_leaders_of_broad_terms(spark, make_shop, monkeypatch):
+    shoe = {"source_table": "sneakers_products", "active": True, "price": Decimal(50)}
+    names = [None, "", "a", "ab", *(f"Basket {n}" for n in range(400))]
+    terms = ["", "%", "%%", "_", "%_%_", "_%_%", "___", "%BASKET%", "basket", "b%%t", "%b%t", "a_"]
+    requests = [
+        {"seq": seq, "kind": "search", "criteria": {"term": term, "page": 2, "page_size": 2}}
+        for seq, term in enumerate(terms)
+    ]
+    products = [shoe | {"id": id, "name": name} for id, name in enumerate(names)]
+    shop, stored = make_shop(shop_products=products, shop_requests=requests), []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(search, "materialize", watched)
+    expected = run_sql(shop, statement("storefront_search"))
+    # Unlike a lone %, no term at all also matches the product without any text.
+    expected = [row for row in expected if row["seq"]]
+    found = rows_of(search.storefront_search(spark, shop))
+    assert_same_rows([row for row in found if row["seq"]], expected)
+    assert values(found, "seq", "total_items")[:2] == [(0, 404), (1, 403)]
+    (shelves,) = (table for table in stored if "block" in table.columns)
+    distinct_terms, depth = 8, 4
+    assert shelves.count() == distinct_terms * (1 + depth)
+
+
 @pytest.mark.parametrize("term", TERMS)
 def test_a_single_search_treats_only_percent_and_underscore_as_wildcards(spark, messy, term):
     found = search_catalog(Shop.open(spark, messy).products, term).select("source_table", "id")
