@@ -44,13 +44,15 @@ def flatten_variants(products: DataFrame, variant_rows: DataFrame) -> DataFrame:
     """
     slot = F.struct(*PRODUCT_KEY, "size", "color")
     precedence = [is_false("active"), *(["pos"] if "pos" in variant_rows.columns else []), "id"]
-    stored = number_rows(variant_rows.withColumn("slot", slot), precedence, ["slot"], "repeat")
+    # A slot hands on no more ids than a list has elements, so a hot one shrinks before the shuffle.
+    longest = products.agg(F.max(F.array_size(variant_elements()))).first()[0] or 1
+    stored = top_rows(variant_rows.withColumn("slot", slot), precedence, longest, ["slot"])
     rows = materialize(
         explode_variants(products, F.col("name").alias("product_name"), *COPIED_COLUMNS)
         .withColumn("slot", slot)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("slot").orderBy("pos")))
-        .join(stored.select("slot", "repeat", "id"), ["slot", "repeat"], "left")
-        .drop("slot", "repeat")
+        .withColumn("position", F.row_number().over(Window.partitionBy("slot").orderBy("pos")))
+        .join(stored.select("slot", "position", "id"), ["slot", "position"], "left")
+        .drop("slot", "position")
     )
     unmatched = rows.filter(F.col("id").isNull()).drop("id")
     added = with_new_ids(unmatched, variant_rows, ["product_id", "pos"], ["source_table"])

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haberdash.functions.values import is_true, or_zero
-from haberdash.operators.joins import Key, flag_matching, key_columns, lookup, with_first_seq
+from haberdash.operators.joins import (
+    Key,
+    flag_matching,
+    key_columns,
+    lookup,
+    union_all,
+    with_first_seq,
+)
 from haberdash.operators.running import Order, number_rows
 
 
@@ -36,15 +43,22 @@ def with_new_ids(
 ) -> DataFrame:
     """Give `rows` gapless ids that continue from the highest `id` in `existing`, or from 0.
 
-    With `within`, every group has a counter of its own.
+    With `within`, every group has a counter of its own. Such groups are few, so all rows are
+    numbered in one sort and each group is then shifted to its counter.
     """
-    numbered = number_rows(rows, order_by, within, name)
+    numbered = number_rows(rows, [*within, *order_by], name=name)
     if not within:
         highest = existing.agg(F.max("id")).first()[0] or 0
         return numbered.withColumn(name, F.col(name) + highest)
-    counters = existing.groupBy(*within).agg(F.max("id").alias("_highest"))
-    continued = lookup(numbered, counters, within)
-    return continued.withColumn(name, F.col(name) + or_zero("_highest")).drop("_highest")
+    group = F.struct(*within).alias("_group")
+    numbers = [existing.select(group, "id"), numbered.select(group, F.col(name).alias("_number"))]
+    shift = or_zero(F.max("id")) + 1 - F.min("_number")
+    shifts = union_all(numbers).groupBy("_group").agg(shift.alias("_shift"))
+    return (
+        lookup(numbered.select("*", group), shifts, "_group")
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("_group", "_shift")
+    )
 
 
 def flag_duplicates(

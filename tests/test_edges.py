@@ -1,5 +1,6 @@
 """Small cases with answers worked out by hand: limits, late requests and odd stored tables."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -94,6 +95,15 @@ def test_a_rebuild_keeps_the_ids_of_matching_rows_and_numbers_the_rest(run, make
     assert_same_rows(again.variant_rows, rows_of(rebuilt.variant_rows))
 
 
+@pytest.mark.parametrize("length", [3, 1_200])
+def test_a_rebuild_gives_a_list_the_lowest_ids_of_a_hot_size(run, make_shop, length):
+    variants = json.dumps([{"size": "M"}] * length)
+    stored = [dict(id=id, source_table="products", product_id=1, size="M") for id in range(5_000)]
+    shop = make_shop(shop_products=[product() | {"variants": variants}], product_variants=stored)
+    rebuilt = run("variant_table_rebuild", shop).shop
+    assert values(rebuilt.variant_rows, "pos", "id") == [(pos, pos) for pos in range(length)]
+
+
 def test_a_series_uses_every_number_and_compares_whole_references(run, make_shop):
     taken = [product(n) | {"store_reference": f"VAL{n}1"} for n in range(2, 1_000)]
     brands = [{"id": 1, "name": "Valdorne"}, {"id": 2, "name": "Vallon"}]
