@@ -35,18 +35,34 @@ class Bigrams(NamedTuple):
     def keys(self) -> np.ndarray:
         return self.context.astype(np.int64) * len(self.words) + self.word
 
+    def counted(self) -> Bigrams:
+        """Each distinct pair once, in order, with the number of its occurrences."""
+        return self._with_keys(*np.unique(self.keys(), return_counts=True))
+
     def summed(self) -> Bigrams:
         """Each distinct pair once, in order, with the sum of its values."""
         keys, places = np.unique(self.keys(), return_inverse=True)
-        context, word = (each.astype(np.int32) for each in np.divmod(keys, len(self.words)))
-        return self._replace(context=context, word=word, value=totals(places, self.value))
+        return self._with_keys(keys, totals(places, self.value))
 
     def only(self, chosen: np.ndarray) -> Bigrams:
         """The pairs at the chosen places, over just the words that they use."""
-        left, right = (pa.array(ids[chosen]).dictionary_encode() for ids in self[2:4])
-        contexts, words = self.contexts.take(left.dictionary), self.words.take(right.dictionary)
-        places = left.indices.to_numpy(), right.indices.to_numpy()
-        return Bigrams(contexts, words, *places, self.value[chosen])
+        contexts, context = _used(self.contexts, self.context[chosen])
+        words, word = _used(self.words, self.word[chosen])
+        return Bigrams(contexts, words, context, word, self.value[chosen])
+
+    def _with_keys(self, keys: np.ndarray, value: np.ndarray) -> Bigrams:
+        context, word = (each.astype(np.int32) for each in np.divmod(keys, len(self.words)))
+        return self._replace(context=context, word=word, value=value)
+
+
+def _used(vocabulary: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that `ids` name, and each id's place among them, found without sorting."""
+    ids, turns = ids.astype(np.intp), np.arange(len(ids), dtype=np.int32)
+    place = np.empty(len(vocabulary), np.int32)
+    place.put(ids[::-1], turns[::-1])
+    firsts = ids.compress(place.take(ids) == turns)
+    place.put(firsts, turns[: len(firsts)])
+    return vocabulary.take(firsts), place.take(ids)
 
 
 def cut_into_cells(texts: pa.Array, side: int, cells: range) -> Iterator[tuple[int, Bigrams]]:

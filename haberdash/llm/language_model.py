@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import or_zero
-from haberdash.llm.batches import slices
+from haberdash.llm.batches import release_memory, slices
 from haberdash.llm.bigrams import (
     Bigrams,
     add_up,
@@ -142,12 +142,13 @@ def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
             for rows in slices(batch["text"], BLOCK_BYTES):
                 yield pa.RecordBatch.from_pylist(
                     [
-                        {"cell": cell, "arrays": pack(*_counted(pairs))}
+                        {"cell": cell, "arrays": pack(*pairs.counted())}
                         for cell, pairs in cut_into_cells(batch["text"][rows], side, range(side**2))
                     ]
                 )
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         parts = (part.as_py() for batch in batches for part in batch["arrays"])
         pairs = add_up(Bigrams(*unpack(part)) for part in parts)
         row = {
@@ -168,10 +169,6 @@ def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
     return counted.groupBy("cell").applyInArrow(merge, schema)
 
 
-def _counted(occurrences: Bigrams) -> Bigrams:
-    return occurrences._replace(value=np.ones(len(occurrences.value))).summed()
-
-
 def _count_words(cells: DataFrame, side: int) -> DataFrame:
     """Per stripe and role: the sorted vocabulary, with each word's count and distinct pairs."""
 

@@ -106,6 +106,7 @@ def _ask(documents: DataFrame, side: int, cells: range, lanes: dict[int, int]) -
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         partition = TaskContext.get().partitionId()
         runs = (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES))
         for block, run in zip(count(partition << 32), runs):
@@ -153,39 +154,39 @@ class _Cell:
         smoothed = (self.counts + BASELINE_SMOOTHING) / (tokens + BASELINE_SMOOTHING * outcomes)
         self.baseline = np.log10(smoothed)
 
-        self.keys = np.append(self.pairs.keys(), np.iinfo(np.int64).max)
         tables = np.ones(len(self.pairs.value))
         tables[self.pairs.value > 1] = samples("repeated_tables").mean(axis=0)[:-1]
         self.joining = np.append(self.pairs.value - sampler.discount * tables, 0)
-        self.opening = sampler.opening(samples("context_tables"))
+        self.opening = np.column_stack(sampler.opening(samples("context_tables")))
         above = samples("word_tables") - sampler.discount * samples("word_tables", 1)
-        self.from_parent = [
-            (joining + sampler.opening(parent.tables) / outcomes)
-            / (parent.customers + sampler.concentration)
-            for joining, parent in zip(above, parents)
-        ]
+        for joining, parent in zip(above, parents):
+            joining += sampler.opening(parent.tables) / outcomes
+            joining /= parent.customers + sampler.concentration
+        self.from_parent = np.column_stack(above)
 
     def sums(self, questions: Sequence[Bigrams]) -> Iterator[list[np.ndarray]]:
         """Per block: the rows of its texts that have pairs here, and their counts and scores."""
-        contexts, words = ([each[side] for each in questions] for side in (0, 1))
-        in_stripes = zip(_look_up(contexts, self.contexts), _look_up(words, self.words))
-        in_cell = zip(_look_up(contexts, self.pairs.contexts), _look_up(words, self.pairs.words))
-        for asked, (context, word), (row, column) in zip(questions, in_stripes, in_cell):
-            context, word = context[asked.context], word[asked.word]
-            probability = self.joining[self._find_pairs(row[asked.context], column[asked.word])]
-            for opening, from_parent in zip(self.opening, self.from_parent):
-                probability += opening[context] * from_parent[word] / len(self.opening)
-            score = np.log10(probability / self.crowd[context])
-
-            rows, starts, tokens = np.unique(asked.value, return_index=True, return_counts=True)
+        keys = self._keys([self.pairs, *questions])
+        known = np.append(next(keys), np.iinfo(np.int64).max)
+        for asked, occurrences in zip(questions, keys):
+            pairs, places = np.unique(occurrences, return_inverse=True)
+            context, word = np.divmod(pairs, len(self.counts))
+            at = np.searchsorted(known, pairs)
+            by_sample = (self.opening.take(context, 0) * self.from_parent.take(word, 0)).T
+            weight = self.joining[at] * (known[at] == pairs) + sum(by_sample) / len(by_sample)
+            score = np.log10(weight / self.crowd[context])
+
+            starts = np.flatnonzero(np.diff(asked.value, prepend=-1))
+            rows, tokens = asked.value[starts], np.diff(starts, append=len(places))
             terms = np.minimum(self.counts[word], 1), self.baseline[word], score
-            yield [rows, tokens, *(np.add.reduceat(term, starts) for term in terms)]
-
-    def _find_pairs(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The places of pairs, given by places in the cell's vocabularies, or -1."""
-        keys = self.pairs._replace(context=context, word=word).keys()
-        at = np.searchsorted(self.keys, keys)
-        return np.where((self.keys[at] == keys) & (word < len(self.pairs.words)), at, -1)
+            yield [rows, tokens, *(np.add.reduceat(term[places], starts) for term in terms)]
+
+    def _keys(self, blocks: Sequence[Bigrams]) -> Iterator[np.ndarray]:
+        """Each block's pairs as single numbers, made of their places in the two stripes."""
+        contexts = _look_up([block.contexts for block in blocks], self.contexts)
+        words = _look_up([block.words for block in blocks], self.words)
+        for block, context, word in zip(blocks, contexts, words):
+            yield context[block.context].astype(np.int64) * len(self.counts) + word[block.word]
 
 
 def _look_up(vocabularies: Sequence[pa.Array], known: pa.Array) -> list[np.ndarray]:

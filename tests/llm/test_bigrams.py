@@ -1,7 +1,6 @@
 from collections import Counter
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -14,7 +13,7 @@ TEXTS = ["", *(prose(n, 50, 6) for n in range(200))]
 
 def block_of(text: str) -> Bigrams:
     ((_, pairs),) = cut_into_cells(pa.array([text]), 1, range(1))
-    return pairs._replace(value=np.ones(len(pairs.value)))
+    return pairs.counted()
 
 
 @pytest.mark.parametrize("at_once", [1, 120, 10**6])
