@@ -92,7 +92,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/haberdash-{application}/{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute `rows` once into a table that lasts as long as its scratch scope or the application.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
@@ -100,7 +100,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = _ScratchTable(spark)
-    rows.write.parquet(table.uri)
+    rows.write.options(**parquet_options).parquet(table.uri)
     if (scope := _scoped_tables.get()) is None:
         table.remove_at_exit()
     else:
