@@ -33,6 +33,20 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
         start = stop
 
 
+def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values, end to end, and the offsets that part them."""
+    wide = values.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of `binary_parts`."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)

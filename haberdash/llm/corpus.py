@@ -5,12 +5,14 @@ the two, where null is a value like any other: rows that repeat both are one doc
 that only share an id are not. Operators never look at other columns, whatever their names are.
 """
 
+import os
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import column
+from haberdash.functions.values import column, constant_array
 from haberdash.session import apply_query_settings
 
 
@@ -46,3 +48,33 @@ def ascii_lower(text: Column | str) -> Column:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tokenizer_file(path: str | None, default_name: str) -> str:
+    """The given path, or else the file of that name in the folder TOKENIZER_DIR."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to where {default_name} is")
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)
+
+
+def hex_digits(number: Column) -> Column:
+    """A bigint's 64 bits as 16 hexadecimal digits."""
+    return F.lpad(F.hex(number), 16, "0")
+
+
+def last_at_most(bounds: Sequence[str], key: Column) -> Column:
+    """By binary search, the index of the last sorted bound that is not above `key`, or -1."""
+    steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    known = constant_array(bounds, "string")
+    return F.aggregate(
+        constant_array(steps, "int"),
+        F.lit(-1),
+        lambda at, step: F.when(F.get(known, at + step) <= key, at + step).otherwise(at),
+    )
+
+
+def summarize_ranges(rows: DataFrame, summary: Column) -> list[tuple]:
+    """Cut rows by `key` into a range per shuffle partition: each one's lowest key and `summary`."""
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), "key")
+    numbered = ranges.withColumn("range", F.spark_partition_id())
+    return sorted(numbered.groupBy("range").agg(F.min("key"), summary).drop("range").collect())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haberdash.llm.corpus import or_empty, read_table
 from haberdash.llm.decontamination import measure_contamination
+from haberdash.llm.filter_audit import audit_filters
 from haberdash.llm.language_model import train_language_model
 from haberdash.llm.line_dedup import drop_repeated_lines
 from haberdash.llm.mixing import plan_mixture
@@ -19,9 +20,13 @@ from haberdash.llm.pii import PATTERNS, find_personal_data
 from haberdash.llm.quality import assess_quality, train_quality_model
 from haberdash.llm.sharding import shard_documents
 from haberdash.llm.simhash import near_duplicate_groups
+from haberdash.llm.token_files import read_token_files, write_token_files
+from haberdash.llm.tokenizing import load_tokenizer
 from haberdash.llm.url_filter import bootstrap_url_model, judge_urls
+from haberdash.sources.storage import scratch_folder
 
 SHARDS = 8
+END_ID = 0
 
 # The crawl's policy, as verdict, host and path.
 URL_RULES = (
@@ -136,6 +141,21 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judge_urls(pages, rules, bootstrap_url_model(pages))
 
 
+def token_file_index(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and read back every document's place, size and checksum."""
+    path = output_dir or scratch_folder(spark)
+    write_token_files(read_table(spark, corpus_dir, "documents"), path, load_tokenizer(), END_ID)
+    stored = read_token_files(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per language: what each of five filters removes at every step of every order."""
+    return audit_filters(*(read_table(spark, corpus_dir, t) for t in ("documents", "labels")))
+
+
 def duckdb_statement(report: str) -> str:
     """A plain SQL statement of what the named report returns, over views named after the tables."""
     return (Path(__file__).parent / "sql" / f"{report}.sql").read_text(encoding="utf-8")

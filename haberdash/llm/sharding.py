@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import constant_array
-from haberdash.llm.corpus import or_empty, shuffle_partitions
+from haberdash.llm.corpus import hex_digits, last_at_most, or_empty, shuffle_partitions
 from haberdash.sources.storage import materialize, scratch_scope
 
 _HASH_DIGITS = 16
@@ -80,7 +80,7 @@ def shard_documents(
     ]
     place = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     return (
-        sized.withColumn("range", _last_at_most([each.key for each in splitters], F.col("key")))
+        sized.withColumn("range", last_at_most([each.key for each in splitters], F.col("key")))
         .repartitionById(ranges, "range")
         .select(
             "row.*",
@@ -142,7 +142,7 @@ def _probe(keys: DataFrame, coarse: Sequence[_Bucket]) -> list[_Bucket]:
     depths = [len(commonprefix([bucket.low, bucket.high])) + digits for bucket in coarse]
     key, at = F.col("key"), F.col("at")
     finer = (
-        keys.withColumn("at", _last_at_most([bucket.low for bucket in coarse], key))
+        keys.withColumn("at", last_at_most([bucket.low for bucket in coarse], key))
         .filter(key <= F.get(constant_array((bucket.high for bucket in coarse), "string"), at))
         .groupBy(F.left(key, F.get(constant_array(depths, "int"), at)).alias("probe"))
         .agg(*_bucket_totals())
@@ -154,16 +154,5 @@ def _bucket_totals() -> list[Column]:
     return [F.min("key"), F.max("key"), F.sum("size"), F.count("*")]
 
 
-def _last_at_most(bounds: Sequence[str], key: Column) -> Column:
-    """By binary search, the index of the last sorted bound that is not above `key`, or -1."""
-    steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-    known = constant_array(bounds, "string")
-    return F.aggregate(
-        constant_array(steps, "int"),
-        F.lit(-1),
-        lambda at, step: F.when(F.get(known, at + step) <= key, at + step).otherwise(at),
-    )
-
-
 def _hex_hash(seed: int, name: str) -> Column:
-    return F.lpad(F.hex(F.xxhash64(F.lit(seed), name)), _HASH_DIGITS, "0")
+    return hex_digits(F.xxhash64(F.lit(seed), name))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 CLASHING = """
     document row key size shard slot range fingerprint component_id tokens weight epoch origin block
     words word position lines n_lines flips kept found quality spans cell score host path rule
-    verdict blocked part pair status fork odd.name
+    verdict blocked part pair status fork odd.name digest is_copy mask ids n_tokens start bits
+    high low depth
 """.split()
 
 
@@ -77,7 +78,7 @@ def stored(corpus_dir: str, table: str) -> list[dict]:
 
 def run_sql(corpus_dir: str, query: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             database.execute(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
         cursor = database.execute(query)
         names = [column[0] for column in cursor.description]
