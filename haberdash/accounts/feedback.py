@@ -68,34 +68,54 @@ def admit_reviews(
     return flagged.withColumn("outcome", outcome).drop("known_caller", "duplicate")
 
 
-def judge_favorites(
+def check_favorites(
     requests: DataFrame, users: DataFrame, products: DataFrame, favorites: DataFrame
 ) -> DataFrame:
-    """'favorite' and 'unfavorite' requests with their outcome, starting from `favorites`.
+    """'favorite' and 'unfavorite' requests, with an `outcome` where their order cannot matter.
 
-    After a valid request a user holds the product or not, whatever came before. So the previous
-    valid request for the same pair is all that an outcome depends on.
+    `stored` says that the pair is among `favorites`.
     """
     calls = flag_known_callers(requests.select("seq", "kind", "received_at", *FAVORITE_KEY), users)
-    adds = F.col("kind") == "favorite"
     problem = first_match(
         (~F.col("known_caller"), "no_user"),
         (F.col("product_id").isNull() | ~is_true(in_table(MAIN, CORNER)), "invalid"),
-        (adds & ~F.col("found"), "no_product"),
+        ((F.col("kind") == "favorite") & ~F.col("found"), "no_product"),
     )
     checked = flag_matching(calls, keyed(products), PRODUCT_KEY, "found")
-    traced = with_running(
-        flag_matching(checked, favorites, FAVORITE_KEY, "stored"),
-        ["seq"],
-        FAVORITE_KEY,
-        last_added=last_before(F.when(problem.isNull(), adds)),
+    return (
+        flag_matching(checked, favorites, FAVORITE_KEY, "stored")
+        .withColumns({"outcome": problem, "is_last_change": F.lit(False)})
+        .drop("known_caller", "found")
     )
-    held = F.coalesce("last_added", "stored")
-    effect = first_match(
+
+
+def step_through_favorite(requests: list[dict]) -> list[dict]:
+    """Give the valid requests for one pair their outcome, and mark the last that changed it."""
+    held = last_change = None
+    for request in requests:
+        held = request["stored"] if held is None else held
+        adds = request["kind"] == "favorite"
+        if adds == held:
+            request["outcome"] = "duplicate" if adds else "not_found"
+        else:
+            request["outcome"], held, last_change = "added" if adds else "removed", adds, request
+    return [request | {"is_last_change": request is last_change} for request in requests]
+
+
+def judge_favorites(requests: DataFrame) -> DataFrame:
+    """`step_through_favorite` for a table.
+
+    After a valid request a user holds the product or not, whatever came before. So the previous
+    request for the same pair is all that an outcome depends on.
+    """
+    adds, held = F.col("kind") == "favorite", F.coalesce("last_added", "stored")
+    traced = with_running(requests, ["seq"], FAVORITE_KEY, last_added=last_before(adds))
+    outcome = first_match(
         (adds & held, "duplicate"), (adds, "added"), (held, "removed"), otherwise="not_found"
     )
-    outcome = F.coalesce(problem, effect).alias("outcome")
-    return traced.select("seq", "received_at", *FAVORITE_KEY, outcome)
+    last_changes = traced.filter(adds != held).groupBy(FAVORITE_KEY).agg(F.max("seq").alias("seq"))
+    judged = traced.withColumn("outcome", outcome).drop("is_last_change", "last_added")
+    return flag_matching(judged, last_changes, "seq", "is_last_change")
 
 
 def current_favorites(favorites: DataFrame, judged: DataFrame) -> DataFrame:

@@ -108,26 +108,26 @@ def match_counts(requests: DataFrame, products: DataFrame) -> DataFrame:
     return matched.withColumn("outcome", outcome).drop("found")
 
 
-def stock_after_counts(variants: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each variant's old_stock, and its new_stock after the last valid count, if there is one."""
-    latest = (
+def stock_after_counts(counts: DataFrame) -> DataFrame:
+    """Each counted variant's old_stock, and its new_stock after the last valid count.
+
+    This is a single aggregate of constant size per variant, so it also works on a stream.
+    """
+    latest = F.max(F.struct("seq", "size", "color", "stock", "quantity")).alias("latest")
+    return (
         counts.filter(F.col("outcome") == "counted")
         .groupBy(VARIANT_KEY)
-        .agg(
-            F.max_by("quantity", "seq").alias("counted"),
-            F.max("seq").alias("last_seq"),
-            F.count("*").alias("requests"),
+        .agg(latest, F.count("*").alias("requests"))
+        .select(
+            *VARIANT_KEY,
+            "latest.size",
+            "latest.color",
+            F.col("latest.stock").alias("old_stock"),
+            F.col("latest.quantity").alias("new_stock"),
+            F.col("latest.seq").alias("last_seq"),
+            "requests",
         )
     )
-    return variants.join(latest, VARIANT_KEY, "left").select(
-        *VARIANT_KEY,
-        "size",
-        "color",
-        F.col("stock").alias("old_stock"),
-        F.coalesce("counted", "stock").alias("new_stock"),
-        "last_seq",
-        or_zero("requests").alias("requests"),
-    )
 
 
 def stock_deduction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,8 @@
 """Admins' changes to an order's status and tracking. Any transition is allowed; none restocks."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +68,19 @@ def trace_statuses(requests: DataFrame) -> DataFrame:
     )
 
 
+def step_through_statuses(requests: list[dict]) -> Iterator[dict]:
+    """Give each of an order's applied requests but the first the `previous_status` that it met."""
+    yield from requests[:1]
+    for earlier, request in pairwise(requests):
+        yield request | {"previous_status": earlier["status"]}
+
+
+def chain_statuses(requests: DataFrame) -> DataFrame:
+    """`step_through_statuses` for a table."""
+    traced = with_running(requests, ["seq"], ["order_id"], met=last_before("status"))
+    return traced.withColumn("previous_status", F.coalesce("met", "previous_status"))
+
+
 def final_statuses(transitions: DataFrame) -> DataFrame:
     """Per order id, the status and tracking after its last applied request, with that seq."""
     last = F.max_by(F.struct("seq", "status", *TRACKING), "seq").alias("last")

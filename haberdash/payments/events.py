@@ -112,16 +112,22 @@ def route_deliveries(deliveries: DataFrame) -> DataFrame:
     return ranked.withColumn("route", route).drop("first_seq")
 
 
-def hourly_totals(events: DataFrame) -> DataFrame:
-    """Counts by kind, and captured revenue, per UTC hour in which the events happened."""
-    captured = F.sum(F.when(is_kind(SUCCESS), F.col("amount").cast("decimal(20,0)")))
+def hourly_totals(events: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Counts by kind, and captured revenue, per UTC hour in which the events happened.
+
+    An event counts `weight` times, so -1 takes it back.
+    """
+
+    def total(kind: str, value: Column) -> Column:
+        return or_zero(F.sum(F.when(is_kind(kind), value * weight)))
+
     return (
         events.dropna(subset="event_time")
         .groupBy(utc_hour("event_time").alias("hour_start"))
         .agg(
-            F.count_if(is_kind(CHECKOUT)).alias("checkouts"),
-            F.count_if(is_kind(SUCCESS)).alias("successes"),
-            F.count_if(is_kind(FAILURE)).alias("failures"),
-            to_euros(or_zero(captured), TOTAL).alias("captured"),
+            total(CHECKOUT, F.lit(1)).alias("checkouts"),
+            total(SUCCESS, F.lit(1)).alias("successes"),
+            total(FAILURE, F.lit(1)).alias("failures"),
+            to_euros(total(SUCCESS, F.col("amount").cast("decimal(10,0)")), TOTAL).alias("captured"),
         )
     )

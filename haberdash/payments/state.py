@@ -28,9 +28,11 @@ STATUS_AFTER = {CHECKOUT: "pending", SUCCESS: "processing", FAILURE: "cancelled"
 PAYMENT_STATUS_AFTER = {CHECKOUT: "authorized", SUCCESS: "paid", FAILURE: "failed"}
 
 
-def stored_intents(orders: DataFrame) -> DataFrame:
-    """The order_number and payment `intent` of the stored orders."""
-    return orders.select("order_number", F.col("payment_data.payment_intent_id").alias("intent"))
+def reachable_numbers(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order numbers that events name, and those stored with the intent of one that names none."""
+    held = orders.select("order_number", F.col("payment_data.payment_intent_id").alias("intent"))
+    by_intent = keep_matching(held, events.filter(F.col("order_number").isNull()), "intent")
+    return union_all([events, by_intent]).select("order_number")
 
 
 def named_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -68,8 +70,7 @@ def assign_events(events: DataFrame, orders: DataFrame) -> DataFrame:
         "email",
     )
     unnumbered = F.col("order_number").isNull()
-    reached_by_intent = keep_matching(stored_intents(orders), events.filter(unnumbered), "intent")
-    stored = named_orders(orders, union_all([events, reached_by_intent]))
+    stored = named_orders(orders, reachable_numbers(events, orders))
     origins = materialize(union_all([stored, created]))
     holders = _intent_holders(events, origins)
     by_number = origins.select(F.col("order_number").alias("target"), F.struct("*").alias("order"))
@@ -113,14 +114,21 @@ def order_states(assigned: DataFrame) -> DataFrame:
             "order.order_number",
             F.coalesce("order.user_id", "payer_id").alias("user_id"),
             "order.total_amount",
-            translate("last.kind", STATUS_AFTER).alias("status"),
-            translate("last.kind", PAYMENT_STATUS_AFTER).alias("payment_status"),
-            "last.intent",
-            F.col("last.seq").alias("last_seq"),
+            *after_last_event(),
         )
     )
 
 
+def after_last_event() -> list[Column]:
+    """An order's status, payment_status, intent and last_seq, given its `last` event."""
+    return [
+        translate("last.kind", STATUS_AFTER).alias("status"),
+        translate("last.kind", PAYMENT_STATUS_AFTER).alias("payment_status"),
+        F.col("last.intent"),
+        F.col("last.seq").alias("last_seq"),
+    ]
+
+
 def merge_states(orders: DataFrame, states: DataFrame, key: str) -> DataFrame:
     """Write `order_states` into rows of the orders table, matched on id or on order_number."""
     change = F.col("change")
@@ -148,15 +156,10 @@ def dead_letters(assigned: DataFrame) -> DataFrame:
     )
 
 
-def payment_notices(assigned: DataFrame) -> DataFrame:
-    """A confirmation for each applied checkout or success whose order has an email."""
-    due = assigned.filter(is_kind(CHECKOUT, SUCCESS) & (F.col("order.email") != ""))
-    return due.select(
-        "seq",
-        "order.order_number",
-        F.col("order.email").alias("recipient"),
-        to_euros("amount").alias("amount"),
-    )
+def payment_notices(events: DataFrame) -> DataFrame:
+    """A confirmation for each checkout or success that applied to an order with a `recipient`."""
+    due = events.filter(is_kind(CHECKOUT, SUCCESS) & (F.col("recipient") != ""))
+    return due.select("seq", "order_number", "recipient", to_euros("amount").alias("amount"))
 
 
 def _intent_holders(events: DataFrame, origins: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key keeps the last value instead of becoming unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A stream's state never expires, so it lives on disk, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 APPLICATION_SETTINGS = {

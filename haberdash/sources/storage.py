@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,6 +51,15 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._rename_draft(draft, name)
+
+    def create_folder(self, name: str, fill: Callable[[str], None]) -> None:
+        """Make a new folder, which `fill` writes under another name, appear all at once."""
+        draft = self._child(f".{unique_name()}.draft")
+        fill(draft.toString())
+        self._rename_draft(draft, name)
+
+    def _rename_draft(self, draft, name: str) -> None:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
@@ -92,13 +101,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/haberdash-{application}/{unique_name()}"
 
 
-def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, for_session: SparkSession | None = None, **parquet_options: str
+) -> DataFrame:
     """Compute `rows` once into a table that lasts as long as its scratch scope or the application.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
     table has a known size for join planning, and later scans read only the columns they need.
+    It is read in the session of `rows` unless another is named.
     """
-    spark = rows.sparkSession
+    spark = for_session or rows.sparkSession
     table = _ScratchTable(spark)
     rows.write.options(**parquet_options).parquet(table.uri)
     if (scope := _scoped_tables.get()) is None:

@@ -1,27 +1,34 @@
 """Streaming jobs over the shop's API requests."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.accounts.feedback import (
     FAVORITE_KEY,
+    check_favorites,
     current_favorites,
     judge_favorites,
+    step_through_favorite,
     stored_favorites,
 )
+from haberdash.functions.values import non_empty
 from haberdash.inventory.stock import match_counts, stock_after_counts
 from haberdash.inventory.variant_tables import explode_variants
-from haberdash.operators.joins import union_all
+from haberdash.operators.joins import drop_matching, union_all
 from haberdash.orders.access import with_order
 from haberdash.orders.notices import OUTBOX, notices
 from haberdash.orders.refunds import refund_outcome
-from haberdash.orders.status import TRACKING, status_notices, trace_statuses
-from haberdash.sources.storage import materialize
-from haberdash.streaming.feed import MicroBatch, Pace, StreamingJob
-from haberdash.streaming.scopes import Scope, in_scope
-from haberdash.streaming.upserts import Upsert, current_rows
+from haberdash.orders.status import (
+    chain_statuses,
+    status_notices,
+    status_outcome,
+    step_through_statuses,
+)
+from haberdash.payments.events import is_kind
+from haberdash.streaming.feed import Effects, MicroBatch, Pace, Step, StreamingJob
+from haberdash.streaming.memory import BuiltIn, StateMachine
+from haberdash.streaming.scopes import in_scope
+from haberdash.streaming.upserts import current_rows
 from haberdash.vocabulary import CATALOG_KEY, PRODUCT_KEY, VARIANT_KEY
 
 FEED = "shop_requests"
@@ -38,7 +45,11 @@ def stock_count_upsert(
 
     Returns the variants that were counted.
     """
-    job = StreamingJob("stock_count_upsert", FEED, _of_kinds("set_stock"), _update_stock)
+    steps = [
+        Step("requests", _new_requests("set_stock"), _match_counts),
+        Step("variants", BuiltIn(_count_or_refuse), _update_stock),
+    ]
+    job = StreamingJob("stock_count_upsert", FEED, steps)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "variant_stock").dropna(subset="last_seq").drop("size", "color")
 
@@ -51,8 +62,12 @@ def favorite_intake(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the table `favorites` current from additions and removals, and return their outcomes."""
-    kinds = _of_kinds("favorite", "unfavorite")
-    job = StreamingJob("favorite_intake", FEED, kinds, _update_favorites)
+    pairs = StateMachine(_undecided_pair, step_through_favorite, judge_favorites)
+    steps = [
+        Step("requests", _new_requests("favorite", "unfavorite"), _check_favorites),
+        Step("pairs", pairs, _update_favorites),
+    ]
+    job = StreamingJob("favorite_intake", FEED, steps)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "favorite_outcomes")
 
@@ -65,50 +80,98 @@ def order_notice_outbox(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Queue the customer notices that admins' status changes, shipments and refunds call for."""
-    job = StreamingJob("order_notice_outbox", FEED, _of_kinds("status", "refund"), _update_notices)
+    orders = StateMachine(_order_of_status, step_through_statuses, chain_statuses)
+    steps = [
+        Step("requests", _new_requests("status", "refund"), _accept_order_calls),
+        Step("orders", orders, _update_notices),
+    ]
+    job = StreamingJob("order_notice_outbox", FEED, steps)
     return current_rows(job.run(spark, data_dir, output_dir, progress_dir, pace), OUTBOX)
 
 
-def _of_kinds(*kinds: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda requests: requests.filter(F.col("kind").isin(*kinds)).drop("product", "criteria")
+def _new_requests(*kinds: str) -> BuiltIn:
+    return BuiltIn(lambda requests: requests.filter(is_kind(*kinds)).dropDuplicates(["seq"]))
+
+
+def _named_products(batch: MicroBatch) -> DataFrame:
+    scope = batch.scope(batch.rows, PRODUCT_KEY)
+    return in_scope(batch.shop.products, scope and scope.named(*CATALOG_KEY))
 
 
-def _seqs_around(batch: MicroBatch, scope: Scope | None) -> Scope | None:
-    """The requests in `scope`, plus the new ones that lie in none because their key is null."""
-    return batch.scope(union_all([batch.fresh, in_scope(batch.history, scope)]), ["seq"])
+def _match_counts(batch: MicroBatch) -> Effects:
+    return Effects(match_counts(batch.rows, _named_products(batch)))
 
 
-def _update_stock(batch: MicroBatch) -> dict[str, Upsert]:
-    scope = batch.scope(batch.fresh, PRODUCT_KEY)
-    seqs = _seqs_around(batch, scope)
-    products = in_scope(batch.shop.products, scope and scope.named(*CATALOG_KEY))
-    counts = materialize(match_counts(in_scope(batch.history, seqs), products))
-    stock = stock_after_counts(explode_variants(products), counts)
-    refused = counts.filter(F.col("outcome") != "counted").select(
+def _count_or_refuse(counts: DataFrame) -> DataFrame:
+    refusal = F.struct(
         "seq", *PRODUCT_KEY, "size", "color", "quantity", F.col("outcome").alias("reason")
     )
-    return {
-        "variant_stock": Upsert(stock, VARIANT_KEY, scope),
-        "stock_counts_refused": Upsert(refused, ["seq"], seqs),
+    refused = counts.filter(F.col("outcome") != "counted").select(refusal.alias("refusal"))
+    return union_all([stock_after_counts(counts), refused])
+
+
+def _update_stock(batch: MicroBatch) -> Effects:
+    stock = counted = batch.rows.filter(F.col("refusal").isNull()).drop("refusal")
+    if batch.is_first:
+        uncounted = drop_matching(explode_variants(batch.shop.products), counted, VARIANT_KEY)
+        as_stored = {"old_stock": F.col("stock"), "new_stock": F.col("stock"), "requests": F.lit(0)}
+        stock = union_all([counted, uncounted.withColumns(as_stored).drop("stock")])
+    refused = batch.rows.dropna(subset="refusal").select("refusal.*")
+    tables = {
+        "variant_stock": batch.replace(stock, counted.select(VARIANT_KEY)),
+        "stock_counts_refused": batch.replace(refused, refused.select("seq").limit(0)),
     }
+    return Effects(tables=tables)
+
+
+def _check_favorites(batch: MicroBatch) -> Effects:
+    stored = in_scope(stored_favorites(batch.shop.feedback), batch.scope(batch.rows, ["user_id"]))
+    checked = check_favorites(batch.rows, batch.shop.users, _named_products(batch), stored)
+    return Effects(checked.withColumn("weight", F.lit(1)))
+
 
+def _undecided_pair() -> Column:
+    return F.when(F.col("outcome").isNull(), F.concat_ws(":", *FAVORITE_KEY))
 
-def _update_favorites(batch: MicroBatch) -> dict[str, Upsert]:
-    shop, scope = batch.shop, batch.scope(batch.fresh, FAVORITE_KEY)
-    seqs = _seqs_around(batch, scope)
-    stored = in_scope(stored_favorites(shop.feedback), scope)
-    judged = judge_favorites(in_scope(batch.history, seqs), shop.users, shop.products, stored)
-    return {
-        "favorites": Upsert(current_favorites(stored, judged), FAVORITE_KEY, scope),
-        "favorite_outcomes": Upsert(judged.select("seq", "outcome"), ["seq"], seqs),
+
+def _update_favorites(batch: MicroBatch) -> Effects:
+    stored = stored_favorites(batch.shop.feedback).filter(F.lit(batch.is_first))
+    changed = batch.added.filter("is_last_change").select(
+        "seq", "received_at", *FAVORITE_KEY, "outcome"
+    )
+    held = current_favorites(stored, changed)
+    tables = {
+        "favorites": batch.replace(held, changed.select(FAVORITE_KEY)),
+        "favorite_outcomes": batch.upsert(lambda rows: rows.select("seq", "outcome"), ["seq"]),
     }
+    return Effects(tables=tables)
+
+
+def _accept_order_calls(batch: MicroBatch) -> Effects:
+    scope = batch.scope(batch.rows, ["order_id"])
+    orders = in_scope(batch.shop.orders, scope and scope.named("id"))
+    outcome = F.when(is_kind("status"), status_outcome()).otherwise(refund_outcome())
+    calls = with_order(batch.rows, orders, batch.shop.users)
+    accepted = calls.filter(outcome.isin("applied", "refunded")).select(
+        "seq",
+        "kind",
+        "order_id",
+        "order.email",
+        "args.status",
+        F.col("order.status").alias("previous_status"),
+        non_empty("args.tracking_number").alias("given_number"),
+        F.lit(1).alias("weight"),
+    )
+    return Effects(accepted)
+
+
+def _order_of_status() -> Column:
+    return F.when(is_kind("status"), F.col("order_id"))
+
 
+def _update_notices(batch: MicroBatch) -> Effects:
+    def due(calls: DataFrame) -> DataFrame:
+        refunds = notices(calls.filter(is_kind("refund")), "refunded", recipient="email")
+        return status_notices(calls.filter(is_kind("status"))).unionByName(refunds)
 
-def _update_notices(batch: MicroBatch) -> dict[str, Upsert]:
-    shop, scope = batch.shop, batch.scope(batch.fresh, ["order_id"])
-    orders = in_scope(shop.orders, scope and scope.named("id"))
-    requests = with_order(in_scope(batch.history, scope), orders, shop.users, *TRACKING)
-    transitions = trace_statuses(requests.filter(F.col("kind") == "status"))
-    refunds = requests.filter((F.col("kind") == "refund") & (refund_outcome() == "refunded"))
-    due = union_all([status_notices(transitions), notices(refunds, "refunded")])
-    return {OUTBOX: Upsert(due, ["seq", "notice"], scope)}
+    return Effects(tables={OUTBOX: batch.upsert(due, ["seq", "notice"])})

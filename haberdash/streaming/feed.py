@@ -2,32 +2,39 @@
 
 Results are defined by `seq`, but a row may land arbitrarily later than rows with a higher seq. No
 watermark can close such a feed, and a late row can overturn results that were already written.
-Each micro-batch is therefore added to a history table first. The job then recomputes, from that
-history, only the keys that the batch touches, and upserts the difference.
 
-Both steps record the batch id in the version that they publish. After a crash Spark offers the
-batch again, and whichever step had completed is skipped.
+A job is therefore a chain of steps. Each is a streaming query that keeps, in Spark's state store,
+what it has seen under its own key: the seq, an event id, an order. It passes on *changes*, rows with
+a `weight` of 1 that now hold and rows with a weight of -1 that no longer do. So a micro-batch costs
+what it touches, however long the stream has run.
+
+Handing on changes and publishing tables both record the batch id. After a crash Spark offers the
+batch again, and whatever had completed is skipped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from haberdash.operators.joins import drop_matching, union_all
+from haberdash.operators.changes import conform
+from haberdash.operators.joins import union_all
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import scratch_folder, scratch_scope
-from haberdash.streaming.scopes import Scope, in_scope, with_bloom_filters
-from haberdash.streaming.upserts import Upsert, publish_upserts, start_append
-
-HISTORY = "feed_history"
+from haberdash.sources.storage import materialize, scratch_folder, scratch_scope
+from haberdash.streaming.inbox import Inbox
+from haberdash.streaming.memory import Memory
+from haberdash.streaming.scopes import Scope
+from haberdash.streaming.upserts import Upsert, difference, publish_upserts
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream reads. Without `poll_seconds` it stops once it has caught up."""
+    """How a stream reads its feed. Without `poll_seconds` it stops once it has caught up."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
@@ -35,27 +42,61 @@ class Pace:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The stored tables, the job's own output so far, the new rows, and all rows including them."""
+    """The stored tables, the job's own output so far, and the `rows` that a step's memory gave."""
 
     shop: Shop
     state: Shop
-    fresh: DataFrame
-    history: DataFrame
+    rows: DataFrame
     is_first: bool
 
-    def scope(self, touched: DataFrame, key: Sequence[str]) -> Scope | None:
-        """The distinct keys to recompute. The first batch computes everything, so it has none."""
-        return None if self.is_first else Scope.of(touched, key)
+    @property
+    def added(self) -> DataFrame:
+        return self.rows.filter(F.col("weight") > 0).drop("weight")
+
+    @property
+    def withdrawn(self) -> DataFrame:
+        return self.rows.filter(F.col("weight") < 0).drop("weight")
+
+    def scope(self, rows: DataFrame, key: Sequence[str]) -> Scope | None:
+        """The keys to look up in a stored table. A first batch is taken to need all of it."""
+        return None if self.is_first else Scope.of(rows, key)
+
+    def upsert(self, view: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> Upsert:
+        """The change to a table that `view` derives, row by row, from this step's rows."""
+        if self.is_first:
+            return Upsert(view(self.added), key)
+        return difference(view(self.withdrawn), view(self.added), key)
+
+    def replace(self, rows: DataFrame, keys: DataFrame) -> Upsert:
+        """`rows` in place of those with one of the `keys`; in a first batch, as the whole table."""
+        return Upsert(rows, keys.columns, None if self.is_first else keys)
+
+
+@dataclass(frozen=True)
+class Effects:
+    """What a step makes of a micro-batch: rows for the next step, and what it publishes."""
+
+    onward: DataFrame | None = None
+    tables: Mapping[str, Upsert] = field(default_factory=dict)
+    marks: Mapping[str, object] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Step:
+    """One streaming query. No two steps of a job publish the same table."""
+
+    name: str
+    memory: Memory
+    handle: Callable[[MicroBatch], Effects]
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A job over the table `feed`: `prepare` shapes rows for the history, `update` handles them."""
+    """Steps of which the first reads the table `feed`, and each other one its predecessor."""
 
     name: str
     feed: str
-    prepare: Callable[[DataFrame], DataFrame]
-    update: Callable[[MicroBatch], Mapping[str, Upsert]]
+    steps: Sequence[Step]
 
     def run(
         self,
@@ -68,73 +109,85 @@ class StreamingJob:
         """Follow the feed in `data_dir` and return the tables in `output_dir` afterwards.
 
         The output folder belongs to this job alone. Running it again there resumes where it left
-        off, using Spark's progress files in `progress_dir`, by default inside the output folder.
+        off, from the state in `progress_dir`, by default inside the output folder. With a new
+        progress folder the state is built again, and only rows that differ are published.
         """
-        shop = Shop.open(spark, data_dir)
         state = Shop.open(spark, output_dir or scratch_folder(spark))
         if state.version and state.marks.get("stream") != self.name:
             owner = state.marks.get("stream", "another job")
             raise ValueError(f"{state.root} is the output of {owner}")
-
-        def handle(rows: DataFrame, batch_id: int) -> None:
-            nonlocal state
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            state = self._handle(shop, state, rows, f"{query_id}/{batch_id}")
-
-        stream = _read_feed(shop, self.feed, pace)
-        writer = stream.writeStream.foreachBatch(handle).option(
-            "checkpointLocation", progress_dir or f"{state.root}/_progress"
-        )
+        chain = _Chain(self, Shop.open(spark, data_dir), state, progress_dir, pace)
+        chain.catch_up()
         if pace.poll_seconds:
-            writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        writer.start().awaitTermination()
-
-        if "applied" not in state.marks:
-            no_rows = spark.createDataFrame([], TABLES[self.feed])
-            state = self._handle(shop, state, no_rows, "empty feed")
-        return state
-
-    def _handle(self, shop: Shop, state: Shop, rows: DataFrame, batch: str) -> Shop:
-        if state.marks.get("applied") == batch:
-            return state
-        if state.marks.get("logged") != batch:
-            with scratch_scope():
-                state = self._log(state, rows, batch)
-        history = state.table(HISTORY)
-        fresh = history.filter(F.col("logged_in") > state.marks.get("applied_through", 0))
-        given = MicroBatch(shop, state, fresh, history, "applied" not in state.marks)
-        marks = {"applied": batch, "applied_through": state.version}
+            chain.keep_up()
+        return chain.state
+
+
+class _Chain:
+    """The queries of one run of a job."""
+
+    def __init__(
+        self, job: StreamingJob, shop: Shop, state: Shop, progress_dir: str | None, pace: Pace
+    ):
+        self.job, self.shop, self.state, self.pace = job, shop, state, pace
+        progress_dir = progress_dir or f"{state.root}/_progress"
+        self._folders = [f"{progress_dir}/{step.name}" for step in job.steps]
+        self._inboxes = [Inbox(shop.spark, f"{folder}/inbox") for folder in self._folders]
+        self._publishing = Lock()
+
+    def catch_up(self) -> None:
+        """Run one step after the other on all that has arrived, which may be nothing."""
+        self._start(0, availableNow=True).awaitTermination()
+        if self._inboxes[1].is_empty():
+            no_rows = conform(self.shop.spark.range(0), TABLES[self.job.feed])
+            self._handle(0, self.job.steps[0].memory.advance(no_rows), -1)
+        for number in range(1, len(self.job.steps)):
+            self._start(number, availableNow=True).awaitTermination()
+
+    def keep_up(self) -> None:
+        """Run all steps side by side, with their state loaded, until one stops or fails."""
+        every = f"{self.pace.poll_seconds} seconds"
+        queries = [self._start(at, processingTime=every) for at in range(len(self.job.steps))]
+        try:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _start(self, number: int, **trigger: object) -> StreamingQuery:
+        arriving = self._inboxes[number].stream() if number else self._read_feed()
+        return (
+            self.job.steps[number]
+            .memory.advance(arriving)
+            .writeStream.outputMode("update")
+            .foreachBatch(partial(self._handle, number))
+            .option("checkpointLocation", self._folders[number])
+            .trigger(**trigger)
+            .start()
+        )
+
+    def _read_feed(self) -> DataFrame:
+        reader = self.shop.spark.readStream.schema(TABLES[self.job.feed])
+        reader = reader.option("recursiveFileLookup", True)
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        # As a pattern in braces, a path matches a single file as well as a folder of them.
+        locations = (path.rsplit("/", 1) for path in self.shop.paths(self.job.feed))
+        return union_all(reader.parquet(f"{parent}/{{{name}}}") for parent, name in locations)
+
+    def _handle(self, number: int, emitted: DataFrame, batch_id: int) -> None:
+        spark, step = self.shop.spark, self.job.steps[number]
+        batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         with scratch_scope():
-            return publish_upserts(state, self.update(given), marks)
-
-    def _log(self, state: Shop, rows: DataFrame, batch: str) -> Shop:
-        """Add the rows whose seq is new to the history."""
-        unseen = rows.dropDuplicates(["seq"])
-        if HISTORY in state:
-            # The bounds let the scan skip older files even if the batch is a large one.
-            bounds = rows.agg(F.min("seq"), F.max("seq")).first()
-            nearby = state.table(HISTORY).filter(F.col("seq").between(*map(F.lit, bounds)))
-            unseen = drop_matching(unseen, in_scope(nearby, Scope.of(rows, ["seq"])), "seq")
-        entries = self.prepare(_spread(unseen)).withColumn("logged_in", F.lit(state.version + 1))
-        marks = {"stream": self.name, "logged": batch}
-        state, merged = start_append(state, HISTORY)
-        appended = with_bloom_filters(union_all([entries, *merged]))
-        return state.publish(state.root, append={HISTORY: appended}, marks=marks)
-
-
-def _read_feed(shop: Shop, feed: str, pace: Pace) -> DataFrame:
-    reader = shop.spark.readStream.schema(TABLES[feed]).option("recursiveFileLookup", True)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # As a pattern in braces, a path matches a single file as well as a folder that files land in.
-    locations = (path.rsplit("/", 1) for path in shop.paths(feed))
-    return union_all(reader.parquet(f"{parent}/{{{name}}}") for parent, name in locations)
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores. JSON packs so well that sizing by bytes would use too few."""
-    spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(most, 2 * spark.sparkContext.defaultParallelism), F.xxhash64("seq"))
+            # Storing the rows advances the state exactly once, however often they are then read.
+            stored = materialize(emitted, for_session=spark)
+            rows = step.memory.results(stored, self._inboxes[number])
+            effects = step.handle(MicroBatch(self.shop, self.state, rows, batch_id <= 0))
+            if effects.onward is not None:
+                admitted = self.job.steps[number + 1].memory.admit(effects.onward)
+                self._inboxes[number + 1].deliver(batch_id, admitted)
+            with self._publishing:
+                if (effects.tables or effects.marks) and self.state.marks.get(step.name) != batch:
+                    marks = {**effects.marks, "stream": self.job.name, step.name: batch}
+                    self.state = publish_upserts(self.state, effects.tables, marks)

@@ -22,7 +22,7 @@ from haberdash.sources.storage import materialize
 # The most keys that are collected and pushed into scans.
 PUSHED_KEYS = 1_000
 
-LOOKUP_COLUMNS = ("seq", "event_id", "order_number", "intent", "order_id", "user_id", "product_id")
+LOOKUP_COLUMNS = ("key", "event_id", "order_number", "order_id", "user_id", "product_id")
 
 # Filters are sized to their row group, and are selective enough to be asked for `PUSHED_KEYS` keys.
 _PER_FILE = {

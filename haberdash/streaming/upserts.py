@@ -1,9 +1,10 @@
 """Tables that a stream keeps current by writing only what changed.
 
 Rows are never rewritten in place. A micro-batch appends the rows that are new or different, under
-its own `revision`, and notes those they supersede in the companion table `<name>_withdrawn`. So a
-consumer that remembers the last revision it read, such as an outbox's mailer, sees each row once.
-Withdrawals are never forgotten, and `withdrawn_in` is the revision that made them.
+its own `revision`, and notes the keys whose earlier rows no longer hold in the companion table
+`<name>_withdrawn`. It reads neither table to do so. A consumer that remembers the last revision it
+read, such as an outbox's mailer, sees each row once. Withdrawals are never forgotten, and
+`withdrawn_in` is the revision that made them.
 """
 
 import dataclasses
@@ -13,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haberdash.operators.joins import union_all
+from haberdash.functions.values import is_true
+from haberdash.operators.joins import keep_matching, lookup, union_all
 from haberdash.sources.shop import Output, Shop
 from haberdash.sources.storage import materialize
-from haberdash.streaming.scopes import Scope, in_scope, with_bloom_filters
+from haberdash.streaming.memory import net_changes
+from haberdash.streaming.scopes import with_bloom_filters
 
 # This many folders that each hold equally many appends are merged into one.
 COMPACT_AFTER = 16
@@ -24,20 +27,29 @@ COMPACT_AFTER = 16
 
 @dataclass(frozen=True)
 class Upsert:
-    """The new content of the part of a table that matches `scope`; of all of it without one.
+    """Rows to add to a table, after taking out those whose `key` is among the `withdrawn`.
 
-    `key` identifies a row and is never null. `layout` chooses the file format.
+    Without withdrawals, `rows` are the whole table. A key is never null, and may be shared by rows
+    that change together. `layout` chooses the file format.
     """
 
     rows: DataFrame
     key: Sequence[str]
-    scope: Scope | None
+    withdrawn: DataFrame | None = None
     layout: Callable[[DataFrame], Output] = with_bloom_filters
 
 
+def difference(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Upsert:
+    """The upsert that turns `old` into `new` and leaves keys with the same rows in both alone."""
+    signed = [old.withColumn("weight", F.lit(-1)), new.withColumn("weight", F.lit(1))]
+    changed = materialize(net_changes(union_all(signed)).select(*key))
+    added = keep_matching(new, changed, key).select(new.columns)
+    return Upsert(added, key, keep_matching(old.select(*key), changed, key))
+
+
 def current_rows(state: Shop, name: str) -> DataFrame:
     """The present content of a table that a streaming job maintains."""
-    return _not_withdrawn(state, name, state.table(name)).drop("revision")
+    return _without(state.table(name), _withdrawals(state, name)).drop("revision")
 
 
 def start_append(state: Shop, name: str) -> tuple[Shop, list[DataFrame]]:
@@ -65,44 +77,36 @@ def publish_upserts(
     before, append = state, {}
     revision = F.lit(state.version + 1)
     for name, upsert in upserts.items():
+        if name not in before and upsert.withdrawn is not None:
+            raise LookupError(f"{state.root} has lost its table {name}; take a new progress folder")
+        change, withdrawals = upsert, []
+        if name in before:
+            if upsert.withdrawn is None:
+                change = difference(current_rows(before, name), upsert.rows, upsert.key)
+            withdrawals = [change.withdrawn.withColumn("withdrawn_in", revision)]
+            state, logged = start_append(state, f"{name}_withdrawn")
+            append[f"{name}_withdrawn"] = with_bloom_filters(union_all(withdrawals + logged))
+
         state, merged = start_append(state, name)
-        if name not in before:
-            append[name] = upsert.layout(upsert.rows.withColumn("revision", revision))
-            continue
-        added, superseded = _changes(_not_withdrawn(before, name, before.table(name)), upsert)
-        kept = (
-            _not_withdrawn(before, name, rows).join(superseded, superseded.columns, "left_anti")
-            for rows in merged
-        )
-        append[name] = upsert.layout(union_all([added.withColumn("revision", revision), *kept]))
-        if not state.paths(name):
+        kept = (_without(rows, withdrawals + _withdrawals(before, name)) for rows in merged)
+        append[name] = upsert.layout(union_all([change.rows.withColumn("revision", revision), *kept]))
+        if merged and not state.paths(name):
             marks = {**marks, f"{name}_compacted_in": state.version + 1}
-
-        log, withdrawn = f"{name}_withdrawn", superseded.withColumn("withdrawn_in", revision)
-        state, logged = start_append(state, log)
-        append[log] = with_bloom_filters(union_all([withdrawn, *logged]))
     return state.publish(state.root, append=append, marks=marks)
 
 
-def _not_withdrawn(state: Shop, name: str, rows: DataFrame) -> DataFrame:
+def _withdrawals(state: Shop, name: str) -> list[DataFrame]:
+    """The withdrawals, if there are any, whose rows may still be stored."""
     if f"{name}_withdrawn" not in state:
-        return rows
-    maybe_stored = F.col("withdrawn_in") > state.marks.get(f"{name}_compacted_in", 0)
-    withdrawn = state.table(f"{name}_withdrawn").filter(maybe_stored).drop("withdrawn_in")
-    return rows.join(withdrawn, withdrawn.columns, "left_anti").select(rows.columns)
-
+        return []
+    is_recent = F.col("withdrawn_in") > state.marks.get(f"{name}_compacted_in", 0)
+    return [state.table(f"{name}_withdrawn").filter(is_recent)]
 
-def _changes(live: DataFrame, upsert: Upsert) -> tuple[DataFrame, DataFrame]:
-    """The rows that are new or different, and the key and revision of those that they supersede.
 
-    The latter carry the scope's columns too, so that a scope also narrows the scan of withdrawals.
-    """
-    key, content = list(upsert.key), F.struct(*upsert.rows.columns)
-    old = in_scope(live, upsert.scope).select(*key, content.alias("old"), "revision")
-    both = old.join(upsert.rows.select(*key, content.alias("new")), key, "full")
-    differing = materialize(both.filter(~F.col("old").eqNullSafe(F.col("new"))))
-    named_by = dict.fromkeys(key + (upsert.scope.keys.columns if upsert.scope else []))
-    return (
-        differing.dropna(subset="new").select("new.*"),
-        differing.dropna(subset="old").select(*(f"old.{name}" for name in named_by), "revision"),
-    )
+def _without(rows: DataFrame, withdrawals: Sequence[DataFrame]) -> DataFrame:
+    if not withdrawals:
+        return rows
+    key = withdrawals[0].drop("withdrawn_in").columns
+    latest = union_all(withdrawals).groupBy(key).agg(F.max("withdrawn_in").alias("withdrawn_in"))
+    is_withdrawn = is_true(F.col("withdrawn_in") > F.col("revision"))
+    return lookup(rows, latest, key).filter(~is_withdrawn).select(rows.columns)

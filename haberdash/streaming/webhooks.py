@@ -1,42 +1,52 @@
-"""Streaming jobs over the payment provider's webhook deliveries."""
+"""Streaming jobs over the payment provider's webhook deliveries.
 
-from collections.abc import Callable
+All begin alike: repeated rows are dropped by seq, and events are told from replays by event id.
+Each then takes as many turns of the payment ledger as it needs.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.functions.products import line_key_columns, line_product_id
-from haberdash.functions.values import utc_hour
-from haberdash.operators.changes import conform, with_new_ids
-from haberdash.operators.joins import drop_matching, union_all
+from haberdash.operators.changes import conform
+from haberdash.operators.joins import drop_matching, keep_matching, union_all
+from haberdash.operators.running import number_rows
+from haberdash.payments import ledger
 from haberdash.payments.checkouts import ORDER_FIELDS, items_from_events, orders_from_events
-from haberdash.payments.events import (
-    CHECKOUT,
-    hourly_totals,
-    is_kind,
-    order_events,
-    parse_deliveries,
-    route_deliveries,
-)
+from haberdash.payments.events import CHECKOUT, KINDS, hourly_totals, is_kind, parse_deliveries
 from haberdash.payments.state import (
     STATE_FIELDS,
-    assign_events,
-    creates_its_order,
-    creating_events,
+    after_last_event,
     dead_letters,
     merge_states,
-    order_states,
+    named_orders,
     payment_notices,
-    stored_intents,
+    reachable_numbers,
 )
 from haberdash.sources.storage import materialize
 from haberdash.sources.text_files import as_json_lines
-from haberdash.streaming.feed import MicroBatch, Pace, StreamingJob
-from haberdash.streaming.scopes import Scope, in_scope
+from haberdash.streaming.feed import Effects, MicroBatch, Pace, Step, StreamingJob
+from haberdash.streaming.memory import BuiltIn, StateMachine
+from haberdash.streaming.replays import LowestSeqs
+from haberdash.streaming.scopes import in_scope
 from haberdash.streaming.upserts import Upsert, current_rows
 
 FEED = "payment_events"
 
+LOG_FIELDS = ("event_type", "event_time", "body")
+LETTER_FIELDS = ("object_id", "error", "metadata")
+
+_ORDER_NUMBER = partial(F.col, "order_number")
+ORDERS = StateMachine(_ORDER_NUMBER, ledger.step_through_order, ledger.judge_orders)
+INTENTS = StateMachine(ledger.contested_intent, ledger.step_through_intent, ledger.match_intents)
+PAYMENTS = StateMachine(_ORDER_NUMBER, ledger.step_through_payments, ledger.settle_orders)
+
+Handler = Callable[[MicroBatch], Effects]
+
 
 def payment_event_ingest(
     spark: SparkSession,
@@ -46,7 +56,8 @@ def payment_event_ingest(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Log each webhook event once, quarantine broken bodies, and give every delivery a route."""
-    job = StreamingJob("payment_event_ingest", FEED, parse_deliveries, _log_deliveries)
+    steps = _up_to_events(LOG_FIELDS, lambda batch: Effects(tables=_logs(batch)))
+    job = StreamingJob("payment_event_ingest", FEED, steps)
     return current_rows(job.run(spark, data_dir, output_dir, progress_dir, pace), "delivery_routes")
 
 
@@ -58,7 +69,11 @@ def live_payment_totals(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep hourly counts of checkouts, payments and failures, and captured revenue, current."""
-    job = StreamingJob("live_payment_totals", FEED, _parse_with_hour, _update_hours)
+    steps = [
+        *_up_to_events(["event_time"], lambda batch: Effects(_event_changes(batch))),
+        Step("hours", BuiltIn(lambda rows: hourly_totals(rows, F.col("weight"))), _update_hours),
+    ]
+    job = StreamingJob("live_payment_totals", FEED, steps)
     return current_rows(job.run(spark, data_dir, output_dir, progress_dir, pace), "hourly_totals")
 
 
@@ -70,7 +85,7 @@ def checkout_orders(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Create a pending order, with customer, shipping and payment details, from each checkout."""
-    job = StreamingJob("checkout_orders", FEED, _parser(*ORDER_FIELDS), _update_checkout_orders)
+    job = StreamingJob("checkout_orders", FEED, _up_to_orders(ORDER_FIELDS, _update_checkout_orders))
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     shipping = "email first_name last_name address city postal_code has_address delivery_type"
     return current_rows(state, "checkout_orders").select(
@@ -91,7 +106,7 @@ def checkout_items(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Turn the item list of each order-creating checkout into priced lines. Stock is untouched."""
-    job = StreamingJob("checkout_items", FEED, _parser("items"), _update_checkout_items)
+    job = StreamingJob("checkout_items", FEED, _up_to_orders(["items"], _update_checkout_items))
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "checkout_lines").select(
         "order_number",
@@ -113,8 +128,8 @@ def payment_dead_letters(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every payment event that applies to no order, with the reason, as JSON lines."""
-    parser = _parser(*STATE_FIELDS, "object_id", "error", "metadata")
-    job = StreamingJob("payment_dead_letters", FEED, parser, _update_dead_letters)
+    steps = _up_to_intents(LETTER_FIELDS, lambda batch: Effects(tables=_dead_letters(batch)))
+    job = StreamingJob("payment_dead_letters", FEED, steps)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "dead_letters").select(
         "seq", "event_id", "reason", "object_id", "order_number", "amount"
@@ -129,7 +144,7 @@ def payment_notice_outbox(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Queue one confirmation for each order-creating checkout and each applied payment."""
-    job = StreamingJob("payment_notice_outbox", FEED, _parser(*STATE_FIELDS), _update_notices)
+    job = StreamingJob("payment_notice_outbox", FEED, _up_to_intents([], _update_notices))
     return current_rows(job.run(spark, data_dir, output_dir, progress_dir, pace), "payment_notices")
 
 
@@ -144,7 +159,11 @@ def payment_webhook_processing(
 
     The table `orders` holds all stored and created orders. Returns those that an event changed.
     """
-    job = StreamingJob("payment_webhook_processing", FEED, parse_deliveries, _process_payments)
+    steps = [
+        *_up_to_intents([*LOG_FIELDS, *LETTER_FIELDS, *ORDER_FIELDS], _reserve_order_ids),
+        Step("payments", PAYMENTS, _update_orders),
+    ]
+    job = StreamingJob("payment_webhook_processing", FEED, steps)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return (
         current_rows(state, "orders")
@@ -161,143 +180,120 @@ def payment_webhook_processing(
     )
 
 
-def _parser(*fields: str) -> Callable[[DataFrame], DataFrame]:
-    """Parse and keep only what ties a delivery to an order, and the job's own `fields`."""
+def _up_to_events(fields: Sequence[str], handle: Handler) -> list[Step]:
+    """Parse each delivery once, keep what ties it to an order and the `fields`, and route it."""
     always = ["seq", "received_at", "event_id", "kind", "order_number", "amount"]
-    return lambda raw: parse_deliveries(raw).select(*always, *fields)
 
+    def parse_new(raw: DataFrame) -> DataFrame:
+        parsed = parse_deliveries(raw.dropDuplicates(["seq"]))
+        return parsed.select(*dict.fromkeys([*always, *fields]))
 
-def _parse_with_hour(raw: DataFrame) -> DataFrame:
-    hour = utc_hour("event_time").alias("hour_start")
-    return parse_deliveries(raw).select("seq", "event_id", "kind", "event_time", "amount", hour)
+    intake = Step("deliveries", BuiltIn(parse_new), lambda batch: Effects(batch.rows))
+    return [intake, Step("events", LowestSeqs(), handle)]
 
 
-def _with_same_events(batch: MicroBatch, deliveries: DataFrame) -> DataFrame:
-    return in_scope(batch.history, batch.scope(deliveries, ["event_id"]))
+def _up_to_orders(fields: Sequence[str], handle: Handler) -> list[Step]:
+    return [*_up_to_events([*STATE_FIELDS, *fields], _open_ledger), Step("orders", ORDERS, handle)]
 
 
-def _touched(batch: MicroBatch) -> DataFrame:
-    """All deliveries of the batch's event ids. A late one can turn an event into a replay."""
-    return _with_same_events(batch, batch.fresh)
+def _up_to_intents(fields: Sequence[str], handle: Handler) -> list[Step]:
+    judged = _up_to_orders(fields, lambda batch: Effects(ledger.with_holds(batch.rows)))
+    return [*judged, Step("intents", INTENTS, handle)]
 
 
-def _events_in(batch: MicroBatch, scope: Scope | None) -> DataFrame:
-    """The events in `scope`. Deliveries outside it still decide which of those inside count."""
-    deliveries = _with_same_events(batch, in_scope(batch.history, scope))
-    return materialize(in_scope(order_events(deliveries.drop("body")), scope))
+def _event_changes(batch: MicroBatch) -> DataFrame:
+    """The order events that are new, and those that a late delivery has turned into replays."""
+    counts = (F.col("route") != "replay") | (F.col("weight") < 0)
+    return batch.rows.filter(is_kind(*KINDS.values()) & counts).drop("route")
 
 
-def _log_deliveries(batch: MicroBatch) -> dict[str, Upsert]:
-    scope = batch.scope(union_all([batch.fresh, _touched(batch)]), ["seq"])
-    routed = route_deliveries(in_scope(batch.history, scope))
+def _logs(batch: MicroBatch) -> dict[str, Upsert]:
     described = ["seq", "event_id", "event_type", "event_time"]
-    route = F.col("route")
+    events = batch.rows.filter(~F.col("route").isin("invalid", "replay"))
     tables = {
-        "delivery_routes": routed.select(*described, "route"),
-        "event_log": routed.filter(~route.isin("invalid", "replay")).select(
-            *described, F.col("body").alias("payload")
-        ),
-        "quarantine": routed.filter(is_kind("invalid")).select("seq", "received_at", "body"),
+        "delivery_routes": batch.rows.select(*described, "route"),
+        "event_log": events.select(*described, F.col("body").alias("payload")),
+        "quarantine": batch.rows.filter(is_kind("invalid")).select("seq", "received_at", "body"),
     }
-    return {name: Upsert(rows, ["seq"], scope) for name, rows in tables.items()}
+    overturned = batch.withdrawn.select("seq")
+    return {name: batch.replace(rows, overturned) for name, rows in tables.items()}
 
 
-def _update_hours(batch: MicroBatch) -> dict[str, Upsert]:
-    scope = batch.scope(_touched(batch), ["hour_start"])
-    return {"hourly_totals": Upsert(hourly_totals(_events_in(batch, scope)), ["hour_start"], scope)}
+def _update_hours(batch: MicroBatch) -> Effects:
+    busy = batch.rows.filter(F.greatest("checkouts", "successes", "failures") > 0)
+    return Effects(tables={"hourly_totals": batch.replace(busy, batch.rows.select("hour_start"))})
 
 
-def _creating_checkouts(batch: MicroBatch) -> tuple[DataFrame, Scope | None]:
-    scope = batch.scope(_touched(batch), ["order_number"])
-    creating = creating_events(_events_in(batch, scope), batch.shop.orders)
-    return creating.filter(is_kind(CHECKOUT)), scope
+def _open_ledger(batch: MicroBatch) -> Effects:
+    """Send the events on with the stored orders that they name, by number or else by intent.
 
+    A job that has kept the bodies also logs them.
+    """
+    events, orders = _event_changes(batch).drop(*LOG_FIELDS), batch.shop.orders
+    named = reachable_numbers(events, orders)
+    stored = named_orders(in_scope(orders, batch.scope(named, ["order_number"])), named)
+    entries = ledger.open_ledger(events, stored.withColumn("weight", F.lit(1)), batch.shop.version)
+    return Effects(entries, _logs(batch) if "body" in batch.rows.columns else {})
 
-def _update_checkout_orders(batch: MicroBatch) -> dict[str, Upsert]:
-    checkouts, scope = _creating_checkouts(batch)
-    return {"checkout_orders": Upsert(orders_from_events(checkouts), ["order_number"], scope)}
 
+def _creating_checkouts(entries: DataFrame) -> DataFrame:
+    return entries.filter(is_kind(CHECKOUT) & F.col("is_origin")).drop("until")
 
-def _update_checkout_items(batch: MicroBatch) -> dict[str, Upsert]:
-    checkouts, scope = _creating_checkouts(batch)
-    items = materialize(items_from_events(checkouts, batch.shop.products))
-    key = ["order_number", "pos"]
+
+def _update_checkout_orders(batch: MicroBatch) -> Effects:
+    checkouts = batch.upsert(_creating_checkouts, ["order_number"])
+    orders = replace(checkouts, rows=orders_from_events(checkouts.rows))
+    return Effects(tables={"checkout_orders": orders})
+
+
+def _update_checkout_items(batch: MicroBatch) -> Effects:
+    checkouts = batch.upsert(_creating_checkouts, ["order_number"])
+    items = materialize(items_from_events(checkouts.rows, batch.shop.products))
     lines = (
         items.filter(F.col("problem").isNull())
         .withColumns({**line_key_columns(), "variant_info": F.struct("size", "color")})
         .drop("problem", "size", "color")
     )
+    skipped = items.dropna(subset="problem").select("order_number", "pos", "seq", "problem")
     # An unreadable list is reported once, under the position -1.
-    skipped = items.dropna(subset="problem").select(*key, "seq", "problem").fillna(-1, "pos")
-    return {
-        "checkout_lines": Upsert(lines, key, scope),
-        "skipped_items": Upsert(skipped, key, scope),
-    }
-
-
-def _payment_scopes(batch: MicroBatch) -> tuple[Scope | None, Scope | None]:
-    """The order numbers whose state the batch can change, and the seqs that decide their state.
-
-    A change to one order can hand a success without number to any order that shares an intent
-    with it. Recomputing those orders in turn needs every order that shares an intent with them.
-    """
-    if batch.is_first:
-        return None, None
-    history, touched = batch.history, materialize(_touched(batch).drop("body"))
-    links = history.select("order_number", "intent").unionByName(stored_intents(batch.shop.orders))
-
-    def widen(known: DataFrame, by: Scope) -> Scope:
-        return Scope.of(union_all([known, in_scope(links, by)]), known.columns)
-
-    numbers = Scope.of(touched, ["order_number"])
-    intents = widen(touched.select("intent"), numbers)
-    changed = widen(numbers.keys, intents)
-    intents = widen(intents.keys, changed)
-    deciding = [
-        touched,
-        in_scope(history, widen(changed.keys, intents)),
-        in_scope(history.filter(F.col("order_number").isNull()), intents),
-    ]
-    return changed, Scope.of(union_all(deciding), ["seq"])
-
-
-def _dead_letter_upsert(assigned: DataFrame, seqs: Scope | None) -> dict[str, Upsert]:
-    return {"dead_letters": Upsert(dead_letters(assigned), ["seq"], seqs, as_json_lines)}
-
-
-def _update_dead_letters(batch: MicroBatch) -> dict[str, Upsert]:
-    _, seqs = _payment_scopes(batch)
-    return _dead_letter_upsert(assign_events(_events_in(batch, seqs), batch.shop.orders), seqs)
-
-
-def _update_notices(batch: MicroBatch) -> dict[str, Upsert]:
-    _, seqs = _payment_scopes(batch)
-    assigned = assign_events(_events_in(batch, seqs), batch.shop.orders)
-    return {"payment_notices": Upsert(payment_notices(assigned), ["seq"], seqs)}
-
-
-def _process_payments(batch: MicroBatch) -> dict[str, Upsert]:
-    numbers, seqs = _payment_scopes(batch)
-    assigned = materialize(assign_events(_events_in(batch, seqs), batch.shop.orders))
-    states = order_states(assigned)
-    creating = in_scope(assigned.filter(creates_its_order()), numbers)
-    created = _with_order_ids(orders_from_events(creating), batch, numbers)
-    stored = batch.shop.orders.withColumn("last_seq", F.lit(None).cast("bigint"))
-    orders = merge_states(in_scope(stored, numbers), states, "id").unionByName(
-        merge_states(conform(created, stored.schema), states, "order_number")
-    )
-    return {
-        "orders": Upsert(orders, ["id"], numbers),
-        **_dead_letter_upsert(assigned, seqs),
-        **_log_deliveries(batch),
-    }
-
-
-def _with_order_ids(drafts: DataFrame, batch: MicroBatch, numbers: Scope | None) -> DataFrame:
-    """Give created orders the next ids, unless an earlier batch has given them one."""
-    if batch.is_first:
-        return with_new_ids(drafts, batch.shop.orders, ["seq"])
-    given = in_scope(current_rows(batch.state, "orders"), numbers).select("order_number", "id")
-    new = drop_matching(drafts, given, "order_number")
-    numbered = with_new_ids(new, batch.state.table("orders"), ["seq"])
-    return numbered.unionByName(drafts.join(given, "order_number"))
+    tables = {"checkout_lines": lines, "skipped_items": skipped.fillna(-1, "pos")}
+    return Effects(tables={name: replace(checkouts, rows=rows) for name, rows in tables.items()})
+
+
+def _dead_letters(batch: MicroBatch) -> dict[str, Upsert]:
+    letters = batch.upsert(lambda rows: dead_letters(rows.filter(~is_kind(ledger.STORED))), ["seq"])
+    return {"dead_letters": replace(letters, layout=as_json_lines)}
+
+
+def _update_notices(batch: MicroBatch) -> Effects:
+    return Effects(tables={"payment_notices": batch.upsert(payment_notices, ["seq"])})
+
+
+def _reserve_order_ids(batch: MicroBatch) -> Effects:
+    """Give each order that comes to exist the next id, unless the published orders have one."""
+    creates = F.col("is_origin") & ~is_kind(ledger.STORED)
+    created = batch.added.filter(creates).select("order_number", "seq")
+    new, given = drop_matching(created, batch.withdrawn.filter(creates), "order_number"), []
+    if batch.is_first and "orders" in batch.state:
+        published = current_rows(batch.state, "orders").select("order_number", "id")
+        given.append(keep_matching(published, new, "order_number"))
+        new = drop_matching(new, published, "order_number")
+
+    last_id = batch.state.marks.get("last_order_id")
+    if last_id is None:
+        last_id = batch.shop.orders.agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(new, ["seq"])
+    given.append(numbered.select("order_number", (F.col("position") + last_id).alias("id")))
+    entries = ledger.applied_entries(batch.rows.drop("error", "metadata"), union_all(given))
+    return Effects(entries, _dead_letters(batch), {"last_order_id": last_id + numbered.count()})
+
+
+def _update_orders(batch: MicroBatch) -> Effects:
+    ids = batch.rows.select("id").distinct()
+    stored = in_scope(batch.shop.orders, batch.scope(ids, ["id"]))
+    stored = stored.withColumn("last_seq", F.lit(None).cast("bigint"))
+    origins = batch.added.filter(~is_kind(ledger.STORED))
+    created = orders_from_events(origins).join(origins.select("seq", "id"), "seq")
+    states = batch.added.dropna(subset="last").select("id", "user_id", *after_last_event())
+    orders = merge_states(stored.unionByName(conform(created, stored.schema)), states, "id")
+    return Effects(tables={"orders": batch.replace(orders, ids)})

@@ -48,4 +48,4 @@ def test_lists_are_given_as_json_and_summaries_are_printed(messy, tmp_path, caps
 def test_a_stream_takes_a_progress_folder(messy, tmp_path):
     progress = ["--progress-dir", str(tmp_path / "progress"), "--files-per-batch", "1"]
     main(["live_payment_totals", messy, str(tmp_path / "output"), *progress])
-    assert (tmp_path / "progress" / "commits" / "0").exists()
+    assert (tmp_path / "progress" / "deliveries" / "commits" / "0").exists()

@@ -57,11 +57,12 @@ def test_compaction_leaves_older_folders_alone_and_keeps_withdrawals(spark, tmp_
     for batch in range(8):
         expected[batch % 3] = batch
         row = spark.range(1).select(F.lit(batch % 3).alias("seq"), F.lit(batch).alias("batch"))
-        state = publish_upserts(state, {"latest": Upsert(row, ["seq"], Scope.of(row, ["seq"]))}, {})
+        upsert = Upsert(row, ["seq"], row.select("seq") if batch else None)
+        state = publish_upserts(state, {"latest": upsert}, {})
         assert dict(values(current_rows(state, "latest"), "seq", "batch")) == expected
         folders.append(state.paths("latest"))
     assert [len(each) for each in folders] == [1, 1, 2, 1, 2, 2, 3, 1]
     assert folders[3][0] == folders[6][0]
     assert values(state.table("latest"), "batch") == [5, 6, 7]
-    withdrawals = values(state.table("latest_withdrawn"), "revision", "withdrawn_in")
-    assert withdrawals == [(revision, revision + 3) for revision in range(1, 6)]
+    withdrawals = values(state.table("latest_withdrawn"), "withdrawn_in", "seq")
+    assert withdrawals == [(batch + 1, batch % 3) for batch in range(1, 8)]

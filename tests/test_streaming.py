@@ -1,56 +1,32 @@
 """Streams give the same tables however their feed is cut, ordered, repeated or interrupted."""
 
-import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from haberdash import Shop
 from haberdash.jobs import all_jobs
-from haberdash.payments.events import KINDS
-from haberdash.streaming import api_calls, feed, scopes, upserts, webhooks
-from haberdash.streaming.feed import HISTORY, Pace
+from haberdash.streaming import feed, memory, scopes, upserts, webhooks
+from haberdash.streaming.feed import Pace
+from haberdash.streaming.inbox import Inbox
 from haberdash.streaming.upserts import current_rows
 from tests.support.expected import ONE_BY_ONE
+from tests.support.feeds import FEEDS, delivery, land
 from tests.support.one_by_one import PlainShop
-from tests.support.tables import assert_same_rows, read_shop, rows_of, values, write_table
-
-FEEDS = {
-    name: module.FEED
-    for module in (webhooks, api_calls)
-    for name, job in all_jobs().items()
-    if job.__module__ == module.__name__
-}
-
-
-def land(data_dir: str, table: str, rows: list[dict]) -> None:
-    folder = Path(data_dir, f"{table}.parquet")
-    write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
-
-
-def delivery(seq: int, kind: str, intent: str, number: str | None = None, event: int = 0) -> dict:
-    """A made-up webhook delivery for 20 euros."""
-    subject = {"id": intent, "payment_intent": intent, "amount": 2000, "amount_total": 2000}
-    subject |= {"metadata": {"order_number": number}, "customer_email": "sam@example.com"}
-    (event_type,) = (name for name in KINDS if KINDS[name] == kind)
-    body = {"id": f"evt_{event or seq}", "type": event_type, "created": seq}
-    body["data"] = {"object": subject}
-    return {"seq": seq, "received_at": datetime(2025, 6, 15), "body": json.dumps(body)}
+from tests.support.tables import assert_same_rows, read_shop, rows_of, values
 
 
 @pytest.fixture(scope="module")
 def piecemeal(request, spark, messy, make_shop, tmp_path_factory) -> dict:
-    """Per job, its output after a shuffled feed came in overlapping files, with a restart."""
+    """Per job, its output after a shuffled feed came in overlapping files, with restarts."""
 
     def follow(name: str, data_dir: str, output_dir: str) -> Shop:
         rows = read_shop(messy)[FEEDS[name]]
         random.Random(name).shuffle(rows)
         half, most = len(rows) // 2, len(rows) * 9 // 10
-        for pieces in ([rows[:half]], [rows[half - 20 : most], rows[most:]]):
+        for pieces in ([rows[:half]], [rows[half - 20 : most]], [rows[most:], rows[:5]]):
             for piece in pieces:
                 land(data_dir, FEEDS[name], piece)
             all_jobs()[name](spark, data_dir, output_dir, pace=Pace(files_per_batch=1))
@@ -69,16 +45,17 @@ def piecemeal(request, spark, messy, make_shop, tmp_path_factory) -> dict:
 @pytest.mark.parametrize("job", FEEDS)
 def test_batch_boundaries_row_order_and_restarts_do_not_matter(run, data_dir, piecemeal, job):
     at_once, in_pieces = run(job, data_dir).shop, piecemeal[job].result()
-    for table in set(at_once.parts) - {HISTORY}:
+    for table in at_once.parts:
         # Created orders are numbered as they appear, so only their ids may differ.
         expected = rows_of(current_rows(at_once, table).drop("id"))
         assert_same_rows(current_rows(in_pieces, table).drop("id"), expected)
 
 
-@pytest.mark.parametrize("pushed_keys", [0, scopes.PUSHED_KEYS])
+@pytest.mark.parametrize("pushed_keys, rows_per_key", [(0, 1), (scopes.PUSHED_KEYS, 100)])
 def test_late_events_overturn_results_for_other_orders(
-    spark, make_shop, tmp_path, monkeypatch, pushed_keys
+    spark, make_shop, tmp_path, monkeypatch, pushed_keys, rows_per_key
 ):
+    monkeypatch.setattr(memory, "ROWS_PER_KEY", rows_per_key)
     monkeypatch.setattr(scopes, "PUSHED_KEYS", pushed_keys)
     early = [
         delivery(10, "checkout", "pay_a", "ORD-1"),
@@ -117,7 +94,8 @@ def test_a_crash_neither_loses_nor_repeats_rows(
         webhooks.checkout_orders(spark, data_dir, str(tmp_path))
     webhooks.checkout_orders(spark, data_dir, str(tmp_path))
     state = Shop.open(spark, str(tmp_path))
-    assert values(state.table(HISTORY), "seq") == [1, 2, 3]
+    handed_on = Inbox(spark, f"{tmp_path}/_progress/orders/inbox").history()
+    assert values(handed_on.select("row.seq"), "seq") == [1, 2, 3]
     assert values(state.table("checkout_orders"), "order_number") == ["ORD-1", "ORD-2"]
 
 
@@ -134,10 +112,10 @@ def test_a_long_lived_table_is_compacted(spark, make_shop, tmp_path, monkeypatch
     data_dir = make_shop(payment_events=None)
     for seq in (1, 2, 4_000):
         land(data_dir, webhooks.FEED, [delivery(seq, "success", "pay_a")])
-    webhooks.live_payment_totals(spark, data_dir, str(tmp_path), pace=Pace(files_per_batch=1))
+        webhooks.live_payment_totals(spark, data_dir, str(tmp_path))
     state = Shop.open(spark, str(tmp_path))
     assert values(state.table("hourly_totals"), "successes") == [1, 2]
-    assert values(state.table("hourly_totals_withdrawn"), "revision", "withdrawn_in") == [(2, 4)]
+    assert values(state.table("hourly_totals_withdrawn"), "withdrawn_in") == [2, 3]
 
 
 def test_two_streams_cannot_share_an_output_folder(spark, run, messy):
