@@ -35,6 +35,12 @@ class TableRules:
     allowed: Mapping[str, Sequence] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
 
+    def within_row(self) -> dict[str, Column]:
+        """The rules that a row breaks by itself, each with the condition under which it does."""
+        return {f"null:{name}": F.col(name).isNull() for name in self.not_null} | {
+            f"check:{name}": ~F.col(name).isin(*values) for name, values in self.allowed.items()
+        }
+
 
 RULES = {
     "shop_users": TableRules(unique=["username"]),
@@ -90,10 +96,7 @@ def _check_table(shop: Shop, name: str, rules: TableRules) -> Iterator[DataFrame
     def report(offenders: DataFrame, rule: Column | str) -> DataFrame:
         return offenders.select(row_key, F.lit(rule).alias("rule"))
 
-    within_row = [F.when(F.col(each).isNull(), f"null:{each}") for each in rules.not_null]
-    for column, values in rules.allowed.items():
-        within_row.append(F.when(~F.col(column).isin(*values), f"check:{column}"))
-    if within_row:
+    if within_row := [F.when(broken, rule) for rule, broken in rules.within_row().items()]:
         yield report(rows, F.explode(F.array(*within_row))).dropna()
     for column in rules.unique:
         repeated = rows.groupBy(column).count().filter(F.col("count") > 1)
