@@ -5,6 +5,8 @@ empty string a quoted one. Structs are JSON text. Lists are JSON text too, excep
 "database-style" dump, which has brace literals such as {"a, b",NULL,c} and flags as t or f.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,11 +15,13 @@ from pyspark.sql.types import (
     DataType,
     MapType,
     StringType,
-    StructField,
     StructType,
     TimestampType,
 )
 
+from haberdash.functions import json_values as js
+from haberdash.functions.values import computed_once, first_match
+from haberdash.sources.csv_records import read_records
 from haberdash.sources.shop import Output
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -31,12 +35,15 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file whose values span lines cannot be split between tasks, so files are kept small.
+# Spark's own reader cannot split a file whose values span lines, so files are kept small.
 _CSV_WRITING = {**_CSV, "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": "500000"}
 # The reader puts `nullValue` in place of an unquoted empty field and then maps it to null. Left
 # at its default, the empty string, it would turn quoted empty fields into nulls as well.
 _CSV_READING = {**_CSV, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0", "emptyValue": ""}
 
+# One field with the comma after it, and a quoted stretch inside a field.
+_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 # One element of a brace literal: quoted with backslash escapes, or bare up to the next comma.
 _LIST_ELEMENT = r'(?s)"(?:[^"\\]++|\\.)*+"|[^,]+'
 
@@ -60,20 +67,70 @@ def export_csv(rows: DataFrame, path: str, database_style: bool = False) -> None
 
 
 def import_csv(
-    spark: SparkSession, path: str, schema: StructType | str, database_style: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    database_style: bool = False,
+    range_bytes: int | None = None,
 ) -> DataFrame:
-    """Read CSV files whose header matches `schema`; a malformed record fails the read."""
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    as_text = StructType([StructField(column.name, StringType()) for column in columns])
-    reader = spark.read.options(**_CSV_READING, mode="FAILFAST", enforceSchema="false")
-    return reader.csv(path, as_text).select(
-        [
-            _from_field(F.col(column.name), column.dataType, database_style).alias(column.name)
-            for column in columns
-        ]
+    """Read CSV files, of any size, whose header matches `schema`. A malformed record fails it."""
+    records = read_records(spark, [path], range_bytes)
+    check_headers(records, lambda _: schema)
+    complaint = F.format_string("%s in record %d of %s", "problem", "record_no", "file")
+    row = F.when(F.col("problem").isNull(), F.col("row")).otherwise(F.raise_error(complaint))
+    return parse_records(records, schema, database_style).select(F.inline(F.array(row)))
+
+
+def check_headers(records: DataFrame, schema_of: Callable[[str], StructType | str]) -> None:
+    """Raise ValueError unless each file's first record names the columns of its schema."""
+    headers = records.filter(F.col("record_no") == 0).select("file", _split_fields())
+    for file, names in headers.collect():
+        if names != (expected := _as_struct(schema_of(file)).names):
+            raise ValueError(f"{file} has the columns {names} instead of {expected}")
+
+
+def parse_records(records: DataFrame, schema: StructType | str, database_style: bool) -> DataFrame:
+    """The records after the headers, with their typed `row` and a `problem` unless it is sound.
+
+    That is 'bad_shape' for the wrong number of fields or an open quote, and 'bad_value' for a field
+    that does not fit its type or is not UTF-8.
+    """
+    columns, fields, record = _as_struct(schema), F.col("fields"), F.col("record")
+    texts = {column.name: F.get(fields, at) for at, column in enumerate(columns)}
+    row = F.struct(
+        *(_from_field(texts[each.name], each.dataType, database_style).alias(each.name) for each in columns)
+    )
+    is_open = (F.octet_length(record) - F.octet_length(F.replace(record, F.lit('"')))) % 2 == 1
+    lost = F.array(*(text.isNotNull() & F.col("row")[name].isNull() for name, text in texts.items()))
+    problem = first_match(
+        ((F.size(fields) != len(columns)) | is_open, "bad_shape"),
+        (F.array_contains(lost, True) | ~F.is_valid_utf8(record), "bad_value"),
+    )
+    return (
+        records.filter(F.col("record_no") > 0)
+        .withColumn("fields", computed_once(_split_fields()))
+        .withColumn("row", computed_once(row))
+        .withColumn("problem", problem)
+        .drop("fields")
     )
 
 
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _split_fields() -> Column:
+    """The unquoted fields of a `record`, which may end in a carriage return."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+        return first_match((field.contains('"'), inside), (field != "", field))
+
+    record = F.col("record")
+    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), unquoted)
+
+
 def _is_text_list(kind: DataType) -> bool:
     return isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType)
 
@@ -91,15 +148,17 @@ def _to_field(value: Column, kind: DataType, database_style: bool) -> Column:
 
 
 def _from_field(text: Column, kind: DataType, database_style: bool) -> Column:
+    """A field's value; null if the text does not fit its type."""
     if database_style and _is_text_list(kind):
         inside = text.substr(F.lit(2), F.length(text) - 2)
-        return F.transform(F.regexp_extract_all(inside, F.lit(_LIST_ELEMENT), 0), _unquote)
+        elements = F.transform(F.regexp_extract_all(inside, F.lit(_LIST_ELEMENT), 0), _unquote)
+        return F.when(text.startswith("{") & text.endswith("}"), elements)
     if isinstance(kind, ArrayType | MapType | StructType):
-        return F.from_json(text, kind, _JSON)
+        return js.parse(text).try_cast(kind)
     if isinstance(kind, TimestampType):
         zoned = F.when(text.rlike(r"[ T][0-9:.]+\z"), F.concat(text, F.lit("Z"))).otherwise(text)
-        return zoned.cast(kind)
-    return text.cast(kind)
+        return zoned.try_cast(kind)
+    return text.try_cast(kind)
 
 
 def _quote(element: Column) -> Column:
