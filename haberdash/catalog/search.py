@@ -1,10 +1,10 @@
-"""Answering a whole table of catalog searches with equality joins only.
+"""Answering a whole table of catalog searches, without shuffling their matches.
 
-Comparing every search with every product would grow with the product of the two tables. Instead
-the searches are expressed in *shelves*: a shelf holds the products that match one term, one set of
-exact filters and one aligned block of prices. A search's matches are the disjoint union of a few
-shelves, and many searches share them. Only a shelf's count and its leading products are stored; a
-search then adds up its shelves' counts and merges their leaders.
+Searches that differ only in their page share a *listing*. Listings with a term are answered by
+`term_scan`. The others are expressed in *shelves*: a shelf holds the products that match one set of
+exact filters and one aligned block of prices. A listing's matches are the disjoint union of a few
+shelves, and many listings share them. Either way only counts and leading products are stored; a
+listing then adds up its counts and merges its leaders.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from haberdash.catalog.browse import PAGE_SIZE, filter_catalog
 from haberdash.catalog.tables import storefront
-from haberdash.functions.text import distinct_grams, wildcard_pattern
-from haberdash.functions.values import first_match, is_true, non_empty, or_zero, to_cents
+from haberdash.catalog.term_scan import RANKED, scan_for_terms
+from haberdash.functions.values import (
+    constant_array,
+    first_match,
+    is_true,
+    non_empty,
+    or_zero,
+    to_cents,
+)
 from haberdash.operators.joins import keep_matching, lookup, union_all
 from haberdash.operators.paging import TOP_K_LIMIT, ordered_list, page_of, top_rows
 from haberdash.operators.ranges import Blocks
@@ -24,7 +31,6 @@ from haberdash.sources.storage import materialize
 from haberdash.vocabulary import CATALOG_KEY
 
 EXACT_FILTERS = ("store_type", "category_id", "brand_id", "brand", "featured")
-GRAM_LENGTH = 3
 
 # Prices have ten digits at most, so cents plus this offset lie between 0 and PRICE_END.
 PRICE_OFFSET = 1 << 35
@@ -32,35 +38,36 @@ PRICE_END = 1 << 36
 # Products outnumber searches, so few block sizes suit them best.
 PRICE_BLOCKS = Blocks(bits=4)
 
-SELECTION = ["term", "filters"]
-SHELF = [*SELECTION, "level", "block"]
+SHELF = ["filters", "level", "block"]
 SORT = ["by_price", "descending"]
 SORTED_SHELF = [*SHELF, *SORT, "is_deep"]
 PAGE = ["listing", "page_size", "last_rank"]
-RANKED = [*CATALOG_KEY, "name", "price"]
 
 
 def answer_searches(requests: DataFrame, products: DataFrame) -> DataFrame:
     """For each request's `criteria`: total_items, total_pages and the page's `hits` in order."""
     searches = _read_criteria(requests)
+    products = products.withColumn("price_point", _price_point("price"))
     listings = materialize(_list_searches(searches))
-    uses = listings.select("listing", "depth", "is_deep", *SORT, *SELECTION, F.inline("blocks"))
+    has_term = F.col("term") != ""
+    choice = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
     # A few very deep pages must not cost all other listings their cheap top-k.
-    gram_lengths = F.collect_set(F.length(F.get("grams", 0))).alias("lengths")
-    tiers = listings.groupBy("is_deep").agg(F.max("depth").alias("depth"), gram_lengths).collect()
-    deepest = {tier.is_deep: tier.depth for tier in tiers} or {False: 1}
-    lengths = sorted({length for tier in tiers for length in tier.lengths if length})
-
-    shelved = _fill_shelves(uses, _match_terms(listings, products, lengths))
-    shelves = materialize(_sum_up_shelves(uses, shelved, deepest))
-    sizes = shelves.dropna(subset="count").select(*SHELF, "count")
-    leaders = shelves.dropna(subset="position").drop("count")
-
-    sized = lookup(uses, sizes, SHELF, "inner")
-    totals = sized.groupBy("listing").agg(F.sum("count").alias("total_items"))
-    counted = listings.select("selection", *SORT, "listing").join(totals, "listing", "left")
+    depths = (F.max(F.when(F.col("is_deep") == tier, F.col("depth"))) for tier in (False, True))
+    with_term, choices, *tiers = listings.agg(
+        F.count_if(has_term), F.collect_set(F.when(~has_term, choice)), *depths
+    ).first()
+    deepest = {bool(tier): depth for tier, depth in enumerate(tiers) if depth} or {False: 1}
+
+    scanned = materialize(scan_for_terms(listings.filter(has_term), products, with_term))
+    counts, leaders = _read_shelves(listings.filter(~has_term), products, choices, deepest)
+    counts = union_all([counts, scanned.dropna(subset="count")])
+    leaders = union_all([leaders, scanned.join(listings, "listing")])
+
+    totals = counts.groupBy("listing").agg(F.sum("count").alias("total_items"))
+    selection = F.struct(*searches.select("selection.*").columns).alias("selection")
+    counted = listings.select(selection, *SORT, "listing").join(totals, "listing", "left")
     asked = lookup(searches, counted.fillna(0, "total_items"), ["selection", *SORT])
-    return lookup(asked, _cut_pages(asked, _rank_listings(uses, leaders, deepest)), PAGE).select(
+    return lookup(asked, _cut_pages(asked, _rank_listings(leaders, deepest)), PAGE).select(
         "seq",
         "total_items",
         page_of("total_items", F.col("page_size")).alias("total_pages"),
@@ -115,92 +122,51 @@ def _shortest_spelling(term: Column) -> Column:
 
 
 def _list_searches(searches: DataFrame) -> DataFrame:
-    """One listing for all searches that differ only in their page, named after the first of them.
-
-    `blocks` make up its price range. `grams` are its term's longest pieces without wildcards, of at
-    most `GRAM_LENGTH` characters. Wildcards alone give the empty gram, and no term gives none.
-    """
-    term = F.col("selection.term")
-    longest_first = [
-        (term.rlike(f"[^%_]{{{length}}}"), distinct_grams(term, length, "[^%_]"))
-        for length in range(GRAM_LENGTH, 0, -1)
-    ]
-    prices = F.col("selection.price_from"), F.col("selection.price_end")
+    """One listing for all searches that differ only in their page, named after the first one."""
+    is_deep = (F.col("depth") > TOP_K_LIMIT).alias("is_deep")
     return (
         searches.groupBy("selection", *SORT)
         .agg(F.min("seq").alias("listing"), F.max("last_rank").alias("depth"))
-        .select(
-            "*",
-            term,
-            "selection.filters",
-            (F.col("depth") > TOP_K_LIMIT).alias("is_deep"),
-            PRICE_BLOCKS.covering(*prices).alias("blocks"),
-            first_match(*longest_first, (term != "", F.lit([""]))).alias("grams"),
-        )
+        .select("listing", "selection.*", *SORT, "depth", is_deep)
     )
 
 
-def _match_terms(listings: DataFrame, products: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """The products once per term that they contain, and once under the empty term.
-
-    A term is checked only against the products that hold its rarest gram, which has one of the
-    `lengths` or is empty. Every product holds the empty gram.
-    """
-    term_grams = listings.select("term", F.explode("grams").alias("gram"))
-    text = F.concat_ws("\n", F.lower("name"), F.lower("description"))
-    grams = F.concat(F.lit([""]), *(distinct_grams(text, length) for length in lengths))
-    all_postings = products.select(*CATALOG_KEY, F.explode(grams).alias("gram"))
-    postings = materialize(keep_matching(all_postings, term_grams, "gram"))
-
-    rarest = (
-        lookup(term_grams, postings.groupBy("gram").count(), "gram")
-        .groupBy("term")
-        .agg(F.min(F.struct(or_zero("count"), "gram"))["gram"].alias("gram"))
-    )
-    term = F.col("term")
-    # Only a term that mixes wildcards with other characters needs a regular expression.
-    tests = {
-        "least_length": F.when(F.col("gram") == "", F.length(F.replace(term, F.lit("%")))),
-        "pattern": F.when(term.rlike("[%_]"), wildcard_pattern(term)),
-    }
-
-    def holds(lowered: Column) -> Column:
-        return first_match(
-            (F.col("least_length").isNotNull(), F.length(lowered) >= F.col("least_length")),
-            (F.col("pattern").isNull(), lowered.contains(term)),
-            otherwise=F.regexp(lowered, "pattern"),
-        )
-
-    searched = {f"lower_{name}": F.lower(name) for name in ("name", "description")}
-    confirmed = (
-        lookup(postings, rarest.withColumns(tests), "gram", "inner")
-        .join(products.withColumns(searched), CATALOG_KEY)
-        .filter(holds(F.col("lower_name")) | holds(F.col("lower_description")))
-    )
-    kept = ["term", *RANKED, *EXACT_FILTERS]
-    return confirmed.select(kept).unionByName(products.withColumn("term", F.lit("")).select(kept))
+def _read_shelves(
+    listings: DataFrame,
+    products: DataFrame,
+    choices: Sequence[Sequence[bool]],
+    deepest: Mapping[bool, int],
+) -> tuple[DataFrame, DataFrame]:
+    """The listings with the `count` of each of their shelves, and with each shelf's leaders."""
+    blocks = PRICE_BLOCKS.covering(F.col("price_from"), F.col("price_end"))
+    uses = materialize(listings.select("*", F.inline(blocks)))
+    shelves = materialize(_sum_up_shelves(uses, _fill_shelves(uses, products, choices), deepest))
+    sizes = shelves.dropna(subset="count").select(*SHELF, "count")
+    offered = lookup(uses, shelves.dropna(subset="position").drop("count"), SORTED_SHELF, "inner")
+    needed = offered.filter(F.col("position") <= F.col("depth")).drop("position")
+    return lookup(uses, sizes, SHELF, "inner"), needed
 
 
-def _fill_shelves(uses: DataFrame, matches: DataFrame) -> DataFrame:
+def _fill_shelves(
+    uses: DataFrame, products: DataFrame, choices: Sequence[Sequence[bool]]
+) -> DataFrame:
     """One row per shelf in use and product on it.
 
-    A match is tried once for each choice of exact filters that its term is searched with, at most
-    2^5, and if some search has those values, once for each of its at most 10 block sizes.
+    A product is tried once for each of the `choices` of exact filters, at most 2^5, and if some
+    search has those values, once for each of its at most 10 block sizes.
     """
-    choice = F.array(*(F.col("filters")[name].isNotNull() for name in EXACT_FILTERS))
-    terms = uses.groupBy("term").agg(F.collect_set(choice).alias("choices"))
-    tried = lookup(matches, terms, "term", "inner").withColumn("choice", F.explode("choices"))
+    tried = products.withColumn("choice", F.explode(constant_array(choices, "array<boolean>")))
     values = []
     for place, name in enumerate(EXACT_FILTERS):
         chosen = F.col("choice")[place]
         tried = tried.filter(~chosen | F.col(name).isNotNull())
         values.append(F.when(chosen, F.col(name)).alias(name))
 
-    sizes = uses.groupBy(SELECTION).agg(F.collect_set("level").alias("levels"))
+    sizes = uses.groupBy("filters").agg(F.collect_set("level").alias("levels"))
     placed = (
-        lookup(tried.withColumn("filters", F.struct(*values)), sizes, SELECTION, "inner")
+        lookup(tried.withColumn("filters", F.struct(*values)), sizes, "filters", "inner")
         .withColumn("level", F.explode("levels"))
-        .withColumn("block", PRICE_BLOCKS.holding(_price_point("price"), F.col("level")))
+        .withColumn("block", PRICE_BLOCKS.holding(F.col("price_point"), F.col("level")))
     )
     return keep_matching(placed.select(*SHELF, *RANKED), uses, SHELF)
 
@@ -218,10 +184,9 @@ def _sum_up_shelves(uses: DataFrame, shelved: DataFrame, deepest: Mapping[bool,
     return union_all(summaries).drop("depth")
 
 
-def _rank_listings(uses: DataFrame, leaders: DataFrame, deepest: Mapping[bool, int]) -> DataFrame:
+def _rank_listings(leaders: DataFrame, deepest: Mapping[bool, int]) -> DataFrame:
     """Each listing's `hit` at every `position` down to its depth."""
-    offered = lookup(uses, leaders, SORTED_SHELF, "inner")
-    needed = offered.filter(F.col("position") <= F.col("depth")).drop("position")
+    needed = leaders.select("listing", "depth", "is_deep", *SORT, *RANKED)
     ranked = (
         _leading(needed.filter(F.col("is_deep") == is_deep), ["listing"], limit)
         for is_deep, limit in deepest.items()

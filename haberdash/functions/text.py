@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import column
-
 
 def wildcard_pattern(term: Column) -> Column:
     """A regular expression that finds `term`, where % is any text and _ any one character.
@@ -15,9 +13,3 @@ def wildcard_pattern(term: Column) -> Column:
     literal = F.regexp_replace(term, r"[\p{Punct}&&[^%_]]", r"\\$0")
     pieces = F.replace(F.translate(literal, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
     return F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")"))
-
-
-def distinct_grams(text: Column | str, length: int, of: str = ".") -> Column:
-    """The distinct substrings of `length` characters that each match the character class `of`."""
-    overlapping = F.lit(f"(?s)(?=({of}{{{length}}}))")
-    return F.array_distinct(F.regexp_extract_all(column(text), overlapping, 1))
