@@ -50,25 +50,24 @@ def dashboard_totals(orders: DataFrame, products: DataFrame, users: DataFrame) -
     return figures.agg(*(F.max(name).alias(name) for name in totals_first))
 
 
-def _by_month(rows: DataFrame, since: Column | datetime, by: Sequence[str]) -> GroupedData:
-    recent = rows.filter(F.col("created_at") >= since)
-    return recent.groupBy(*by, utc_month("created_at").alias("month"))
+def _by_month(rows: DataFrame, since: datetime) -> GroupedData:
+    return rows.filter(F.col("created_at") >= since).groupBy(utc_month("created_at").alias("month"))
 
 
-def sales_by_month(
-    orders: DataFrame, since: Column | datetime, by: Sequence[str] = (), weight: Column | int = 1
-) -> DataFrame:
-    """Orders, revenue and distinct accounts for the newest twelve months from `since` on.
+def newest_months(months: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of the newest twelve values of `month`, which becomes text."""
+    newest = top_rows(months, [F.desc("month")], REPORT_MONTHS, within).drop("position")
+    return newest.withColumn("month", F.col("month").cast("string"))
 
-    Each row stands for `weight` orders.
-    """
-    months = _by_month(orders, since, by).agg(
-        F.sum(F.lit(weight)).alias("order_count"),
+
+def sales_by_month(orders: DataFrame, since: datetime) -> DataFrame:
+    """Orders, revenue and distinct accounts for the newest twelve months from `since` on."""
+    months = _by_month(orders, since).agg(
+        F.count("*").alias("order_count"),
         sum_money("total_amount").alias("revenue"),
         F.count_distinct("user_id").alias("unique_customers"),
     )
-    newest = top_rows(months, [F.desc("month")], REPORT_MONTHS, by).drop("position")
-    return newest.withColumn("month", F.col("month").cast("string"))
+    return newest_months(months)
 
 
 def sales_by_day(orders: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
@@ -81,17 +80,11 @@ def sales_by_day(orders: DataFrame, start: datetime, end: datetime | None = None
     )
 
 
-def activity_by_month(
-    users: DataFrame,
-    orders: DataFrame,
-    since: Column | datetime,
-    by: Sequence[str] = (),
-    weight: Column | int = 1,
-) -> DataFrame:
+def activity_by_month(users: DataFrame, orders: DataFrame, since: datetime) -> DataFrame:
     """New accounts and distinct buyers for each month with a sign-up from `since` on."""
-    joiners = _by_month(users, since, by).agg(F.sum(F.lit(weight)).alias("new_users"))
-    buyers = _by_month(orders, since, by).agg(F.count_distinct("user_id").alias("active_users"))
-    return joiners.join(buyers, [*by, "month"], "left").fillna(0, "active_users")
+    joiners = _by_month(users, since).agg(F.count("*").alias("new_users"))
+    buyers = _by_month(orders, since).agg(F.count_distinct("user_id").alias("active_users"))
+    return joiners.join(buyers, "month", "left").fillna(0, "active_users")
 
 
 def sold_lines(

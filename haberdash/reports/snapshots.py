@@ -6,13 +6,15 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import months_before, or_zero
+from haberdash.functions.values import months_before, or_zero, utc_date
 from haberdash.operators.changes import expire_rows
 from haberdash.operators.joins import stack, union_all
+from haberdash.reports.order_days import ORDER_DAYS, merge_days, refresh_order_days
 from haberdash.reports.rankings import best_selling_names
-from haberdash.reports.sales import REPORT_MONTHS, activity_by_month, sales_by_month
+from haberdash.reports.sales import REPORT_MONTHS, newest_months
 from haberdash.sources.shop import Output, Shop
 from haberdash.sources.storage import materialize, scratch_folder
+from haberdash.streaming.upserts import current_rows
 from haberdash.vocabulary import DEFAULT_AS_OF
 
 KEEP_FOR = timedelta(days=7)
@@ -29,7 +31,8 @@ def store_snapshots(shop: Shop, output_dir: str, run_dates: Sequence[date]) -> S
     """Store the reports of those dates that have none yet, then expire week-old snapshots.
 
     Publishes `report_rows` (one JSON document per report row), `report_snapshots` (one row per
-    snapshot, also for an empty report) and `report_snapshots_summary` (how many expired).
+    snapshot, also for an empty report) and `report_snapshots_summary` (how many expired). Orders
+    are summed up per day beside them, and only days that have changed are summed up again.
     """
     stored = Shop.open(shop.spark, output_dir)
     tables = {
@@ -40,7 +43,8 @@ def store_snapshots(shop: Shop, output_dir: str, run_dates: Sequence[date]) -> S
     if "report_snapshots" in stored:
         present = {row.stat_date for row in stored.table("report_snapshots").collect()}
     if missing := sorted(set(run_dates) - present):
-        rows = materialize(_report_rows(shop, missing))
+        stored = refresh_order_days(stored, shop.orders, _window_start(missing[0]))
+        rows = materialize(_report_rows(shop, current_rows(stored, ORDER_DAYS), missing))
         tables["report_rows"].append(rows)
         tables["report_snapshots"].append(_summarize(rows, missing))
 
@@ -83,31 +87,36 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def _window_start(day: date) -> datetime:
+    return months_before(_midnight(day), REPORT_MONTHS)
+
+
 def _for_each_date(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     windows = [
-        F.struct(
-            F.lit(day).alias("stat_date"),
-            F.lit(months_before(_midnight(day), REPORT_MONTHS)).alias("since"),
-        )
+        F.struct(F.lit(day).alias("stat_date"), F.lit(_window_start(day).date()).alias("since"))
         for day in days
     ]
     return rows.select("*", F.inline(F.array(*windows)))
 
 
-def _report_rows(shop: Shop, days: Sequence[date]) -> DataFrame:
+def _report_rows(shop: Shop, order_days: DataFrame, days: Sequence[date]) -> DataFrame:
     """Windows start at midnight, so rows are reduced to days before being spread over dates."""
-    recent = F.col("created_at") >= months_before(_midnight(min(days)), REPORT_MONTHS)
-    day = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 86_400) * 86_400)
-    day, rows = day.alias("created_at"), F.count("*").alias("rows")
-    spent = F.sum("total_amount").alias("total_amount")
-    orders = shop.orders.filter(recent).groupBy(day, "user_id").agg(rows, spent)
-    users = shop.users.filter(recent).groupBy(day).agg(rows)
-    orders, users = _for_each_date(orders, days), _for_each_date(users, days)
-    window = F.col("since"), ["stat_date"], F.col("rows")
+
+    def in_windows(per_day: DataFrame) -> DataFrame:
+        spread = _for_each_date(per_day, days).filter(F.col("day") >= F.col("since"))
+        return spread.withColumn("month", F.trunc("day", "month"))
+
+    period = ["stat_date", "month"]
+    recent_users = shop.users.filter(F.col("created_at") >= _window_start(min(days)))
+    sign_ups = in_windows(recent_users.groupBy(utc_date("created_at").alias("day")).count())
+    joiners = sign_ups.groupBy(period).agg(F.sum("count").alias("new_users"))
+    months = merge_days(in_windows(order_days), period)
+    buyers = months.select(*period, F.col("buyers").alias("active_users"))
+    sales = months.withColumnRenamed("buyers", "unique_customers")
     best_sellers = best_selling_names(shop.lines, shop.products, shop.categories)
     reports = {
-        "monthly_sales": sales_by_month(orders, *window),
-        "customer_stats": activity_by_month(users, orders, *window),
+        "monthly_sales": newest_months(sales, ["stat_date"]),
+        "customer_stats": joiners.join(buyers, period, "left").fillna(0, "active_users"),
         "top_products": _for_each_date(best_sellers, days).drop("since"),
     }
     documents = {
