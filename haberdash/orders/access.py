@@ -108,4 +108,6 @@ def order_history_export(spark: SparkSession, data_dir: str, *, page_size: int =
     listed = number_rows(orders, newest_first("created_at", "order_id")).select(
         "order_id", "position", page_of("position", page_size).alias("page"), *shown
     )
+    if buckets := shop.buckets("order_items"):
+        listed = listed.repartition(buckets.count, "order_id")
     return with_items(listed, shop.lines)

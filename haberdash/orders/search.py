@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haberdash.catalog.tables import main_products
 from haberdash.operators.joins import stack, union_all
 from haberdash.operators.paging import TOP_K_LIMIT
+from haberdash.sources.buckets import KEY_RANGE
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import unique_name
 
@@ -30,6 +31,8 @@ SAVED_SEARCHES = (
 
 # A deep page is looked for among at most 2 ** SLICE_BITS slices of the sort order.
 SLICE_BITS = 14
+# For an early page, this many lanes each count their matches and pass on only their first.
+LANES = 1024
 
 # Orders and emails are each tested before they are joined, and only the page gets its details.
 _FUNCTION = """
@@ -62,21 +65,33 @@ matches AS (
         text_key IS NULL AND time_key IS NULL, number_key, text_key, time_key, if(rising, id, ~id)
     ) AS sort_key
     FROM keyed),
+laned AS (
+    SELECT *, row_number() OVER (PARTITION BY lane ORDER BY {sort_order}) AS lane_place,
+        count(*) OVER (PARTITION BY lane) AS lane_size
+    FROM (SELECT *, pmod(hash(id), {lanes}) AS lane FROM matches)),
 ranked AS (
-    SELECT id, user_email, row_number() OVER (ORDER BY {sort_order}) AS place FROM matches),
-{numbering}
-SELECT position, stored.*, user_email, if(size(items) > 0, items, NULL) AS items,
-    (SELECT count(*) FROM found) AS total_count
+    SELECT id, user_email, row_number() OVER (ORDER BY {sort_order}) AS place,
+        sum(if(lane_place = 1, lane_size, 0)) OVER () AS total_count
+    FROM laned WHERE lane_place <= {last}),
+{numbering},
+page AS (
+    SELECT id, user_email, total_count, int(place - {before}) AS position
+    FROM numbered WHERE place > {before} AND place <= {last}),
+fetched AS (
+    SELECT /*+ BROADCAST(page) */ position, user_email, total_count, stored, line
+    FROM page JOIN {name}_details AS details ON details.id = page.id {same_range})
+SELECT position, stored.*, user_email, if(size(items) > 0, items, NULL) AS items, total_count
 FROM (
-    SELECT position, user_email, any_value(stored, true) AS stored,
-        sort_array(collect_list(item)) AS items
-    FROM (SELECT *, int(place - {before}) AS position FROM numbered WHERE place > {before})
-    JOIN {name}_details USING (id)
-    GROUP BY position, user_email)
+    SELECT position, user_email, total_count, any_value(stored, true) AS stored,
+        sort_array(collect_list(struct(
+            line.id, line.product_id, name AS product_name, image_url, line.quantity, line.price,
+            line.variant_info
+        )) FILTER (WHERE line IS NOT NULL)) AS items
+    FROM fetched LEFT JOIN {name}_products AS products ON products.product_id = line.product_id
+    GROUP BY position, user_email, total_count)
 """
 
-# Spark turns the bound on the row number into a top-k that every task applies before merging.
-_EARLY_PAGES = "numbered AS (SELECT * FROM ranked WHERE place <= {last})"
+_EARLY_PAGES = "numbered AS (SELECT * FROM ranked)"
 
 # For a deep page, sampled keys cut the matches into slices, and only those on the page are sorted.
 # With constant arguments, Spark keeps just one side of the union. Giving the key a second name lets
@@ -93,17 +108,16 @@ sliced AS (
         SELECT *, sort_key AS probe, (SELECT sort_array(collect_list(bound)) FROM sampled) AS bounds
         FROM matches)),
 slices AS (
-    SELECT slice, count(*) AS size, sum(count(*)) OVER (ORDER BY slice) - count(*) AS skipped
+    SELECT slice, count(*) AS size, sum(count(*)) OVER (ORDER BY slice) - count(*) AS skipped,
+        sum(count(*)) OVER () AS total_count
     FROM sliced GROUP BY slice),
 numbered AS (
-    SELECT * FROM (
-        SELECT * FROM ranked WHERE {last} <= {top_k}
-        UNION ALL
-        SELECT id, user_email,
-            skipped + row_number() OVER (PARTITION BY slice ORDER BY {sort_order})
-        FROM sliced JOIN slices USING (slice)
-        WHERE {last} > {top_k} AND skipped < {last} AND skipped + size > {before})
-    WHERE place <= {last})
+    SELECT * FROM ranked WHERE {last} <= {top_k}
+    UNION ALL
+    SELECT id, user_email, skipped + row_number() OVER (PARTITION BY slice ORDER BY {sort_order}),
+        total_count
+    FROM sliced JOIN slices USING (slice)
+    WHERE {last} > {top_k} AND skipped < {last} AND skipped + size > {before})
 """
 
 
@@ -123,22 +137,17 @@ def register_order_search(shop: Shop, name: str = "search_orders", deep_pages: b
     emails = shop.users.select(F.col("id").alias("user_id"), F.col("email").alias("user_email"))
     emails.createOrReplaceTempView(f"{name}_emails")
     shop.orders.createOrReplaceTempView(f"{name}_orders")
-
-    item = F.struct(
-        "id",
-        "product_id",
-        F.col("name").alias("product_name"),
-        "image_url",
-        "quantity",
-        "price",
-        "variant_info",
-    )
-    lines = shop.lines.join(main_products(shop.products, "name", "image_url"), "product_id", "left")
-    details = [
-        shop.orders.select("id", F.struct("*").alias("stored")),
-        lines.select(F.col("order_id").alias("id"), item.alias("item")),
-    ]
-    union_all(details).createOrReplaceTempView(f"{name}_details")
+    main_products(shop.products, "name", "image_url").createOrReplaceTempView(f"{name}_products")
+
+    # Joining on the range of ids as well lets Spark skip the folders that the page is not in.
+    layouts = [shop.buckets(table) for table in ("shop_orders", "order_items")]
+    is_ranged = all(layouts) and layouts[0].span == layouts[1].span
+    read, key_range = (shop.ranged, [KEY_RANGE]) if is_ranged else (shop.table, [])
+    stored = F.struct(*shop.orders.columns).alias("stored")
+    line = F.struct("id", "product_id", "quantity", "price", "variant_info").alias("line")
+    orders = read("shop_orders").select("id", *key_range, stored)
+    lines = read("order_items").select(F.col("order_id").alias("id"), *key_range, line)
+    union_all([lines, orders]).createOrReplaceTempView(f"{name}_details")
 
     own_fields = (each for each in SEARCHED_FIELDS if each != "user_email")
     pieces = {
@@ -153,6 +162,8 @@ def register_order_search(shop: Shop, name: str = "search_orders", deep_pages: b
         "sort_order": "if(rising, sort_key, NULL), if(rising, NULL, sort_key) DESC",
         "before": "(bigint(page_number) - 1) * page_size",
         "last": "bigint(page_number) * page_size",
+        "same_range": f"AND {KEY_RANGE} = page.id DIV {layouts[0].span}" if is_ranged else "",
+        "lanes": LANES,
         "top_k": TOP_K_LIMIT,
         "bounds": 2**SLICE_BITS - 1,
         "halvings": ", ".join(str(2**bit) for bit in reversed(range(SLICE_BITS))),

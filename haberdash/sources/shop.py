@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haberdash.operators.joins import union_all
 from haberdash.session import apply_query_settings
+from haberdash.sources.buckets import KEY_RANGE, Buckets
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.storage import Folder, scratch_folder, unique_name
 from haberdash.vocabulary import SHOP_FEED
@@ -39,6 +41,7 @@ class Output:
     """Rows to publish, with a file layout other than unpartitioned Parquet.
 
     Rows appended under an `edition` take the place of those appended under the same one before.
+    `path` names a new directory for them, in place of one under the table's name.
     """
 
     rows: DataFrame
@@ -47,6 +50,8 @@ class Output:
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
     edition: str | None = None
+    buckets: Buckets | None = None
+    path: str | None = None
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,11 @@ class Part:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     edition: str | None = None
+    buckets: Buckets | None = None
+
+    @classmethod
+    def from_listing(cls, buckets: dict | None = None, **fields) -> Part:
+        return cls(**fields, buckets=buckets and Buckets(**buckets))
 
 
 Tables = Mapping[str, DataFrame | Output]
@@ -117,7 +127,7 @@ class Shop:
             return cls(spark, folder.uri, 0, parts, {})
         listing = json.loads(folder.read_text(_version_file(version)))
         for name, listed in listing["tables"].items():
-            parts[name] = [Part(**part) for part in listed]
+            parts[name] = [Part.from_listing(**part) for part in listed]
         return cls(spark, folder.uri, version, parts, listing["marks"])
 
     def __contains__(self, name: str) -> bool:
@@ -125,16 +135,18 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """Scan a table. Declared columns that its files lack read as null, and others are kept."""
-        scans = [
-            self.spark.read.load(
-                list(part.paths),
-                part.format,
-                StructType.fromJson(part.schema) if part.schema else self._plain_schema(name, part),
-                **part.options,
-            )
-            for part in self._parts_of(name)
-        ]
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
+        return union_all(self._scan(name, part).drop(KEY_RANGE) for part in self._parts_of(name))
+
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table was laid out by its key, if it was. Rows appended since then are not."""
+        return self._parts_of(name)[0].buckets
+
+    def ranged(self, name: str) -> DataFrame:
+        """A table that has `buckets`, with the column `KEY_RANGE` by which a scan skips folders."""
+        buckets, (first, *appended) = self.buckets(name), self._parts_of(name)
+        key_range = buckets.range_of(buckets.key)
+        later = (self._scan(name, part).withColumn(KEY_RANGE, key_range) for part in appended)
+        return union_all([self._scan(name, first), *later])
 
     def paths(self, name: str) -> list[str]:
         """The files and directories that hold a table."""
@@ -221,6 +233,12 @@ class Shop:
         )
         return sorted(set(written) - used)
 
+    def _scan(self, name: str, part: Part) -> DataFrame:
+        schema = StructType.fromJson(part.schema) if part.schema else self._plain_schema(name, part)
+        if part.buckets:
+            return part.buckets.read(self.spark, *part.paths, schema)
+        return self.spark.read.load(list(part.paths), part.format, schema, **part.options)
+
     def _plain_schema(self, name: str, part: Part) -> StructType:
         (path,) = part.paths
         return _stored_schema(self.spark, name, path, Folder(self.spark, path).modified_at())
@@ -255,12 +273,15 @@ def _newest_version(spark: SparkSession, root: str) -> int:
 
 def _write(table: DataFrame | Output, path: str) -> Part:
     output = table if isinstance(table, Output) else Output(table)
+    path, schema = output.path or path, output.rows.schema.toNullable().jsonValue()
+    if output.buckets:
+        output.buckets.write(output.rows, path)
+        return Part([path], schema, buckets=output.buckets)
     writer = output.rows.write.format(output.format).options(**output.options)
     writer.partitionBy(*output.partition_by).save(path)
     options = {**output.options, **output.read_options}
     if output.partition_by:
         options["basePath"] = path
-    schema = output.rows.schema.toNullable().jsonValue()
     return Part([path], schema, output.format, options, output.edition)
 
 

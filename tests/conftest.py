@@ -123,3 +123,16 @@ def settings(spark):
 def many_tasks(settings):
     """Keep small shuffles spread over several tasks, as large ones are."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def plan_of(capsys, settings):
+    """A DataFrame's physical plan as text."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    settings({"spark.sql.debug.maxToStringFields": "200"})
+
+    def explain(frame) -> str:
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain

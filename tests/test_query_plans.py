@@ -13,18 +13,7 @@ from haberdash.operators.joins import with_first_seq
 from haberdash.operators.running import number_rows
 from haberdash.payments.events import order_events, parse_deliveries
 from haberdash.reports import snapshots
-
-
-@pytest.fixture
-def plan_of(capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "2000"})
-    settings({"spark.sql.debug.maxToStringFields": "200"})
-
-    def explain(frame: DataFrame) -> str:
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
+from haberdash.reports.order_days import summarize_days
 
 
 @pytest.fixture
@@ -51,10 +40,12 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, messy, pla
     assert "struct<user_id:bigint,total_amount:decimal(10,2),created_at:timestamp>" in plan
 
 
-def test_an_early_page_of_the_order_search_is_a_top_k_of_filtered_tables(spark, messy, plan_of):
+def test_an_early_page_of_the_order_search_is_one_pass_over_filtered_tables(spark, messy, plan_of):
     pages = all_jobs()["order_search"](spark, messy, searches=[("ord", 100, "status", "ASC")])
     plan = plan_of(pages)
-    assert "TakeOrderedAndProject(limit=1000" in plan and "slice" not in plan
+    assert re.search(r"Filter \(lane_place#\d+ <= 1000", plan) and "slice" not in plan
+    # Orders are scanned for their own fields, for their buyers' emails, and for the page.
+    assert len(re.findall("FileScan.*shop_orders", plan)) == 3 and "Subquery" not in plan
     for field in ("order_number", "email"):
         assert re.search(rf"Filter .*Contains\(lower\({field}#.*\n.*FileScan", plan)
     assert all(messy in path for path in pages.inputFiles())
@@ -67,9 +58,18 @@ def test_a_deep_page_of_the_order_search_is_numbered_by_slices(spark, messy, pla
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "AS bounds"))
 
 
-def test_snapshots_push_their_earliest_date_into_the_scans(spark, messy, plan_of):
-    days = [date(2025, 6, 14), date(2025, 6, 15)]
-    plan = plan_of(snapshots._report_rows(Shop.open(spark, messy), days))
+def test_snapshots_push_their_earliest_date_into_the_scans(
+    spark, messy, plan_of, tmp_path, monkeypatch
+):
+    days, shop, summed_up = [date(2025, 6, 14), date(2025, 6, 15)], Shop.open(spark, messy), []
+
+    def summarize(orders: DataFrame) -> DataFrame:
+        summed_up.append(summarize_days(orders))
+        return summed_up[-1]
+
+    monkeypatch.setattr("haberdash.reports.order_days.summarize_days", summarize)
+    snapshots.store_snapshots(shop, str(tmp_path), days)
+    plan = plan_of(snapshots._report_rows(shop, *summed_up, days))
     scans = re.findall(r"FileScan.*(?:shop_orders|shop_users).*", plan)
     assert scans and all("GreaterThanOrEqual(created_at,2024-06-1" in scan for scan in scans)
 
