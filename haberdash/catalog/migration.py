@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from haberdash.functions.products import in_table
 from haberdash.functions.values import is_true, translate, zero_unless
-from haberdash.operators.changes import update_from, update_where, with_new_ids
+from haberdash.operators.changes import conform, update_from, update_where, with_new_ids
+from haberdash.operators.digests import narrow_to_differences
 from haberdash.operators.joins import drop_matching, flag_matching, lookup, stack, union_all
 from haberdash.sources.shop import Output, Shop
 from haberdash.sources.storage import materialize
@@ -18,26 +19,19 @@ TARGETS = {STORE_TYPES[table]: table for table in (SNEAKERS, KIDS)}
 def reconcile(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
     """The keys of `source` that `target` lacks, each with the sizes of both and of the gap.
 
-    Keys are unique on each side. If none is missing there is one row, with a null missing_id.
+    If none is missing there is one row, with a null missing_id. Only the ranges of keys in which
+    the sides differ are joined.
     """
-    sides = stack({"source": source.select(key), "target": target.select(key)}, "side")
-    presence = sides.groupBy(F.col(key).alias("missing_id")).agg(
-        F.bool_or(F.col("side") == "source").alias("in_source"),
-        F.bool_or(F.col("side") == "target").alias("in_target"),
-    )
-    counts = presence.agg(
-        F.count_if("in_source").alias("source_count"),
-        F.count_if("in_target").alias("target_count"),
-        F.count_if(~F.col("in_target")).alias("missing_count"),
-    ).first()
-    if counts.missing_count:
-        missing = presence.filter(~F.col("in_target")).select("missing_id")
-    else:
-        nothing = F.lit(None).cast(source.schema[key].dataType)
-        missing = source.sparkSession.range(1).select(nothing.alias("missing_id"))
-    return missing.withColumns(
-        {name: F.lit(count).cast("bigint") for name, count in counts.asDict().items()}
-    )
+    sides = narrow_to_differences(source.select(key), target.select(key), key)
+    missing = materialize(drop_matching(sides.source, sides.target, key).toDF("missing_id"))
+    counts = {
+        "source_count": sides.source_count,
+        "target_count": sides.target_count,
+        "missing_count": missing.count(),
+    }
+    if not counts["missing_count"]:
+        missing = conform(source.sparkSession.range(1), missing.schema)
+    return missing.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
 
 
 def check_migration(products: DataFrame) -> DataFrame:
