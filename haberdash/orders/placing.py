@@ -47,8 +47,9 @@ def draft_orders(accepted: DataFrame, payment_status: str) -> DataFrame:
 
 
 def as_order_rows(placed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Placed orders with the columns of `orders`, and a total wide enough for any sum of lines."""
-    widened = orders.withColumn("total_amount", F.col("total_amount").cast(TOTAL))
+    """Placed orders with the columns of `orders`, and amounts wide enough for any sum of lines."""
+    amounts = ("total_amount", "discount_amount")
+    widened = orders.withColumns({name: F.col(name).cast(TOTAL) for name in amounts})
     return conform(placed, widened.schema)
 
 
@@ -70,6 +71,6 @@ def store_lines(entries: DataFrame, placed: DataFrame, lines: DataFrame) -> Data
     """
     ordered = entries.join(placed.select("seq", F.col("id").alias("order_id")), "seq")
     new_lines = with_new_ids(ordered, lines, ["order_id", "entry_no"]).withColumns(
-        {**line_key_columns(), "variant_info": F.struct("size", "color")}
+        {**line_key_columns(), "variant_info": F.struct("size", "color"), "is_refunded": F.lit(False)}
     )
     return conform(new_lines.filter(F.col("problem").isNull()), lines.schema)

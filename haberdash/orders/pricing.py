@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.functions.products import line_value
-from haberdash.functions.values import first_match, is_true, only_if, or_zero, to_cents, to_euros
+from haberdash.functions.values import TOTAL, first_match, is_true, only_if, or_zero, to_cents, to_euros
 from haberdash.operators.changes import conform
 from haberdash.operators.requests import first_problem
 from haberdash.orders.placing import as_order_rows, draft_orders, match_entries, store_orders
@@ -110,7 +110,7 @@ def cart_pricing(
 
     charged = carts.filter((F.col("outcome") == "priced") & (F.col("units") == charged_units))
     amounts = {"total_amount": F.col("total").cast("decimal(20,0)") / 100}
-    amounts["discount_amount"] = to_euros("discount")
+    amounts["discount_amount"] = to_euros("discount", TOTAL)
     orders, lines = shop.table_or_empty("shop_orders"), shop.table_or_empty("order_items")
     drafts = draft_orders(charged.withColumns(amounts), "pending")
     placed, new_lines = store_orders(drafts, entries, orders, lines)

@@ -78,6 +78,17 @@ def test_a_total_beyond_any_single_price_is_stored(run, make_shop, name, kind):
     assert values(run(name, shop).shop.orders, "total_amount") == [180_000_000]
 
 
+def test_a_discount_beyond_any_single_price_is_stored(run, make_shop):
+    half = {"id": 1, "code": "HALF", "discount_type": "percentage", "discount_value": 50}
+    shop = make_shop(
+        shop_products=[product(price="90000000")],
+        discount_codes=[half | {"active": True, "expires_at": datetime(2099, 1, 1)}],
+        shop_requests=[request(1, "cart", entries=units(3), args={"discount_code": "HALF"})],
+    )
+    orders = run("cart_pricing", shop).shop.orders
+    assert values(orders, "total_amount", "discount_amount") == [(135_000_000, 135_000_000)]
+
+
 def test_a_rebuild_keeps_the_ids_of_matching_rows_and_numbers_the_rest(run, make_shop):
     huge = 2**62
     variants = '[{"size": "M"}, {"size": "L"}, {"size": "M"}, {"size": "M"}]'
