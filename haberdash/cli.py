@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, parts in published.parts.items():
             if name.endswith("_summary") and parts != before.parts.get(name):
                 print(name)
-                published.table(name).show(shown, truncate=60)
+                published.table(name).show(shown, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,6 +1,7 @@
 """Moving tables between databases as CSV, with proof that nothing was lost on the way."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from haberdash.functions.values import or_zero
 from haberdash.operators.joins import lookup, stack
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize
+from haberdash.sources.storage import materialize, scratch_folder, unique_name
 from haberdash.sources.text_files import as_csv, import_csv
 
 EXPORTED_TABLES = (
@@ -58,14 +59,22 @@ def shop_csv_export(
     *,
     tables: Sequence[str] = EXPORTED_TABLES,
 ) -> DataFrame:
-    """Dump tables as CSV folders named `<table>_csv`, and profile the files that were written.
+    """Dump tables as CSV for another database, and profile the files that were written.
 
-    The profile equals that of the source tables if every value survived.
+    Every export gets a new folder under `csv_exports`, with one folder per table. The table
+    `csv_export_summary` names those of the current export. The profile equals that of the source
+    tables if every value survived.
     """
     shop = Shop.open(spark, data_dir)
+    target = Shop.open(spark, output_dir or scratch_folder(spark))
+    export = f"{target.root}/csv_exports/v{target.version + 1}-{unique_name()}"
     sources = {name: shop.table(name) for name in tables}
-    files = {f"{name}_csv": as_csv(rows) for name, rows in sources.items()}
-    exported = shop.publish(output_dir, files)
+    files = {
+        f"{name}_csv": replace(as_csv(rows), path=f"{export}/{name}") for name, rows in sources.items()
+    }
+    names = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    summary = names.withColumn("folder", F.concat_ws("/", F.lit(export), "table_name"))
+    exported = shop.publish(target.root, files | {"csv_export_summary": summary})
     profiles = {
         name: profile_columns(exported.table(f"{name}_csv"), rows.schema)
         for name, rows in sources.items()

@@ -52,6 +52,8 @@ def test_a_new_export_replaces_the_one_before(spark, messy, make_shop, tmp_path)
     shop_csv_export(spark, messy, str(tmp_path), tables=["categories"])
     shop_csv_export(spark, make_shop(categories=[{"id": 9}]), str(tmp_path), tables=["categories"])
     assert values(Shop.open(spark, str(tmp_path)).table("categories_csv"), "id") == [9]
+    (folder,) = values(Shop.open(spark, str(tmp_path)).table("csv_export_summary"), "folder")
+    assert values(spark.read.csv(folder, header=True, recursiveFileLookup=True), "id") == ["9"]
 
 
 def test_a_restore_replaces_the_catalog_and_resets_its_counters(spark, messy, make_shop, tmp_path):
