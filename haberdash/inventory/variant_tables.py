@@ -13,7 +13,7 @@ from haberdash.functions.values import (
     or_zero,
     whole_division,
 )
-from haberdash.functions.variants import read_variants, variant_elements, write_variants
+from haberdash.functions.variants import read_variants, write_variants
 from haberdash.operators.changes import update_from, with_new_ids
 from haberdash.operators.joins import stack
 from haberdash.operators.paging import ordered_list, sort_key, top_rows
@@ -44,12 +44,14 @@ def flatten_variants(products: DataFrame, variant_rows: DataFrame) -> DataFrame:
     """
     slot = F.struct(*PRODUCT_KEY, "size", "color")
     precedence = [is_false("active"), *(["pos"] if "pos" in variant_rows.columns else []), "id"]
+    variants = materialize(
+        explode_variants(products, F.col("name").alias("product_name"), *COPIED_COLUMNS)
+    )
     # A slot hands on no more ids than a list has elements, so a hot one shrinks before the shuffle.
-    longest = products.agg(F.max(F.array_size(variant_elements()))).first()[0] or 1
+    longest = variants.agg(F.max("pos") + 1).first()[0] or 1
     stored = top_rows(variant_rows.withColumn("slot", slot), precedence, longest, ["slot"])
     rows = materialize(
-        explode_variants(products, F.col("name").alias("product_name"), *COPIED_COLUMNS)
-        .withColumn("slot", slot)
+        variants.withColumn("slot", slot)
         .withColumn("position", F.row_number().over(Window.partitionBy("slot").orderBy("pos")))
         .join(stored.select("slot", "position", "id"), ["slot", "position"], "left")
         .drop("slot", "position")
@@ -140,13 +142,13 @@ def variant_table_rebuild(
 ) -> DataFrame:
     """Replace the flat variant table by one rebuilt from the JSON variants of every product."""
     shop = Shop.open(spark, data_dir)
-    summary = shop.products.select(F.array_size(variant_elements()).alias("length")).agg(
-        or_zero(F.sum("length")).alias("rows_written"),
-        F.count_if(F.col("length") > 0).alias("products_with_variants"),
+    rebuilt = flatten_variants(shop.products, shop.table_or_empty("product_variants"))
+    summary = rebuilt.agg(
+        F.count("*").alias("rows_written"),
+        F.count_if(F.col("pos") == 0).alias("products_with_variants"),
     )
-    stored = shop.table_or_empty("product_variants")
     tables = {
-        "product_variants": flatten_variants(shop.products, stored),
+        "product_variants": rebuilt,
         "variant_table_rebuild_summary": summary,
     }
     return shop.publish(output_dir, tables).variant_rows.drop("id")
