@@ -9,17 +9,16 @@ from haberdash.operators.paging import newest_first
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import number_rows
 from haberdash.operators.upkeep import (
-    APPLIED,
     any_empty,
     ids_ever_used,
     is_applied,
     is_deletion,
     judge_upkeep,
+    upkeep_journal,
 )
-from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
-from haberdash.vocabulary import SERVICE_FEED
 
+KINDS = ("address_add", "address_change", "address_delete")
 FIELDS = ("street", "city", "postal_code", "country")
 
 
@@ -43,10 +42,10 @@ def address_book_upkeep(
 ) -> DataFrame:
     """Add, change and delete saved addresses for their owners, and list each book newest first."""
     shop = Shop.open(spark, data_dir)
-    journal, stored = Journal(shop, "address_requests", SERVICE_FEED), shop.table("addresses")
-    requests = journal.pending("address_add", "address_change", "address_delete")
+    journal = upkeep_journal(shop, "address_requests", KINDS, "address_id")
+    requests, stored = journal.timely(), shop.table("addresses")
     outcomes, final = keep_addresses(requests, stored, shop.users, ids_ever_used(journal, stored))
-    after = shop.publish(output_dir, {"addresses": final}, journal.entries(outcomes, [APPLIED]))
+    after = shop.publish(output_dir, {"addresses": final}, journal.entries(outcomes))
 
     changes = after.table(journal.name).filter(is_applied() & (F.col("kind") == "address_change"))
     counted = after.table("addresses").join(changes.groupBy("id").count(), "id", "left")

@@ -17,7 +17,7 @@ from haberdash.operators.replay import Rows, replay
 from haberdash.operators.running import last_before, total_before, with_running
 from haberdash.operators.upkeep import APPLIED, is_applied
 from haberdash.payments.events import is_kind
-from haberdash.sources.journal import Journal
+from haberdash.sources.journal import OrderedJournal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import DEFAULT_NOTIFICATIONS, SERVICE_FEED
@@ -30,9 +30,8 @@ FLAGS = tuple(DEFAULT_NOTIFICATIONS)
 
 def update_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each request's account_id and outcome, with the account's `FIELDS` after it if it applied."""
-    target = F.when(is_kind("profile", "role"), F.col("target_user_id"))
-    calls = requests.withColumn("account_id", target.otherwise(F.col("user_id"))).select(
-        "seq", "kind", "user_id", "account_id", "is_admin", "setting", "settings", "profile.*"
+    calls = requests.select(
+        "seq", "kind", "user_id", _account(), "is_admin", "setting", "settings", "profile.*"
     )
     callers = users.select(F.col("id").alias("user_id"), is_true("is_admin").alias("was_admin"))
     accounts = users.withColumnRenamed("id", "account_id")
@@ -64,8 +63,10 @@ def user_profile_updates(
 ) -> DataFrame:
     """Apply profile, role and notification changes, refusing emails and usernames in use."""
     shop = Shop.open(spark, data_dir)
-    journal = Journal(shop, "account_updates", SERVICE_FEED)
-    outcomes = materialize(update_accounts(journal.pending(*KINDS), shop.users))
+    journal = OrderedJournal(
+        shop, "account_updates", SERVICE_FEED, kinds=KINDS, target=[_account()], successes=[APPLIED]
+    )
+    outcomes = materialize(update_accounts(journal.timely(), shop.users))
     latest = (
         outcomes.filter(is_applied())
         .groupBy(F.col("account_id").alias("id"))
@@ -76,6 +77,12 @@ def user_profile_updates(
     return journal.publish(output_dir, outcomes, [APPLIED], {"shop_users": users})
 
 
+def _account() -> Column:
+    """The account that a request is about."""
+    named = F.when(is_kind("profile", "role"), F.col("target_user_id"))
+    return named.otherwise(F.col("user_id")).alias("account_id")
+
+
 def _with_rights(calls: DataFrame) -> DataFrame:
     """Add `by_admin`: whether the caller is an admin at that moment."""
 

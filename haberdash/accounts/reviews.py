@@ -10,7 +10,7 @@ from haberdash.operators.joins import drop_matching, lookup, with_first_seq
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import last_before, with_running
 from haberdash.operators.upkeep import is_deletion
-from haberdash.sources.journal import Journal
+from haberdash.sources.journal import OrderedJournal
 from haberdash.sources.shop import Shop
 from haberdash.vocabulary import SERVICE_FEED
 
@@ -59,9 +59,11 @@ def judge_review_edits(requests: DataFrame, reviews: DataFrame, users: DataFrame
 def review_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let customers rewrite or delete their own reviews, and record each change."""
     shop = Shop.open(spark, data_dir)
-    journal = Journal(shop, "review_edits", SERVICE_FEED)
+    journal = OrderedJournal(
+        shop, "review_edits", SERVICE_FEED, kinds=KINDS, target=["review_id"], successes=SUCCESSES
+    )
     is_review = F.col("kind") == "review"
-    reviews, requests = shop.feedback.filter(is_review), journal.pending(*KINDS)
+    reviews, requests = shop.feedback.filter(is_review), journal.timely()
     judged = judge_review_edits(requests, reviews, shop.users)
 
     by_review = judged.withColumnRenamed("review_id", "id")

@@ -10,16 +10,14 @@ from haberdash.operators.paging import newest_first, sort_key
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import Order, number_rows
 from haberdash.operators.upkeep import (
-    APPLIED,
     any_empty,
     ids_ever_used,
     is_creation,
     is_deletion,
     judge_upkeep,
+    upkeep_journal,
 )
-from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
-from haberdash.vocabulary import SERVICE_FEED
 
 NEEDED_TILE_FIELDS = ("name", "description", "image_url", "link_url")
 TILE_FIELDS = (*NEEDED_TILE_FIELDS, "badge", "sort_order", "is_active")
@@ -86,11 +84,11 @@ def keep_galleries(
 def carousel_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create, edit, switch and delete home-page collections, and number the active ones."""
     shop = Shop.open(spark, data_dir)
-    journal, stored = Journal(shop, "collection_requests", SERVICE_FEED), shop.table("collections")
-    kinds = (f"collection_{action}" for action in ("create", "update", "toggle", "delete"))
-    requests = journal.pending(*kinds)
+    kinds = [f"collection_{action}" for action in ("create", "update", "toggle", "delete")]
+    journal = upkeep_journal(shop, "collection_requests", kinds, "collection_id")
+    requests, stored = journal.timely(), shop.table("collections")
     outcomes, final = keep_collections(requests, stored, shop.users, ids_ever_used(journal, stored))
-    after = shop.publish(output_dir, {"collections": final}, journal.entries(outcomes, [APPLIED]))
+    after = shop.publish(output_dir, {"collections": final}, journal.entries(outcomes))
     order = [sort_key("sort_order"), sort_key("created_at"), "id"]
     return _number_shown(after.table("collections"), "is_active", order)
 
@@ -98,10 +96,11 @@ def carousel_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None =
 def gallery_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply admins' changes to the galleries, and number them for the public and for admins."""
     shop = Shop.open(spark, data_dir)
-    journal, stored = Journal(shop, "archive_requests", SERVICE_FEED), shop.table("archives")
-    requests = journal.pending("archive_create", "archive_update", "archive_delete")
+    kinds = [f"archive_{action}" for action in ("create", "update", "delete")]
+    journal = upkeep_journal(shop, "archive_requests", kinds, "archive_id")
+    requests, stored = journal.timely(), shop.table("archives")
     outcomes, final = keep_galleries(requests, stored, shop.users, ids_ever_used(journal, stored))
-    after = shop.publish(output_dir, {"archives": final}, journal.entries(outcomes, [APPLIED]))
+    after = shop.publish(output_dir, {"archives": final}, journal.entries(outcomes))
     order = newest_first("date", "id")
     listed = number_rows(after.table("archives"), order, name="admin_position")
     return _number_shown(listed.select("id", "admin_position", *GALLERY_FIELDS), "active", order)

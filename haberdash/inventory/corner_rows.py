@@ -9,17 +9,16 @@ from haberdash.operators.changes import patch_rows, update_where
 from haberdash.operators.joins import flag_matching, union_all
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.upkeep import (
-    APPLIED,
     any_empty,
     ids_ever_used,
     is_creation,
     is_deletion,
     judge_upkeep,
+    upkeep_journal,
 )
-from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
-from haberdash.vocabulary import CORNER, SERVICE_FEED
+from haberdash.vocabulary import CORNER
 
 KINDS = ("variant_create", "variant_update", "variant_stock", "variant_delete")
 FIELDS = ("size", "color", "stock", "price", "active")
@@ -57,9 +56,9 @@ def variant_row_upkeep(
     Returns the corner's rows, and one row for each corner product that has none.
     """
     shop, is_corner = Shop.open(spark, data_dir), in_table(CORNER)
-    journal = Journal(shop, "variant_row_requests", SERVICE_FEED)
+    journal = upkeep_journal(shop, "variant_row_requests", KINDS, "variant_id")
     used_ids = ids_ever_used(journal, shop.variant_rows.filter(is_corner))
-    outcomes, rows = keep_corner_rows(journal.pending(*KINDS), shop, used_ids)
+    outcomes, rows = keep_corner_rows(journal.timely(), shop, used_ids)
     stocked = rows.select(F.col("product_id").alias("id"))
     flagged = flag_matching(
         shop.products.filter(is_corner).drop("has_variants"), stocked, "id", "has_variants"
@@ -68,7 +67,7 @@ def variant_row_upkeep(
         "product_variants": shop.variant_rows.filter(~is_corner).unionByName(rows),
         "shop_products": union_all([shop.products.filter(~is_corner), flagged]),
     }
-    after = shop.publish(output_dir, tables, journal.entries(outcomes, [APPLIED]))
+    after = shop.publish(output_dir, tables, journal.entries(outcomes))
 
     listed = after.variant_rows.filter(is_corner).select(
         "product_id", F.col("id").alias("variant_id"), *FIELDS, F.lit(True).alias("has_variants")

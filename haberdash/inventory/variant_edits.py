@@ -13,7 +13,7 @@ from haberdash.operators.joins import flag_matching, keep_matching, lookup, unio
 from haberdash.operators.replay import Rows, replay
 from haberdash.operators.requests import entry_rows
 from haberdash.operators.running import last_before, with_running
-from haberdash.sources.journal import Journal
+from haberdash.sources.journal import OrderedJournal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import CATALOG_KEY, CORNER, PRODUCT_KEY
@@ -79,8 +79,11 @@ def variant_edit_replay(
     Returns each named product's final list with its numbers of applied and rejected requests.
     """
     shop = Shop.open(spark, data_dir)
-    journal = Journal(shop, "variant_edits")
-    outcomes, lists = edit_variants(journal.pending(ADD, REPLACE, CHANGE, REMOVE), shop.products)
+    kinds = (ADD, REPLACE, CHANGE, REMOVE)
+    journal = OrderedJournal(
+        shop, "variant_edits", kinds=kinds, target=PRODUCT_KEY, successes=["applied"]
+    )
+    outcomes, lists = edit_variants(journal.timely(), shop.products)
     applied = F.col("outcome") == "applied"
     counts = outcomes.groupBy(PRODUCT_KEY).agg(
         F.count_if(applied).alias("applied"), F.count_if(~applied).alias("rejected")
@@ -101,9 +104,11 @@ def variant_row_replacement(
     Returns all rows, old and new, of the products that changed.
     """
     shop = Shop.open(spark, data_dir)
-    journal = Journal(shop, "variant_row_replacements")
+    journal = OrderedJournal(
+        shop, "variant_row_replacements", kinds=[REPLACE], target=PRODUCT_KEY, successes=["replaced"]
+    )
     products, variant_rows = shop.products, shop.variant_rows
-    requests = journal.pending(REPLACE).filter(in_table(CORNER))
+    requests = journal.timely().filter(in_table(CORNER))
     outcome = first_match(
         (~F.col("found"), "not_found"), (F.col("entries").isNull(), "no_list"), otherwise="replaced"
     )

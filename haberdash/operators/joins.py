@@ -50,6 +50,11 @@ def with_first_seq(
     return lookup(requests, firsts, key)
 
 
+def have_same_rows(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether two tables, each without repeated rows, are equal."""
+    return rows.unionByName(others).groupBy(rows.columns).count().filter("count = 1").isEmpty()
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

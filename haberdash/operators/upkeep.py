@@ -4,6 +4,7 @@ A row exists from its creation to its first accepted deletion, so one aggregate
 every request. Kinds that end in `_create` or `_add` create a row, and those in `_delete` remove it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from haberdash.functions.values import is_empty, is_true
 from haberdash.operators.changes import conform, with_new_ids
 from haberdash.operators.joins import drop_matching, lookup, union_all, with_first_seq
-from haberdash.sources.journal import Journal
+from haberdash.sources.journal import Journal, OrderedJournal
+from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
+from haberdash.vocabulary import SERVICE_FEED
 
 APPLIED = "applied"
 
@@ -46,6 +49,12 @@ def any_empty(*names: str) -> Column:
     return F.array_contains(F.array(*map(is_empty, names)), True)
 
 
+def upkeep_journal(shop: Shop, name: str, kinds: Sequence[str], id_column: str) -> OrderedJournal:
+    """The journal of service requests that name their row in `id_column`, unless they create it."""
+    row = F.when(~is_creation(), F.col(id_column)).alias("id")
+    return OrderedJournal(shop, name, SERVICE_FEED, kinds=kinds, target=[row], successes=[APPLIED])
+
+
 def ids_ever_used(journal: Journal, stored: DataFrame) -> DataFrame:
     """The ids of stored rows, and of rows that earlier runs have deleted since."""
     if journal.name not in journal.shop:

@@ -2,14 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haberdash.operators.changes import conform
 from haberdash.operators.joins import Key, key_columns, lookup
 from haberdash.sources.shop import Shop, Tables
+from haberdash.sources.storage import materialize
 from haberdash.vocabulary import SHOP_FEED
 
+LATE = "late"
+
+
+def overtaken(pending: DataFrame, applied: DataFrame, key: Key) -> DataFrame:
+    """The pending rows whose key an applied row with a higher seq has too."""
+    newest = applied.groupBy(key_columns(key)).agg(F.max("seq").alias("applied_seq"))
+    late = lookup(pending, newest, key, "inner").filter(F.col("seq") < F.col("applied_seq"))
+    return late.select(pending.columns)
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -69,3 +81,39 @@ class Journal:
         """
         appended = {**(append or {}), **self.entries(outcomes, successes)}
         return self.shop.publish(output_dir, replace, appended).table(returning or self.name)
+
+
+@dataclass(frozen=True, kw_only=True)
+class OrderedJournal(Journal):
+    """A journal of requests of which each builds on the earlier ones for its `target`.
+
+    A request can land after a newer one for the same target was applied and published. Applying it
+    then would undo the newer one, and replaying both could change ids that others have seen. So it
+    is refused as 'late'.
+    """
+
+    kinds: Sequence[str]
+    target: Sequence[Column | str]
+    successes: Sequence[str]
+
+    def timely(self) -> DataFrame:
+        """The pending requests that are not late."""
+        pending = self.pending(*self.kinds)
+        return pending if self._late is None else pending.join(self._late, "seq", "left_anti")
+
+    def entries(self, outcomes: DataFrame, successes: Sequence[str] = ()) -> Tables:
+        if self._late is not None:
+            refusals = self._late.withColumn("outcome", F.lit(LATE))
+            outcomes = outcomes.unionByName(conform(refusals, outcomes.schema.toNullable()))
+        return super().entries(outcomes, successes or self.successes)
+
+    @cached_property
+    def _late(self) -> DataFrame | None:
+        if self.name not in self.shop:
+            return None
+        requests = self.shop.requests(*self.kinds, feed=self.feed).select("seq", "kind", *self.target)
+        handled = self.shop.table(self.name)
+        succeeded = handled.filter(F.col("outcome").isin(*self.successes))
+        applied = requests.join(succeeded, "seq", "left_semi")
+        pending = requests.join(handled, "seq", "left_anti")
+        return materialize(overtaken(pending, applied, requests.columns[2:]))
