@@ -1,7 +1,7 @@
 """Replaying all requests and payment events that concern orders and stock on one timeline.
 
-The result equals applying them one at a time, yet nothing steps through them. Influence runs one
-way only, so each layer is settled for the whole timeline before the next one reads it:
+The result equals applying them one at a time, yet nothing steps through them. Influence runs mostly
+one way, so each layer is settled for the whole timeline before the next one reads it:
 
     payments and status changes -> cancellations -> return requests -> decisions -> refunds, stock
 
@@ -10,7 +10,9 @@ item, whether or not an order comes of it. So it is known in advance what later
 each new order, and the stock that they would give back enters the allocation on the condition that
 the order is accepted.
 
-An event for an order that was cancelled and deleted earlier is set aside as 'order_cancelled'.
+One influence runs backwards: a cancellation frees its order's number and intent for later events.
+Payments and cancellations are therefore settled in turns until they agree.
+
 Checkouts take no stock themselves: the storefront reports their sales in 'deduct' requests.
 """
 
@@ -20,28 +22,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import is_true, translate
 from haberdash.inventory.stock import match_counts, match_deductions, write_stock
-from haberdash.operators.changes import patch_rows, update_from, with_new_ids
-from haberdash.operators.joins import drop_matching, lookup, stack, union_all
+from haberdash.inventory.variant_tables import explode_variants
+from haberdash.operators.changes import conform, patch_rows, update_from, with_new_ids
+from haberdash.operators.joins import (
+    drop_matching,
+    have_same_rows,
+    keep_matching,
+    lookup,
+    stack,
+    union_all,
+)
 from haberdash.operators.requests import entry_rows, first_problem
-from haberdash.operators.running import last_before, number_rows, with_running
-from haberdash.orders.access import with_order
 from haberdash.orders.allocation import allocate_orders
 from haberdash.orders.cancellation import cancel_orders, cancelled_orders
 from haberdash.orders.placing import as_order_rows, draft_orders, match_entries, store_lines
 from haberdash.orders.refunds import refund_lines, refund_outcome, summarize_refunds
 from haberdash.orders.returns import decide_returns, decided_lines, request_returns, returned_stock
-from haberdash.orders.status import TRACKING, final_statuses, status_outcome, trace_statuses
+from haberdash.orders.status import TRACKING, final_statuses, trace_statuses
 from haberdash.payments.checkouts import items_from_events, orders_from_events
 from haberdash.payments.events import CHECKOUT, SUCCESS, is_kind, order_events, parse_deliveries
 from haberdash.payments.state import (
-    STATUS_AFTER,
     assign_events,
     creates_its_order,
     merge_states,
+    named_orders,
     order_states,
+    reachable_numbers,
 )
+from haberdash.plans.timeline import (
+    assign_between_deletions,
+    hide_deleted_orders,
+    merge_feeds,
+    with_order_at_the_time,
+)
+from haberdash.sources.journal import LATE, Journal, overtaken
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import PRODUCT_KEY, SERVICE_FEED, VARIANT_KEY
@@ -49,6 +64,13 @@ from haberdash.vocabulary import PRODUCT_KEY, SERVICE_FEED, VARIANT_KEY
 JOURNAL = "order_lifecycle"
 ORDER_KINDS = ("cancel", "status", "return", "decide", "refund")
 STOCK_KINDS = ("order", "deduct", "set_stock")
+SUCCESSES = ("accepted", "applied", "cancelled", "counted", "created", "refunded", "updated")
+
+STATE = """
+    entity string, id bigint, pos int, order_id bigint, user_id bigint, status string,
+    payment_status string, amount decimal(20,2), quantity bigint, return_status string,
+    is_refunded boolean
+"""
 
 
 @dataclass(frozen=True)
@@ -71,12 +93,6 @@ class _FollowUps:
     restocked: DataFrame
 
 
-def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Number the rows of several feeds from 1 as `step`: by seq, and by the feed's name on ties."""
-    arrivals = stack({name: rows.select("seq", "kind") for name, rows in feeds.items()}, "feed")
-    return number_rows(arrivals, ["seq", "feed"], name="step").select("step", "feed", "seq", "kind")
-
-
 def replay_lifecycle(shop: Shop, feeds: Mapping[str, DataFrame]) -> Replay:
     """Apply the feed 'payment' of events, and feeds of requests, to orders, lines and stock."""
     timeline = merge_feeds(feeds)
@@ -88,14 +104,11 @@ def replay_lifecycle(shop: Shop, feeds: Mapping[str, DataFrame]) -> Replay:
 
     requests = on_timeline(*(name for name in feeds if name != "payment"))
     ordering, calls = requests.filter(is_kind("order")), requests.filter(is_kind(*ORDER_KINDS))
-    payments = materialize(assign_events(on_timeline("payment"), shop.orders))
-    reserved, reserved_lines = _reserve_orders(shop, ordering, payments)
-    new_ids = reserved.select("created_seq", F.col("id").alias("new_id"))
-    payments = materialize(
-        lookup(payments.select("*", "order.created_seq"), new_ids, "created_seq")
-        .withColumn("order", F.col("order").withField("id", F.coalesce("order.id", "new_id")))
-        .drop("created_seq", "new_id")
-    )
+    events = on_timeline("payment")
+    ids, reserved_lines = _reserve_ids(shop, ordering, events.filter(is_kind(CHECKOUT, SUCCESS)))
+    new_ids = ids.toDF("created_seq", "new_id")
+    payments, paid_for = _settle_payments(shop, events, calls, ids, reserved_lines)
+    reserved = paid_for.unionByName(_new_orders(shop, draft_orders(ordering, "completed"), ids))
 
     def follow_up(new_orders: DataFrame) -> _FollowUps:
         orders = union_all([shop.orders, new_orders])
@@ -133,106 +146,127 @@ def order_lifecycle_replay(
 ) -> DataFrame:
     """Replay orders, cancellations, status changes, returns, refunds, stock updates and payments.
 
-    Publishes the resulting orders, lines and stock together. Returns one row per request or event
-    that was not replayed before: its step on the timeline, its order and its outcome. It takes
-    the place of the jobs for the single kinds of request, and does not read their journals.
+    Publishes the resulting orders, lines and stock together, and returns a row for each order,
+    line and variant. The table `order_lifecycle` has every request or event with its step on the
+    timeline, its order and its outcome. One that lands after a newer one was applied to the same
+    order, or counted the same variant, is refused as 'late'. This job takes the place of those for
+    the single kinds of request, and does not read their journals.
     """
     shop = Shop.open(spark, data_dir)
     shared = ["seq", "received_at", "kind", "user_id", "order_id", "entries", "args"]
     feeds = {
-        "payment": order_events(parse_deliveries(shop.deliveries).drop("body", "metadata")),
         "request": shop.requests(*ORDER_KINDS, *STOCK_KINDS).select(*shared, *PRODUCT_KEY),
+        "payment": materialize(
+            order_events(parse_deliveries(shop.deliveries).drop("body", "metadata"))
+        ),
         "service": shop.table_or_empty(SERVICE_FEED).filter(is_kind(*ORDER_KINDS)).select(shared),
     }
-    steps_before = 0
+    steps_before, refusals = 0, []
     if JOURNAL in shop:
-        replayed = shop.table(JOURNAL)
-        steps_before = replayed.count()
-        for name, rows in feeds.items():
-            feeds[name] = drop_matching(rows, replayed.filter(F.col("feed") == name), "seq")
-    replay = replay_lifecycle(shop, feeds | {"payment": materialize(feeds["payment"])})
-    outcomes = materialize(replay.outcomes.withColumn("step", F.col("step") + steps_before))
+        steps_before = shop.table(JOURNAL).dropna(subset="step").count()
+        refusals.append(materialize(_late_rows(shop, _without(feeds, shop.table(JOURNAL)))))
+        feeds = _without(feeds, union_all([shop.table(JOURNAL), *refusals]))
+    replay = replay_lifecycle(shop, feeds)
+    steps = replay.outcomes.withColumn("step", F.col("step") + steps_before)
+    entries = Journal(shop, JOURNAL).entries(materialize(union_all([steps, *refusals])), SUCCESSES)
     tables = {
         "shop_orders": replay.orders,
         "order_items": replay.lines,
         "shop_products": replay.products,
     }
-    shop.publish(output_dir, tables, {JOURNAL: outcomes})
-    return outcomes
+    return _state_rows(shop.publish(output_dir, tables, entries))
 
 
-def _reserve_orders(
-    shop: Shop, ordering: DataFrame, payments: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """All orders that may come to exist, each with its `created_seq`, and their lines."""
-    paying = payments.filter(is_kind(CHECKOUT, SUCCESS))
-    ids = with_new_ids(union_all([ordering, paying]).select("seq"), shop.orders, ["seq"])
-    paid_for = orders_from_events(paying.filter(creates_its_order()))
-    drafts = union_all([draft_orders(ordering, "completed"), paid_for])
-    orders = materialize(drafts.join(ids, "seq"))
+def _state_rows(shop: Shop) -> DataFrame:
+    sold = {
+        "order": shop.orders.withColumnRenamed("total_amount", "amount"),
+        "line": shop.lines.withColumnRenamed("price", "amount"),
+    }
+    variants = explode_variants(shop.products).withColumnsRenamed(
+        {"source_table": "entity", "product_id": "id", "stock": "quantity"}
+    )
+    return conform(union_all([stack(sold, "entity"), variants]), STATE)
+
+
+def _without(feeds: Mapping[str, DataFrame], handled: DataFrame) -> dict[str, DataFrame]:
+    return {
+        name: drop_matching(rows, handled.filter(F.col("feed") == name), "seq")
+        for name, rows in feeds.items()
+    }
 
+
+def _late_rows(shop: Shop, pending: Mapping[str, DataFrame]) -> DataFrame:
+    rows = stack(pending, "feed")
+    applied = shop.table(JOURNAL).filter(F.col("outcome").isin(*SUCCESSES))
+    numbers = shop.orders.select(F.col("id").alias("order_id"), "order_number")
+    counts = keep_matching(shop.requests("set_stock"), applied.filter(is_kind("set_stock")), "seq")
+    variant = F.struct(*PRODUCT_KEY, "args.size", "args.color").alias("variant")
+    recounts = rows.filter(is_kind("set_stock"))
+    late = [
+        overtaken(rows.filter(is_kind(*ORDER_KINDS)), applied, "order_id"),
+        overtaken(rows, applied.join(numbers, "order_id"), "order_number"),
+        overtaken(recounts.select("*", variant), counts.select("seq", variant), "variant"),
+    ]
+    return union_all(late).select("feed", "seq", "kind", "order_id", F.lit(LATE).alias("outcome"))
+
+
+def _reserve_ids(shop: Shop, ordering: DataFrame, paying: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (seq, id) of all orders that may come to exist, and their lines."""
+    ids = with_new_ids(union_all([ordering, paying]).select("seq"), shop.orders, ["seq"])
     asked = entry_rows(ordering).select("seq", "entry_no")
     items = items_from_events(paying, shop.products).withColumnRenamed("pos", "entry_no")
     entries = [
         asked.join(match_entries(ordering, shop.products), ["seq", "entry_no"], "left"),
         items.filter(F.col("problem").isNull()),
     ]
-    lines = store_lines(union_all(entries), ids, shop.lines)
-    columns = shop.orders.withColumn("created_seq", F.lit(None).cast("bigint"))
-    return as_order_rows(orders.withColumnRenamed("seq", "created_seq"), columns), lines
+    return ids, store_lines(union_all(entries), ids, shop.lines)
 
 
-def _with_owner_at_the_time(calls: DataFrame, payments: DataFrame) -> DataFrame:
-    """Hide orders that do not exist yet, and authorize the user who has paid for a guest order."""
-    payers = (
-        payments.filter(is_kind(SUCCESS) & F.col("user_id").isNotNull())
-        .groupBy(F.col("order.id").alias("order_id"))
-        .agg(F.min(F.struct("seq", "user_id")).alias("payer"))
-    )
-    has_paid = (F.col("payer.seq") < F.col("seq")) & (F.col("payer.user_id") == F.col("user_id"))
-    current = {
-        "authorized": F.col("authorized") | is_true(F.col("order.user_id").isNull() & has_paid),
-        "order": F.when(~is_true(F.col("order.created_seq") > F.col("seq")), F.col("order")),
-    }
-    return lookup(calls, payers, "order_id").withColumns(current).drop("payer")
+def _new_orders(shop: Shop, drafts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drafts as rows of the orders table, under their reserved ids and with their `created_seq`."""
+    columns = shop.orders.withColumn("created_seq", F.lit(None).cast("bigint"))
+    placed = drafts.join(ids, "seq").withColumnRenamed("seq", "created_seq")
+    return materialize(as_order_rows(placed, columns))
 
 
-def _with_status_at_the_time(calls: DataFrame, payments: DataFrame) -> DataFrame:
-    """Replace the stored status in each request's `order` by the one that the request meets."""
-    applied = is_kind("status") & (status_outcome() == "applied")
-    requested = calls.withColumn("new_status", F.when(applied, F.col("args.status")))
-    paid = payments.select(
-        "seq",
-        F.col("order.id").alias("order_id"),
-        translate("kind", STATUS_AFTER).alias("new_status"),
-    )
-    traced = with_running(
-        union_all([requested, paid.dropna()]), ["seq"], ["order_id"], met=last_before("new_status")
-    )
-    order = F.col("order").withField("status", F.coalesce("met", "order.status"))
-    only_calls = traced.dropna(subset="kind")
-    return only_calls.withColumn("order", order).select(calls.columns)
-
-
-def _hide_deleted_orders(rows: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Make `order` null, and `too_late` true, in rows that come after its cancellation."""
-    too_late = is_true(F.col("cancelled_seq") < F.col("seq"))
-    return (
-        lookup(rows, cancelled.withColumnRenamed("seq", "cancelled_seq"), "order_id")
-        .withColumns({"too_late": too_late, "order": F.when(~too_late, F.col("order"))})
-        .drop("cancelled_seq")
-    )
+def _settle_payments(
+    shop: Shop, events: DataFrame, calls: DataFrame, ids: DataFrame, reserved_lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The events with their orders, and the orders that they create, given all cancellations.
+
+    A step depends only on earlier ones, so every turn mends the earliest deletion that was wrong.
+    """
+    cancelling = calls.filter(is_kind("cancel")).select(F.col("order_id").alias("id"))
+    reachable = named_orders(shop.orders, reachable_numbers(events, shop.orders))
+    stored = materialize(keep_matching(shop.orders, keep_matching(reachable, cancelling, "id"), "id"))
+    lines = shop.lines.unionByName(reserved_lines)
+    assigned, deletions = assign_events(events, shop.orders), events[["order_number", "seq"]].limit(0)
+    while True:
+        payments = materialize(
+            lookup(assigned.select("*", "order.created_seq"), ids.toDF("created_seq", "id"), "created_seq")
+            .withColumn("order", F.col("order").withField("id", F.coalesce("order.id", "id")))
+            .drop("created_seq", "id")
+        )
+        created = _new_orders(shop, orders_from_events(payments.filter(creates_its_order())), ids)
+        at_stake = union_all([stored, created])
+        numbers = at_stake.select(F.col("id").alias("order_id"), "order_number")
+        deciding = calls.filter(is_kind("cancel", "status"))
+        met = with_order_at_the_time(deciding, at_stake, shop.users, payments)
+        outcomes, _ = cancel_orders(met.filter(is_kind("cancel")), lines, shop.products)
+        found = materialize(cancelled_orders(outcomes).join(numbers, "order_id")[deletions.columns])
+        if have_same_rows(found, deletions):
+            return payments, created
+        assigned, deletions = assign_between_deletions(events, shop.orders, found), found
 
 
 def _follow_up(
     shop: Shop, orders: DataFrame, lines: DataFrame, requests: DataFrame, payments: DataFrame
 ) -> _FollowUps:
-    calls = with_order(requests, orders, shop.users, *TRACKING, "created_seq")
-    calls = _with_status_at_the_time(_with_owner_at_the_time(calls, payments), payments)
+    calls = with_order_at_the_time(requests, orders, shop.users, payments)
     cancellations, given_back = cancel_orders(calls.filter(is_kind("cancel")), lines, shop.products)
     cancelled = cancelled_orders(cancellations)
-    calls = materialize(_hide_deleted_orders(calls, cancelled))
-    payments = _hide_deleted_orders(payments.withColumn("order_id", F.col("order.id")), cancelled)
+    calls = materialize(hide_deleted_orders(calls, cancelled))
+    payments = payments.withColumn("order_id", F.col("order.id"))
 
     transitions = trace_statuses(calls.filter(is_kind("status")))
     refund_calls = calls.filter(is_kind("refund"))
@@ -242,7 +276,7 @@ def _follow_up(
     return_outcomes, lines, decisions = _replay_returns(calls, lines)
 
     applied = F.when(creates_its_order(), "created").otherwise("applied")
-    payment_outcome = F.coalesce("reason", F.when(F.col("too_late"), "order_cancelled"), applied)
+    payment_outcome = F.coalesce("reason", applied)
     outcomes = [
         cancellations,
         transitions,

@@ -369,6 +369,7 @@ class PlainShop:
     def on_event(self, event: dict) -> tuple[str, dict | None]:
         """Apply a payment event. Returns 'created', 'applied' or a reason, and its order."""
         kind, number = event["kind"], event["order_number"]
+        self.numbered = {n: order for n, order in self.numbered.items() if order["id"] in self.orders}
         if number is None:
             if kind != "success":
                 return "no_number", None
@@ -400,4 +401,4 @@ class PlainShop:
         order["payment_data"] = (order.get("payment_data") or {}) | {"payment_intent_id": intent}
         if kind == "success" and order["user_id"] is None:
             order["user_id"] = event["user_id"]
-        return (outcome if order["id"] in self.orders else "order_cancelled"), order
+        return outcome, order

@@ -8,7 +8,9 @@ from haberdash import Shop
 from haberdash.inventory.variant_repair import audit_variants
 from haberdash.inventory.variant_tables import explode_variants
 from haberdash.plans import changeover
-from haberdash.plans.lifecycle import ORDER_KINDS, STOCK_KINDS
+from haberdash.plans.lifecycle import JOURNAL, ORDER_KINDS, STOCK_KINDS, SUCCESSES
+from haberdash.vocabulary import VARIANT_KEY
+from tests.support.feeds import delivery
 from tests.support.one_by_one import PlainShop, read_events
 from tests.support.published import assert_same_orders, assert_same_stock
 from tests.support.tables import assert_same_rows, read_shop, rows_of, values
@@ -18,13 +20,14 @@ ADULT = "source_table = 'products' AND store_type <=> 'adult'"
 
 def replay_one_by_one(model: PlainShop) -> list[tuple]:
     feeds = {
-        "payment": read_events(model.tables["payment_events"]),
         "request": model.requests(*ORDER_KINDS, *STOCK_KINDS),
+        "payment": read_events(model.tables["payment_events"]),
         "service": model.requests(*ORDER_KINDS, feed="service_requests"),
     }
     arrivals = {(row["seq"], feed): row for feed, rows in feeds.items() for row in rows}
     steps = []
-    for step, ((seq, feed), row) in enumerate(sorted(arrivals.items()), start=1):
+    in_order = sorted(arrivals.items(), key=lambda arrival: arrival[0][0])
+    for step, ((seq, feed), row) in enumerate(in_order, start=1):
         if row["kind"] in ("order", "checkout", "success"):
             lines = model.checkout_lines(row) if feed == "payment" else row["entries"]
             row["reserved"] = model.reserve_ids(len(lines or []))
@@ -37,10 +40,45 @@ def replay_one_by_one(model: PlainShop) -> list[tuple]:
 @pytest.mark.parametrize("job", ["order_lifecycle_replay"])
 def test_the_lifecycle_replay_equals_applying_everything_one_by_one(run, job, data_dir):
     result, model = run(job, data_dir), PlainShop(read_shop(data_dir))
-    assert values(result.rows, "step", "feed", "seq", "kind", "outcome") == replay_one_by_one(model)
+    steps = values(result.shop.table(JOURNAL), "step", "feed", "seq", "kind", "outcome")
+    assert steps == replay_one_by_one(model)
+    refused = values(result.shop.table(f"{JOURNAL}_refused"), "step", "reason")
+    assert refused == [(step[0], step[-1]) for step in steps if step[-1] not in SUCCESSES]
     assert_same_orders(result.shop, model)
     assert_same_stock(result.shop, model)
 
+    orders, lines = ([row for row in result.rows if row["entity"] == e] for e in ("order", "line"))
+    shown = ("id", "user_id", "status", "payment_status")
+    assert values(orders, *shown, "amount") == values(result.shop.orders, *shown, "total_amount")
+    shown = ("id", "order_id", "quantity", "return_status", "is_refunded")
+    assert values(lines, *shown, "amount") == values(result.shop.lines, *shown, "price")
+    variants = [row for row in result.rows if row["entity"] not in ("order", "line")]
+    stock = values(explode_variants(result.shop.products), *VARIANT_KEY, "stock")
+    assert values(variants, "entity", "id", "pos", "quantity") == stock
+
+
+def test_a_cancelled_order_frees_its_number_and_its_intent(run, make_shop):
+    def cancel(seq: int, order_id: int) -> dict:
+        return {"seq": seq, "kind": "cancel", "user_id": 1, "order_id": order_id}
+
+    shop = make_shop(
+        shop_users=[{"id": 1, "is_admin": True}],
+        shop_requests=[cancel(3, 1), cancel(5, 2), cancel(7, 4)],
+        payment_events=[
+            delivery(1, "checkout", "pay_a", "ORD-1"),
+            delivery(2, "checkout", "pay_a", "ORD-2"),
+            delivery(3, "success", "pay_a"),
+            delivery(4, "failure", "pay_b", "ORD-1"),
+            delivery(6, "checkout", "pay_c", "ORD-1"),
+            delivery(8, "success", "pay_d", "ORD-1"),
+        ],
+    )
+    after = run("order_lifecycle_replay", shop).shop
+    refused = values(after.table(f"{JOURNAL}_refused"), "seq", "reason")
+    assert refused == [(4, "unknown_order"), (5, "not_pending")]
+    orders = values(after.orders, "id", "order_number", "payment_status")
+    assert orders == [(2, "ORD-2", "paid"), (5, "ORD-1", "paid")]
+
 
 def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
     def units(count: int) -> dict:
@@ -69,7 +107,8 @@ def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
         ],
     )
     result = run("order_lifecycle_replay", shop)
-    assert values(result.rows, "seq", "outcome") == list(enumerate(step[2] for step in steps))
+    outcomes = values(result.shop.table(JOURNAL), "seq", "outcome")
+    assert outcomes == list(enumerate(step[2] for step in steps))
     orders = values(result.shop.orders, "id", "total_amount", "payment_status")
     assert orders == [(3, 40, "refunded")]
     assert values(result.shop.lines, "id", "is_refunded") == [(3, True)]
@@ -89,8 +128,7 @@ def test_a_changeover_with_nothing_to_import_empties_no_store(run, messy):
 def test_a_second_replay_finds_nothing_left(run, messy):
     first = run("order_lifecycle_replay", messy).shop
     second = run("order_lifecycle_replay", first.root)
-    assert second.rows == []
-    for table in ("shop_orders", "order_items", "shop_products"):
+    for table in ("shop_orders", "order_items", "shop_products", JOURNAL):
         assert_same_rows(second.shop.table(table), rows_of(first.table(table)))
 
 
