@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import first_match, is_empty
-from haberdash.operators.changes import patch_rows
-from haberdash.operators.joins import flag_matching, stack, union_all
+from haberdash.operators.changes import flag_duplicates, patch_rows, with_new_ids
+from haberdash.operators.components import connected_components
+from haberdash.operators.joins import flag_matching, have_same_rows, lookup, stack, union_all
 from haberdash.operators.replay import Rows, replay
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import number_rows
@@ -16,11 +17,10 @@ from haberdash.operators.upkeep import (
     is_creation,
     is_deletion,
     judge_upkeep,
+    upkeep_journal,
 )
-from haberdash.sources.journal import Journal
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
-from haberdash.vocabulary import SERVICE_FEED
 
 
 def keep_categories(
@@ -37,36 +37,26 @@ def keep_brands(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply brand requests, keeping names unique. Returns outcomes and the final table.
 
-    A name decides whether a creation gets an id, and so which brand every later id names. That
-    makes all well-formed requests one chain; only their ids and names are streamed through it.
+    Names decide which creations succeed, those decide the new ids, and ids decide which brand a
+    later request renames. So the successful creations are guessed, and the brands that want each
+    other's names are replayed in independent groups, until the guess holds. Every pass mends at
+    least its earliest mistake.
     """
     holders = [shop.products, shop.table_or_empty("collections")]
     is_nameless = is_creation() & F.col("name").isNull()
     calls = materialize(_screen(requests, shop.users, "brand_id", holders, is_nameless))
-    highest = used_ids.agg(F.max("id")).first()[0] or 0
-
-    def decide(rows: Rows) -> Rows:
-        names, owners, last_id = {}, {}, highest
-        for row in rows:
-            kind, name = row["kind"], row["name"]
-            id = last_id + 1 if kind == "brand_create" else row["id"]
-            if kind in ("brand_update", "brand_delete") and id not in names:
-                yield {"seq": row["seq"], "verdict": "not_found"}
-            elif kind != "brand_delete" and owners.get(name, id) != id:
-                yield {"seq": row["seq"], "verdict": "name_taken"}
-            else:
-                if kind == "brand_delete":
-                    del owners[names.pop(id)]
-                elif name is not None:
-                    owners.pop(names.get(id), None)
-                    names[id], owners[name], last_id = name, id, max(last_id, id)
-                yield {"seq": row["seq"], "verdict": APPLIED, "brand_id": id}
-
-    chain = union_all([shop.brands, calls.filter(F.col("problem").isNull())])
-    chain = chain.select(F.lit(0).alias("chain"), "seq", "kind", "id", "name")
-    verdicts = replay(chain, ["chain"], decide, "seq bigint, verdict string, brand_id bigint")
-    settled = {"id": F.coalesce("brand_id", "id"), "outcome": F.coalesce("problem", "verdict")}
-    upkeep = carry_out(calls.join(verdicts, "seq", "left").withColumns(settled), shop.brands)
+    sound = calls.filter(F.col("problem").isNull()).select("seq", "kind", "id", "name")
+    claims = flag_duplicates(sound, shop.brands, "name", ~is_deletion())
+    created = claims.filter(is_creation() & ~F.col("duplicate")).select("seq")
+    while True:
+        new_ids = with_new_ids(created, used_ids, ["seq"], name="new_id")
+        verdicts = _replay_rivals(shop.brands, sound.join(new_ids, "seq", "left"))
+        created = verdicts.filter(is_creation() & (F.col("verdict") == APPLIED)).select("seq")
+        if have_same_rows(created, new_ids.select("seq")):
+            break
+    judged = calls.join(verdicts.drop("kind"), "seq", "left").join(new_ids, "seq", "left")
+    settled = {"id": F.coalesce("new_id", "id"), "outcome": F.coalesce("problem", "verdict")}
+    upkeep = carry_out(judged.withColumns(settled), shop.brands)
     return upkeep.outcomes, patch_rows(upkeep.rows, upkeep.changes, "id", ["name", "description"])
 
 
@@ -78,16 +68,48 @@ def brand_category_upkeep(
     entities = {"brand": ("brands", keep_brands), "category": ("categories", keep_categories)}
     tables, entries = {}, {}
     for entity, (table, keep) in entities.items():
-        journal = Journal(shop, f"{entity}_requests", SERVICE_FEED)
-        requests = journal.pending(f"{entity}_create", f"{entity}_update", f"{entity}_delete")
-        outcomes, tables[table] = keep(requests, shop, ids_ever_used(journal, shop.table(table)))
-        entries |= journal.entries(outcomes, [APPLIED])
+        kinds = [f"{entity}_{action}" for action in ("create", "update", "delete")]
+        journal = upkeep_journal(shop, f"{entity}_requests", kinds, f"{entity}_id")
+        used_ids = ids_ever_used(journal, shop.table(table))
+        outcomes, tables[table] = keep(journal.timely(), shop, used_ids)
+        entries |= journal.entries(outcomes)
     after = shop.publish(output_dir, tables, entries)
     both = stack({entity: after.table(table) for entity, (table, _) in entities.items()}, "entity")
     listed = number_rows(both, ["name", "id"], ["entity"])
     return listed.select("entity", "id", "position", "name", "description")
 
 
+def _replay_rivals(brands: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's `verdict`, if the creations that have a `new_id` get that id."""
+    named = requests.withColumn("id", F.when(is_creation(), F.col("new_id")).otherwise(F.col("id")))
+    rows = union_all([brands, named]).select("seq", "kind", "id", "name")
+    # Hashes only form the groups, so a collision merely joins two of them.
+    brand = F.xxhash64("id", F.when(F.col("id").isNull(), F.struct(F.lit(0), "seq")))
+    linked = materialize(rows.withColumn("node", brand))
+    roots = connected_components(linked.dropna(subset="name").select("node", F.xxhash64("name")))
+    grouped = lookup(linked, roots, "node").withColumn("root", F.coalesce("root", "node"))
+    verdict = "seq bigint, kind string, verdict string"
+    return replay(grouped, ["root"], _step_through_rivals, verdict)
+
+
+def _step_through_rivals(rows: Rows) -> Rows:
+    names, owners = {}, {}
+    for row in rows:
+        kind, name = row["kind"], row["name"]
+        brand = ("unnumbered", row["seq"]) if row["id"] is None else row["id"]
+        if kind in ("brand_update", "brand_delete") and brand not in names:
+            yield row | {"verdict": "not_found"}
+        elif kind != "brand_delete" and owners.get(name, brand) != brand:
+            yield row | {"verdict": "name_taken"}
+        else:
+            if kind == "brand_delete":
+                del owners[names.pop(brand)]
+            elif name is not None:
+                owners.pop(names.get(brand), None)
+                names[brand], owners[name] = name, brand
+            yield row | {"verdict": APPLIED}
+
+
 def _screen(
     requests: DataFrame, users: DataFrame, key: str, holders: list[DataFrame], is_invalid: Column
 ) -> DataFrame:
