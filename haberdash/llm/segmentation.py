@@ -15,7 +15,8 @@ from haberdash.functions.values import or_zero
 from haberdash.llm.corpus import ascii_lower
 from haberdash.operators.joins import lookup
 
-MAX_WORD_LETTERS = 20
+# Words are joined on this many first letters, and a longer one is then looked for in the name.
+JOINED_LETTERS = 20
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -23,7 +24,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     spelled = F.explode(F.regexp_extract_all("text", F.lit(r"\p{Alpha}+"), 0)).alias("spelled")
     return (
         texts.select(spelled)
-        .filter(F.octet_length("spelled") <= MAX_WORD_LETTERS)
         .groupBy("spelled")
         .count()
         .groupBy(ascii_lower("spelled").alias("word"))
@@ -44,10 +44,12 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
         pairs = zip(whole.to_pylist(), known.to_pylist())
         return pa.array([viterbi(*pair, log_total) for pair in pairs], pa.list_(pa.string()))
 
-    pieces = names.select("name").distinct().withColumn("word", F.explode(_substrings("name")))
-    entry = F.when(F.col("count") > 0, F.struct("word", "count"))
+    pieces = names.select("name").distinct().withColumn("head", F.explode(_substrings("name")))
+    words = lexicon.select(F.substring("word", 1, JOINED_LETTERS).alias("head"), "word", "count")
+    occurs = (F.col("word") == F.col("head")) | F.contains("name", "word")
+    entry = F.when((F.col("count") > 0) & occurs, F.struct("word", "count"))
     return (
-        lookup(pieces, lexicon.select("word", "count"), "word")
+        lookup(pieces, words, "head")
         .groupBy("name")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
         .select("name", split("name", "known").alias("words"))
@@ -55,23 +57,29 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def viterbi(name: str, counts: Iterable[tuple[str, int]], log_total: float) -> list[str]:
+    """The best split. Unknown pieces all fade alike, so only the best one so far is carried on."""
     known = {word: math.log(count) for word, count in counts}
-    best = [(0.0, 0)]
+    sizes = set(map(len, known))
+
+    def ending_at(end: int, start: int, is_known: bool = False) -> tuple[float, int]:
+        piece = known[name[start:end]] if is_known else (start - end) * math.log(10)
+        return best[start][0] + piece - log_total, end - start
+
+    best, unknown_from = [(0.0, 0)], 0
     for end in range(1, len(name) + 1):
-        scores = (
-            best[start][0] + known.get(name[start:end], (start - end) * math.log(10)) - log_total
-            for start in range(end)
-        )
-        best.append(max(zip(scores, range(end)), key=lambda option: option[0]))
+        unknown = max(ending_at(end, unknown_from), ending_at(end, end - 1))
+        unknown_from = end - unknown[1]
+        starts = (end - size for size in sizes if size <= end and name[end - size : end] in known)
+        best.append(max([unknown, *(ending_at(end, start, True) for start in starts)]))
     words, end = [], len(name)
     while end:
-        words.append(name[best[end][1] : end])
-        end = best[end][1]
+        words.append(name[end - best[end][1] : end])
+        end -= best[end][1]
     return words[::-1]
 
 
 def _substrings(name: str) -> Column:
-    sizes = F.sequence(F.lit(1), F.least(F.length(name), F.lit(MAX_WORD_LETTERS)))
+    sizes = F.sequence(F.lit(1), F.least(F.length(name), F.lit(JOINED_LETTERS)))
     nested = F.transform(
         F.sequence(F.lit(1), F.length(name)),
         lambda start: F.transform(sizes, lambda size: F.col(name).substr(start, size)),

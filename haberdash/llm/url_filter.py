@@ -32,8 +32,8 @@ _SEED_SHARE = 1e-4
 
 _MARKUP = r"<[^<>]*+>"
 
-# A name is a run of letters, cut where it exceeds the longest DNS label. All numbers read as "0".
-_NAME = "[a-z]{1,63}|0"
+# A name is a run of letters. All numbers read as "0".
+_NAME = "[a-z]+|0"
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
     where the path starts with its own. The longest one wins, and 'block' wins a tie. A null path is
     empty, and rules without verdict or host are ignored. Without a rule, a page is blocked if
     block_score, the model's log-odds, is positive. Tokens never seen in training count for nothing.
+    A very long name is segmented whole, and an empty table stays empty.
     """
     urls = materialize(pages.select("page_id", *_host_and_path()))
     parts = _parts(urls).distinct()

@@ -1,11 +1,12 @@
 import math
 from itertools import pairwise, product
 from random import Random
+from urllib.parse import urlsplit
 
 import pytest
 
 from haberdash.llm.queries import URL_RULES, url_verdicts
-from haberdash.llm.segmentation import viterbi
+from haberdash.llm.segmentation import count_words, segment_names, viterbi
 from haberdash.llm.url_filter import bootstrap_url_model, judge_urls, train_url_model
 from tests.llm.texts import stored, table_of, with_clashes
 from tests.support.tables import rows_of, values
@@ -55,6 +56,34 @@ def test_new_hosts_are_judged_by_their_words(spark, model):
     assert judged[0]["block_score"] == pytest.approx(math.log(13 / 14) + 2 * per_shady_word)
 
 
+def test_no_run_of_letters_hides_the_word_that_follows_it(spark, model):
+    rows = [(n, f"http://{'q' * n}casino.test") for n in (*range(55, 66), 5_000)]
+    judged = judge_urls(table_of(spark, rows, PAGES), table_of(spark, [], RULES), model)
+    assert values(judged, "verdict") == ["block"] * len(rows)
+
+
+def test_words_of_any_length_are_counted_and_found(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    lexicon = count_words(table_of(spark, [(f"die {long} {long[:25]}x",)], "text string"))
+    names = table_of(spark, [(f"die{long}die",)], "name string")
+    assert values(segment_names(names, lexicon), "words") == [["die", long, "die"]]
+
+
+def test_every_page_gets_the_longest_of_the_rules_that_fit_it(spark, sample):
+    expected = []
+    for page in stored(sample, "pages"):
+        url = urlsplit(page["url"])
+        fitting = [
+            (len(host + path), host + path, verdict)
+            for verdict, host, path in URL_RULES
+            if f".{url.netloc.lower()}".endswith(f".{host}") and url.path.startswith(path)
+        ]
+        if fitting:
+            expected.append((page["page_id"], url.netloc.lower(), url.path, *max(fitting)[1:]))
+    ruled = url_verdicts(spark, sample).dropna(subset="rule")
+    assert values(ruled, "page_id", "host", "path", "rule", "verdict") == sorted(expected) != []
+
+
 def test_the_longest_fitting_rule_overrides_the_model(spark, model):
     long_host = "a." * 20_000 + "b" * 20_000 + ".org"
     cases = [
