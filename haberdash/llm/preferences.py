@@ -6,20 +6,21 @@ turns before that point are rendered and tokenized once.
 """
 
 import base64
-import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haberdash.functions.values import first_match
-from haberdash.llm.corpus import decodable
+from haberdash.llm.corpus import decodable, tokenizer_file
 from haberdash.operators.joins import lookup
 from haberdash.sources.storage import materialize, short_lived_shuffles
 
@@ -35,6 +36,8 @@ _RENDERED = """
 """
 _ROWS_AT_ONCE = 256
 _NEVER = 2**63 - 1
+# The split pattern backtracks through a run of white space, so very long runs are encoded in parts.
+_LONG_SPACE = re.compile(r"(\s{10000})")
 
 
 @dataclass(frozen=True)
@@ -59,22 +62,30 @@ def format_preferences(
 ) -> DataFrame:
     """Pair two tables of turns (conv_id, turn, role, text) by conv_id, with turns counted from 0.
 
-    Returns conv_id, part, status and shared_turns, the text and token ids of the `prompt`, and the
-    text, ids and mask of the `chosen` and `rejected` completions. A mask is true on the text and
-    end marker of the trained role's turns. Status is 'ok' if both completions have such a turn,
-    'identical' if the sides never differ, and otherwise 'no_answer', as when a side is missing.
+    Returns conv_id, part, n_parts, status and shared_turns, the text and token ids of the `prompt`,
+    and the text, ids and mask of the `chosen` and `rejected` completions. A mask is true on the
+    text and end marker of the trained role's turns. Status is 'ok' if both completions have such a
+    turn, 'identical' if the sides never differ, and otherwise 'no_answer', as when a side is
+    missing.
 
-    A pair is one row, part 0. Beyond `turns_per_row` it continues in further parts, whose columns
-    concatenate to the whole. A null role or text is empty, a null turn comes last, and null is a
-    conv_id of its own. Repeated rows count once. Rows with the same turn go by role, then text, and
-    are shared only if all of them are.
+    A pair is one row, part 0, however its turns are numbered. With more than `turns_per_row` turns
+    it may take `n_parts` rows, whose columns concatenate to the whole. A null role or text is
+    empty, a null turn comes last, and null is a conv_id of its own. Repeated rows count once. Rows
+    with the same turn go by role, then text, and are shared only if all of them are. A very long
+    text is encoded whole, and empty tables give no pairs.
 
     `ranks_path` names a tiktoken rank file, by default in the folder TOKENIZER_DIR.
     """
     stretch = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
     turns = _turns(chosen, True).unionByName(_turns(rejected, False)).withColumn("stretch", stretch)
     with short_lived_shuffles(turns.sparkSession):
-        forks = materialize(_forks(materialize(_compare_stretches(turns, template.trained_role))))
+        compared = _compare_stretches(turns, template.trained_role)
+        stretches = materialize(_number_parts(compared, turns_per_row))
+        forks = materialize(_forks(stretches))
+        # The first stretch is always part 0, so only the rare later turns need to be told theirs.
+        is_first, key = F.col("stretch") == 0, ["pair", "stretch"]
+        later = materialize(turns.filter(~is_first).join(stretches.select(*key, "part"), key))
+    turns = turns.filter(is_first).withColumn("part", F.lit(0)).unionByName(later)
     place = F.coalesce("turn", "after_last")
     is_shared, is_chosen = place < F.col("fork"), F.col("is_chosen")
 
@@ -83,21 +94,22 @@ def format_preferences(
         return F.sort_array(F.collect_set(F.when(belongs, turn)))
 
     # Unnumbered turns travel with the first stretch, but end a long pair as a part of their own.
-    is_appended = F.col("turn").isNull() & (F.col("last_stretch") > 0)
-    part = F.when(is_appended, F.col("last_stretch") + 1).otherwise(F.col("stretch"))
+    is_appended = F.col("turn").isNull() & (F.col("n_parts") > 1)
+    part = F.when(is_appended, F.col("n_parts") - 1).otherwise(F.col("part"))
     sections = (
-        turns.join(forks, ["pair", "stretch"])
+        turns.join(forks, ["pair", "part"])
         .filter(is_chosen | ~is_shared)
-        .groupBy("pair", "stretch", part.alias("part"), "status")
+        .groupBy("pair", F.col("part").alias("joined_on"), part.alias("part"), "n_parts", "status")
         .agg(
             section(is_shared).alias("prompt"),
             section(~is_shared & is_chosen).alias("chosen"),
             section(~is_chosen).alias("rejected"),
         )
         .withColumn("shared_turns", F.size("prompt"))
-        .select("pair.conv_id", "part", "status", "shared_turns", "prompt", "chosen", "rejected")
+        .select("pair.conv_id", "*")
+        .drop("pair", "joined_on")
     )
-    path = Path(ranks_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
+    path = Path(tokenizer_file(ranks_path, DEFAULT_RANKS))
     return _render(sections, template, _read_ranks(path))
 
 
@@ -122,6 +134,8 @@ def _compare_stretches(turns: DataFrame, trained_role: str) -> DataFrame:
     return compared.groupBy("pair", "stretch").agg(
         F.min(F.when(F.col("chosen") != F.col("rejected"), turn)).alias("differs_at"),
         F.max("turn").alias("last_turn"),
+        F.size(F.collect_set(F.greatest("turn", F.lit(0)))).alias("size"),
+        F.bool_or(F.isnull("turn")).alias("has_unnumbered"),
         *(
             F.max(F.when(F.col(side) & F.col("is_answer"), turn)).alias(f"{side}_answer")
             for side in ("chosen", "rejected")
@@ -129,21 +143,28 @@ def _compare_stretches(turns: DataFrame, trained_role: str) -> DataFrame:
     )
 
 
+def _number_parts(stretches: DataFrame, turns_per_row: int) -> DataFrame:
+    """Give each stretch of turn numbers its `part`, by how many turns really come before it."""
+    so_far = F.sum("size").over(Window.partitionBy("pair").orderBy("stretch"))
+    return stretches.withColumn("part", F.floor((so_far - F.col("size")) / turns_per_row))
+
+
 def _forks(stretches: DataFrame) -> DataFrame:
-    """For each stretch: where its whole pair parts, where that ends, and the pair's status."""
+    """For each part: where its whole pair forks and ends, its number of parts, and its status."""
     fork, after_last = F.min("differs_at"), F.coalesce(F.max("last_turn") + 1, F.lit(0))
     status = first_match(
         (fork.isNull(), "identical"),
         ((F.max("chosen_answer") >= fork) & (F.max("rejected_answer") >= fork), "ok"),
         otherwise="no_answer",
     )
+    has_appendix = F.bool_or("has_unnumbered") & (F.max("part") > 0)
     pairs = stretches.groupBy("pair").agg(
         F.when(fork.isNull(), _NEVER).otherwise(F.least(fork, after_last)).alias("fork"),
         after_last.alias("after_last"),
-        F.max("stretch").alias("last_stretch"),
+        (F.max("part") + 1 + has_appendix.cast("int")).alias("n_parts"),
         status.alias("status"),
     )
-    return lookup(stretches.select("pair", "stretch"), pairs, "pair")
+    return lookup(stretches.select("pair", "part").distinct(), pairs, "pair")
 
 
 def _read_ranks(path: Path) -> dict[bytes, int]:
@@ -178,7 +199,11 @@ def _render_turns(
     turns: list[dict], template: ChatTemplate, encoding: tiktoken.Encoding
 ) -> tuple[str, list[int], list[bool]]:
     """Headers and texts are tokenized apart, so that no token straddles the edge of a mask."""
-    encode, start_id, end_id = encoding.encode_ordinary, encoding.n_vocab, encoding.n_vocab + 1
+
+    def encode(text: str) -> list[int]:
+        return list(chain.from_iterable(map(encoding.encode_ordinary, _LONG_SPACE.split(text))))
+
+    start_id, end_id = encoding.n_vocab, encoding.n_vocab + 1
     line_break = encode("\n")
     texts, ids, mask = [], [], []
     for turn in turns:

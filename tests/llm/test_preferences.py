@@ -1,4 +1,6 @@
 import base64
+from os.path import commonprefix
+from random import Random
 
 import pytest
 
@@ -27,6 +29,7 @@ PAIRS = {
         [(0, "user", "a"), (1, "assistant", "")]),
     8: (LONG, [*LONG[:13], (13, "assistant", "other")]),
     9: ([*LONG, (None, "assistant", "yes")], [*LONG, (None, "assistant", "no")]),
+    10: [[(5, "user", "Q"), (2000, "assistant", answer)] for answer in "AB"],
     None: ([(0, "assistant", "A")], [(0, "user", "A"), (1, "assistant", "B")]),
 }
 
@@ -103,6 +106,36 @@ def test_an_unnumbered_turn_ends_a_long_pair(pairs):
     assert [trained(part, "rejected") for part in parts] == ["", "", "", "no<|im_end|>"]
 
 
+def test_a_short_pair_is_one_row_however_its_turns_are_numbered(pairs):
+    assert [key for key in pairs if key[0] == 10] == [(10, 0)]
+    assert (pairs[10, 0]["shared_turns"], trained(pairs[10, 0], "chosen")) == (1, "A<|im_end|>")
+    assert [pairs[key, 0]["n_parts"] for key in (6, 8, 9, 10)] == [1, 3, 4, 1]
+
+
+def test_random_pairs_equal_their_longest_common_prefix_and_the_rest(spark, ranks):
+    draw, sides = Random(0), {}
+    for key in range(80):
+        numbers = sorted(draw.sample(range(40), draw.randrange(1, 12)))
+        sides[key] = [[(n, "assistant", draw.choice("aaaaaab")) for n in numbers] for _ in "12"]
+    tables = ([(key, *turn) for key in sides for turn in sides[key][side]] for side in (0, 1))
+    chosen, rejected = (table_of(spark, rows, TURNS) for rows in tables)
+    found = rows_of(format_preferences(chosen, rejected, ranks_path=ranks, turns_per_row=4))
+    for key, both in sides.items():
+        parts = sorted((row for row in found if row["conv_id"] == key), key=lambda row: row["part"])
+        assert [row["part"] for row in parts] == list(range(parts[0]["n_parts"]))
+        shared = commonprefix(both)
+        expected = [shared, *(side[len(shared) :] for side in both)]
+        for name, turns in zip(("prompt", "chosen", "rejected"), expected):
+            assert "".join(row[name] for row in parts) == rendered(turns)
+
+
+def test_over_a_million_spaces_in_a_row_are_encoded(spark, ranks):
+    turn = (0, "user", " " * 1_100_000 + "x")
+    turns = table_of(spark, [(1, *turn)], TURNS)
+    (pair,) = format_preferences(turns, turns, ranks_path=ranks).collect()
+    assert decoded(pair.prompt_ids) == rendered([turn])
+
+
 def test_texts_cross_one_shuffle_even_if_nothing_can_be_broadcast(spark, ranks, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     sides = (table_of(spark, [(1, *turn) for turn in side], TURNS) for side in PAIRS[1])
