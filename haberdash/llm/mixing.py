@@ -30,16 +30,17 @@ _PASSES = 3
 class MixTarget:
     """What the mixture should look like.
 
-    `evenness` is the entropy of the weights as a share of that of equal weights. `budget` is the
-    mixture's tokens as a multiple of the corpus's. No source is read more than `max_epochs` times.
+    `evenness` is the entropy of the weights as a share of that of equal weights; by default it
+    lies halfway between the corpus's own and 1. `budget` is the mixture's tokens as a multiple of
+    the corpus's. No source is read more than `max_epochs` times.
     """
 
-    evenness: float = 0.98
-    budget: float = 0.8
+    evenness: float | None = None
+    budget: float = 1.0
     max_epochs: float = 2.0
 
     def __post_init__(self):
-        if not 0 <= self.evenness <= 1:
+        if not 0 <= (self.evenness or 0) <= 1:
             raise ValueError("evenness must be from 0 to 1")
         if not 0 < self.budget <= self.max_epochs:
             raise ValueError("budget must be positive and at most max_epochs")
@@ -67,6 +68,12 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget(), seed: int
     return rows.join(uses, ["document", "origin"]).select("row.*")
 
 
+def number_uses(mixed: DataFrame) -> DataFrame:
+    """Add `use`, which counts from 0 the few rows that a mixture has made of each document."""
+    same_document = Window.partitionBy(document_key()).orderBy("doc_id")
+    return mixed.withColumn("use", F.row_number().over(same_document) - 1)
+
+
 def plan_mixture(
     documents: DataFrame,
     target: MixTarget = MixTarget(),
@@ -75,10 +82,10 @@ def plan_mixture(
 ) -> Mixture:
     """Weigh the values of the `source` column and draw documents to match.
 
-    A document counts its words plus one end token, so null and empty texts count 1. Documents are
-    drawn whole, which leaves a source within half a document of its budget. Null is a source of its
-    own. Repeated rows all count and are drawn together. Sources that are already as even as the
-    target, and an empty table, get exponent 1.
+    A document counts its words plus one end token, so null and empty texts count 1. Documents,
+    however long, are drawn whole, which leaves a source within half a document of its budget. Null
+    is a source of its own. Repeated rows all count and are drawn together. Sources that are already
+    as even as the target, and an empty table, get exponent 1.
     """
     tokens = F.regexp_count(or_empty("text"), F.lit(r"\S+")) + 1
     units = materialize(
@@ -108,7 +115,10 @@ def _bisect_exponent(sizes: DataFrame, target: MixTarget) -> tuple[float, float,
 
     Entropy and repetition both fall as the exponent rises, so one bisection serves both limits.
     """
-    count, total, smallest = sizes.agg(F.count("*"), F.sum("size"), F.min("size")).first()
+    own_entropy = F.log(F.sum("size")) - F.sum(F.col("size") * F.log("size")) / F.sum("size")
+    count, total, smallest, own = sizes.agg(
+        F.count("*"), F.sum("size"), F.min("size"), own_entropy
+    ).first()
     if count < 2:
         return 1.0, float(total or 1), total or 0
 
@@ -116,7 +126,9 @@ def _bisect_exponent(sizes: DataFrame, target: MixTarget) -> tuple[float, float,
     norm = F.sum(power)
     entropy = F.log(norm) - F.sum(power * F.log(power)) / norm
     epochs = F.pow(F.lit(smallest), "exponent") / norm * (target.budget * total / smallest)
-    too_flat = (entropy > target.evenness * math.log(count)) | (epochs > target.max_epochs)
+    most = math.log(count)
+    wanted = (own + most) / 2 if target.evenness is None else target.evenness * most
+    too_flat = (entropy > wanted) | (epochs > target.max_epochs)
 
     low, high, steps = 0.0, 1.0, 2**_HALVINGS_PER_PASS
     for _ in range(_PASSES):

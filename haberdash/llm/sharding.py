@@ -47,7 +47,11 @@ class _Bucket(NamedTuple):
 
 
 def shard_documents(
-    documents: DataFrame, shards: int, tolerance: float = 0.001, seed: int = 0
+    documents: DataFrame,
+    shards: int,
+    tolerance: float = 0.001,
+    seed: int = 0,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add `size`, `shard` from 0, and `slot`, which counts from 0 without gaps in each shard.
 
@@ -55,13 +59,16 @@ def shard_documents(
     shards misses its ideal place by at most `tolerance` of a shard or half the largest document,
     whichever is more. Equal texts share a shard unless that would break this bound. Rows that
     repeat both id and text always do, in neighbouring slots. Shards may be empty if documents are
-    few. Input columns with the three names are replaced, and all others are kept.
+    few. Input columns with the three names are replaced, and all others are kept. A very long text
+    goes whole into one shard, and an empty table stays empty.
+
+    Equal texts that differ in the columns `apart_by` are placed as if they were different.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     per_shard = math.ceil(shuffle_partitions(documents) / shards)
     ranges = shards * per_shard
-    key = F.concat(_hex_hash(seed, "text"), _hex_hash(seed, "doc_id"))
+    key = F.concat(_hex_hash(seed, "text", *apart_by), _hex_hash(seed, "doc_id"))
     sized = documents.drop("size", "shard", "slot").select(
         key.alias("key"),
         (F.octet_length(or_empty("text")).cast("bigint") + 1).alias("size"),
@@ -154,5 +161,5 @@ def _bucket_totals() -> list[Column]:
     return [F.min("key"), F.max("key"), F.sum("size"), F.count("*")]
 
 
-def _hex_hash(seed: int, name: str) -> Column:
-    return hex_digits(F.xxhash64(F.lit(seed), name))
+def _hex_hash(seed: int, *names: str) -> Column:
+    return hex_digits(F.xxhash64(F.lit(seed), *names))

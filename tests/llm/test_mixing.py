@@ -76,4 +76,17 @@ def test_the_schedule_spends_the_budget_of_the_whole_corpus(spark, sample):
     tokens = {row["doc_id"]: len(words_of(row["text"])) + 1 for row in stored(sample, "documents")}
     draws = rows_of(mixture_schedule(spark, sample))
     assert all(draw["tokens"] == tokens[draw["doc_id"]] for draw in draws)
-    assert sum(d["tokens"] for d in draws) == pytest.approx(0.8 * sum(tokens.values()), rel=0.03)
+    assert sum(d["tokens"] for d in draws) == pytest.approx(sum(tokens.values()), rel=0.03)
+
+    sizes = Counter()
+    for row in stored(sample, "documents"):
+        sizes[row["source"]] += tokens[row["doc_id"]]
+
+    def entropy(exponent: float) -> float:
+        powers = [size**exponent for size in sizes.values()]
+        return -sum(power / sum(powers) * math.log(power / sum(powers)) for power in powers)
+
+    halfway = (entropy(0) + entropy(1)) / 2
+    closest = min((step / 1000 for step in range(1001)), key=lambda e: abs(entropy(e) - halfway))
+    assert 0.5 < closest < 0.9 and draws[0]["exponent"] == pytest.approx(closest, abs=0.001)
+    assert any(draw["epoch"] for draw in draws)

@@ -1,12 +1,15 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from haberdash.llm.mixing import number_uses
 from haberdash.llm.queries import shard_manifest
-from haberdash.llm.sharding import shard_documents, write_shards
-from tests.llm.texts import documents_of, odd_rows, prose, stored
+from haberdash.llm.sharding import find_splitters, shard_documents, write_shards
+from tests.llm.texts import documents_of, odd_rows, prose, stored, table_of
 from tests.support.tables import rows_of, values
 
 
@@ -56,5 +59,21 @@ def test_written_shards_hold_their_rows_by_slot_after_one_exchange(spark, sample
         assert len(files) > 1 and slots == list(range(len(slots)))
 
 
+def test_without_slack_the_splitters_are_those_of_a_full_sort(spark):
+    draw = Random(0)
+    rows = sorted((f"{draw.getrandbits(128):032X}", draw.randint(1, 999)) for _ in range(9_000))
+    below = list(accumulate((size for _, size in rows), initial=0))
+    cuts = [min(range(9_000), key=lambda at: abs(below[at] - below[-1] * n / 7)) for n in range(7)]
+    found = find_splitters(table_of(spark, rows, "key string, size bigint"), [0] * 7)
+    assert found == [(rows[at][0], at) for at in cuts]
+
+
+def test_the_uses_of_a_repeated_document_are_spread_over_the_shards(spark):
+    twice = number_uses(documents_of(spark, [(n, prose(n, 9)) for n in range(200)] * 2))
+    places = values(shard_documents(twice, 8, apart_by=["use"]), "doc_id", "use", "shard")
+    assert [use for _, use, _ in places] == [0, 1] * 200
+    assert sum(first[2] != second[2] for first, second in zip(places[::2], places[1::2])) > 150
+
+
 def test_an_empty_table_stays_empty(spark):
     assert shard_documents(documents_of(spark, []), 8).count() == 0
