@@ -3,7 +3,7 @@
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder with the `documents`,
 `labels` and `benchmark` tables. Each stage's result is written as Parquet and read back as the next
 one's documents, so a lost executor never costs more than part of one stage. Given a work folder, a
-lost application does not either.
+lost application does not either. Every stage passes on an empty table, and columns it does not use.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haberdash.llm.corpus import read_table
 from haberdash.llm.decontamination import drop_contaminated
-from haberdash.llm.mixing import mix_sources
+from haberdash.llm.mixing import mix_sources, number_uses
 from haberdash.llm.quality import drop_low_quality, train_quality_model
 from haberdash.llm.queries import SHARDS
 from haberdash.llm.sharding import shard_documents
@@ -21,28 +21,43 @@ from haberdash.sources.storage import Folder, materialize, unique_name
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the hard rules or a classifier fitted to the labels reject."""
+    """Drop what the hard rules or a classifier fitted to the labels reject.
+
+    Null and empty texts go. A very long text is judged whole, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Texts without words, null included, are one group, and one row stays of repeated ones.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item, anywhere in their text.
+
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, within the token budget."""
+    """Thin out large sources and repeat small ones, keeping the number of tokens.
+
+    Null is a source of its own, and a null or empty text counts as one token.
+    """
     return mix_sources(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and slot."""
-    return shard_documents(docs, SHARDS)
+    """Give every row its shard and slot. The uses of a repeated document are placed apart.
+
+    A null or empty text weighs one byte, and a very long one goes whole into one shard.
+    """
+    return shard_documents(number_uses(docs), SHARDS, apart_by=["use"])
 
 
 STAGES = [
