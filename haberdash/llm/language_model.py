@@ -35,7 +35,7 @@ from haberdash.llm.bigrams import (
     unpack,
 )
 from haberdash.llm.corpus import or_empty
-from haberdash.llm.seating import draw_tables, typical_tables
+from haberdash.llm.seating import TABULATED_CUSTOMERS, draw_tables, typical_tables
 from haberdash.operators.joins import union_all
 from haberdash.sources.storage import materialize, short_lived_shuffles
 
@@ -52,6 +52,8 @@ class Sampler:
     """The prior that all restaurants share, and how long the chain runs.
 
     It starts from a typical seating, discards `burn_in` sweeps, and keeps the next `samples`.
+    A dish with more than `exact_customers` draws its tables from a saddle-point form. With None all
+    draws are exact, at a cost that grows with the square of the largest count.
     """
 
     discount: float = 0.8
@@ -59,6 +61,7 @@ class Sampler:
     burn_in: int = 2
     samples: int = 3
     seed: int = 0
+    exact_customers: int | None = TABULATED_CUSTOMERS
 
     def __post_init__(self):
         if not (0 < self.discount < 1 and self.concentration > 0 and self.samples > 0):
@@ -68,6 +71,9 @@ class Sampler:
         """The weight with which a restaurant's next customer opens a table."""
         return self.concentration + self.discount * tables
 
+    def seat(self, customers: np.ndarray, pull: np.ndarray, dice: np.random.Generator):
+        return draw_tables(customers, pull, self.discount, dice, self.exact_customers)
+
     def draw_auxiliary(self, tables: np.ndarray | int, dice: np.random.Generator):
         return self.discount * dice.gamma(self.opening(tables) / self.discount)
 
@@ -228,7 +234,7 @@ def _seat_cells(
             (contexts, auxiliary), (words, mass) = given["context"], given["word"]
             shares = mass[find(pairs.words, words)].astype(np.float64) / parent.mass
             pull = auxiliary[find(pairs.contexts, contexts)][pairs.context] * shares[pairs.word]
-            tables = draw_tables(pairs.value, pull, sampler.discount, sampler.dice(sweep, cell))
+            tables = sampler.seat(pairs.value, pull, sampler.dice(sweep, cell))
         row = {
             "cell": cell,
             "repeated": pack(tables),
@@ -267,7 +273,7 @@ def _seat_parent(
         else:
             above = typical_tables(tables, sampler.discount)
             if parent:
-                above = draw_tables(tables, np.full(len(tables), pull), sampler.discount, dice)
+                above = sampler.seat(tables, np.full(len(tables), pull), dice)
             seating = [tables, above]
             draws = dice.gamma(tables - sampler.discount * above) + base_mass
         sums = Parent(counts.sum(), len(counts), tables.sum(), seating[-1].sum(), draws.sum())

@@ -20,14 +20,21 @@ def typical_tables(customers: np.ndarray, discount: float) -> np.ndarray:
 
 
 def draw_tables(
-    customers: np.ndarray, pull: np.ndarray, discount: float, dice: np.random.Generator
+    customers: np.ndarray,
+    pull: np.ndarray,
+    discount: float,
+    dice: np.random.Generator,
+    exact_customers: int | None = TABULATED_CUSTOMERS,
 ) -> np.ndarray:
-    """One independent draw per dish, from 1 to its number of customers."""
+    """One independent draw per dish, from 1 to its number of customers.
+
+    The draw is exact up to `exact_customers`, or without that bound for every dish.
+    """
     tables = np.ones(len(customers), np.int64)
     log_pull = np.log(np.maximum(pull, 1e-200, dtype=np.float64))
     waiting = np.flatnonzero(customers > 1)
     log_stirling = np.zeros(1)
-    for count in range(2, TABULATED_CUSTOMERS + 1):
+    for count in range(2, (exact_customers or int(customers.max(initial=1))) + 1):
         if not len(waiting):
             return tables
         joining = log_stirling + np.log(count - 1 - discount * np.arange(1, count))

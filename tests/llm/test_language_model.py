@@ -72,6 +72,9 @@ def test_table_counts_follow_the_stirling_distribution(discount, customers, pull
     drawn = draw_tables(np.full(4_000, customers), np.full(4_000, pull), discount, dice)
     assert drawn.mean() == pytest.approx(mean, abs=0.25 * spread + 0.01)
     assert drawn.std() == pytest.approx(spread, rel=0.1, abs=0.03)
+    exact = Sampler(discount, exact_customers=None)
+    drawn = exact.seat(np.full(2_000, customers), np.full(2_000, pull), dice)
+    assert drawn.mean() == pytest.approx(mean, abs=0.1 * spread + 0.001)
 
 
 def test_the_parallel_sampler_agrees_with_the_textbook_one(spark, model):
