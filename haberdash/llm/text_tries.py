@@ -87,12 +87,10 @@ def flag_copies(documents: DataFrame, trie_bytes: int = 64 << 20) -> DataFrame:
     prefixes = range_prefixes(rows)
     anywhere = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(len(prefixes)))
     destination = F.when(F.col("is_copy").isNull(), last_at_most(prefixes, _sort_key()))
-    # Sorting by hash brings equal texts together, so that a trie can end between two hashes.
     gathered = (
         _mark_copies(rows, trie_bytes)
         .withColumn("range", destination.otherwise(anywhere).cast("int"))
         .repartitionById(len(prefixes), "range")
-        .sortWithinPartitions("digest", "doc_id")
     )
     is_copy = F.coalesce("is_copy", F.lit(False)).alias("is_copy")
     return _mark_copies(gathered, trie_bytes).select("row.*", is_copy)
@@ -119,7 +117,10 @@ def _sort_key() -> Column:
 
 
 def _mark_copies(rows: DataFrame, trie_bytes: int) -> DataFrame:
-    """Set `is_copy`, and empty the text, where a task's tries know that text under a smaller id."""
+    """Set `is_copy`, and empty the text, where a task's tries know it under a smaller id.
+
+    Rows are sorted by hash, so that a trie can end between two hashes and a retry marks alike.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, last_digest = RadixTrie(), None
@@ -138,7 +139,7 @@ def _mark_copies(rows: DataFrame, trie_bytes: int) -> DataFrame:
                 changed = {"is_copy": marks, "text": pc.if_else(marks.is_null(), some["text"], b"")}
                 yield pa.record_batch(dict(zip(some.schema.names, some.columns)) | changed)
 
-    return rows.mapInArrow(mark, rows.schema.toNullable())
+    return rows.sortWithinPartitions("digest", "doc_id").mapInArrow(mark, rows.schema.toNullable())
 
 
 def _shared_length(label: bytes, text: bytes, at: int) -> int:
