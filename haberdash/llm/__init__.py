@@ -1,8 +1 @@
 """Operators that turn a text corpus into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's functions with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,7 +31,8 @@ def measure_contamination(
     """Per input row: doc_id, n_words, n_hit, and the sorted item_ids of `find_passages`.
 
     n_hit counts the words inside any occurrence of a window. Null and empty texts have no words.
-    Repeated rows each get the same result, and an id that several items share is listed once.
+    Repeated rows each get the same result, and an id that several items share is listed once. A
+    very long text is searched whole, and an empty table stays empty.
     """
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (

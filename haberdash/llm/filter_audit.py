@@ -73,15 +73,16 @@ def audit_filters(
     removed though labelled good or toxic. `shapley` sums the filter's removals over all orders.
 
     A null text or part is an empty one, and very long texts are judged whole. Repeated rows all
-    count. A document is good, or toxic, if any of its `labels` says so, and neither without one.
-    An empty table has no parts and so no rows. Other columns are ignored unless a filter names them.
+    count. A document is good, or toxic, if any of its `labels` says so, and neither without one. An
+    empty table has no parts and so no rows. Other columns are ignored unless a filter names them.
     """
     filters = standard_filters() if filters is None else filters
     letters = [*filters, copy_filter]
     if copy_filter in filters or len(letters) > MOST_FILTERS or {*map(len, letters)} != {1}:
         raise ValueError(f"name at most {MOST_FILTERS} filters, each by a letter of its own")
     verdicts = labels.groupBy("doc_id").agg(
-        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+        F.bool_or(F.col("quality") == 1).alias("good"),
+        F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
     masks = (
         lookup(failure_masks(documents, filters, part), verdicts, "doc_id")

@@ -2,7 +2,8 @@
 
 A canonical code follows from its code lengths alone. Each sequence starts on a byte of its own,
 most significant bit first, and has a checkpoint, the bit offset, at the start of each block of ids.
-So blocks decode independently, and all blocks of a batch advance together, one table look-up a step.
+So blocks decode independently, and all blocks of a batch advance together, one table look-up a
+step.
 """
 
 from dataclasses import dataclass

@@ -26,7 +26,7 @@ def drop_repeated_lines(
 
     Adds n_lines, counted before dropping, and n_dropped, replacing input columns of those names. A
     null or empty text is one empty line and stays as it is. A text that loses all its lines
-    becomes empty.
+    becomes empty. Every line of a very long text counts, and an empty table stays empty.
     """
     bitmaps = materialize(keep_bitmaps(documents, min_length, min_documents))
     lines, flips, kept = F.col("lines"), F.col("flips"), F.col("kept")

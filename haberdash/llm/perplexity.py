@@ -49,8 +49,9 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2)
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of a smoothed
     unigram model of the same training text. n_known counts the tokens seen in training. A null or
-    empty text is one end token. Null and repeated ids and rows are scored like any others.
-    More `waves` need less disk, and each splits the texts into words again.
+    empty text is one end token. Null and repeated ids and rows are scored like any others. More
+    `waves` need less disk, and each splits the texts into words again. A very long text is scored
+    whole.
     """
     sampler, parents = model.sampler, model.parents
     lanes = _lanes(model, text_bytes(documents))

@@ -62,7 +62,9 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None) ->
 
     Places count code points, with the end exclusive. Every valid pattern match is there, and the
     model's entities unless a match already covers them. Null and empty texts have no spans, and
-    repeated rows each get the same ones. Without a `model`, one trained on made-up lines is used.
+    repeated rows each get the same ones. Without a `model`, one trained on made-up lines is used. A
+    very long text is searched whole, with memory in proportion to its longest line. An empty table
+    stays empty.
     """
     fields = _shared_model(documents, model)
 

@@ -88,11 +88,12 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     runs = trie.ends.withColumn("seq", F.col("conv_ids")[0])
     node = ["conv_id", "depth"]
     digests = replay(runs, node, digest, "conv_id bigint, depth bigint, ends_sha256 string")
-    return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+    of_nothing = hashlib.sha256().hexdigest()
+    return trie.nodes.join(digests, node, "left").fillna(of_nothing, "ends_sha256")
 
 
 def _place_turns(turns: DataFrame, stretch_turns: int) -> DataFrame:
-    """Per turn: conv_id, position from 1, its key, words, and the `depth` of its stretch's start."""
+    """Per turn: conv_id, position from 1, its key, words, and its stretch's starting `depth`."""
     role, text = or_empty("role"), or_empty("text")
     hashed = turns.dropna(subset="conv_id").select(
         F.col("conv_id").cast("bigint").alias("conv_id"),

@@ -49,7 +49,8 @@ def assess_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     the words in five-word windows that the text has twice. base_failed applies the hard rules.
     Tier is 'low' unless the text is kept, and else 'medium' or 'high'.
 
-    Null and empty texts count nothing and so fail. Repeated rows each get the same result.
+    Null and empty texts count nothing and so fail. Repeated rows each get the same result. A very
+    long text is judged whole, and an empty table stays empty.
     """
     found = F.col("found")
     tier = first_match(

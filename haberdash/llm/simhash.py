@@ -34,8 +34,9 @@ def near_duplicate_groups(
     """Group documents through chains of fingerprints that differ in at most `max_distance` bits.
 
     Returns doc_id, fingerprint and component_id, the group's smallest id, for every input row,
-    repeated ones included. Null and wordless texts have fingerprint 0 and link like any other.
-    A group whose ids are all null has a null component_id.
+    repeated ones included. Null and wordless texts have fingerprint 0 and link like any other. A
+    group whose ids are all null has a null component_id. A very long text is fingerprinted whole,
+    and an empty table stays empty.
     """
     prints = _fingerprints(documents, shingle_words)
     return lookup(prints, _leaders(prints, max_distance), "fingerprint").select(

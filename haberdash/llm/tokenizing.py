@@ -1,8 +1,9 @@
 """Token ids of whole texts, from a `tokenizers` file.
 
 Byte-level BPE never merges across the pieces that its split pattern cuts, and most pieces of a
-corpus are repeats. So texts are cut where that pattern is sure to cut them, the library encodes each
-distinct piece once per worker, and the ids are gathered. Other tokenizers get each text in one piece.
+corpus are repeats. So texts are cut where that pattern is sure to cut them, the library encodes
+each distinct piece once per worker, and the ids are gathered. Other tokenizers get each text in one
+piece.
 """
 
 import json

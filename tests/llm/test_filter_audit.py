@@ -123,7 +123,8 @@ def test_the_audit_equals_filtering_in_every_order(spark):
     rows = [(*row, random.choice(["en", "fr", "", None])) for row in texts]
     labels = [(random.randrange(90), random.choice([0, 1, None]), n % 2) for n in range(70)]
     labels.append((None, 1, 1))
-    audit = audit_filters(documents_of(spark, rows, ", lang string"), table_of(spark, labels, LABELS))
+    documents = documents_of(spark, rows, ", lang string")
+    audit = audit_filters(documents, table_of(spark, labels, LABELS))
     assert_same_rows(audit, filter_in_every_order(rows, labels))
 
 

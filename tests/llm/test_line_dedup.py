@@ -1,8 +1,10 @@
+from random import Random
+
 import pytest
 
 from haberdash.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from haberdash.llm.queries import duckdb_statement, repeated_line_report
-from tests.llm.texts import documents_of, odd_rows, run_sql
+from tests.llm.texts import documents_of, lower, odd_rows, run_sql
 from tests.support.tables import assert_same_rows, rows_of, values
 
 FOOTER = "All rights reserved by nobody in particular."
@@ -14,6 +16,25 @@ def test_the_report_equals_plain_sql(spark, sample):
     assert_same_rows(repeated_line_report(spark, sample), expected)
 
 
+def test_random_documents_equal_checking_every_line_against_all(spark):
+    draw = Random(0)
+    spellings = (FOOTER, f" {FOOTER}", FOOTER.upper(), f" {FOOTER.upper()}")
+    lines = [f"{spelling}{n}" for n in range(25) for spelling in spellings]
+    texts = ["\n".join(draw.choices([*lines, "", "short"], k=draw.randrange(6))) for _ in range(50)]
+    keys = [[lower(line.strip()) for line in text.split("\n")] for text in texts]
+
+    def stays(key: str, doc_id: int) -> bool:
+        holders = [other for other, held in enumerate(keys) if key in held]
+        return len(key) < 40 or len(holders) < 5 or doc_id == max(holders)
+
+    expected = [
+        (n, "\n".join(line for line, key in zip(text.split("\n"), keys[n]) if stays(key, n)))
+        for n, text in enumerate(texts)
+    ]
+    cleaned = drop_repeated_lines(documents_of(spark, list(enumerate(texts))))
+    assert values(cleaned, "doc_id", "text") == expected != list(enumerate(texts))
+
+
 def test_lines_need_forty_code_points_and_five_documents(spark):
     short, long, rare = "é" * 39, "😀" * 40, "r" * 40
     rows = [(n, f"{short}\n {long}\r\n" + f"{rare}\n{rare}" * bool(n)) for n in range(5)]

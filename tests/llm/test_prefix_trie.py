@@ -36,7 +36,7 @@ def test_shards_and_stretches_do_not_change_the_trie(
         for conv_id, turns in conversations.items()
         for at, turn in enumerate(turns)
     ]
-    listed = table_of(spark, [(conv_id,) for conv_id in [*conversations, 7, None]], "conv_id bigint")
+    listed = table_of(spark, [(each,) for each in [*conversations, 7, None]], "conv_id bigint")
     trie = build_prefix_trie(turns_of(spark, rows), listed, stretch_turns, shard_members)
     assert_same_rows(described(trie), plain_trie(conversations))
 

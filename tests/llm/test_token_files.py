@@ -116,7 +116,7 @@ def test_other_tokenizers_wide_ids_and_special_tokens_as_text(spark, tmp_path, n
     tokenizer.encode_special_tokens = True
     rows = [(1, prose(1)), (2, "Hi <|endoftext|> there"), (3, " "), (4, None)]
     write_token_files(documents_of(spark, rows), str(tmp_path), tokenizer, end_id=70_000)
-    expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False)) for doc_id, text in rows]
+    expected = [(n, tokenizer.encode(text or "", add_special_tokens=False)) for n, text in rows]
     found = values(read_token_files(spark, str(tmp_path)), "doc_id", "ids")
     assert found == [(doc_id, [*encoding.ids, 70_000]) for doc_id, encoding in expected]
 
