@@ -31,7 +31,7 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "id") -> DataFram
     }
     if not counts["missing_count"]:
         missing = conform(source.sparkSession.range(1), missing.schema)
-    return missing.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+    return missing.withColumns({name: F.lit(counts[name]).cast("bigint") for name in counts})
 
 
 def check_migration(products: DataFrame) -> DataFrame:

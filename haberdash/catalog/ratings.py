@@ -38,7 +38,8 @@ def product_rating_refresh(
     """Fill the main products' rating and reviews_count, counting each customer once per product."""
     shop, is_main = Shop.open(spark, data_dir), in_table(MAIN)
     ratings = average_ratings(stored_reviews(shop.feedback)).withColumnRenamed("product_id", "id")
-    rated = shop.products.filter(is_main).drop("rating", "reviews_count").join(ratings, "id", "left")
-    parts = [shop.products.filter(~is_main), rated.withColumn("reviews_count", or_zero("reviews_count"))]
+    main = shop.products.filter(is_main).drop("rating", "reviews_count")
+    rated = main.join(ratings, "id", "left").withColumn("reviews_count", or_zero("reviews_count"))
+    parts = [shop.products.filter(~is_main), rated]
     products = shop.save(output_dir, "shop_products", union_all(parts)).filter(is_main)
     return products.select(F.col("id").alias("product_id"), "reviews_count", "rating")

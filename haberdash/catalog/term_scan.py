@@ -64,7 +64,7 @@ def scan_for_terms(listings: DataFrame, products: DataFrame, listing_count: int)
 
 
 def find_terms(terms: Iterable[str], texts: list[list[str]]) -> Iterator[tuple[str, np.ndarray]]:
-    """Each term with the rows in one of whose texts it occurs; % is any text and _ one character."""
+    """The terms, each with the rows that have it in a text; % is any text and _ one character."""
     pieces = {term: set(re.split("[%_]+", term)) - {""} for term in terms}
     holders = _find_pieces(set().union(*pieces.values()), texts)
     longest = np.array([max(map(len, row), default=-1) for row in texts])

@@ -105,7 +105,11 @@ def variant_row_replacement(
     """
     shop = Shop.open(spark, data_dir)
     journal = OrderedJournal(
-        shop, "variant_row_replacements", kinds=[REPLACE], target=PRODUCT_KEY, successes=["replaced"]
+        shop,
+        "variant_row_replacements",
+        kinds=[REPLACE],
+        target=PRODUCT_KEY,
+        successes=["replaced"],
     )
     products, variant_rows = shop.products, shop.variant_rows
     requests = journal.timely().filter(in_table(CORNER))

@@ -22,8 +22,8 @@ def order_colocation(
 
     Afterwards, joining the two and nesting the lines shuffle neither, and an order search reads
     only the ranges that its page lies in. That lasts until a job replaces or extends either table.
-    `buckets` is by default the number of shuffle partitions. A bucket is read by one task, so a shop
-    in which a single order holds a large share of the lines is better off without this layout.
+    `buckets` is by default the number of shuffle partitions. A bucket is read by one task, so a
+    shop in which a single order holds a large share of the lines is better off without this layout.
 
     Returns the rows per table and range.
     """

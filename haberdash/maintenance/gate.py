@@ -86,9 +86,10 @@ def publish_gated(
         for name, (observation, is_required) in watches.items():
             counts = observation.get
             for rule in is_required:
-                readings.append(Reading(name, rule, is_required[rule], counts["rows"], counts[rule]))
+                measured = counts["rows"], counts[rule]
+                readings.append(Reading(name, rule, is_required[rule], *measured))
         if failed := [each for each in readings if each.stops(tolerated_share)]:
-            found = (f"{each.rows_broken} in {each.table_name} break {each.rule}" for each in failed)
+            found = (f"{one.rows_broken} in {one.table_name} break {one.rule}" for one in failed)
             raise RuleViolation("; ".join(found))
 
     changes = [
@@ -114,5 +115,6 @@ def gated_shop_load(
     tables |= {name: upgrade_table(tables[name], name)[0] for name in late_columns()}
     passage = publish_gated(shop, output_dir, tables, tolerated_share=tolerated_share)
     kind = """struct<
-        table_name:string, rule:string, is_required:boolean, rows_written:bigint, rows_broken:bigint>"""
+        table_name:string, rule:string, is_required:boolean, rows_written:bigint,
+        rows_broken:bigint>"""
     return spark.range(1).select(F.inline(constant_array(map(asdict, passage.readings), kind)))

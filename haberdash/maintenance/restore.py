@@ -91,7 +91,7 @@ def _judge(records: DataFrame) -> DataFrame:
 
     def read(name: str, home: Home) -> DataFrame:
         in_file = records.filter(F.col("file") == f"{name}.csv")
-        is_stray = ~F.col("row")[home.column].eqNullSafe(home.value) if home.column else F.lit(False)
+        is_stray = ~F.col("row")[home.column].eqNullSafe(home.value) if home.column else False
         problem = F.coalesce("problem", F.when(F.col("row.id").isNull() | is_stray, "bad_value"))
         return parse_records(in_file, TABLES[home.table], database_style=True).select(
             F.lit(name).alias("table_name"),

@@ -1,55 +1,57 @@
-WITH required AS (
-    SELECT 'brands' AS table_name, unnest(['id', 'name']) AS field,
-        unnest([id IS NULL, name IS NULL]) AS broken
-    FROM brands
+WITH required(table_name, written, field, filled) AS (
+    SELECT 'brands', count(*), unnest(['id', 'name']), unnest([count(id), count(name)]) FROM brands
     UNION ALL
-    SELECT 'categories', unnest(['id', 'name']), unnest([id IS NULL, name IS NULL]) FROM categories
+    SELECT 'categories', count(*), unnest(['id', 'name']), unnest([count(id), count(name)])
+    FROM categories
     UNION ALL
-    SELECT 'shop_users', unnest(['id', 'username', 'email']),
-        unnest([id IS NULL, username IS NULL, email IS NULL])
+    SELECT 'shop_users', count(*), unnest(['id', 'username', 'email']),
+        unnest([count(id), count(username), count(email)])
     FROM shop_users
     UNION ALL
-    SELECT 'shop_products', unnest(['id', 'source_table', 'name', 'price']),
-        unnest([id IS NULL, source_table IS NULL, name IS NULL, price IS NULL])
+    SELECT 'shop_products', count(*), unnest(['id', 'source_table', 'name', 'price']),
+        unnest([count(id), count(source_table), count(name), count(price)])
     FROM shop_products
     UNION ALL
-    SELECT 'product_variants', unnest(['id', 'source_table', 'product_id']),
-        unnest([id IS NULL, source_table IS NULL, product_id IS NULL])
+    SELECT 'product_variants', count(*), unnest(['id', 'source_table', 'product_id']),
+        unnest([count(id), count(source_table), count(product_id)])
     FROM product_variants
     UNION ALL
-    SELECT 'shop_orders', unnest(['id', 'total_amount']), unnest([id IS NULL, total_amount IS NULL])
+    SELECT 'shop_orders', count(*), unnest(['id', 'total_amount']),
+        unnest([count(id), count(total_amount)])
     FROM shop_orders
     UNION ALL
-    SELECT 'order_items', unnest(['id', 'quantity', 'price']),
-        unnest([id IS NULL, quantity IS NULL, price IS NULL])
+    SELECT 'order_items', count(*), unnest(['id', 'quantity', 'price']),
+        unnest([count(id), count(quantity), count(price)])
     FROM order_items
     UNION ALL
-    SELECT 'product_feedback', unnest(['id', 'kind']), unnest([id IS NULL, kind IS NULL])
+    SELECT 'product_feedback', count(*), unnest(['id', 'kind']), unnest([count(id), count(kind)])
     FROM product_feedback
     UNION ALL
-    SELECT 'addresses', unnest(['id', 'street', 'city', 'postal_code', 'country']),
-        unnest([id IS NULL, street IS NULL, city IS NULL, postal_code IS NULL, country IS NULL])
+    SELECT 'addresses', count(*), unnest(['id', 'street', 'city', 'postal_code', 'country']),
+        unnest([count(id), count(street), count(city), count(postal_code), count(country)])
     FROM addresses),
-others AS (
-    SELECT 'shop_products' AS table_name, 'check:store_type' AS rule,
-        store_type NOT IN ('adult', 'kids', 'sneakers', 'cpcompany') AS broken
+others(table_name, written, rule, broken) AS (
+    SELECT 'shop_products', count(*), 'check:store_type',
+        count(*) FILTER (store_type NOT IN ('adult', 'kids', 'sneakers', 'cpcompany'))
     FROM shop_products
     UNION ALL
-    SELECT 'order_items', 'null:product_name', product_name IS NULL FROM order_items
+    SELECT 'order_items', count(*), 'null:product_name', count(*) - count(product_name)
+    FROM order_items
     UNION ALL
-    SELECT 'product_feedback', 'check:rating', rating NOT BETWEEN 1 AND 5 FROM product_feedback
+    SELECT 'product_feedback', count(*), 'check:rating', count(*) FILTER (rating NOT BETWEEN 1 AND 5)
+    FROM product_feedback
     UNION ALL
     -- Missing order numbers and payment statuses are filled before the rows are written.
-    SELECT 'shop_orders',
+    SELECT 'shop_orders', count(*),
         unnest(['null:order_number', 'null:payment_status', 'null:status', 'check:status',
             'check:payment_status']),
-        unnest([false, false, status IS NULL,
-            status NOT IN ('pending', 'processing', 'completed', 'shipped', 'delivered', 'cancelled'),
-            payment_status NOT IN ('pending', 'authorized', 'paid', 'completed', 'failed', 'refunded')])
+        unnest([0, 0, count(*) - count(status),
+            count(*) FILTER (status NOT IN (
+                'pending', 'processing', 'completed', 'shipped', 'delivered', 'cancelled')),
+            count(*) FILTER (payment_status NOT IN (
+                'pending', 'authorized', 'paid', 'completed', 'failed', 'refunded'))])
     FROM shop_orders)
-SELECT table_name, rule, is_required, count(*) AS rows_written, count(*) FILTER (broken) AS rows_broken
-FROM (
-    SELECT *, false AS is_required FROM others
-    UNION ALL
-    SELECT table_name, 'null:' || field, broken, true FROM required)
-GROUP BY ALL
+SELECT table_name, rule, false AS is_required, written AS rows_written, broken AS rows_broken
+FROM others
+UNION ALL
+SELECT table_name, 'null:' || field, true, written, written - filled FROM required

@@ -70,7 +70,8 @@ def shop_csv_export(
     export = f"{target.root}/csv_exports/v{target.version + 1}-{unique_name()}"
     sources = {name: shop.table(name) for name in tables}
     files = {
-        f"{name}_csv": replace(as_csv(rows), path=f"{export}/{name}") for name, rows in sources.items()
+        f"{name}_csv": replace(as_csv(rows), path=f"{export}/{name}")
+        for name, rows in sources.items()
     }
     names = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     summary = names.withColumn("folder", F.concat_ws("/", F.lit(export), "table_name"))

@@ -116,7 +116,7 @@ def product_demand_forecast(
     totals = history.filter(F.col("week") >= -LEVEL_WEEKS).groupBy("week").sum("units").collect()
     levels = constant_array(project_level(dict(totals), weeks), "double")
 
-    last_week = demand.filter(F.col("week") == -1).select(*PRODUCT_KEY, F.col("units").alias("last"))
+    last_week = demand.filter(F.col("week") == -1).drop("week").withColumnRenamed("units", "last")
     compared = materialize(
         learn_shares(history, keyed(shop.products), weeks)
         .join(last_week, PRODUCT_KEY, "left")
@@ -133,7 +133,7 @@ def product_demand_forecast(
     guesses = ("forecast", "last_week")
     summary = compared.agg(
         *(F.sum(name).alias(f"{name}_units") for name in ("actual", *guesses)),
-        *(F.sum((F.log1p(name) - F.log1p("actual")) ** 2).alias(f"{name}_error") for name in guesses),
+        *(F.sum((F.log1p(n) - F.log1p("actual")) ** 2).alias(f"{n}_error") for n in guesses),
     )
     tables = {"demand_forecast": compared.drop("last_week"), "demand_forecast_summary": summary}
     return shop.publish(output_dir, tables).table("demand_forecast")

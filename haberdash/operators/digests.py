@@ -1,8 +1,8 @@
 """Finding where two nearly equal tables differ, without shuffling either.
 
 Keys fall into a tree of aligned ranges, and a range's digest is its number of keys with the sum of
-their hashes. Each pass scans the keys and aggregates, inside the tasks, the children of those ranges
-whose digests differed. What is left to join in the end is in proportion to the differences.
+their hashes. Each pass scans the keys and aggregates, inside the tasks, the children of those
+ranges whose digests differed. What is left to join in the end is in proportion to the differences.
 
 Whole numbers are their own place in the tree, so differences among recent ids let the later passes
 skip older files. Other keys are placed by their hash.
@@ -41,7 +41,8 @@ def narrow_to_differences(source: DataFrame, target: DataFrame, key: str) -> Dif
     A null key equals nothing, so its range stays. Where the tables differ all over, the descent
     ends early and most rows stay.
     """
-    is_number = all(isinstance(side.schema[key].dataType, IntegralType) for side in (source, target))
+    kinds = (side.schema[key].dataType for side in (source, target))
+    is_number = all(isinstance(kind, IntegralType) for kind in kinds)
     value = F.col(key).cast("bigint") if is_number else F.col(key)
     place = F.coalesce(value, F.lit(0)) if is_number else F.xxhash64(value)
     hashed = [place.alias("place"), F.xxhash64(value).cast("decimal(20,0)").alias("hash"), key]
@@ -50,7 +51,8 @@ def narrow_to_differences(source: DataFrame, target: DataFrame, key: str) -> Dif
     differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("hash")) != 0) | has_null
 
     sizes = (F.count_if(F.col("sign") == sign) for sign in (1, -1))
-    low, high, is_unequal, *counts = keys.agg(F.min("place"), F.max("place"), differs, *sizes).first()
+    root = keys.agg(F.min("place"), F.max("place"), differs, *sizes)
+    low, high, is_unequal, *counts = root.first()
     if not is_unequal:
         return Differences(source.limit(0), target.limit(0), *counts)
 

@@ -71,6 +71,7 @@ def store_lines(entries: DataFrame, placed: DataFrame, lines: DataFrame) -> Data
     """
     ordered = entries.join(placed.select("seq", F.col("id").alias("order_id")), "seq")
     new_lines = with_new_ids(ordered, lines, ["order_id", "entry_no"]).withColumns(
-        {**line_key_columns(), "variant_info": F.struct("size", "color"), "is_refunded": F.lit(False)}
+        line_key_columns()
+        | {"variant_info": F.struct("size", "color"), "is_refunded": F.lit(False)}
     )
     return conform(new_lines.filter(F.col("problem").isNull()), lines.schema)

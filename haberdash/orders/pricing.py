@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.functions.products import line_value
-from haberdash.functions.values import TOTAL, first_match, is_true, only_if, or_zero, to_cents, to_euros
+from haberdash.functions.values import (
+    TOTAL,
+    first_match,
+    is_true,
+    only_if,
+    or_zero,
+    to_cents,
+    to_euros,
+)
 from haberdash.operators.changes import conform
 from haberdash.operators.requests import first_problem
 from haberdash.orders.placing import as_order_rows, draft_orders, match_entries, store_orders

@@ -121,6 +121,7 @@ def hourly_totals(events: DataFrame, weight: Column | int = 1) -> DataFrame:
     def total(kind: str, value: Column) -> Column:
         return or_zero(F.sum(F.when(is_kind(kind), value * weight)))
 
+    cents = F.col("amount").cast("decimal(10,0)")
     return (
         events.dropna(subset="event_time")
         .groupBy(utc_hour("event_time").alias("hour_start"))
@@ -128,6 +129,6 @@ def hourly_totals(events: DataFrame, weight: Column | int = 1) -> DataFrame:
             total(CHECKOUT, F.lit(1)).alias("checkouts"),
             total(SUCCESS, F.lit(1)).alias("successes"),
             total(FAILURE, F.lit(1)).alias("failures"),
-            to_euros(total(SUCCESS, F.col("amount").cast("decimal(10,0)")), TOTAL).alias("captured"),
+            to_euros(total(SUCCESS, cents), TOTAL).alias("captured"),
         )
     )

@@ -88,7 +88,7 @@ def judge_orders(entries: DataFrame) -> DataFrame:
 
 
 def with_holds(judged: DataFrame) -> DataFrame:
-    """Changes for the second turn: those of the first, and a `HOLD` for each that holds an intent."""
+    """Changes for the second turn: those of the first, and a `HOLD` for each held intent."""
     holds = judged.dropna(subset=["is_origin", "intent"]).select(
         F.lit(HOLD).alias("kind"), "seq", "until", "intent", "order_number", "recipient", "weight"
     )

@@ -29,7 +29,7 @@ PAYMENT_STATUS_AFTER = {CHECKOUT: "authorized", SUCCESS: "paid", FAILURE: "faile
 
 
 def reachable_numbers(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order numbers that events name, and those stored with the intent of one that names none."""
+    """The order numbers that events name, and those stored with an unnumbered event's intent."""
     held = orders.select("order_number", F.col("payment_data.payment_intent_id").alias("intent"))
     by_intent = keep_matching(held, events.filter(F.col("order_number").isNull()), "intent")
     return union_all([events, by_intent]).select("order_number")

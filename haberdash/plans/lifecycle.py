@@ -238,12 +238,15 @@ def _settle_payments(
     """
     cancelling = calls.filter(is_kind("cancel")).select(F.col("order_id").alias("id"))
     reachable = named_orders(shop.orders, reachable_numbers(events, shop.orders))
-    stored = materialize(keep_matching(shop.orders, keep_matching(reachable, cancelling, "id"), "id"))
+    threatened = keep_matching(reachable, cancelling, "id")
+    stored = materialize(keep_matching(shop.orders, threatened, "id"))
     lines = shop.lines.unionByName(reserved_lines)
-    assigned, deletions = assign_events(events, shop.orders), events[["order_number", "seq"]].limit(0)
+    new_ids = ids.withColumnRenamed("seq", "created_seq")
+    assigned = assign_events(events, shop.orders)
+    deletions = events.select("order_number", "seq").limit(0)
     while True:
         payments = materialize(
-            lookup(assigned.select("*", "order.created_seq"), ids.toDF("created_seq", "id"), "created_seq")
+            lookup(assigned.select("*", "order.created_seq"), new_ids, "created_seq")
             .withColumn("order", F.col("order").withField("id", F.coalesce("order.id", "id")))
             .drop("created_seq", "id")
         )

@@ -15,13 +15,15 @@ from haberdash.payments.state import STATUS_AFTER, assign_events
 
 
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Number the rows of several feeds from 1 as `step`: by seq, and on ties in the feeds' order."""
+    """Number the rows of several feeds from 1 as `step`: by seq, then in the feeds' order."""
     arrivals = stack({name: rows.select("seq", "kind") for name, rows in feeds.items()}, "feed")
     numbered = number_rows(arrivals, ["seq", rank_in("feed", list(feeds))], name="step")
     return numbered.select("step", "feed", "seq", "kind")
 
 
-def assign_between_deletions(events: DataFrame, orders: DataFrame, deletions: DataFrame) -> DataFrame:
+def assign_between_deletions(
+    events: DataFrame, orders: DataFrame, deletions: DataFrame
+) -> DataFrame:
     """`assign_events`, where each (order_number, seq) of `deletions` frees that number again.
 
     Every life of a number counts as a number of its own. To the order that it ends, a deletion is

@@ -62,7 +62,8 @@ def refresh_order_days(stored: Shop, orders: DataFrame, since: datetime | None =
     balances = _dated(orders).groupBy("day").agg(*_checksums()).unionByName(gone).groupBy("day")
     differs = (F.sum("order_count") != 0) | (F.sum("digest") != 0)
     with scratch_scope():
-        changed = materialize(balances.agg(differs.alias("differs")).filter("differs").select("day"))
+        compared = balances.agg(differs.alias("differs"))
+        changed = materialize(compared.filter("differs").select("day"))
         if changed.isEmpty():
             return stored
         renewed = summarize_days(keep_matching(_dated(orders), changed, "day"))

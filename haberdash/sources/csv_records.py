@@ -1,9 +1,9 @@
 """Reading one large CSV file with many tasks, although its values may span lines.
 
 A line break ends a record only if an even number of quotes precede it in the file. A first pass
-counts, per range of bytes, its quotes and the records that would end in it. A prefix scan over those
-counts tells every range whether it opens inside a value, and at which record. A second pass then
-cuts the records where they lie; only the few that straddle an edge are shuffled.
+counts, per range of bytes, its quotes and the records that would end in it. A prefix scan over
+those counts tells every range whether it opens inside a value, and at which record. A second pass
+then cuts the records where they lie; only the few that straddle an edge are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +12,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import or_zero
@@ -40,7 +40,7 @@ def read_records(
             F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.col("value").cast("binary").alias("line"),
-            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+            quote_count("value").alias("quotes"),
         )
     )
     # One row per input split, of which the application already holds a list.
@@ -53,6 +53,10 @@ def read_records(
     return whole.unionByName(_stitch(stored.dropna(subset="place")))
 
 
+def quote_count(text: Column | str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
 def _with_fixed_ranges(spark: SparkSession, range_bytes: int | None) -> SparkSession:
     """A copy of the session in which every scan cuts alike, even if executors come and go."""
     session = spark.newSession()
@@ -101,11 +105,12 @@ def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run's lines to records. A piece of a record that goes on elsewhere has a `place`."""
+    """Join each run's lines to records. A record that is not whole here has a `place`."""
     for named, runs in _by_range(batches):
         for run_no, run in enumerate(runs):
             if run_no == 0:
-                quotes, record_no = run["quotes_before"][0].as_py(), run["records_before"][0].as_py()
+                quotes = run["quotes_before"][0].as_py()
+                record_no = run["records_before"][0].as_py()
             so_far = quotes + np.cumsum(run["quotes"].to_numpy(), dtype=np.int64)
             is_outside = np.append(quotes, so_far) % 2 == 0
             edges = np.unique(np.r_[0, np.flatnonzero(is_outside), len(run)])

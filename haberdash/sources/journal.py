@@ -111,7 +111,8 @@ class OrderedJournal(Journal):
     def _late(self) -> DataFrame | None:
         if self.name not in self.shop:
             return None
-        requests = self.shop.requests(*self.kinds, feed=self.feed).select("seq", "kind", *self.target)
+        calls = self.shop.requests(*self.kinds, feed=self.feed)
+        requests = calls.select("seq", "kind", *self.target)
         handled = self.shop.table(self.name)
         succeeded = handled.filter(F.col("outcome").isin(*self.successes))
         applied = requests.join(succeeded, "seq", "left_semi")

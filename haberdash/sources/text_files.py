@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 
 from haberdash.functions import json_values as js
 from haberdash.functions.values import computed_once, first_match
-from haberdash.sources.csv_records import read_records
+from haberdash.sources.csv_records import quote_count, read_records
 from haberdash.sources.shop import Output
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -98,10 +98,10 @@ def parse_records(records: DataFrame, schema: StructType | str, database_style:
     columns, fields, record = _as_struct(schema), F.col("fields"), F.col("record")
     texts = {column.name: F.get(fields, at) for at, column in enumerate(columns)}
     row = F.struct(
-        *(_from_field(texts[each.name], each.dataType, database_style).alias(each.name) for each in columns)
+        [_from_field(texts[c.name], c.dataType, database_style).alias(c.name) for c in columns]
     )
-    is_open = (F.octet_length(record) - F.octet_length(F.replace(record, F.lit('"')))) % 2 == 1
-    lost = F.array(*(text.isNotNull() & F.col("row")[name].isNull() for name, text in texts.items()))
+    is_open = quote_count(record) % 2 == 1
+    lost = F.array([texts[name].isNotNull() & F.col("row")[name].isNull() for name in texts])
     problem = first_match(
         ((F.size(fields) != len(columns)) | is_open, "bad_shape"),
         (F.array_contains(lost, True) | ~F.is_valid_utf8(record), "bad_value"),

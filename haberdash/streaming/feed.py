@@ -4,9 +4,9 @@ Results are defined by `seq`, but a row may land arbitrarily later than rows wit
 watermark can close such a feed, and a late row can overturn results that were already written.
 
 A job is therefore a chain of steps. Each is a streaming query that keeps, in Spark's state store,
-what it has seen under its own key: the seq, an event id, an order. It passes on *changes*, rows with
-a `weight` of 1 that now hold and rows with a weight of -1 that no longer do. So a micro-batch costs
-what it touches, however long the stream has run.
+what it has seen under its own key: the seq, an event id, an order. It passes on *changes*, rows
+with a `weight` of 1 that now hold and rows with a weight of -1 that no longer do. So a micro-batch
+costs what it touches, however long the stream has run.
 
 Handing on changes and publishing tables both record the batch id. After a crash Spark offers the
 batch again, and whatever had completed is skipped.

@@ -22,7 +22,8 @@ class Inbox:
     def deliver(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch, unless an earlier attempt has done so."""
         if not self._folder.holds(str(batch_id)):
-            output = with_bloom_filters(rows.withColumn("logged_in", F.lit(batch_id).cast("bigint")))
+            stamped = rows.withColumn("logged_in", F.lit(batch_id).cast("bigint"))
+            output = with_bloom_filters(stamped)
             writer = output.rows.write.options(**output.options)
             self._folder.create_folder(str(batch_id), writer.parquet)
 

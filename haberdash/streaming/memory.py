@@ -56,7 +56,8 @@ class StateMachine(Memory):
 
     A row can arrive late or be withdrawn, so a key's state is its rows. When they change, `fold`
     runs over the old and the new ones, as dictionaries without their nulls, and the difference is
-    passed on. Results have the columns of the rows. Rows whose key is null pass through as they are.
+    passed on. Results have the columns of the rows. Rows whose key is null pass through as they
+    are.
 
     A key that outgrows `ROWS_PER_KEY` is *crowded* from then on. Its rows stay out of the state and
     out of any single task: they are read back from the inbox and given to `table_form`, which

@@ -89,7 +89,8 @@ def publish_upserts(
 
         state, merged = start_append(state, name)
         kept = (_without(rows, withdrawals + _withdrawals(before, name)) for rows in merged)
-        append[name] = upsert.layout(union_all([change.rows.withColumn("revision", revision), *kept]))
+        added = change.rows.withColumn("revision", revision)
+        append[name] = upsert.layout(union_all([added, *kept]))
         if merged and not state.paths(name):
             marks = {**marks, f"{name}_compacted_in": state.version + 1}
     return state.publish(state.root, append=append, marks=marks)

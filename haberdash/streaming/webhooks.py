@@ -85,7 +85,8 @@ def checkout_orders(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Create a pending order, with customer, shipping and payment details, from each checkout."""
-    job = StreamingJob("checkout_orders", FEED, _up_to_orders(ORDER_FIELDS, _update_checkout_orders))
+    steps = _up_to_orders(ORDER_FIELDS, _update_checkout_orders)
+    job = StreamingJob("checkout_orders", FEED, steps)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     shipping = "email first_name last_name address city postal_code has_address delivery_type"
     return current_rows(state, "checkout_orders").select(

@@ -369,7 +369,7 @@ class PlainShop:
     def on_event(self, event: dict) -> tuple[str, dict | None]:
         """Apply a payment event. Returns 'created', 'applied' or a reason, and its order."""
         kind, number = event["kind"], event["order_number"]
-        self.numbered = {n: order for n, order in self.numbered.items() if order["id"] in self.orders}
+        self.numbered = {n: row for n, row in self.numbered.items() if row["id"] in self.orders}
         if number is None:
             if kind != "success":
                 return "no_number", None

@@ -36,7 +36,7 @@ def test_the_level_follows_the_trend_and_repeats_a_yearly_peak():
 def test_the_forecast_beats_repeating_the_last_week(run):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     result = run("product_demand_forecast", data_dir)
-    sold = {tuple(row[name] for name in KEY): row["units"] for row in run_sql(data_dir, WEEKLY_UNITS)}
+    sold = {row[:-1]: row[-1] for row in values(run_sql(data_dir, WEEKLY_UNITS), *KEY, "units")}
     errors = {"forecast_error": 0.0, "last_week_error": 0.0}
     for *key, actual, forecast in values(result.rows, *KEY, "actual", "forecast"):
         assert actual == sold.get(tuple(key), 0) and forecast > 0

@@ -32,7 +32,8 @@ def test_only_the_keys_around_a_few_differences_are_joined(spark, kind):
 def test_tables_that_differ_all_over_are_joined_whole(spark, monkeypatch):
     monkeypatch.setattr(digests, "RANGE_BITS", 4)
     source = spark.range(5_000)
-    assert values(reconcile(source, source.filter("id % 3 > 0")), "missing_id") == [*range(0, 5000, 3)]
+    found = reconcile(source, source.filter("id % 3 > 0"))
+    assert values(found, "missing_id") == list(range(0, 5_000, 3))
 
 
 def test_equal_tables_leave_nothing_to_join(spark):

@@ -78,7 +78,7 @@ def test_wrong_headers_malformed_records_and_endless_quotes_fail(spark, tmp_path
         read_records(spark, [str(tmp_path)])
 
 
-def test_a_dump_replaces_its_tables_and_leaves_other_stores_alone(spark, messy, make_shop, tmp_path):
+def test_a_dump_replaces_its_tables_but_not_other_stores(spark, messy, make_shop, tmp_path):
     source, tables = Shop.open(spark, messy), read_shop(messy)
     for name, home in DUMPED_TABLES.items():
         rows = source.table(home.table)

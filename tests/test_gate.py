@@ -17,7 +17,8 @@ def feedback(spark, *rows: tuple):
 
 
 def test_one_null_in_a_required_column_stops_every_table(spark, tmp_path):
-    tables = {"product_feedback": feedback(spark, (1, "review", 5), (2, None, 5)), "x": spark.range(1)}
+    rows = feedback(spark, (1, "review", 5), (2, None, 5))
+    tables = {"product_feedback": rows, "sound": spark.range(1)}
     with pytest.raises(RuleViolation, match="^1 in product_feedback break null:kind$"):
         publish_gated(Shop.open(spark, str(tmp_path)), str(tmp_path), tables)
     assert Shop.open(spark, str(tmp_path)).version == 0
@@ -25,7 +26,7 @@ def test_one_null_in_a_required_column_stops_every_table(spark, tmp_path):
 
 def test_other_rules_stop_an_append_beyond_the_tolerated_share(spark, make_shop):
     shop = Shop.open(spark, make_shop(product_feedback=[{"id": 1, "kind": "review", "rating": 9}]))
-    rows = feedback(spark, (2, "review", 0), (3, "review", 1), (4, "review", 5), (5, "review", None))
+    rows = feedback(spark, *((id, "review", stars) for id, stars in enumerate([0, 1, 5, None], 2)))
     added = {"product_feedback": Output(rows, partition_by=["kind"])}
     with pytest.raises(RuleViolation, match="check:rating"):
         publish_gated(shop, shop.root, appended=added, tolerated_share=0.24)

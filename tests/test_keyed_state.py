@@ -53,7 +53,9 @@ def test_state_machines_and_crowded_keys_agree_with_the_batch_form(
     with ThreadPoolExecutor() as pool:
         tangled = pool.submit(in_two_batches, payments, {}, tangled_deliveries(), "tangled")
         jobs = (payments, "payment_notice_outbox", "favorite_intake", "order_notice_outbox")
-        runs = {job: pool.submit(in_two_batches, job, tables, tables[FEEDS[job]], job) for job in jobs}
+        runs = {
+            job: pool.submit(in_two_batches, job, tables, tables[FEEDS[job]], job) for job in jobs
+        }
     for job, run in runs.items():
         assert_same_rows(run.result()[1], ONE_BY_ONE[job](PlainShop(read_shop(messy))))
 
@@ -85,7 +87,8 @@ def test_a_batch_of_ten_thousand_keys_reads_no_earlier_file(spark, make_shop, tm
     for file, content in contents.items():
         file.write_bytes(content)
 
-    assert values(orders, "last_seq", "payment_status") == [(20_000 + n, "paid") for n in numbers[1:]]
+    paid = [(20_000 + n, "paid") for n in numbers[1:]]
+    assert values(orders, "last_seq", "payment_status") == paid
     output = Shop.open(spark, str(tmp_path))
     routes = current_rows(output, "delivery_routes").filter("seq <= 11")
     assert values(routes, "seq", "route") == [(1, "failure"), (10, "replay"), (11, "checkout")]

@@ -36,14 +36,16 @@ def cases(text: str) -> dict[str, tuple[str, str, dict]]:
     gallery = {"kind": "archive_update", "archive_id": 1, "archive": {"title": text}}
     brand = {"kind": "brand_update", "brand_id": 1, "label": {"name": text}}
     row = {"kind": "variant_update", "variant_id": 1, "variant": variant}
-    status = {"kind": "status", "order_id": 1, "args": {"status": "shipped", "tracking_number": text}}
+    tile["collection"] = {"name": text}
+    shipped = {"status": "shipped", "tracking_number": text}
+    status = {"kind": "status", "order_id": 1, "args": shipped}
     return {
         "user_profile_updates": ("shop_users", "account_updates", role),
         "address_book_upkeep": ("addresses", "address_requests", move),
         "review_edits": ("product_feedback", "review_edits", review),
         "variant_edit_replay": ("shop_products", "variant_edits", replacement),
         "variant_row_replacement": ("product_variants", "variant_row_replacements", replacement),
-        "carousel_upkeep": ("collections", "collection_requests", tile | {"collection": {"name": text}}),
+        "carousel_upkeep": ("collections", "collection_requests", tile),
         "gallery_upkeep": ("archives", "archive_requests", gallery),
         "brand_category_upkeep": ("brands", "brand_requests", brand),
         "variant_row_upkeep": ("product_variants", "variant_row_requests", row),
@@ -58,7 +60,8 @@ def both_runs(request, spark, make_shop) -> dict:
     def run_twice(job: str, data_dir: str) -> list[Shop]:
         versions = []
         for seq, text in ((20, "newer"), (10, "older")):
-            call = cases(text)[job][2] | {"seq": seq, "user_id": 1, "received_at": datetime(2025, 7, 1)}
+            call = {"seq": seq, "user_id": 1, "received_at": datetime(2025, 7, 1)}
+            call |= cases(text)[job][2]
             land(data_dir, "shop_requests" if "entries" in call else "service_requests", [call])
             all_jobs()[job](spark, data_dir, data_dir)
             versions.append(Shop.open(spark, data_dir))

@@ -15,7 +15,7 @@ def order(id: int, user_id: int | None, month: int, day: int, total: int = 10) -
 
 def test_a_buyer_counts_once_in_a_window_whatever_their_id(spark, make_shop):
     buyers = [None, -32_768, -1, 0, 1, 32_768, 32_769, 2**62]
-    orders = [order(10 * day + n, buyer, 6, day) for day in (1, 2) for n, buyer in enumerate(buyers)]
+    orders = [order(10 * day + n, user, 6, day) for day in (1, 2) for n, user in enumerate(buyers)]
     windows = rolling_active_buyers(spark, make_shop(shop_orders=orders), window_days=2)
     assert values(windows, "day", "order_count", "revenue", "buyers") == [
         (date(2025, 6, 1), 8, 80, 7),
@@ -27,8 +27,9 @@ def test_a_buyer_counts_once_in_a_window_whatever_their_id(spark, make_shop):
 def test_a_new_day_sums_up_only_the_changed_days_and_equals_a_full_run(spark, make_shop, tmp_path):
     def snapshot(orders: list[dict], day: int, output: str) -> Shop:
         users = [{"id": month, "created_at": datetime(2025, month, 1)} for month in range(1, 7)]
-        data_dir, output_dir = make_shop(shop_orders=orders, shop_users=users), f"{tmp_path}/{output}"
-        daily_report_snapshots(spark, data_dir, output_dir, run_date=date(2025, 6, day), catch_up_days=0)
+        data_dir = make_shop(shop_orders=orders, shop_users=users)
+        output_dir, run_date = f"{tmp_path}/{output}", date(2025, 6, day)
+        daily_report_snapshots(spark, data_dir, output_dir, run_date=run_date, catch_up_days=0)
         return Shop.open(spark, output_dir)
 
     kept = [order(n, n % 7, 1 + n % 5, 1 + n % 20) for n in range(100)]
@@ -44,5 +45,6 @@ def test_a_new_day_sums_up_only_the_changed_days_and_equals_a_full_run(spark, ma
     written = second.table(ORDER_DAYS).filter(f"revision > {first.version}")
     renewed = {each["created_at"].date() for each in after[-4:]}
     assert set(values(written, "day")) == renewed
-    assert set(values(second.table(f"{ORDER_DAYS}_withdrawn"), "day")) - renewed == {date(2025, 4, 23)}
+    withdrawn = values(second.table(f"{ORDER_DAYS}_withdrawn"), "day")
+    assert set(withdrawn) - renewed == {date(2025, 4, 23)}
     assert snapshot(after, 16, "daily").paths(ORDER_DAYS) == second.paths(ORDER_DAYS)

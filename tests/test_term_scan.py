@@ -27,7 +27,8 @@ def test_terms_that_overlap_or_hold_wildcards_are_all_found():
 
 
 def test_many_wildcards_do_not_make_a_long_text_explode():
-    assert [rows.tolist() for _, rows in find_terms(["a%" * 40 + "b"], [["b" + "a" * 50_000]])] == [[]]
+    found = find_terms(["a%" * 40 + "b"], [["b" + "a" * 50_000]])
+    assert [rows.tolist() for _, rows in found] == [[]]
 
 
 def test_small_blocks_and_slices_give_the_same_answers(spark, messy, monkeypatch):
