@@ -5,7 +5,6 @@ from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haberdash.functions.values import whole_division
