@@ -2,7 +2,7 @@
 
 Partners must share two baskets, so they always meet in one that is not the product's largest.
 Candidates come only from those, and the largest is merely asked whether it has the partner too.
-A single huge order therefore never produces its pairs.
+A single huge order therefore never produces its pairs, and other large ones are split into lanes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +16,30 @@ from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import PRODUCT_KEY
 
+# About this many of a basket's products meet their partners in one lane.
+LANE_PRODUCTS = 256
+
 
 def rank_partners(items: DataFrame, k: int) -> DataFrame:
     """Each product's first `k` partners in distinct (order_id, product) rows, with measures."""
     sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")))
+    sized = materialize(lookup(items, sizes, "order_id"))
     products = materialize(
-        lookup(items, sizes, "order_id")
-        .groupBy("product")
-        .agg(
+        sized.groupBy("product").agg(
             F.count("*").alias("baskets"),
             F.max(F.struct("size", "order_id"))["order_id"].alias("largest"),
         )
     )
     partners = items.withColumnRenamed("product", "partner")
+    lanes, lane = F.ceil(F.col("size") / LANE_PRODUCTS), ["order_id", "lane"]
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_every_lane = sized.select("order_id", F.explode(F.sequence(F.lit(0), lanes - 1)), "product")
     candidates = (
-        lookup(items, products, "product")
+        lookup(sized, products, "product")
         .filter(F.col("order_id") != F.col("largest"))
-        .join(partners, "order_id")
+        .withColumn("lane", F.pmod(F.xxhash64("product"), lanes))
+        .repartition(tasks, *lane)
+        .join(in_every_lane.toDF(*lane, "partner"), lane)
         .filter(F.col("product") != F.col("partner"))
         .groupBy("product", "baskets", F.col("largest").alias("order_id"), "partner")
         .count()
