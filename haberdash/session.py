@@ -45,3 +45,12 @@ def apply_query_settings(spark: SparkSession) -> None:
     for name, value in QUERY_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def copy_session(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
+    """A session with the settings of `spark` but for `changes`, which no other query then sees."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*inherited, *changes.items()]:
+        session.conf.set(name, value)
+    return session

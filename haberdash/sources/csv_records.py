@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from haberdash.functions.values import or_zero
 from haberdash.operators.paging import ordered_list
+from haberdash.session import copy_session
 from haberdash.sources.storage import materialize
 
 # A record becomes one value in one task. One beyond this size is taken for an unbalanced quote.
@@ -59,13 +60,10 @@ def quote_count(text: Column | str) -> Column:
 
 def _with_fixed_ranges(spark: SparkSession, range_bytes: int | None) -> SparkSession:
     """A copy of the session in which every scan cuts alike, even if executors come and go."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    fixed = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
     if range_bytes:
-        session.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
-    return session
+        fixed["spark.sql.files.maxPartitionBytes"] = range_bytes
+    return copy_session(spark, fixed)
 
 
 def _scan_ranges(lines: DataFrame) -> DataFrame:

@@ -135,7 +135,8 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """Scan a table. Declared columns that its files lack read as null, and others are kept."""
-        return union_all(self._scan(name, part).drop(KEY_RANGE) for part in self._parts_of(name))
+        rows = union_all(self._scan(name, part) for part in self._parts_of(name))
+        return rows.drop(KEY_RANGE) if self.buckets(name) else rows
 
     def buckets(self, name: str) -> Buckets | None:
         """How a table was laid out by its key, if it was. Rows appended since then are not."""

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haberdash.operators.changes import conform
 from haberdash.operators.joins import union_all
+from haberdash.session import copy_session
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize, scratch_folder, scratch_scope
@@ -123,6 +124,14 @@ class StreamingJob:
         return chain.state
 
 
+def _session_for_state(spark: SparkSession) -> SparkSession:
+    """Every shuffle partition opens a state store, so one machine defaults to one per core."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return copy_session(spark, {setting: context.defaultParallelism})
+    return spark
+
+
 class _Chain:
     """The queries of one run of a job."""
 
@@ -133,7 +142,7 @@ class _Chain:
         progress_dir = progress_dir or f"{state.root}/_progress"
         self._folders = [f"{progress_dir}/{step.name}" for step in job.steps]
         self._inboxes = [Inbox(shop.spark, f"{folder}/inbox") for folder in self._folders]
-        self._publishing = Lock()
+        self._publishing, self._session = Lock(), _session_for_state(shop.spark)
 
     def catch_up(self) -> None:
         """Run one step after the other on all that has arrived, which may be nothing."""
@@ -156,7 +165,7 @@ class _Chain:
                 query.stop()
 
     def _start(self, number: int, **trigger: object) -> StreamingQuery:
-        arriving = self._inboxes[number].stream() if number else self._read_feed()
+        arriving = self._inboxes[number].stream(self._session) if number else self._read_feed()
         return (
             self.job.steps[number]
             .memory.advance(arriving)
@@ -168,7 +177,7 @@ class _Chain:
         )
 
     def _read_feed(self) -> DataFrame:
-        reader = self.shop.spark.readStream.schema(TABLES[self.job.feed])
+        reader = self._session.readStream.schema(TABLES[self.job.feed])
         reader = reader.option("recursiveFileLookup", True)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)

@@ -27,10 +27,10 @@ class Inbox:
             writer = output.rows.write.options(**output.options)
             self._folder.create_folder(str(batch_id), writer.parquet)
 
-    def stream(self) -> DataFrame:
+    def stream(self, session: SparkSession) -> DataFrame:
         """The rows as they arrive. There must be a batch already, even if it is an empty one."""
         newest = self._spark.read.parquet(f"{self._folder.uri}/{max(self._batches())}")
-        reader = self._spark.readStream.schema(newest.schema)
+        reader = session.readStream.schema(newest.schema)
         return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
     def history(self) -> DataFrame:
