@@ -179,9 +179,10 @@ def test_searches_store_only_counts_and_leaders_of_broad_terms(spark, make_shop,
     found = rows_of(search.storefront_search(spark, shop))
     assert_same_rows([row for row in found if row["seq"]], expected)
     assert values(found, "seq", "total_items")[:2] == [(0, 404), (1, 403)]
-    (shelves,) = (table for table in stored if "block" in table.columns)
-    distinct_terms, depth = 8, 4
-    assert shelves.count() == distinct_terms * (1 + depth)
+    scanned, shelves = (table for table in stored if "count" in table.columns)
+    distinct_terms, depth = 7, 4
+    assert scanned.count() == distinct_terms * depth * spark.sparkContext.defaultParallelism
+    assert shelves.count() == 1 + depth
 
 
 @pytest.mark.parametrize("term", TERMS)
