@@ -39,9 +39,11 @@ def _is_ip(found: str) -> bool:
 
 
 def _is_card(found: str) -> bool:
+    if not 16 <= len(found) - found.count(" ") - found.count("-") <= 19:
+        return False
     digits = _digits(found)[::-1]
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return luhn_sum % 10 == 0
 
 
 # Each kind's pattern, and the test that a match must pass. The email pattern also consumes names
@@ -63,8 +65,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None) ->
     Places count code points, with the end exclusive. Every valid pattern match is there, and the
     model's entities unless a match already covers them. Null and empty texts have no spans, and
     repeated rows each get the same ones. Without a `model`, one trained on made-up lines is used. A
-    very long text is searched whole, with memory in proportion to its longest line. An empty table
-    stays empty.
+    very long text or line is searched whole, a window at a time; only a single run of letters or
+    digits is never cut. An empty table stays empty.
     """
     fields = _shared_model(documents, model)
 

@@ -9,8 +9,8 @@ from random import Random
 
 from haberdash.llm.semi_crf import Example, Span
 
-# In a form, # is a digit, N one that is not 0, B a number up to 255, W a word, X a run of letters
-# and digits, and T a top-level domain.
+# In a form, # is a digit, N one above 0 and C one above 1, B a number up to 255, S a series of
+# numbers, W a word, X a run of letters and digits, and T a top-level domain.
 FORMS = {
     "email": (
         "W@W.T", "W.W@W.T", "W.##@W#.W.T", "W##@W.W.T", "W_W@W-W.T", "W+W@W.T", "W@W#.T",
@@ -19,10 +19,10 @@ FORMS = {
     "phone": (
         "+1 (###) ###-####", "+N# # ## ## ## ##", "+N# ## #### ####", "+N# ### #######",
         "+1-N##-###-####", "+N##########", "(N##) ###-####", "N##-###-####", "N##.###.####",
-        "0N ## ## ## ##", "0N.##.##.##.##", "0N# #### ####", "1-8##-###-####",
+        "0N ## ## ## ##", "0N.##.##.##.##", "0N# #### ####", "1-8##-###-####", "0N########",
     ),
     "card": (
-        "################", "################", "#### #### #### ####", "####-####-####-####",
+        "C###############", "C###############", "#### #### #### ####", "####-####-####-####",
         "####.####.####.####", "3### ###### #####",
     ),
     "ip": ("B.B.B.B", "B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B", "B(dot)B(dot)B(dot)B"),
@@ -34,6 +34,7 @@ LOOKALIKES = (
     "1#:3#:4#", "$N#.##", "N,###.##", "N,###,###", "N ### ###", "N#%", "N# N# N#", "N## N## N##",
     "19## 19## 20## 20##", "978-#-###-#####-#", "1#########", "1############", "N.##############",
     "N##-N##", "W-N###", "W#", "@W", "W @ N#", "X", "X", "W=X", 'W = "X"', "W.T/N###", "W.W.T",
+    "1###############", "1##################", "S", "S", "S", "B,B,B,B,B", "N#.####, N#.####",
 )
 
 CUES = {
@@ -79,8 +80,11 @@ def _filler(dice: Random) -> str:
 
 def _fill(sign: str, dice: Random) -> str:
     match sign:
-        case "#" | "N":
-            return str(dice.randint(int(sign == "N"), 9))
+        case "#" | "N" | "C":
+            return str(dice.randint("#NC".index(sign), 9))
+        case "S":
+            start, step = dice.randint(1, dice.choice((9, 50))), dice.choice((1, 2, 2, 5))
+            return " ".join(f"{start + step * at:02}" for at in range(dice.randint(4, 6)))
         case "B":
             return str(dice.randint(0, dice.choice((9, 99, 255, 255))))
         case "W":

@@ -4,17 +4,20 @@ A line is a sequence of segments: entities of a bounded number of tokens, and si
 any entity. A segmentation scores the weights of its entities' whole-span features, plus a
 transition wherever two entities touch; outside tokens are the zero of that scale. Dynamic
 programming sums over all segmentations for training, and picks the best one for tagging.
+Tagging reads a window of tokens at a time, and carries the open paths from one into the next.
 """
 
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from haberdash.llm.span_features import BUCKET_BITS, MAX_SEGMENT_TOKENS, Segments, Tokens
+from haberdash.llm.span_features import BUCKET_BITS, MAX_SEGMENT_TOKENS, SHAPE_FEATURES, Segments
+from haberdash.llm.span_tokens import CONTEXT_TOKENS, Window, join_lines, token_windows
 
+_OVERLAP_TOKENS = MAX_SEGMENT_TOKENS + 2 * CONTEXT_TOKENS
 _LINES_PER_STEP = 64
 _LEARNING_RATE = 0.5
 
@@ -38,51 +41,94 @@ class SpanModel(NamedTuple):
     transitions: np.ndarray
 
 
+class Entity(NamedTuple):
+    """A scored candidate on the tokens from `first` to before `after`, and its code points."""
+
+    after: int
+    first: int
+    label: int
+    score: float
+    start: int
+    end: int
+
+
 class _Path(NamedTuple):
-    """The best segmentation that ends with the entity on tokens `first` to before `after`."""
+    """The best segmentation that ends with an entity, just before the token `after`."""
 
     score: float
-    first: int
     after: int
-    label: int
+    entity: Entity | None
     before: "_Path | None"
 
 
-def tag_lines(lines: Sequence[str], model: SpanModel) -> Iterator[tuple[int, Span]]:
-    """The entities of each line's best segmentation, with the number of their line."""
-    tokens = Tokens(lines)
-    # An entity that scores less than its two transitions can earn back is in no best segmentation.
+def tag_lines(
+    lines: Sequence[str], model: SpanModel, window_size: int = 32 << 10
+) -> Iterator[tuple[int, Span]]:
+    """The entities of each line's best segmentation, with the number of their line.
+
+    `window_size` code points are scored at once. It bounds memory and never changes the result.
+    """
+    text, starts = join_lines(lines)
+    best_shapes = SHAPE_FEATURES * model.weights.max(initial=0)
+    windows = token_windows(text, window_size, _OVERLAP_TOKENS)
+    viable = (entity for window in windows for entity in _viable(window, model, best_shapes))
+    for entity in best_segmentation(viable, model.transitions):
+        line = int(starts.searchsorted(entity.start, "right")) - 1
+        offset = int(starts[line])
+        yield line, Span(model.kinds[entity.label], entity.start - offset, entity.end - offset)
+
+
+def _viable(window: Window, model: SpanModel, best_shapes: float) -> list[Entity]:
+    """In order, the new entities of a window that can be part of a best segmentation.
+
+    That rules out one which scores less than its two transitions can earn back. Most are ruled out
+    before their shapes are looked at, because even `best_shapes` would not lift them that far.
+    """
+
+    def weigh(features: np.ndarray) -> np.ndarray:
+        return model.weights.take(features, 0).sum(axis=0)
+
+    segments = Segments(window.tokens, window.repeated - CONTEXT_TOKENS + 1)
+    counted, which = segments.counts()
+    scores = weigh(counted).take(which, 0)
+    scores += weigh(segments.openings()).take(segments.first, 0)
+    scores += weigh(segments.closings()).take(segments.after - 1, 0)
+
     least = -2 * model.transitions.max(initial=0)
-    viable = []
-    for segments in tokens.candidates():
-        scores = model.weights[segments.buckets].sum(axis=1)
-        at, labels = np.nonzero(scores > least)
-        first = segments.first[at]
-        columns = first + segments.length[at], first, labels, scores[at, labels]
-        viable += zip(*(column.tolist() for column in columns))
-
-    for first, after, label in best_segmentation(viable, model.transitions):
-        span = Span(model.kinds[label], int(tokens.start[first]), int(tokens.end[after - 1]))
-        yield int(tokens.line[first]), span
-
-
-def best_segmentation(
-    entities: Sequence[tuple[int, int, int, float]], transitions: np.ndarray
-) -> Iterator[tuple[int, int, int]]:
-    """Viterbi over (after, first, label, score) entities; yields the chosen ones, last first."""
-    bonus = transitions.tolist()
-    ending_at, leaders = defaultdict(list), [_Path(0.0, -1, -1, 0, None)]
-    for after, first, label, score in sorted(entities):
-        apart = leaders[bisect_left(leaders, first, key=lambda path: path.after) - 1]
-        touching = [(path.score + bonus[path.label][label], path) for path in ending_at[first]]
+    at, label = np.unravel_index(np.flatnonzero(scores > least - best_shapes), scores.shape)
+    first, after = segments.first[at], segments.after[at]
+    score = scores[at, label] + model.weights[segments.shapes(first, after), label].sum(axis=0)
+    places = window.tokens.start[first], window.tokens.end[after - 1]
+    columns = after + window.skipped, first + window.skipped, label, score, *places
+    return sorted(map(Entity, *(column[score > least].tolist() for column in columns)))
+
+
+def best_segmentation(entities: Iterable[Entity], transitions: np.ndarray) -> Iterator[Entity]:
+    """Viterbi over a sorted stream of entities; yields the chosen ones, last first.
+
+    Only the paths that a later entity could still follow are kept.
+    """
+    bonus = transitions.T.tolist()
+    ending_at, leaders = {}, deque([_Path(0.0, -1, None, None)])
+    for entity in entities:
+        if entity.after not in ending_at:
+            horizon = entity.after - MAX_SEGMENT_TOKENS
+            ending_at = {at: paths for at, paths in ending_at.items() if at >= horizon}
+            while len(leaders) > 1 and leaders[1].after < horizon:
+                leaders.popleft()
+        apart = leaders[bisect_left(leaders, entity.first, key=lambda path: path.after) - 1]
+        touching = [
+            (path.score + bonus[entity.label][path.entity.label], path)
+            for path in ending_at.get(entity.first, ())
+        ]
         reached, before = max([(apart.score, apart), *touching], key=lambda option: option[0])
-        path = _Path(reached + score, first, after, label, before)
-        ending_at[after].append(path)
+        path = _Path(reached + entity.score, entity.after, entity, before)
+        ending_at.setdefault(entity.after, []).append(path)
         if path.score > leaders[-1].score:
             leaders.append(path)
     path = leaders[-1]
     while path.before:
-        yield path.first, path.after, path.label
+        yield path.entity
         path = path.before
 
 
@@ -147,15 +193,18 @@ class _Step:
     """The candidates of a few labelled lines, and which of them are the true entities."""
 
     def __init__(self, examples: Sequence[Example], kinds: Sequence[str]):
-        tokens = Tokens([text for text, _ in examples])
-        first, self.length, buckets = Segments(*map(np.concatenate, zip(*tokens.candidates())))
-        self.buckets, self.features = np.unique(buckets, return_inverse=True)
-        self.line = tokens.line[first]
-        earliest = np.full(len(examples), len(tokens.line))
+        text, starts = join_lines([text for text, _ in examples])
+        tokens = next(token_windows(text, len(text), _OVERLAP_TOKENS)).tokens
+        segments = Segments(tokens)
+        first, self.length = segments.first, segments.after - segments.first
+        self.buckets, self.features = np.unique(segments.buckets(), return_inverse=True)
+        self.line = starts.searchsorted(tokens.start[first], "right") - 1
+        earliest = np.full(len(examples), len(tokens.start))
         np.minimum.at(earliest, self.line, first)
         self.first = first - earliest[self.line]
 
-        covered = self.line, tokens.start[first], tokens.end[first + self.length - 1]
+        offset = starts[self.line]
+        covered = self.line, tokens.start[first] - offset, tokens.end[segments.after - 1] - offset
         candidate = {key: at for at, key in enumerate(zip(*(each.tolist() for each in covered)))}
         self.entities = np.zeros((len(first), len(kinds)))
         self.touching = np.zeros((len(kinds), len(kinds)))

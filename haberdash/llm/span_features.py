@@ -1,134 +1,173 @@
-"""Candidate segments of lines of text, and hashed features of each whole segment."""
+"""Candidate segments of a run of tokens, and hashed features of each whole segment.
+
+Features come in four groups, so that what many segments share is scored once: how a segment opens,
+how it closes, what it counts inside, and its exact shape.
+"""
 
-import re
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+
+from haberdash.llm.span_tokens import (
+    CONTEXT_TOKENS,
+    NUMBER,
+    WORD,
+    RunHashes,
+    Tokens,
+    running_totals,
+)
 
 MAX_SEGMENT_TOKENS = 16
 BUCKET_BITS = 18
+SHAPE_FEATURES = 2
 
 # An entity must hold an anchor: a digit, or an at sign, which may be spelled out in brackets.
 ANCHOR = r"[0-9@]|[\[(][aA][tT][\])]"
 
-_TOKEN = re.compile(r"[\[(](?i:at|dot)[\])]|[0-9]+|[^\W\d_]+|\S")
-_SPELLED = {"at": "@", "dot": "."}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-# Line breaks that stand before and after each line, as context for its outermost tokens.
-_PADDING = 2
-
-
-class _Traits(NamedTuple):
-    """What features see of a token: three hashes, then counts that add up over a segment."""
-
-    word: int
-    shape: int
-    kind: int
-    digits: int
-    numbers: int
-    over_255: int
-    words: int
-    ats: int
-    dots: int
-    oddities: int
-    breaks: int
-
-
-class Segments(NamedTuple):
-    """Runs of `length` tokens from `first`, with one row of hash buckets each."""
-
-    first: np.ndarray
-    length: np.ndarray
-    buckets: np.ndarray
-
-
-class Tokens:
-    """The tokens of several lines end to end, with the line and code points of each."""
-
-    def __init__(self, lines: Sequence[str]):
-        padding = [(-1, 0, 0, 0)] * _PADDING
-        found, numbered = list(padding), {"\n": 0}
-        for line, text in enumerate(lines):
-            for token in _TOKEN.finditer(text):
-                found.append((line, *token.span(), numbered.setdefault(token[0], len(numbered))))
-            found += padding
-        self.line, self.start, self.end, numbers = np.array(found).T
-        traits = np.array([_traits(token) for token in numbered], np.uint64)
-        self._traits = _Traits(*traits.T[:, numbers])
-
-    def candidates(self) -> Iterator[Segments]:
-        """Length by length, the segments that hold an anchor and stay within a line."""
-        token = self._traits
-        spaced = (self.start != np.roll(self.end, 1)).astype(np.uint64) | token.breaks
-        spaced |= np.roll(token.breaks, 1)
-        beside_word = token.words | np.roll(token.words, 1)
-        counted = np.array([spaced, spaced & beside_word, *token[3:]])
-        running = np.pad(counted.cumsum(axis=1), ((0, 0), (1, 0)))
-        anchors = np.append(0, np.cumsum(token.numbers | token.ats))
-        places = np.arange(len(spaced))
-        cue = token.word[np.maximum.accumulate(np.where(token.words | token.breaks, places, 0))]
-
-        reach = np.minimum(places + MAX_SEGMENT_TOKENS, len(places))
-        starts = np.flatnonzero((anchors[reach] > anchors[:-1]) & (self.line >= 0))
-        shapes, kinds = token.shape[starts], token.kind[starts]
-        for length in range(1, MAX_SEGMENT_TOKENS + 1):
-            if length > 1:
-                inside = self.line[starts + length - 1] >= 0
-                starts, shapes, kinds = starts[inside], shapes[inside], kinds[inside]
-                added = starts + length - 1
-                shapes = _mix(shapes, spaced[added], token.shape[added])
-                kinds = _mix(kinds, spaced[added], token.kind[added])
-            anchored = anchors[starts + length] > anchors[starts]
-            first = starts[anchored]
-            last, after = first + length - 1, first + length
-            gaps, word_gaps = running[:2, after] - running[:2, first + 1]
-            sums = running[2:-1, after] - running[2:-1, first]
-            digits, numbers, over_255, words, ats, dots, oddities = sums
-            opening = _mix(token.kind[first - 1], spaced[first], token.shape[first])
-            closing = _mix(token.shape[last], spaced[after], token.kind[after])
-            features = [
-                (np.zeros_like(digits),),
-                (shapes[anchored],),
-                (kinds[anchored],),
-                (digits, words > 0),
-                (digits, numbers, words, dots > 0),
-                (numbers, over_255, dots, words),
-                (ats, dots > 0, words > 0),
-                (ats, word_gaps),
-                (oddities,),
-                (gaps, dots, words > 0),
-                (opening,),
-                (closing,),
-                (token.kind[first - 2], spaced[first - 1], token.kind[first - 1], spaced[first]),
-                (spaced[after], token.kind[after], spaced[after + 1], token.kind[after + 1]),
-                (cue[first - 1],),
-                (token.dots[last - 1], token.word[last] * token.words[last]),
-            ]
-            hashes = np.column_stack([_mix(*parts, slot) for slot, parts in enumerate(features)])
-            buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-            yield Segments(first, np.full(len(first), length), buckets)
-
-
-def _traits(token: str) -> _Traits:
-    is_number, is_word = token.isascii() and token.isdigit(), token.isalpha()
-    is_spelled = len(token) > 1 and token[0] in "[("
-    sign = _SPELLED[token[1:-1].lower()] if is_spelled else token
-    kind = "9" if is_number else "a" if is_word else f"[{sign}]" if is_spelled else token
-    shape = f"9x{len(token)}" if is_number else kind
-    return _Traits(
-        *(crc32(name.encode()) for name in (token.lower(), shape, kind)),
-        digits=len(token) * is_number,
-        numbers=is_number,
-        over_255=is_number and (len(token) > 3 or int(token) > 255),
-        words=is_word,
-        ats=sign == "@",
-        dots=sign == ".",
-        oddities=not (is_number or is_word or sign in ".@-+_()"),
-        breaks=token == "\n",
-    )
+_COUNT_BITS = MAX_SEGMENT_TOKENS.bit_length()
+
+# Numbers of this many digits or more all look alike to the counts, which then fit 64 bits.
+_MANY_DIGITS = 1000
+
+
+class _Counts(NamedTuple):
+    """What adds up over a segment. `steps` are numbers that continue a series, as in 8 10 12."""
+
+    gaps: np.ndarray | int = 0
+    word_gaps: np.ndarray | int = 0
+    lead: np.ndarray | int = 0
+    numbers: np.ndarray | int = 0
+    over_255: np.ndarray | int = 0
+    steps: np.ndarray | int = 0
+    words: np.ndarray | int = 0
+    ats: np.ndarray | int = 0
+    dots: np.ndarray | int = 0
+    oddities: np.ndarray | int = 0
+    digits: np.ndarray | int = 0
+
+    def packed(self) -> np.ndarray:
+        """All counts side by side in one number, so that one subtraction gives a segment's."""
+        fields = (np.asarray(count, np.uint64) for count in self)
+        return sum(field << np.uint64(_COUNT_BITS * at) for at, field in enumerate(fields))
+
+    @classmethod
+    def unpack(cls, packed: np.ndarray) -> "_Counts":
+        *narrow, widest = (packed >> np.uint64(_COUNT_BITS * at) for at in range(len(cls._fields)))
+        return cls(*(field % (1 << _COUNT_BITS) for field in narrow), widest)
+
+
+class Segments:
+    """The runs of tokens from `first` to before `after` that hold an anchor and stay in a line.
+
+    Runs that lack their context, or end before `least_after`, are left to a neighbouring window.
+    """
+
+    def __init__(self, tokens: Tokens, least_after: int = 0):
+        self.first, self.after = _candidates(tokens, least_after)
+        self._tokens = tokens
+        size, breaks = tokens.end - tokens.start, tokens.are("\n")
+        self._spaced = (tokens.start != np.roll(tokens.end, 1)) | breaks | np.roll(breaks, 1)
+        self._kind = _mix(tokens.sign, tokens.are("@.") & (size > 1))
+        self._shape = _mix(self._kind, size * tokens.are(NUMBER))
+
+    def buckets(self) -> np.ndarray:
+        """All features, with a row per segment."""
+        counted, which = self.counts()
+        ends = self.openings()[:, self.first], self.closings()[:, self.after - 1]
+        return np.vstack([*ends, counted[:, which], self.shapes(self.first, self.after)]).T
+
+    def openings(self) -> np.ndarray:
+        """A column per token: the features of any segment that starts with it."""
+        kind, spaced = self._kind, self._spaced
+        return _hashed(
+            "opening",
+            (np.zeros_like(kind),),
+            (np.roll(kind, 1), spaced, self._shape),
+            (np.roll(kind, 2), np.roll(spaced, 1), np.roll(kind, 1), spaced),
+            (np.roll(self._tokens.cue, 1),),
+        )
+
+    def closings(self) -> np.ndarray:
+        """A column per token: the features of any segment that ends with it."""
+        tokens, kind, spaced = self._tokens, np.roll(self._kind, -1), np.roll(self._spaced, -1)
+        return _hashed(
+            "closing",
+            (self._shape, spaced, kind),
+            (spaced, kind, np.roll(spaced, -1), np.roll(kind, -1)),
+            (np.roll(tokens.are("."), 1), tokens.cue * tokens.are(WORD)),
+        )
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """A column of features per distinct set of counts, and the column of each segment."""
+        distinct = pa.array(self._packed_counts()).dictionary_encode()
+        count = _Counts.unpack(distinct.dictionary.to_numpy())
+        has_words, has_dots = count.words > 0, count.dots > 0
+        features = _hashed(
+            "counts",
+            (count.digits, has_words),
+            (count.digits, count.numbers, count.words, has_dots),
+            (count.digits, count.lead, has_words),
+            (count.digits, count.lead, count.numbers, count.gaps),
+            (count.numbers, count.over_255, count.dots, count.words),
+            (count.steps > 1,),
+            (count.steps, count.numbers),
+            (count.ats, has_dots, has_words),
+            (count.ats, count.word_gaps),
+            (count.oddities,),
+            (count.gaps, count.dots, has_words),
+        )
+        return features, distinct.indices.to_numpy()
+
+    def shapes(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A column per given segment: its sequence of tokens, with and without their sizes."""
+        sequences = (
+            (symbols[first], RunHashes(_mix(symbols, self._spaced)).of(first + 1, after))
+            for symbols in (self._shape, self._kind)
+        )
+        return _hashed("shapes", *sequences)
+
+    def _packed_counts(self) -> np.ndarray:
+        tokens, size = self._tokens, self._tokens.end - self._tokens.start
+        numbers, words = tokens.are(NUMBER), tokens.are(WORD)
+        short, rise = numbers & (size <= 3), tokens.head - np.roll(tokens.head, 1)
+        in_series = short & np.roll(short, 1) & np.roll(short, 2) & (rise == np.roll(rise, 1))
+        inside = _Counts(
+            numbers=numbers,
+            over_255=numbers & ((size > 3) | (tokens.head > 255)),
+            steps=in_series & (rise > 0) & (rise <= 10),
+            words=words,
+            ats=tokens.are("@"),
+            dots=tokens.are("."),
+            oddities=~tokens.are(NUMBER + WORD + ".@-+_()"),
+            digits=np.minimum(size, _MANY_DIGITS) * numbers,
+        ).packed()
+        gaps = _Counts(self._spaced, self._spaced & (words | np.roll(words, 1))).packed()
+        running = running_totals(inside + gaps)
+        # The gap before a segment is outside it, and only its first token has a say in the lead.
+        origin = running[:-1] + gaps - _Counts(lead=np.minimum(tokens.lead, 2) + 1).packed()
+        return running[self.after] - origin[self.first]
+
+
+def _candidates(tokens: Tokens, least_after: int) -> tuple[np.ndarray, np.ndarray]:
+    places = np.arange(len(tokens.start))
+
+    def next_of(signs: str) -> np.ndarray:
+        return np.minimum.accumulate(np.where(tokens.are(signs), places, len(places))[::-1])[::-1]
+
+    soonest = np.maximum(next_of(NUMBER + "@") + 1, least_after)
+    latest = np.minimum(places + MAX_SEGMENT_TOKENS, next_of("\n"))
+    latest = np.minimum(latest, len(places) - CONTEXT_TOKENS)
+    ways = np.maximum(latest - soonest + 1, 0) * (places >= CONTEXT_TOKENS)
+    return places.repeat(ways), np.arange(ways.sum()) + (latest + 1 - ways.cumsum()).repeat(ways)
+
+
+def _hashed(group: str, *features: tuple) -> np.ndarray:
+    """A row of hash buckets per feature."""
+    salt = int.from_bytes(group.encode())
+    hashes = np.array([_mix(*parts, salt + slot) for slot, parts in enumerate(features)])
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 def _mix(*parts: np.ndarray | int) -> np.ndarray:

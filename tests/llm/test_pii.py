@@ -1,11 +1,13 @@
 import hashlib
 import math
 import re
+import tracemalloc
 from random import Random
 
 import numpy as np
 import pytest
 
+from haberdash.llm import pii_examples
 from haberdash.llm.pii import (
     default_model,
     find_personal_data,
@@ -14,7 +16,9 @@ from haberdash.llm.pii import (
 )
 from haberdash.llm.pii_examples import made_up_examples
 from haberdash.llm.queries import personal_data_report
-from haberdash.llm.semi_crf import best_segmentation, expectations, tag_lines
+from haberdash.llm.semi_crf import Entity, best_segmentation, expectations, tag_lines
+from haberdash.llm.span_features import MAX_SEGMENT_TOKENS, Segments
+from haberdash.llm.span_tokens import join_lines, token_windows
 from tests.llm.texts import documents_of, odd_rows, stored
 from tests.support.tables import rows_of, values
 
@@ -79,8 +83,10 @@ def test_redaction_covers_what_the_patterns_miss(spark):
         "jo [at] example [dot] org\nor 06 12 34 56 78": "[EMAIL]\nor [PHONE]",
         "call +1 (202) 555-0143 4111111111111111 now": "call [PHONE] [CARD] now",
         "from 192[.]0[.]2[.]17, paid with 4111-1111-1111-1112": "from [IP], paid with [CARD]",
+        "call 0612345678 now": "call [PHONE] now",
     }
     harmless = ["Version 2.0. of 2024-01-15 costs $1,250.00", "a" * 300_000 + "@", "7" * 300_000]
+    harmless += ["sizes 06 08 10 12 14", "ts 1718409600123456"]
     cases |= {text: text for text in [*harmless, "", None]}
     documents = documents_of(spark, list(enumerate(cases)))
     redacted = redact_personal_data(documents)
@@ -125,7 +131,76 @@ def test_dynamic_programming_equals_listing_every_segmentation(seed):
 
     scored = [(sum(spans[n]), spans[n][0], k, scores[n, k]) for n, k in np.ndindex(scores.shape)]
     best = [(spans[number][0], sum(spans[number]), label) for number, label in max(listed)[1]]
-    assert sorted(best_segmentation(scored, bonus)) == best
+    chosen = best_segmentation(sorted(Entity(*each, 0, 0) for each in scored), bonus)
+    assert sorted((entity.first, entity.after, entity.label) for entity in chosen) == best
+
+
+@pytest.mark.parametrize("size", [1, 7, 10**6])
+def test_windows_hold_the_tokens_of_a_plain_pattern(size):
+    pieces = [*"ab1 2\t\n_.@[]()é😀٣\0", "at", "[AT]", "(dot)", "[dot", "255"]
+    text = "".join(Random(size).choices(pieces, k=3_000))
+    found = [
+        span
+        for tokens, _, repeated in token_windows(text, size, 5)
+        for span in zip(tokens.start[repeated:], tokens.end[repeated:])
+    ]
+    plain = re.finditer(r"[\[(](?i:at|dot)[\])]|[0-9]+|[^\W\d_]+|\S|\n", text)
+    assert found == [token.span() for token in plain]
+
+
+@pytest.mark.parametrize("size", [1, 50, 10**6])
+def test_windows_and_pruning_give_what_scoring_every_segment_gives(size):
+    model, line = default_model(), " ".join(text for text, _ in made_up_examples(60, seed=5))
+    text, (offset,) = join_lines([line])
+    tokens = next(token_windows(text, len(text), 1)).tokens
+    segments, anchors = Segments(tokens), tokens.are("9@")
+    assert list(zip(segments.first, segments.after)) == [
+        (first, after)
+        for first in range(2, len(anchors))
+        for after in range(first + 1, min(first + MAX_SEGMENT_TOKENS, len(anchors) - 2) + 1)
+        if anchors[first:after].any()
+    ]
+    scores = model.weights[segments.buckets()].sum(axis=1).tolist()
+    entities = sorted(
+        Entity(after, first, label, score, tokens.start[first], tokens.end[after - 1])
+        for first, after, by_label in zip(segments.first, segments.after, scores)
+        for label, score in enumerate(by_label)
+    )
+    expected = [
+        (0, (model.kinds[entity.label], entity.start - offset, entity.end - offset))
+        for entity in best_segmentation(entities, model.transitions)
+    ]
+    assert list(tag_lines([line], model, size)) == expected and len(expected) > 30
+
+
+def test_a_longer_line_of_numbers_needs_only_the_memory_of_its_text():
+    model, peaks = default_model(), []
+    for repeats in (20_000, 200_000):
+        line = "1024,77,3," * repeats + " or call 06 12 34 56 78"
+        tracemalloc.start()
+        found = list(tag_lines([line], model))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found == [(0, ("phone", len(line) - 14, len(line)))]
+    assert peaks[1] - peaks[0] < 2 * len(line)
+
+
+def test_the_tagger_finds_forms_that_it_never_saw(monkeypatch):
+    model = default_model()
+    forms = {
+        "email": ("W-W@W.W.T", "W.W.W@W.T", "W##(at)W.T", "W_W [at] W [dot] T"),
+        "phone": ("+N# N## ### ###", "+N#-###-#######", "(0N#) ####-####", "0N-##-##-##-##"),
+        "card": ("3###-######-#####", "C####### ########"),
+        "ip": ("B.B.B[.]B", "B [dot] B [dot] B [dot] B"),
+    }
+    lookalikes = ("N#x##", "N### W", "#N###", "N#/N#", "20##/0N/1#", "N.###,##", "N#°N#'", "N-N")
+    monkeypatch.setattr(pii_examples, "FORMS", forms)
+    monkeypatch.setattr(pii_examples, "LOOKALIKES", lookalikes)
+    examples = made_up_examples(1_000, seed=7)
+    truth = {(line, span) for line, (_, spans) in enumerate(examples) for span in spans}
+    found = set(tag_lines([text for text, _ in examples], model))
+    precision, recall = len(found & truth) / len(found), len(found & truth) / len(truth)
+    assert precision > 0.8 and recall > 0.5
 
 
 def test_a_model_learns_new_kinds_from_labelled_lines(spark):
