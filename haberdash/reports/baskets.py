@@ -1,15 +1,19 @@
 """Which products share orders.
 
+Products that are in exactly the same baskets are twins: they have the same partners. Only the first
+of them, their leader, is paired, so a wholesale order that is placed again and again costs no more
+than its lines.
+
 Partners must share two baskets, so they always meet in one that is not the product's largest.
 Candidates come only from those, and the largest is merely asked whether it has the partner too.
 A single huge order therefore never produces its pairs, and other large ones are split into lanes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haberdash.catalog.tables import keyed
-from haberdash.operators.joins import flag_matching, keep_matching, lookup
+from haberdash.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from haberdash.operators.paging import top_rows
 from haberdash.orders.access import standing_lines
 from haberdash.sources.shop import Shop
@@ -22,7 +26,62 @@ LANE_PRODUCTS = 256
 
 def rank_partners(items: DataFrame, k: int) -> DataFrame:
     """Each product's first `k` partners in distinct (order_id, product) rows, with measures."""
-    sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")))
+    products = materialize(find_twins(items))
+    leaders = products.filter(F.col("product") == F.col("leader"))
+    pairs = count_pairs(materialize(keep_matching(items, leaders, "product")))
+    pairs = pairs.union(leaders.select("product", "leader", "baskets"))
+
+    # A leader ranks before its twins, and a product may find itself among the first. So the first
+    # k + 1 twins of the first k + 1 leaders are all that can be needed.
+    closeness = [F.desc("together"), "partner"]
+    closest = top_rows(pairs, closeness, k + 1, ["product"]).select(
+        F.col("product").alias("leader"), F.col("partner").alias("partner_leader"), "together"
+    )
+    all_baskets = max(items.select("order_id").distinct().count(), 1)
+    first_twins = top_rows(products, ["product"], k + 1, ["leader"]).select(
+        F.col("leader").alias("partner_leader"),
+        F.col("product").alias("partner"),
+        (F.col("baskets") / all_baskets).alias("share"),
+    )
+    offered = lookup(products, lookup(closest, first_twins, "partner_leader"), "leader")
+    others = offered.filter(F.col("product") != F.col("partner")).drop("leader", "partner_leader")
+    confidence = F.col("together") / F.col("baskets")
+    return top_rows(others, closeness, k, ["product"]).withColumns(
+        {"confidence": confidence, "lift": confidence / F.col("share")}
+    )
+
+
+def find_twins(items: DataFrame) -> DataFrame:
+    """The products in two or more baskets, with the number of `baskets` and their `leader`.
+
+    A digest of its baskets proposes the leader, and a product that has a basket without that
+    leader stays on its own.
+    """
+    digests = materialize(
+        items.groupBy("product")
+        .agg(F.count("*").alias("baskets"), F.bit_xor(_basket_digest()).alias("digest"))
+        .filter(F.col("baskets") >= 2)
+    )
+    firsts = digests.groupBy("baskets", "digest").agg(F.min("product").alias("leader"))
+    proposed = lookup(digests, firsts, ["baskets", "digest"])
+    followers = proposed.filter(F.col("product") != F.col("leader"))
+    strays = drop_matching(
+        lookup(items, followers, "product", "inner"),
+        items.withColumnRenamed("product", "leader"),
+        ["order_id", "leader"],
+    )
+    leader = F.when(F.col("strays"), F.col("product")).otherwise(F.col("leader"))
+    checked = flag_matching(proposed, strays, "product", "strays")
+    return checked.select("product", "baskets", leader.alias("leader"))
+
+
+def _basket_digest() -> Column:
+    return F.xxhash64("order_id")
+
+
+def count_pairs(items: DataFrame) -> DataFrame:
+    """Each product and partner that are `together` in two or more baskets."""
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     sized = materialize(lookup(items, sizes, "order_id"))
     products = materialize(
         sized.groupBy("product").agg(
@@ -44,16 +103,11 @@ def rank_partners(items: DataFrame, k: int) -> DataFrame:
         .groupBy("product", "baskets", F.col("largest").alias("order_id"), "partner")
         .count()
     )
-    counted = (
+    return (
         flag_matching(candidates, partners, ["order_id", "partner"], "in_largest")
         .withColumn("together", F.col("count") + F.col("in_largest").cast("int"))
         .filter(F.col("together") >= 2)
-    )
-    leaders = top_rows(counted, [F.desc("together"), "partner"], k, ["product"])
-    shares = products.select("product", F.col("baskets") / max(sizes.count(), 1))
-    confidence = F.col("together") / F.col("baskets")
-    return lookup(leaders, shares.toDF("partner", "share"), "partner").withColumns(
-        {"confidence": confidence, "lift": confidence / F.col("share")}
+        .select("product", "partner", "together")
     )
 
 

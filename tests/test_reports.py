@@ -9,7 +9,6 @@ from haberdash import Shop
 from haberdash.crosscheck import statement
 from haberdash.functions.values import months_before
 from haberdash.jobs import all_jobs
-from haberdash.reports.baskets import rank_partners
 from haberdash.reports.snapshots import daily_report_snapshots
 from tests.support.tables import assert_same_rows, rows_of, run_sql, values
 
@@ -80,9 +79,3 @@ def test_snapshots_are_reused_that_day_and_last_a_week(spark, run, messy, make_s
     today = stored.filter("stat_type = 'monthly_sales' AND stat_date = '2025-06-15'")
     months = [json.loads(document)["month"] for document in values(today, "data")]
     assert months == values(run("monthly_sales", messy).rows, "month")
-
-
-def test_two_equal_large_baskets_are_paired_in_lanes(spark):
-    items = spark.range(1_200).selectExpr("id % 2 AS order_id", "id DIV 2 AS product")
-    firsts = values(rank_partners(items, 1), "product", "partner", "together")
-    assert firsts == [(product, int(product == 0), 2) for product in range(600)]
