@@ -8,11 +8,7 @@ import pytest
 
 from haberdash.payments.events import KINDS
 from haberdash.vocabulary import CORNER, MAIN
-from tests.support.tables import values
-
-
-def table(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+from tests.support.tables import table, values
 
 
 @pytest.fixture(scope="module")
