@@ -6,6 +6,7 @@ distinct host and path, so a host with a third of all pages is still segmented a
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -105,14 +106,21 @@ def train_url_model(labelled: DataFrame, lexicon: DataFrame, smoothing: float =
     return UrlModel(lexicon, prior, counts.select("field", "token", weight.alias("weight")))
 
 
-def bootstrap_url_model(pages: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> UrlModel:
-    """Learn a model from unlabelled pages (url, html).
+def bootstrap_url_model(
+    pages: DataFrame,
+    seed_words: Sequence[str] = SEED_WORDS,
+    least_seeds: int = 3,
+    least_share: float = 0.02,
+) -> UrlModel:
+    """Learn a model from unlabelled pages (url, html), to judge URLs before they are fetched.
 
-    The lexicon is counted from the text of all pages. A URL is an example to block if its host
-    splits into a seed word, and the model generalises to the words that keep such company.
+    A page is an example to block if its text has `least_seeds` seed words that make up
+    `least_share` of its words, or if its host splits into a seed word. So the model learns what
+    such sites call themselves, in words that no list has. A page with null html is labelled by its
+    host alone. The lexicon is counted from the text of all pages.
     """
-    counted = count_words(pages.select(F.regexp_replace("html", _MARKUP, " ").alias("text")))
-    counted = materialize(counted)
+    texts = pages.select("url", F.regexp_replace(or_empty("html"), _MARKUP, " ").alias("text"))
+    counted = materialize(count_words(texts))
     boost = math.ceil(_SEED_SHARE * counted.agg(or_zero(F.sum("count"))).first()[0]) + 1
     seeds = [(word, boost) for word in seed_words]
     lexicon = materialize(
@@ -121,13 +129,22 @@ def bootstrap_url_model(pages: DataFrame, seed_words: Sequence[str] = SEED_WORDS
         .agg(F.max("count").alias("count"))
     )
 
-    urls = pages.select("url", *_host_and_path())
-    hosts = _parts(urls).filter(F.col("field") == "host").distinct()
+    hosts = _parts(pages.select(_host_and_path())).filter(F.col("field") == "host").distinct()
     marked = _tokens(hosts, lexicon).filter(F.col("token").isin(*seed_words))
-    labelled = flag_matching(urls, marked.withColumnRenamed("part", "host"), "host", "blocked")
+    by_text = _dwells_on(seed_words, least_seeds, least_share).alias("by_text")
+    urls = texts.select("url", *_host_and_path(), by_text)
+    flagged = flag_matching(urls, marked.withColumnRenamed("part", "host"), "host", "by_host")
+    labelled = flagged.withColumn("blocked", F.col("by_text") | F.col("by_host"))
     return train_url_model(labelled, lexicon)
 
 
+def _dwells_on(words: Sequence[str], least: int, least_share: float) -> Column:
+    """Whether `text` uses the words often enough, both in number and as a share of its own."""
+    listed = "|".join(map(re.escape, words)) or "(?!)"
+    uses = F.regexp_count("text", F.lit(rf"(?<!\p{{L}})(?i:{listed})(?!\p{{L}})"))
+    return (uses >= least) & (uses >= least_share * F.regexp_count("text", F.lit(r"\p{L}+")))
+
+
 def _host_and_path() -> list[Column]:
     host, path = (F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)", at) for at in (1, 2))
     return [ascii_lower(host).alias("host"), path.alias("path")]

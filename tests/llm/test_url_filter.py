@@ -7,7 +7,7 @@ import pytest
 
 from haberdash.llm.queries import URL_RULES, url_verdicts
 from haberdash.llm.segmentation import count_words, segment_names, viterbi
-from haberdash.llm.url_filter import bootstrap_url_model, judge_urls, train_url_model
+from haberdash.llm.url_filter import SEED_WORDS, bootstrap_url_model, judge_urls, train_url_model
 from tests.llm.texts import stored, table_of, with_clashes
 from tests.support.tables import rows_of, values
 
@@ -119,6 +119,30 @@ def test_without_rule_or_labels_only_shady_hosts_are_blocked(spark, sample):
     assert all((row["verdict"] == "block") == ("-" in row["host"]) for row in by_model)
 
 
+def test_page_texts_teach_more_than_the_seed_words_know(spark):
+    dice, gambling = Random(0), ["jackpot", "lucky", "roulette", "spins", "casino"]
+    sites = [
+        (f"http://{common}{first}{second}.test/", words is gambling, words)
+        for words in (gambling, DECENT)
+        for common, first, second in product(COMMON[:3], words, words)
+    ]
+    dice.shuffle(sites)
+    crawled, held_out = sites[:80], sites[80:]
+
+    def html(is_shady: bool, words: list[str]) -> str:
+        seeds = ["poker", "slots"] * 3 if is_shady else ["poker"]
+        return f"<p>{' '.join(dice.choices(words + COMMON, k=80) + seeds)}</p>"
+
+    crawl = [(url, html(*site)) for url, *site in crawled] + [("http://my.test/", None)]
+    learned = bootstrap_url_model(with_clashes(table_of(spark, crawl, "url string, html string")))
+    unseen = table_of(spark, [(n, site[0]) for n, site in enumerate(held_out)], PAGES)
+    judged = values(judge_urls(unseen, table_of(spark, [], RULES), learned), "page_id", "verdict")
+    truth = [is_shady for _, is_shady, _ in held_out]
+    by_list = [any(word in url for word in SEED_WORDS) for url, *_ in held_out]
+    assert [verdict == "block" for _, verdict in judged] == truth
+    assert sum(listed == is_shady for listed, is_shady in zip(by_list, truth)) < 0.7 * len(truth)
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = with_clashes(table_of(spark, [], f"{PAGES}, html string"))
     assert judge_urls(pages, table_of(spark, [], RULES), bootstrap_url_model(pages)).count() == 0
