@@ -65,8 +65,13 @@ def _used(vocabulary: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return vocabulary.take(firsts), place.take(ids)
 
 
-def cut_into_cells(texts: pa.Array, side: int, cells: range) -> Iterator[tuple[int, Bigrams]]:
-    """The pairs of neighbouring tokens in each of `cells`, with the row of their text as value."""
+def cut_into_cells(
+    texts: pa.Array, side: int, cells: range, width: int = 1
+) -> Iterator[tuple[int, Bigrams]]:
+    """The pairs of neighbouring tokens in each of `cells`, with the row of their text as value.
+
+    Squares of `width` by `width` cells stay together, under the number of their first cell.
+    """
     words = split_words(pc.ascii_lower(texts))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([BOUNDARY], words.vocabulary.type)])
     lengths = np.bincount(words.rows, minlength=len(texts))
@@ -74,13 +79,30 @@ def cut_into_cells(texts: pa.Array, side: int, cells: range) -> Iterator[tuple[i
     context = np.roll(word, 1)
     row = np.repeat(np.arange(len(texts), dtype=np.int16), lengths + 1)
 
-    stripe = (hash_words(vocabulary) % side).astype(np.min_scalar_type(side * side))
-    cell = stripe[context] * side + stripe[word]
+    stripe = _stripes(vocabulary, side, 1)
+    is_wanted = np.zeros(side * side, bool)
+    is_wanted[cells.start : cells.stop : cells.step] = True
+    wanted = is_wanted[stripe[context] * side + stripe[word]]
+    pairs = Bigrams(vocabulary, vocabulary, *(v.compress(wanted) for v in (context, word, row)))
+    stripe -= stripe % width
+    return _split(pairs, stripe[pairs.context] * side + stripe[pairs.word])
+
+
+def cut_into_regions(pairs: Bigrams, side: int, width: int) -> Iterator[tuple[int, Bigrams]]:
+    """The pairs in each square of `width` by `width` cells, by the number of its first cell."""
+    contexts, words = (_stripes(each, side, width) for each in (pairs.contexts, pairs.words))
+    return _split(pairs, contexts[pairs.context] * side + words[pairs.word])
+
+
+def _stripes(vocabulary: pa.Array, side: int, width: int) -> np.ndarray:
+    return (hash_words(vocabulary) % side // width * width).astype(np.min_scalar_type(side * side))
+
+
+def _split(pairs: Bigrams, cell: np.ndarray) -> Iterator[tuple[int, Bigrams]]:
     order = np.argsort(cell, kind="stable")
-    pairs = Bigrams(vocabulary, vocabulary, context, word, row)
     for chosen in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-        if (number := int(cell[chosen[0]])) in cells:
-            yield number, pairs.only(chosen)
+        if len(chosen):
+            yield int(cell[chosen[0]]), pairs.only(chosen)
 
 
 def add_up(blocks: Iterable[Bigrams], at_once: int = 2_000_000) -> Bigrams:

@@ -9,7 +9,8 @@ Given one gamma-distributed auxiliary variable per restaurant and a draw of the
 distribution, all dishes are independent. A sweep therefore has two parallel halves: the cells of
 the bigram matrix reseat their dishes, and then the stripes of the vocabulary add up the tables,
 reseat the parent and redraw the auxiliary variables. A pair that occurs once always has one table,
-so sweeps move only the repeated pairs. No count is pruned and nothing is broadcast.
+so sweeps move only the repeated pairs, and a stripe sends each cell just the draws of the words
+that it asked for. No count is pruned and nothing is broadcast.
 """
 
 import math
@@ -24,17 +25,9 @@ from pyspark.sql import functions as F
 
 from haberdash.functions.values import or_zero
 from haberdash.llm.batches import release_memory, slices
-from haberdash.llm.bigrams import (
-    Bigrams,
-    add_up,
-    cut_into_cells,
-    find,
-    pack,
-    totals,
-    unite,
-    unpack,
-)
+from haberdash.llm.bigrams import Bigrams, add_up, cut_into_cells, pack, totals, unite, unpack
 from haberdash.llm.corpus import or_empty
+from haberdash.llm.relays import PIECES, Piece, as_pieces, block_numbers, hop_widths, relay
 from haberdash.llm.seating import TABULATED_CUSTOMERS, draw_tables, typical_tables
 from haberdash.operators.joins import union_all
 from haberdash.sources.storage import materialize, short_lived_shuffles
@@ -115,9 +108,10 @@ def train_language_model(documents: DataFrame, sampler: Sampler = Sampler()) ->
     token. A null or empty text is that token alone. Without rows, every token is unknown.
     """
     texts = documents.select(or_empty("text").alias("text"))
-    side = max(_LEAST_SIDE, math.ceil(math.sqrt(text_bytes(texts) / CELL_BYTES)))
+    size = text_bytes(texts)
+    side = max(_LEAST_SIDE, math.ceil(math.sqrt(size / CELL_BYTES)))
     with short_lived_shuffles(documents.sparkSession):
-        cells = materialize(_count_pairs(texts, side))
+        cells = materialize(_count_pairs(texts, side, size))
         lexicon = materialize(_count_words(cells, side))
         blocks = [_own(cells, "pairs"), _to_cells(lexicon, side, "vocabulary", "counts")]
         parents, parent, draws = [], None, []
@@ -126,9 +120,11 @@ def train_language_model(documents: DataFrame, sampler: Sampler = Sampler()) ->
             seated = materialize(_seat_cells(given, sampler, sweep, parent))
             stripes = _seat_parent(lexicon, _to_stripes(seated, side), sampler, sweep, parent)
             stripes = materialize(stripes)
-            parent, draws = _parent_totals(stripes), [_to_cells(stripes, side, "draws")]
+            draws = [stripes.dropna(subset="cell").select("cell", "role", "arrays")]
+            stripes = stripes.filter(F.col("cell").isNull())
+            parent = _parent_totals(stripes)
             if sweep > sampler.burn_in:
-                sample = _own(seated, "repeated").unionByName(_to_cells(stripes, side, "seating"))
+                sample = _own(seated, "repeated").unionByName(_to_cells(stripes, side, "arrays"))
                 role = F.concat("role", F.lit("_tables"))
                 blocks.append(sample.withColumns({"role": role, "sweep": F.lit(sweep)}))
                 parents.append(parent)
@@ -140,18 +136,20 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(or_zero(F.sum(F.octet_length(or_empty("text")) + 1))).first()[0]
 
 
-def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
-    """One row per cell. Tasks count before the shuffle, so a hot pair is one entry per block."""
+def _count_pairs(texts: DataFrame, side: int, size: int) -> DataFrame:
+    """One row per cell. Tasks count before each hop, so a hot pair is one entry per block."""
+    block_bytes, (first_width, *later_widths) = BLOCK_BYTES, hop_widths(side)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], BLOCK_BYTES):
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"cell": cell, "arrays": pack(*pairs.counted())}
-                        for cell, pairs in cut_into_cells(batch["text"][rows], side, range(side**2))
-                    ]
-                )
+        columns = (batch["text"] for batch in batches)
+        runs = (column[rows] for column in columns for rows in slices(column, block_bytes))
+        for block, run in zip(block_numbers(), runs):
+            parts = cut_into_cells(run, side, range(side**2), first_width)
+            counted = ((cell, pairs.counted()) for cell, pairs in parts)
+            yield as_pieces(block, counted, size / block_bytes)
+
+    def add_pieces(pieces: list[Piece]) -> tuple[Bigrams, None]:
+        return add_up(piece.pairs for piece in pieces), None
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -171,15 +169,18 @@ def _count_pairs(texts: DataFrame, side: int) -> DataFrame:
         cell bigint, tokens bigint, pairs array<binary>, repeated array<binary>,
         context array<binary>, word array<binary>
     """
-    counted = texts.mapInArrow(count, "cell bigint, arrays array<binary>")
-    return counted.groupBy("cell").applyInArrow(merge, schema)
+    pieces = texts.mapInArrow(count, PIECES)
+    for width in later_widths:
+        pieces = relay(pieces, side, width, add_pieces)
+    return pieces.select("cell", "arrays").groupBy("cell").applyInArrow(merge, schema)
 
 
 def _count_words(cells: DataFrame, side: int) -> DataFrame:
     """Per stripe and role: the sorted vocabulary, with each word's count and distinct pairs."""
 
     def merge(key: tuple, parts: pa.Table) -> pa.Table:
-        packed = zip(("vocabulary", "counts", "dishes"), map(pack, _add_by_word(parts)))
+        _, *summed = _add_by_word(parts)
+        packed = zip(("vocabulary", "counts", "dishes"), map(pack, summed))
         row = {"role": key[0].as_py(), "stripe": key[1].as_py(), **dict(packed)}
         return pa.Table.from_pylist([row])
 
@@ -192,11 +193,15 @@ def _count_words(cells: DataFrame, side: int) -> DataFrame:
     return parts.groupBy("role", "stripe").applyInArrow(merge, schema)
 
 
-def _add_by_word(parts: pa.Table) -> list[pa.Array | np.ndarray]:
-    """Merge packed (vocabulary, numbers, ...) into one sorted vocabulary with their sums."""
+def _add_by_word(parts: pa.Table) -> tuple:
+    """Merge packed (vocabulary, numbers, ...) into one sorted vocabulary with their sums.
+
+    These are preceded by the places that the words of each part have in it.
+    """
     vocabularies, *columns = zip(*(unpack(part.as_py()) for part in parts["arrays"]))
     vocabulary, places = unite(vocabularies)
-    return [vocabulary, *(totals(np.concatenate(places), np.concatenate(each)) for each in columns)]
+    sums = (totals(np.concatenate(places), np.concatenate(each)) for each in columns)
+    return places, vocabulary, *sums
 
 
 def _own(cells: DataFrame, role: str) -> DataFrame:
@@ -231,9 +236,9 @@ def _seat_cells(
         pairs = Bigrams(*given["repeated"])
         tables = typical_tables(pairs.value, sampler.discount)
         if parent:
-            (contexts, auxiliary), (words, mass) = given["context"], given["word"]
-            shares = mass[find(pairs.words, words)].astype(np.float64) / parent.mass
-            pull = auxiliary[find(pairs.contexts, contexts)][pairs.context] * shares[pairs.word]
+            (auxiliary,), (mass,) = given["context"], given["word"]
+            shares = mass.astype(np.float64) / parent.mass
+            pull = auxiliary[pairs.context] * shares[pairs.word]
             tables = sampler.seat(pairs.value, pull, sampler.dice(sweep, cell))
         row = {
             "cell": cell,
@@ -250,7 +255,7 @@ def _seat_cells(
 def _seat_parent(
     lexicon: DataFrame, further: DataFrame, sampler: Sampler, sweep: int, parent: Parent | None
 ) -> DataFrame:
-    """Per stripe and role: the tables of every word, and the draws that the next sweep needs.
+    """Per stripe and role: each cell's draws for the next sweep, and without a cell, all tables.
 
     Contexts draw their auxiliary variable. Words draw their tables in the parent and their mass in
     its distribution, in which the uniform base has its expected share.
@@ -264,7 +269,7 @@ def _seat_parent(
     def seat(key: tuple, counted: pa.Table, parts: pa.Table) -> pa.Table:
         role, stripe = key[0].as_py(), key[1].as_py()
         counts, tables = unpack(counted["arrays"][0].as_py())
-        repeated_words, further_tables = _add_by_word(parts)
+        places, _, further_tables = _add_by_word(parts)
         is_repeated = counts > tables
         tables[is_repeated] += further_tables
         dice = sampler.dice(sweep, stripe, int(role == "word"))
@@ -277,17 +282,14 @@ def _seat_parent(
             seating = [tables, above]
             draws = dice.gamma(tables - sampler.discount * above) + base_mass
         sums = Parent(counts.sum(), len(counts), tables.sum(), seating[-1].sum(), draws.sum())
-        row = {
-            "role": role,
-            "stripe": stripe,
-            "seating": pack(*seating),
-            "draws": pack(repeated_words, draws[is_repeated].astype(np.float32)),
-            **sums._asdict(),
-        }
-        return pa.Table.from_pylist([row])
+        rows = [{"cell": None, "arrays": pack(*seating), **sums._asdict()}]
+        of_repeated = draws[is_repeated].astype(np.float32)
+        for cell, asked in zip(parts["cell"].to_pylist(), places):
+            rows.append({"cell": cell, "arrays": pack(of_repeated[asked])})
+        return pa.Table.from_pylist([{"role": role, "stripe": stripe, **row} for row in rows])
 
     schema = """
-        role string, stripe bigint, seating array<binary>, draws array<binary>,
+        role string, stripe bigint, cell bigint, arrays array<binary>,
         tokens bigint, vocabulary_size bigint, customers bigint, tables bigint, mass double
     """
     key = ["role", "stripe"]

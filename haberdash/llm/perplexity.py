@@ -2,7 +2,8 @@
 
 Each block of documents sends its word pairs to the cells that hold their counts. A cell averages
 the predictive probabilities of the model's samples and answers with a sum per document. A cell with
-more than its share of the traffic, as that of a stock phrase has, is copied to several lanes.
+more than its share of the traffic, as that of a stock phrase has, is copied to several lanes. In a
+large grid the pairs travel through relays, and the answers return the same way.
 
 The cells are visited in waves, so that only part of the traffic is on disk at any time. Every wave
 reads the documents anew and may find them partitioned otherwise, so waves meet by document key.
@@ -10,17 +11,15 @@ reads the documents anew and may find them partitioned otherwise, so waves meet
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haberdash.functions.values import constant_array, or_zero
+from haberdash.functions.values import or_zero
 from haberdash.llm.batches import release_memory, slices
-from haberdash.llm.bigrams import Bigrams, cut_into_cells, find, pack, unpack
+from haberdash.llm.bigrams import Bigrams, concatenate, cut_into_cells, find, pack, unpack
 from haberdash.llm.corpus import document_key, or_empty
 from haberdash.llm.language_model import (
     BLOCK_BYTES,
@@ -30,6 +29,15 @@ from haberdash.llm.language_model import (
     Sampler,
     text_bytes,
 )
+from haberdash.llm.relays import (
+    PIECES,
+    Piece,
+    as_pieces,
+    block_numbers,
+    hop_widths,
+    read_ticket,
+    relay,
+)
 from haberdash.operators.joins import lookup, union_all
 from haberdash.sources.storage import materialize, short_lived_shuffles
 
@@ -38,6 +46,7 @@ BASELINE_SMOOTHING = 0.5
 
 _LANE_BYTES = 2 * CELL_BYTES
 _KEY = "struct<doc_id bigint, digest bigint>"
+_ANSWERS = "block bigint, ticket binary, arrays array<binary>"
 
 # Scores are added as whole numbers and as this many parts of one, so that order does not matter.
 _PARTS = 2**40
@@ -53,13 +62,13 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2)
     `waves` need less disk, and each splits the texts into words again. A very long text is scored
     whole.
     """
-    sampler, parents = model.sampler, model.parents
-    lanes = _lanes(model, text_bytes(documents))
-    crowded = F.map_from_arrays(
-        constant_array(lanes, "bigint"), constant_array(lanes.values(), "bigint")
-    )
-    last_lane = F.coalesce(F.try_element_at(crowded, "cell"), F.lit(1)) - 1
-    blocks = model.blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    sampler, parents, side = model.sampler, model.parents, model.side
+    size, (first_width, *later_widths) = text_bytes(documents), hop_widths(side)
+    crowded = materialize(_crowded_cells(model, size))
+    lanes = F.coalesce("lanes", F.lit(1))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    own_lane = (F.shiftright("block", 32) + F.col("block")) % lanes
+    blocks = lookup(model.blocks, crowded, "cell").withColumn("lane", every_lane).drop("lanes")
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         release_memory()
@@ -68,16 +77,20 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = 2)
         questions = [Bigrams(*unpack(each.as_py())) for each in asked["arrays"]]
         sums = cell.sums(questions) if questions else []
         arrays = pa.array([pack(*each) for each in sums], pa.list_(pa.binary()))
-        return asked.select(["block", "documents"]).append_column("arrays", arrays)
+        return asked.select(["block", "ticket"]).append_column("arrays", arrays)
 
     def visit(wave: int) -> DataFrame:
-        asked = _ask(documents, model.side, range(wave, model.side**2, waves), lanes)
+        pieces = _ask(documents, side, range(wave, side**2, waves), first_width, size / waves)
+        for width in later_widths:
+            pieces = relay(pieces, side, width, _merge_questions)
+        asked = lookup(pieces, crowded, "cell").withColumn("lane", own_lane).drop("lanes")
         known = blocks.filter(F.col("cell") % waves == wave)
         both = asked.groupBy("cell", "lane").cogroup(known.groupBy("cell", "lane"))
-        schema = f"block bigint, documents array<{_KEY}>, arrays array<binary>"
-        by_block = both.applyInArrow(answer, schema).groupBy("block")
+        answers = both.applyInArrow(answer, _ANSWERS)
+        for _ in later_widths:
+            answers = answers.groupBy("block").applyInArrow(_hand_back, _ANSWERS)
         columns = ", ".join([f"document {_KEY}", *(f"{name} bigint" for name in _SUMS)])
-        sums = by_block.applyInArrow(_add_answers, columns)
+        sums = answers.groupBy("block").applyInArrow(_name_documents, columns)
         return materialize(sums).withColumn("wave", F.lit(wave))
 
     with short_lived_shuffles(documents.sparkSession):
@@ -93,40 +106,41 @@ def _key() -> Column:
     return document_key().cast(_KEY).alias("document")
 
 
-def _lanes(model: LanguageModel, scored_bytes: int) -> dict[int, int]:
-    """The number of lanes of the cells that need several, judging by the training text."""
+def _crowded_cells(model: LanguageModel, scored_bytes: int) -> DataFrame:
+    """The number of `lanes` of the cells that need several, judging by the training text."""
     bytes_per_token = scored_bytes / max(model.parents[0].tokens, 1)
     lanes = F.ceil(F.col("tokens") * (bytes_per_token / _LANE_BYTES))
-    return dict(model.cell_tokens.filter(lanes > 1).select("cell", lanes).collect())
+    return model.cell_tokens.filter(lanes > 1).select("cell", lanes.alias("lanes"))
 
 
-def _ask(documents: DataFrame, side: int, cells: range, lanes: dict[int, int]) -> DataFrame:
-    """A row per block of documents and cell. The block's first row also carries their keys."""
-    schema = f"""
-        block bigint, cell bigint, lane bigint, documents array<{_KEY}>, arrays array<binary>
-    """
+def _ask(documents: DataFrame, side: int, cells: range, width: int, size: float) -> DataFrame:
+    """The pieces of the first hop, for `size` bytes of text. Tickets list a block's documents."""
+    block_bytes = BLOCK_BYTES
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        partition = TaskContext.get().partitionId()
-        runs = (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES))
-        for block, run in zip(count(partition << 32), runs):
-            rows = [
-                {
-                    "block": block,
-                    "cell": cell,
-                    "lane": (partition + block) % lanes.get(cell, 1),
-                    "arrays": pack(*pairs),
-                }
-                for cell, pairs in cut_into_cells(run["text"], side, cells)
-            ]
-            if rows:
-                keys = pa.ListArray.from_arrays([0] + [len(run)] * len(rows), run["document"])
-                yield pa.RecordBatch.from_pylist(rows).add_column(3, "documents", keys)
+        runs = (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes))
+        for block, run in zip(block_numbers(), runs):
+            parts = cut_into_cells(run["text"], side, cells, width)
+            yield as_pieces(block, parts, size / block_bytes, pa.table(run.select(["document"])))
 
     # Sorted, so that a task retried after an executor is lost cuts the very same blocks.
     texts = documents.select(_key(), or_empty("text").alias("text"))
-    return texts.sortWithinPartitions("document.digest", "document.doc_id").mapInArrow(ask, schema)
+    return texts.sortWithinPartitions("document.digest", "document.doc_id").mapInArrow(ask, PIECES)
+
+
+def _merge_questions(pieces: list[Piece]) -> tuple[Bigrams, pa.Table]:
+    """One block with a row for each row of each piece, and a ticket that lists those `rows`."""
+    rows, places = zip(*(np.unique(piece.pairs.value, return_inverse=True) for piece in pieces))
+    starts = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    renumbered = np.concatenate([place + start for place, start in zip(places, starts)])
+    senders = {
+        "block": [piece.block for piece in pieces],
+        "ticket": pa.array([piece.ticket for piece in pieces], pa.binary()),
+        "rows": pa.ListArray.from_arrays(starts, np.concatenate(rows)),
+    }
+    merged = concatenate([piece.pairs for piece in pieces])
+    return merged._replace(value=renumbered.astype(np.int32)), pa.table(senders)
 
 
 class _Cell:
@@ -196,16 +210,35 @@ def _look_up(vocabularies: Sequence[pa.Array], known: pa.Array) -> list[np.ndarr
     return np.split(find(pa.chunked_array(vocabularies), known), ends[:-1])
 
 
-def _add_answers(answers: pa.Table) -> pa.Table:
+def _hand_back(answers: pa.Table) -> pa.Table:
+    """Turn the answers to a relay's block into one answer for each piece that it was made of."""
+    senders = read_ticket(answers)
+    rows = [each.values.to_numpy() for each in senders["rows"]]
+    ends = np.cumsum([len(each) for each in rows])
+    shares = np.split(_add_answers(answers, ends[-1]), ends[:-1], axis=1)
+    packed = []
+    for own_rows, sums in zip(rows, shares):
+        counts, wholes, parts = np.split(sums, 3)
+        packed.append(pack(own_rows, *counts, *(wholes + parts / _PARTS)))
+    arrays = pa.array(packed, pa.list_(pa.binary()))
+    return senders.select(["block", "ticket"]).append_column("arrays", arrays)
+
+
+def _name_documents(answers: pa.Table) -> pa.Table:
     """One block's documents, with the `_SUMS` of all the answers that a wave has for them."""
-    documents = max(answers["documents"], key=len).values
-    sums = np.zeros((len(_SUMS), len(documents)), np.int64)
+    documents = read_ticket(answers)["document"]
+    sums = _add_answers(answers, len(documents))
+    return pa.table({"document": documents, **dict(zip(_SUMS, sums))})
+
+
+def _add_answers(answers: pa.Table, block_rows: int) -> np.ndarray:
+    sums = np.zeros((len(_SUMS), block_rows), np.int64)
     for answer in answers["arrays"]:
         rows, tokens, known, *scores = unpack(answer.as_py())
         fractions, wholes = np.modf(scores)
         added = np.vstack([tokens, known, wholes, np.rint(fractions * _PARTS)])
         sums[:, rows] += added.astype(np.int64)
-    return pa.table({"document": documents, **dict(zip(_SUMS, sums))})
+    return sums
 
 
 def _add_waves(sums: DataFrame, waves: int) -> DataFrame:
