@@ -9,8 +9,8 @@ from haberdash.operators.paging import newest_first
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import number_rows
 from haberdash.operators.upkeep import (
+    Past,
     any_empty,
-    ids_ever_used,
     is_applied,
     is_deletion,
     judge_upkeep,
@@ -23,7 +23,7 @@ FIELDS = ("street", "city", "postal_code", "country")
 
 
 def keep_addresses(
-    requests: DataFrame, addresses: DataFrame, users: DataFrame, used_ids: DataFrame
+    requests: DataFrame, addresses: DataFrame, users: DataFrame, past: Past
 ) -> tuple[DataFrame, DataFrame]:
     """Apply address requests by seq. Returns their outcomes and the addresses afterwards."""
     problem = first_match(
@@ -33,7 +33,7 @@ def keep_addresses(
         {"address_id": "id", "received_at": "created_at"}
     )
     calls = calls.select("seq", "kind", "known_caller", "id", "user_id", "address.*", "created_at")
-    upkeep = judge_upkeep(calls.withColumn("problem", problem), addresses, used_ids, "user_id")
+    upkeep = judge_upkeep(calls.withColumn("problem", problem), addresses, past, "user_id")
     return upkeep.outcomes, patch_rows(upkeep.rows, upkeep.changes, "id", FIELDS)
 
 
@@ -42,9 +42,9 @@ def address_book_upkeep(
 ) -> DataFrame:
     """Add, change and delete saved addresses for their owners, and list each book newest first."""
     shop = Shop.open(spark, data_dir)
-    journal = upkeep_journal(shop, "address_requests", KINDS, "address_id")
-    requests, stored = journal.timely(), shop.table("addresses")
-    outcomes, final = keep_addresses(requests, stored, shop.users, ids_ever_used(journal, stored))
+    journal = upkeep_journal(shop, "address_requests", KINDS, "address_id", ["address_change"])
+    requests, stored = journal.due(), shop.table("addresses")
+    outcomes, final = keep_addresses(requests, stored, shop.users, journal.past(stored))
     after = shop.publish(output_dir, {"addresses": final}, journal.entries(outcomes))
 
     changes = after.table(journal.name).filter(is_applied() & (F.col("kind") == "address_change"))

@@ -61,10 +61,14 @@ def update_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
 def user_profile_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply profile, role and notification changes, refusing emails and usernames in use."""
-    shop = Shop.open(spark, data_dir)
+    """Apply profile, role and notification changes, refusing emails and usernames in use.
+
+    A request is refused as late only if a newer one has changed the same aspect of its account. So
+    a dismissal that lands late holds, whatever settings the account has changed in the meantime.
+    """
+    shop, target = Shop.open(spark, data_dir), [_account(), _aspect()]
     journal = OrderedJournal(
-        shop, "account_updates", SERVICE_FEED, kinds=KINDS, target=[_account()], successes=[APPLIED]
+        shop, "account_updates", SERVICE_FEED, kinds=KINDS, target=target, successes=[APPLIED]
     )
     outcomes = materialize(update_accounts(journal.timely(), shop.users))
     latest = (
@@ -83,6 +87,11 @@ def _account() -> Column:
     return named.otherwise(F.col("user_id")).alias("account_id")
 
 
+def _aspect() -> Column:
+    """The part of an account that a request changes: its profile, role or settings."""
+    return F.when(is_kind("toggle"), "settings").otherwise(F.col("kind")).alias("aspect")
+
+
 def _with_rights(calls: DataFrame) -> DataFrame:
     """Add `by_admin`: whether the caller is an admin at that moment."""
 

@@ -10,8 +10,8 @@ from haberdash.operators.paging import newest_first, sort_key
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import Order, number_rows
 from haberdash.operators.upkeep import (
+    Past,
     any_empty,
-    ids_ever_used,
     is_creation,
     is_deletion,
     judge_upkeep,
@@ -26,7 +26,7 @@ GALLERY_CATEGORIES = ("store", "shooting", "event")
 
 
 def keep_collections(
-    requests: DataFrame, collections: DataFrame, users: DataFrame, used_ids: DataFrame
+    requests: DataFrame, collections: DataFrame, users: DataFrame, past: Past
 ) -> tuple[DataFrame, DataFrame]:
     """Apply collection requests by seq. Returns their outcomes and the collections afterwards."""
     assigned, is_update = F.col("assigned"), F.col("kind") == "collection_update"
@@ -48,14 +48,14 @@ def keep_collections(
     )
     defaults = {"sort_order": or_zero("sort_order"), "is_active": True}
     calls = update_where(calls, is_creation(), defaults).withColumn("problem", problem)
-    upkeep = judge_upkeep(calls, collections, used_ids)
+    upkeep = judge_upkeep(calls, collections, past)
 
-    # Only the toggles after the last assignment of is_active count.
+    # The toggles after the last assignment of is_active count, and without one, all new toggles.
     switches = upkeep.changes.filter(F.array_contains(assigned, "is_active"))
     last_switches = switches.groupBy("id").agg(F.max("seq").alias("switched_seq"))
     toggles = (
         lookup(upkeep.changes.filter(~is_update), last_switches, "id")
-        .filter(~is_true(F.col("seq") < F.col("switched_seq")))
+        .filter(F.coalesce(F.col("seq") > F.col("switched_seq"), ~F.col("is_replayed")))
         .withColumn("is_active", F.lit(True))
     )
     updated = patch_rows(upkeep.rows, upkeep.changes, "id", TILE_FIELDS, "assign")
@@ -63,7 +63,7 @@ def keep_collections(
 
 
 def keep_galleries(
-    requests: DataFrame, archives: DataFrame, users: DataFrame, used_ids: DataFrame
+    requests: DataFrame, archives: DataFrame, users: DataFrame, past: Past
 ) -> tuple[DataFrame, DataFrame]:
     """Apply admins' gallery requests by seq. Returns their outcomes and the final galleries."""
     is_incomplete = any_empty("title", "description", "category")
@@ -77,17 +77,18 @@ def keep_galleries(
     calls = flag_matching(requests, admins, "user_id", "by_admin").select(
         "seq", "kind", "by_admin", F.col("archive_id").alias("id"), "archive.*", "image_paths"
     )
-    upkeep = judge_upkeep(calls.withColumn("problem", problem), archives, used_ids)
+    upkeep = judge_upkeep(calls.withColumn("problem", problem), archives, past)
     return upkeep.outcomes, patch_rows(upkeep.rows, upkeep.changes, "id", GALLERY_FIELDS)
 
 
 def carousel_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create, edit, switch and delete home-page collections, and number the active ones."""
     shop = Shop.open(spark, data_dir)
-    kinds = [f"collection_{action}" for action in ("create", "update", "toggle", "delete")]
-    journal = upkeep_journal(shop, "collection_requests", kinds, "collection_id")
-    requests, stored = journal.timely(), shop.table("collections")
-    outcomes, final = keep_collections(requests, stored, shop.users, ids_ever_used(journal, stored))
+    changes = ["collection_update", "collection_toggle"]
+    kinds = ["collection_create", *changes, "collection_delete"]
+    journal = upkeep_journal(shop, "collection_requests", kinds, "collection_id", changes)
+    requests, stored = journal.due(), shop.table("collections")
+    outcomes, final = keep_collections(requests, stored, shop.users, journal.past(stored))
     after = shop.publish(output_dir, {"collections": final}, journal.entries(outcomes))
     order = [sort_key("sort_order"), sort_key("created_at"), "id"]
     return _number_shown(after.table("collections"), "is_active", order)
@@ -97,9 +98,9 @@ def gallery_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Apply admins' changes to the galleries, and number them for the public and for admins."""
     shop = Shop.open(spark, data_dir)
     kinds = [f"archive_{action}" for action in ("create", "update", "delete")]
-    journal = upkeep_journal(shop, "archive_requests", kinds, "archive_id")
-    requests, stored = journal.timely(), shop.table("archives")
-    outcomes, final = keep_galleries(requests, stored, shop.users, ids_ever_used(journal, stored))
+    journal = upkeep_journal(shop, "archive_requests", kinds, "archive_id", ["archive_update"])
+    requests, stored = journal.due(), shop.table("archives")
+    outcomes, final = keep_galleries(requests, stored, shop.users, journal.past(stored))
     after = shop.publish(output_dir, {"archives": final}, journal.entries(outcomes))
     order = newest_first("date", "id")
     listed = number_rows(after.table("archives"), order, name="admin_position")

@@ -12,8 +12,8 @@ from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.running import number_rows
 from haberdash.operators.upkeep import (
     APPLIED,
+    Past,
     carry_out,
-    ids_ever_used,
     is_creation,
     is_deletion,
     judge_upkeep,
@@ -23,18 +23,14 @@ from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 
 
-def keep_categories(
-    requests: DataFrame, shop: Shop, used_ids: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def keep_categories(requests: DataFrame, shop: Shop, past: Past) -> tuple[DataFrame, DataFrame]:
     """Apply category requests, which set only the name. Returns outcomes and the final table."""
     calls = _screen(requests, shop.users, "category_id", [shop.products], is_empty("name"))
-    upkeep = judge_upkeep(calls.drop("description"), shop.categories, used_ids)
+    upkeep = judge_upkeep(calls.drop("description"), shop.categories, past)
     return upkeep.outcomes, patch_rows(upkeep.rows, upkeep.changes, "id", ["name"])
 
 
-def keep_brands(
-    requests: DataFrame, shop: Shop, used_ids: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def keep_brands(requests: DataFrame, shop: Shop, past: Past) -> tuple[DataFrame, DataFrame]:
     """Apply brand requests, keeping names unique. Returns outcomes and the final table.
 
     Names decide which creations succeed, those decide the new ids, and ids decide which brand a
@@ -49,7 +45,7 @@ def keep_brands(
     claims = flag_duplicates(sound, shop.brands, "name", ~is_deletion())
     created = claims.filter(is_creation() & ~F.col("duplicate")).select("seq")
     while True:
-        new_ids = with_new_ids(created, used_ids, ["seq"], name="new_id")
+        new_ids = with_new_ids(created, past.ids, ["seq"], name="new_id")
         verdicts = _replay_rivals(shop.brands, sound.join(new_ids, "seq", "left"))
         created = verdicts.filter(is_creation() & (F.col("verdict") == APPLIED)).select("seq")
         if have_same_rows(created, new_ids.select("seq")):
@@ -70,8 +66,8 @@ def brand_category_upkeep(
     for entity, (table, keep) in entities.items():
         kinds = [f"{entity}_{action}" for action in ("create", "update", "delete")]
         journal = upkeep_journal(shop, f"{entity}_requests", kinds, f"{entity}_id")
-        used_ids = ids_ever_used(journal, shop.table(table))
-        outcomes, tables[table] = keep(journal.timely(), shop, used_ids)
+        past = journal.past(shop.table(table))
+        outcomes, tables[table] = keep(journal.due(), shop, past)
         entries |= journal.entries(outcomes)
     after = shop.publish(output_dir, tables, entries)
     both = stack({entity: after.table(table) for entity, (table, _) in entities.items()}, "entity")

@@ -9,8 +9,8 @@ from haberdash.operators.changes import patch_rows, update_where
 from haberdash.operators.joins import flag_matching, union_all
 from haberdash.operators.requests import flag_known_callers
 from haberdash.operators.upkeep import (
+    Past,
     any_empty,
-    ids_ever_used,
     is_creation,
     is_deletion,
     judge_upkeep,
@@ -20,13 +20,12 @@ from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import CORNER
 
-KINDS = ("variant_create", "variant_update", "variant_stock", "variant_delete")
+CHANGES = ("variant_update", "variant_stock")
+KINDS = ("variant_create", *CHANGES, "variant_delete")
 FIELDS = ("size", "color", "stock", "price", "active")
 
 
-def keep_corner_rows(
-    requests: DataFrame, shop: Shop, used_ids: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def keep_corner_rows(requests: DataFrame, shop: Shop, past: Past) -> tuple[DataFrame, DataFrame]:
     """Apply variant requests by seq. Returns their outcomes and the corner's rows afterwards."""
     is_restock = F.col("kind") == "variant_stock"
     is_misdescribed = ~is_restock & (any_empty("size", "color") | (F.col("price") < 0))
@@ -44,7 +43,7 @@ def keep_corner_rows(
     )
     calls = update_where(calls, is_restock, {name: None for name in FIELDS if name != "stock"})
     calls = update_where(calls, is_creation(), {"active": True})
-    upkeep = judge_upkeep(calls, shop.variant_rows.filter(in_table(CORNER)), used_ids)
+    upkeep = judge_upkeep(calls, shop.variant_rows.filter(in_table(CORNER)), past)
     return upkeep.outcomes, materialize(patch_rows(upkeep.rows, upkeep.changes, "id", FIELDS))
 
 
@@ -56,9 +55,9 @@ def variant_row_upkeep(
     Returns the corner's rows, and one row for each corner product that has none.
     """
     shop, is_corner = Shop.open(spark, data_dir), in_table(CORNER)
-    journal = upkeep_journal(shop, "variant_row_requests", KINDS, "variant_id")
-    used_ids = ids_ever_used(journal, shop.variant_rows.filter(is_corner))
-    outcomes, rows = keep_corner_rows(journal.timely(), shop, used_ids)
+    journal = upkeep_journal(shop, "variant_row_requests", KINDS, "variant_id", CHANGES)
+    past = journal.past(shop.variant_rows.filter(is_corner))
+    outcomes, rows = keep_corner_rows(journal.due(), shop, past)
     stocked = rows.select(F.col("product_id").alias("id"))
     flagged = flag_matching(
         shop.products.filter(is_corner).drop("has_variants"), stocked, "id", "has_variants"

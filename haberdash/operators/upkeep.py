@@ -5,15 +5,22 @@ every request. Kinds that end in `_create` or `_add` create a row, and those in
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import is_empty, is_true
-from haberdash.operators.changes import conform, with_new_ids
-from haberdash.operators.joins import drop_matching, lookup, union_all, with_first_seq
-from haberdash.sources.journal import Journal, OrderedJournal
+from haberdash.operators.changes import conform, update_where, with_new_ids
+from haberdash.operators.joins import (
+    drop_matching,
+    flag_matching,
+    lookup,
+    union_all,
+    with_first_seq,
+)
+from haberdash.sources.journal import OrderedJournal, overtaken
 from haberdash.sources.shop import Shop
 from haberdash.sources.storage import materialize
 from haberdash.vocabulary import SERVICE_FEED
@@ -25,7 +32,8 @@ APPLIED = "applied"
 class Upkeep:
     """The (seq, kind, id, outcome) of all requests, and what the applied ones leave to do.
 
-    `rows` are the stored and created rows that were not deleted, still without the `changes`.
+    `rows` are the stored and created rows that were not deleted, still without the `changes`. Of
+    these, the ones that `rows` already reflect are marked `is_replayed`.
     """
 
     outcomes: DataFrame
@@ -33,6 +41,55 @@ class Upkeep:
     changes: DataFrame
 
 
+@dataclass(frozen=True)
+class Past:
+    """What earlier runs leave: all `ids` ever used, and the seqs of the changes to apply again."""
+
+    ids: DataFrame
+    replayed: DataFrame | None = None
+
+
+@dataclass(frozen=True, kw_only=True)
+class UpkeepJournal(OrderedJournal):
+    """A journal of (seq, kind, id, outcome) in which changes of the `merged` kinds may land late.
+
+    Such a change decides no other request's outcome. So it is applied, followed once more by its
+    row's newer changes, and the row ends as if all had come in order. It is refused only if its
+    row was created or deleted after it, or if the feed no longer has one of those newer changes.
+    """
+
+    merged: Sequence[str] = ()
+
+    def due(self) -> DataFrame:
+        """The timely requests, and the applied changes that have to follow them."""
+        if self._replayed is None:
+            return self.timely()
+        changes = self.shop.requests(*self.merged, feed=self.feed)
+        return self.timely().unionByName(changes.join(self._replayed, "seq", "left_semi"))
+
+    def past(self, stored: DataFrame) -> Past:
+        if self.name not in self.shop:
+            return Past(stored.select("id"))
+        return Past(stored.select("id").union(self._recorded().select("id")), self._replayed)
+
+    def _recorded(self) -> DataFrame:
+        return self.shop.table(self.name).filter(is_applied()).select("seq", "id")
+
+    def _find_late(self, pending: DataFrame, applied: DataFrame) -> DataFrame:
+        is_merged, recorded = F.col("kind").isin(list(self.merged)), self._recorded()
+        final = recorded.join(applied.filter(is_merged), "seq", "left_anti")
+        late_changes = overtaken(pending.filter(is_merged), final, "id")
+        return late_changes.unionByName(overtaken(pending.filter(~is_merged), recorded, "id"))
+
+    @cached_property
+    def _replayed(self) -> DataFrame | None:
+        if self.name not in self.shop or not self.merged:
+            return None
+        firsts = self.timely().groupBy(*self.target).agg(F.min("seq").alias("first_seq"))
+        touched = lookup(self._recorded(), firsts, "id", "inner")
+        return materialize(touched.filter(F.col("seq") > F.col("first_seq")).select("seq"))
+
+
 def is_creation() -> Column:
     return F.col("kind").rlike("_(create|add)$")
 
@@ -49,30 +106,33 @@ def any_empty(*names: str) -> Column:
     return F.array_contains(F.array(*map(is_empty, names)), True)
 
 
-def upkeep_journal(shop: Shop, name: str, kinds: Sequence[str], id_column: str) -> OrderedJournal:
+def upkeep_journal(
+    shop: Shop, name: str, kinds: Sequence[str], id_column: str, merged: Sequence[str] = ()
+) -> UpkeepJournal:
     """The journal of service requests that name their row in `id_column`, unless they create it."""
     row = F.when(~is_creation(), F.col(id_column)).alias("id")
-    return OrderedJournal(shop, name, SERVICE_FEED, kinds=kinds, target=[row], successes=[APPLIED])
-
-
-def ids_ever_used(journal: Journal, stored: DataFrame) -> DataFrame:
-    """The ids of stored rows, and of rows that earlier runs have deleted since."""
-    if journal.name not in journal.shop:
-        return stored.select("id")
-    return stored.select("id").union(journal.shop.table(journal.name).filter(is_applied())[["id"]])
+    return UpkeepJournal(
+        shop, name, SERVICE_FEED, kinds=kinds, target=[row], successes=[APPLIED], merged=merged
+    )
 
 
 def judge_upkeep(
-    requests: DataFrame, stored: DataFrame, used_ids: DataFrame, owner: str | None = None
+    requests: DataFrame, stored: DataFrame, past: Past, owner: str | None = None
 ) -> Upkeep:
     """Judge requests that have seq, kind, the `id` that they name and the new row's columns.
 
     A request's `problem`, unless null, refuses it. Otherwise it is 'not_found' if its row does not
-    exist at that moment, or differs from it in the column `owner`. New ids continue `used_ids`.
+    exist at that moment, or differs from it in the column `owner`. New ids continue those of
+    the `past`. A replayed change holds even if its caller has lost their rights since, and gets no
+    second outcome.
     """
-    requests = materialize(requests)
+    if past.replayed is None:
+        requests = requests.withColumn("is_replayed", F.lit(False))
+    else:
+        requests = flag_matching(requests, past.replayed, "seq", "is_replayed")
+    requests = materialize(update_where(requests, F.col("is_replayed"), {"problem": None}))
     is_sound = F.col("problem").isNull()
-    created = with_new_ids(requests.filter(is_creation() & is_sound).drop("id"), used_ids, ["seq"])
+    created = with_new_ids(requests.filter(is_creation() & is_sound).drop("id"), past.ids, ["seq"])
     rows = union_all([stored, created.withColumnRenamed("seq", "created_seq")])
     targets = rows.select("id", F.struct("created_seq", *filter(None, [owner])).alias("target"))
 
@@ -84,7 +144,10 @@ def judge_upkeep(
     found = exists & ~is_true(F.col("deleted_seq") < F.col("seq"))
     outcome = F.coalesce("problem", F.when(found, APPLIED).otherwise("not_found"))
     judged = [calls.withColumn("outcome", outcome), created.withColumn("outcome", F.lit(APPLIED))]
-    return carry_out(union_all(judged).drop("target", "deleted_seq"), stored)
+    upkeep = carry_out(union_all(judged).drop("target", "deleted_seq"), stored)
+    if past.replayed is None:
+        return upkeep
+    return replace(upkeep, outcomes=upkeep.outcomes.join(past.replayed, "seq", "left_anti"))
 
 
 def carry_out(judged: DataFrame, stored: DataFrame) -> Upkeep:

@@ -117,4 +117,7 @@ class OrderedJournal(Journal):
         succeeded = handled.filter(F.col("outcome").isin(*self.successes))
         applied = requests.join(succeeded, "seq", "left_semi")
         pending = requests.join(handled, "seq", "left_anti")
-        return materialize(overtaken(pending, applied, requests.columns[2:]))
+        return materialize(self._find_late(pending, applied))
+
+    def _find_late(self, pending: DataFrame, applied: DataFrame) -> DataFrame:
+        return overtaken(pending, applied, pending.drop("seq", "kind").columns)

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -22,6 +23,13 @@ STORED = {
     "archives": [{"id": 1}],
 }
 
+# The jobs that merge a late change in. The others refuse it.
+MERGING = ("address_book_upkeep", "carousel_upkeep", "gallery_upkeep", "variant_row_upkeep")
+
+
+def call(seq: int, kind: str, **fields) -> dict:
+    return {"seq": seq, "kind": kind, "user_id": 1, "received_at": datetime(2025, 7, 1)} | fields
+
 
 def cases(text: str) -> dict[str, tuple[str, str, dict]]:
     """Per job: its table, its journal, and a made-up request that writes `text` to one row."""
@@ -60,9 +68,8 @@ def both_runs(request, spark, make_shop) -> dict:
     def run_twice(job: str, data_dir: str) -> list[Shop]:
         versions = []
         for seq, text in ((20, "newer"), (10, "older")):
-            call = {"seq": seq, "user_id": 1, "received_at": datetime(2025, 7, 1)}
-            call |= cases(text)[job][2]
-            land(data_dir, "shop_requests" if "entries" in call else "service_requests", [call])
+            sent = call(seq, **cases(text)[job][2])
+            land(data_dir, "shop_requests" if "entries" in sent else "service_requests", [sent])
             all_jobs()[job](spark, data_dir, data_dir)
             versions.append(Shop.open(spark, data_dir))
         return versions
@@ -74,9 +81,85 @@ def both_runs(request, spark, make_shop) -> dict:
 
 
 @pytest.mark.parametrize("job", cases(""))
-def test_the_newer_value_stays_and_the_late_request_is_refused(both_runs, job):
+def test_the_newer_value_stays_and_the_late_request_is_accounted_for(both_runs, job):
     table, journal, _ = cases("")[job]
     first, second = both_runs[job].result()
     assert_same_rows(second.table(table), rows_of(first.table(table)))
     assert values(second.table(journal), "seq") == [10, 20]
-    assert values(second.table(f"{journal}_refused"), "seq", "reason") == [(10, "late")]
+    refused = values(second.table(f"{journal}_refused"), "seq", "reason")
+    assert refused == ([] if job in MERGING else [(10, "late")])
+
+
+def random_change(job: str, seq: int, dice: Random) -> dict:
+    """A made-up request that changes some fields of one of twelve rows."""
+    row, text, flag = dice.randint(1, 12), f"text {seq}", dice.random() < 0.5
+
+    def some(**fields) -> dict:
+        return {name: value for name, value in fields.items() if dice.random() < 0.4}
+
+    if job == "address_book_upkeep":
+        return call(seq, **cases(text)[job][2]) | {"address_id": row}
+    if job == "gallery_upkeep":
+        archive = some(title=text, description=text, active=flag)
+        return call(seq, "archive_update", archive_id=row, archive=archive)
+    if job == "carousel_upkeep":
+        tile = some(name=text, badge=dice.choice([text, None]), is_active=flag)
+        kind = dice.choice(["collection_update", "collection_toggle"])
+        return call(seq, kind, collection_id=row, collection=tile, fields=list(tile))
+    variant = {"size": text, "color": text, "stock": seq} | some(active=flag)
+    kind = dice.choice(["variant_update", "variant_stock"])
+    return call(seq, kind, variant_id=row, variant=variant)
+
+
+def after_landing(spark, job: str, data_dir: str, *pieces: list[dict]) -> Shop:
+    """The shop after the job has run in place on each piece of the feed in turn."""
+    for piece in pieces:
+        land(data_dir, "service_requests", piece)
+        all_jobs()[job](spark, data_dir, data_dir)
+    return Shop.open(spark, data_dir)
+
+
+def test_changes_that_land_shuffled_end_as_they_do_in_order(spark, make_shop):
+    stored = STORED | {"collections": [{"is_active": True}]}
+    for table, _, _ in map(cases("").get, MERGING):
+        stored[table] = [stored[table][0] | {"id": row} for row in range(1, 13)]
+    runs, dice = {}, Random(0)
+    with ThreadPoolExecutor(8) as pool:
+        for job in MERGING:
+            sent = [random_change(job, seq, dice) for seq in dice.sample(range(80), 80)]
+            runs[job] = [
+                pool.submit(after_landing, spark, job, make_shop(**stored), *pieces)
+                for pieces in ([sent], [sent[:40], sent[40:]])
+            ]
+    for job, (in_order, shuffled) in runs.items():
+        for name in cases("")[job][:2]:
+            assert_same_rows(shuffled.result().table(name), rows_of(in_order.result().table(name)))
+
+
+def test_a_replayed_change_outlives_its_callers_rights_and_creations_are_final(spark, make_shop):
+    data_dir = make_shop(**STORED | {"archives": [{"id": 1}, {"id": 2}]})
+    new = {"title": "newer", "description": "newer", "category": "event"}
+    new["date"] = datetime(2025, 7, 1)
+    newer = [
+        call(20, "archive_update", archive_id=1, archive={"title": "newer"}, user_id=2),
+        call(21, "archive_delete", archive_id=2),
+        call(22, "archive_create", archive=new, image_paths=[]),
+    ]
+    shop = after_landing(spark, "gallery_upkeep", data_dir, newer)
+    shop.publish(data_dir, {"shop_users": shop.users.filter("id = 1")})
+
+    older = {"title": "older", "description": "older"}
+    late = [call(10 + row, "archive_update", archive_id=row, archive=older) for row in (1, 2, 3)]
+    shop = after_landing(spark, "gallery_upkeep", data_dir, late)
+    galleries = values(shop.table("archives"), "id", "title", "description")
+    assert galleries == [(1, "newer", "older"), (3, "newer", "newer")]
+    refused = values(shop.table("archive_requests_refused"), "seq", "reason")
+    assert refused == [(12, "late"), (13, "late")]
+
+
+def test_a_late_dismissal_holds_although_the_admin_has_changed_a_setting_since(spark, make_shop):
+    newer = [call(20, "toggle", user_id=2, setting="push")]
+    late = [call(10, "role", target_user_id=2, is_admin=False)]
+    shop = after_landing(spark, "user_profile_updates", make_shop(**STORED), newer, late)
+    (account,) = rows_of(shop.users.filter("id = 2"))
+    assert (account["is_admin"], account["notification_settings"]["push"]) == (False, True)
