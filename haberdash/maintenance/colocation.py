@@ -21,7 +21,9 @@ def order_colocation(
     """Rewrite orders and lines into matching ranges and buckets of the order id.
 
     Afterwards, joining the two and nesting the lines shuffle neither, and an order search reads
-    only the ranges that its page lies in. That lasts until a job replaces or extends either table.
+    only the ranges that its page lies in. Jobs that replace or extend either table write the same
+    layout. Each extension adds a scan to later queries, until this job merges them again.
+
     `buckets` is by default the number of shuffle partitions. A bucket is read by one task, so a
     shop in which a single order holds a large share of the lines is better off without this layout.
 

@@ -50,7 +50,9 @@ class Buckets:
                     """
                 )
                 spark.catalog.recoverPartitions(name)
-        return spark.table(name)
+        # A union of such tables keeps their buckets only if the key is not qualified by a table's
+        # name. Metadata gives it an alias that the optimizer leaves in place.
+        return spark.table(name).withMetadata(self.key, {"buckets": self.count})
 
 
 def _catalog_name(path: str) -> str:

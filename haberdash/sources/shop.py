@@ -135,19 +135,17 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """Scan a table. Declared columns that its files lack read as null, and others are kept."""
-        rows = union_all(self._scan(name, part) for part in self._parts_of(name))
-        return rows.drop(KEY_RANGE) if self.buckets(name) else rows
+        rows, parts = self.ranged(name), self._parts_of(name)
+        return rows.drop(KEY_RANGE) if any(part.buckets for part in parts) else rows
 
     def buckets(self, name: str) -> Buckets | None:
-        """How a table was laid out by its key, if it was. Rows appended since then are not."""
-        return self._parts_of(name)[0].buckets
+        """How all parts of a table are laid out by its key, if they are."""
+        layouts = {part.buckets for part in self.parts.get(name, [])}
+        return layouts.pop() if len(layouts) == 1 else None
 
     def ranged(self, name: str) -> DataFrame:
         """A table that has `buckets`, with the column `KEY_RANGE` by which a scan skips folders."""
-        buckets, (first, *appended) = self.buckets(name), self._parts_of(name)
-        key_range = buckets.range_of(buckets.key)
-        later = (self._scan(name, part).withColumn(KEY_RANGE, key_range) for part in appended)
-        return union_all([self._scan(name, first), *later])
+        return union_all(self._scan(name, part) for part in self._parts_of(name))
 
     def paths(self, name: str) -> list[str]:
         """The files and directories that hold a table."""
@@ -186,7 +184,8 @@ class Shop:
 
         `output_dir` may be this shop's own folder; then a version that someone else published in
         the meantime raises FileExistsError. Without one, a new scratch folder is used. `verify`
-        sees the written tables before any reader does, and stops the change by raising.
+        sees the written tables before any reader does, and stops the change by raising. A table
+        that has `buckets` keeps them, unless its rows come as an `Output`.
         """
         replace, append = replace or {}, append or {}
         target = Folder(self.spark, output_dir or scratch_folder(self.spark))
@@ -198,7 +197,7 @@ class Shop:
             writes = {
                 name: pool.submit(
                     inheritable_thread_target(self.spark)(_write),
-                    rows,
+                    rows if isinstance(rows, Output) else Output(rows, buckets=self.buckets(name)),
                     f"{target.uri}/{name}/{run}",
                 )
                 for name, rows in {**replace, **append}.items()
@@ -237,7 +236,7 @@ class Shop:
     def _scan(self, name: str, part: Part) -> DataFrame:
         schema = StructType.fromJson(part.schema) if part.schema else self._plain_schema(name, part)
         if part.buckets:
-            return part.buckets.read(self.spark, *part.paths, schema)
+            return union_all(part.buckets.read(self.spark, path, schema) for path in part.paths)
         return self.spark.read.load(list(part.paths), part.format, schema, **part.options)
 
     def _plain_schema(self, name: str, part: Part) -> StructType:
@@ -272,8 +271,7 @@ def _newest_version(spark: SparkSession, root: str) -> int:
     return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
 
-def _write(table: DataFrame | Output, path: str) -> Part:
-    output = table if isinstance(table, Output) else Output(table)
+def _write(output: Output, path: str) -> Part:
     path, schema = output.path or path, output.rows.schema.toNullable().jsonValue()
     if output.buckets:
         output.buckets.write(output.rows, path)

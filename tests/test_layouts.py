@@ -41,6 +41,23 @@ def test_joining_and_nesting_lines_needs_no_exchange(spark, colocated, plan_of,
     assert plan_of(order_history_export(spark, colocated)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("change", ["cart_pricing", "order_cancellation"])
+def test_the_layout_outlasts_jobs_that_extend_or_replace_the_tables(
+    spark, run, messy, colocated, plan_of, settings, change
+):
+    plain, arranged = (run(change, folder).shop for folder in (messy, colocated))
+    assert arranged.paths("order_items") != Shop.open(spark, colocated).paths("order_items")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def readings(shop: Shop) -> list:
+        nested = with_items(shop.orders.withColumnRenamed("id", "order_id"), shop.lines)
+        return [order_line_details(spark, shop.root), nested]
+
+    for found, expected in zip(readings(arranged), readings(plain)):
+        assert "Exchange" not in plan_of(found)
+        assert_same_rows(found, rows_of(expected))
+
+
 def test_a_page_reads_only_the_ranges_of_its_own_lines(spark, sample, tmp_path, plan_of):
     searches = [("12", 2, "id", "ASC")]
     expected = rows_of(order_search(spark, sample, searches=searches))
