@@ -34,15 +34,19 @@ def allocate_orders(
     products: DataFrame,
     movements: DataFrame | None = None,
     task_rows: int = TASK_ROWS,
+    matched: DataFrame | None = None,
 ) -> Allocation:
     """Allocate stock to 'order' requests as if they were handled one at a time by seq.
 
     `movements` are other stock changes on the same seq scale. Each names a variant with its
     stored `stock`, and has either a `change`, optionally with a `floor`, or a `counted` level.
-    One with a `request` happens only if the order with that seq is accepted.
+    One with a `request` happens only if the order with that seq is accepted. A caller who already
+    has `match_entries` of the requests passes them as `matched`.
     """
+    if matched is None:
+        matched = match_entries(requests, products)
     same_request = Window.partitionBy("seq")
-    rows = match_entries(requests, products).withColumns(
+    rows = matched.withColumns(
         {
             "change": -F.col("quantity").cast("bigint"),
             "is_entry": F.lit(True),

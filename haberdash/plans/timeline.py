@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haberdash.functions.values import is_true, rank_in, translate
-from haberdash.operators.joins import lookup, stack, union_all
+from haberdash.operators.joins import keep_matching, lookup, stack, union_all
 from haberdash.operators.running import last_before, number_rows, total_before, with_running
 from haberdash.orders.access import with_order
 from haberdash.orders.status import TRACKING, status_outcome
 from haberdash.payments.events import FAILURE, SUCCESS, is_kind
 from haberdash.payments.state import STATUS_AFTER, assign_events
+from haberdash.sources.storage import materialize
 
 
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,6 +22,27 @@ def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return numbered.select("step", "feed", "seq", "kind")
 
 
+def events_touched_by(
+    deletable: DataFrame, events: DataFrame, orders: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The events that deleting these order numbers could affect, and the stored orders they need.
+
+    A deletion reaches the events of its number, and those without a number whose intent that number
+    may hold. Every other number that may hold such an intent comes along, so each of the events is
+    assigned among these as it would be among all.
+    """
+    stored = orders.select("order_number", F.col("payment_data.payment_intent_id").alias("intent"))
+    claims = stored.unionByName(events.select(stored.columns)).dropna()
+    freed = keep_matching(claims, deletable, "order_number")
+    seeking = materialize(keep_matching(events.filter(F.isnull("order_number")), freed, "intent"))
+    rivals = keep_matching(claims, seeking, "intent")
+    numbers = materialize(union_all([deletable, rivals]).select("order_number"))
+    return (
+        materialize(keep_matching(events, numbers, "order_number").unionByName(seeking)),
+        materialize(keep_matching(orders, numbers, "order_number")),
+    )
+
+
 def assign_between_deletions(
     events: DataFrame, orders: DataFrame, deletions: DataFrame
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from haberdash import Shop
 from haberdash.inventory.variant_repair import audit_variants
 from haberdash.inventory.variant_tables import explode_variants
-from haberdash.plans import changeover
+from haberdash.plans import changeover, lifecycle
 from haberdash.plans.lifecycle import JOURNAL, ORDER_KINDS, STOCK_KINDS, SUCCESSES
 from haberdash.vocabulary import VARIANT_KEY
 from tests.support.feeds import delivery
@@ -115,6 +115,56 @@ def test_requests_reach_the_orders_that_the_same_replay_creates(run, make_shop):
     assert values(explode_variants(result.shop.products), "stock") == [3]
 
 
+def test_a_replay_repeats_only_what_cancellations_and_refusals_reach(run, make_shop, monkeypatch):
+    def record_sizes(name: str, argument: int) -> list[int]:
+        function, sizes = getattr(lifecycle, name), []
+
+        def recording(*arguments):
+            sizes.append(arguments[argument].count())
+            return function(*arguments)
+
+        monkeypatch.setattr(lifecycle, name, recording)
+        return sizes
+
+    def request(seq: int, kind: str, order_id: int | None = None, **args: str) -> dict:
+        return {"seq": seq, "kind": kind, "user_id": 1, "order_id": order_id, "args": args}
+
+    reassigned = record_sizes("assign_between_deletions", 0)
+    lines_judged = record_sizes("request_returns", 1)
+    stored = range(1, 51)
+    shop = make_shop(
+        shop_users=[{"id": 1, "is_admin": True}],
+        shop_orders=[
+            {
+                "id": n,
+                "order_number": f"ORD-{n}",
+                "status": "pending",
+                "payment_data": {"payment_intent_id": f"pay_{max(n, 2)}"},
+            }
+            for n in stored
+        ],
+        # The last line points to the id that the refused order reserves.
+        order_items=[{"id": n, "order_id": n} for n in range(2, 52)],
+        shop_requests=[
+            request(1, "cancel", 1),
+            request(2, "order"),
+            request(3, "cancel", 51),
+            request(4, "status", 3, status="shipped"),
+        ],
+        payment_events=[
+            delivery(5, "success", "pay_2"),
+            *(delivery(10 + n, "failure", f"pay_{n}", f"ORD-{n}") for n in stored[3:]),
+        ],
+    )
+    after = run("order_lifecycle_replay", shop).shop
+    failed = [(n, "cancelled") for n in stored[3:]]
+    assert values(after.orders, "id", "status") == [(2, "processing"), (3, "shipped"), *failed]
+    assert values(after.lines, "id") == list(range(2, 52))
+    refused = values(after.table(f"{JOURNAL}_refused"), "seq", "reason")
+    assert refused == [(2, "invalid"), (3, "not_found")]
+    assert (reassigned, lines_judged) == ([1], [1, 0])
+
+
 def test_a_changeover_with_nothing_to_import_empties_no_store(run, messy):
     adult = run("collection_changeover", messy).shop
     kids = run("collection_changeover", adult.root, store="kids").shop
