@@ -26,7 +26,7 @@ from haberdash.operators.joins import union_all
 from haberdash.session import copy_session
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Shop
-from haberdash.sources.storage import materialize, scratch_folder, scratch_scope
+from haberdash.sources.storage import Folder, materialize, scratch_folder, scratch_scope
 from haberdash.streaming.inbox import Inbox
 from haberdash.streaming.memory import Memory
 from haberdash.streaming.scopes import Scope
@@ -165,10 +165,11 @@ class _Chain:
                 query.stop()
 
     def _start(self, number: int, **trigger: object) -> StreamingQuery:
-        arriving = self._inboxes[number].stream(self._session) if number else self._read_feed()
+        memory, inbox = self.job.steps[number].memory, self._inboxes[number]
+        arriving = inbox.stream(self._session) if number else self._read_feed()
         return (
-            self.job.steps[number]
-            .memory.advance(arriving)
+            memory.sized_for(inbox, Folder(self.shop.spark, self._folders[number]))
+            .advance(arriving)
             .writeStream.outputMode("update")
             .foreachBatch(partial(self._handle, number))
             .option("checkpointLocation", self._folders[number])

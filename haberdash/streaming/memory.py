@@ -1,9 +1,9 @@
 """What a step of a stream keeps in Spark's state store. Nothing in it ever times out."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import itemgetter
 from typing import Protocol
 
@@ -14,15 +14,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from haberdash.operators.changes import conform
 from haberdash.operators.joins import flag_matching, lookup, union_all
-from haberdash.sources.storage import materialize
+from haberdash.sources.storage import Folder, materialize
 from haberdash.sources.text_files import TIME_FORMAT
 from haberdash.streaming.inbox import Inbox
 from haberdash.streaming.scopes import Scope, in_scope
 
-# The most rows that the state of one key holds.
+# The most rows that the state store holds under one of its keys.
 ROWS_PER_KEY = 2_000
 
+# From a backlog of this many rows on, keys share slots, which start with at most `ROWS_PER_SLOT`
+# rows on average. The rest of a slot is room for the stream to grow.
+LARGE_BACKLOG, ROWS_PER_SLOT, FEWEST_SLOTS = 50_000, 64, 8_192
+
+_SLOTS_FILE = "slots"
+
 _JSON = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 class Memory(Protocol):
@@ -32,6 +39,10 @@ class Memory(Protocol):
         """Shape a micro-batch of the previous step for this step's inbox."""
         return rows
 
+    def sized_for(self, inbox: Inbox, progress: Folder) -> "Memory":
+        """This memory as it is laid out in `progress`, which the first start may choose."""
+        return self
+
     def advance(self, stream: DataFrame) -> DataFrame:
         """The streaming query, in update mode."""
 
@@ -62,11 +73,16 @@ class StateMachine(Memory):
     A key that outgrows `ROWS_PER_KEY` is *crowded* from then on. Its rows stay out of the state and
     out of any single task: they are read back from the inbox and given to `table_form`, which
     computes what `fold` does with joins and running totals.
+
+    Handing one state to Python costs far more than folding a few rows. So a stream that starts on a
+    large backlog hashes its keys into `slots`, and each slot is one state. Only the keys that
+    changed are folded. A slot that outgrows `ROWS_PER_KEY` makes all of its keys crowded.
     """
 
     key: Callable[[], Column]
     fold: Callable[[list[dict]], Iterable[dict]]
     table_form: Callable[[DataFrame], DataFrame]
+    slots: int | None = None
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """A key that this batch alone crowds sends the machine one empty row in place of all."""
@@ -77,14 +93,25 @@ class StateMachine(Memory):
         held_back = flag_matching(keyed, crowded, "key", "is_held_back")
         return union_all([held_back, crowded.withColumn("is_held_back", F.lit(False))])
 
+    def sized_for(self, inbox: Inbox, progress: Folder) -> "StateMachine":
+        """State cannot move between slots, so their number is noted before the first batch."""
+        if not progress.holds(_SLOTS_FILE) and not progress.holds("offsets"):
+            backlog = inbox.history().filter(_enters_state()).count()
+            if backlog >= LARGE_BACKLOG:
+                progress.create_text(_SLOTS_FILE, str(max(backlog // ROWS_PER_SLOT, FEWEST_SLOTS)))
+        if not progress.holds(_SLOTS_FILE):
+            return self
+        return replace(self, slots=int(progress.read_text(_SLOTS_FILE)))
+
     def advance(self, stream: DataFrame) -> DataFrame:
-        has_key = F.col("key").isNotNull()
+        slot = F.pmod(F.xxhash64("key"), F.lit(self.slots)) if self.slots else F.col("key")
+        change = F.struct("key", F.to_json("row", _JSON).alias("row"), "weight", "logged_in")
         reports = (
-            stream.filter(has_key & ~F.col("is_held_back"))
-            .select("key", F.to_json("row", _JSON).alias("row"), "weight", "logged_in")
+            stream.filter(_enters_state())
+            .select(slot.alias("key"), F.to_json(change, _WITH_NULLS).alias("change"))
             .groupBy("key")
             .applyInPandasWithState(
-                _transition(self.fold, ROWS_PER_KEY),
+                _transition(self.fold, ROWS_PER_KEY, is_shared=bool(self.slots)),
                 "report string",
                 "rows string",
                 "update",
@@ -96,7 +123,7 @@ class StateMachine(Memory):
             crowded struct<key:string, since:bigint, through:bigint>
         """
         parsed = reports.select(F.inline(F.array(F.from_json("report", report, _JSON))))
-        passed = stream.filter(~has_key).select("row", "weight")
+        passed = stream.filter(F.col("key").isNull()).select("row", "weight")
         return union_all([parsed.select("crowded", F.inline_outer("changes")), passed])
 
     def results(self, emitted: DataFrame, inbox: Inbox) -> DataFrame:
@@ -122,32 +149,56 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return summed.filter(F.col("weight") != 0).withColumn("weight", F.col("weight").cast("int"))
 
 
-def _transition(fold: Callable[[list[dict]], Iterable[dict]], most_rows: int) -> Callable:
-    """The state function. Rows are JSON texts, and the state of a crowded key is null."""
+def _enters_state() -> Column:
+    return F.col("key").isNotNull() & ~F.col("is_held_back")
+
+
+def _transition(
+    fold: Callable[[list[dict]], Iterable[dict]], most_rows: int, is_shared: bool
+) -> Callable:
+    """The state function. Rows are JSON texts with a count, and a crowded state is null.
+
+    The state of a key is its rows, and that of a shared slot is the rows of each of its keys.
+    """
+    encode = json.JSONEncoder(sort_keys=True, check_circular=False).encode
 
-    def outcome(held: Counter) -> Counter:
-        rows = sorted(map(json.loads, sorted(held)), key=itemgetter("seq"))
-        return Counter(json.dumps(result, sort_keys=True) for result in fold(rows))
+    def differences(before: Iterable[str], after: Iterable[str]) -> list[str]:
+        weights = defaultdict(int)
+        for held, weight in ((after, 1), (before, -1)):
+            rows = json.loads(f"[{','.join(sorted(held))}]") if held else []
+            for result in fold(sorted(rows, key=itemgetter("seq"))):
+                weights[encode(result)] += weight
+        return [f'{{"row": {row}, "weight": {n}}}' for row, n in weights.items() if n]
 
-    def transition(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+    def transition(slot: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
         (stored,) = state.getOption or ("{}",)
-        before = Counter(json.loads(stored or "{}"))
-        after, is_crowded, batches = before.copy(), stored is None, set()
+        held = json.loads(stored or "{}")
+        if not is_shared:
+            held = {slot[0]: held}
+        size, is_crowded = sum(map(len, held.values())), stored is None
+        changed, batches = {}, defaultdict(set)
         for frame in frames:
-            for _, row, weight, batch_id in frame.to_numpy():
-                batches.add(int(batch_id))
-                is_crowded = is_crowded or pd.isna(row) or len(after) > most_rows
+            for change in json.loads(f"[{','.join(frame['change'].tolist())}]"):
+                key, row = change["key"], change["row"]
+                batches[key].add(change["logged_in"])
+                is_crowded = is_crowded or row is None or size > most_rows
                 if not is_crowded:
-                    after[row] += int(weight)
-        if is_crowded or len(+after) > most_rows:
+                    if key not in changed:
+                        changed[key] = dict(held.get(key, ()))
+                    size += row not in changed[key]
+                    changed[key][row] = changed[key].get(row, 0) + change["weight"]
+        after = {key: {row: n for row, n in rows.items() if n > 0} for key, rows in changed.items()}
+        kept = {key: rows for key, rows in (held | after).items() if rows}
+        if is_crowded or sum(map(len, kept.values())) > most_rows:
             state.update((None,))
-            report = {"crowded": {"key": key[0], "since": min(batches), "through": max(batches)}}
-            yield pd.DataFrame({"report": [json.dumps(report)]})
+            reports = [
+                json.dumps({"crowded": {"key": key, "since": min(ids), "through": max(ids)}})
+                for key, ids in batches.items()
+            ]
+            yield pd.DataFrame({"report": reports})
             return
-        state.update((json.dumps(+after),))
-        changes = outcome(+after)
-        changes.subtract(outcome(before))
-        if listed := [f'{{"row": {row}, "weight": {n}}}' for row, n in changes.items() if n]:
+        state.update((json.dumps(kept if is_shared else after[slot[0]]),))
+        if listed := [one for key in after for one in differences(held.get(key, ()), after[key])]:
             yield pd.DataFrame({"report": [f'{{"changes": [{", ".join(listed)}]}}']})
 
     return transition

@@ -12,8 +12,10 @@ from haberdash import Shop
 from haberdash.jobs import all_jobs
 from haberdash.payments.events import order_events, parse_deliveries
 from haberdash.payments.state import assign_events, dead_letters, order_states
+from haberdash.sources.storage import Folder
 from haberdash.streaming import memory, webhooks
 from haberdash.streaming.feed import Pace
+from haberdash.streaming.inbox import Inbox
 from haberdash.streaming.upserts import current_rows
 from tests.support.expected import ONE_BY_ONE
 from tests.support.feeds import FEEDS, delivery, land
@@ -96,6 +98,41 @@ def test_a_batch_of_ten_thousand_keys_reads_no_earlier_file(spark, make_shop, tm
     assert letters == [(1, "no_number"), (20_010, "unknown_intent")]
 
 
+def test_keys_of_a_large_backlog_share_slots_and_keep_them(spark, make_shop, tmp_path, monkeypatch):
+    sizes = {"LARGE_BACKLOG": 20, "FEWEST_SLOTS": 6, "ROWS_PER_KEY": 20}
+    for name, size in sizes.items():
+        monkeypatch.setattr(memory, name, size, raising=False)
+    rows = tangled_deliveries()
+    data_dir = make_shop(payment_events=rows[::2])
+    webhooks.payment_webhook_processing(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(memory, "FEWEST_SLOTS", 1_000)
+    land(data_dir, webhooks.FEED, rows[1::2])
+    orders = webhooks.payment_webhook_processing(spark, data_dir, str(tmp_path))
+
+    shop, output = Shop.open(spark, data_dir), Shop.open(spark, str(tmp_path))
+    assigned = assign_events(order_events(parse_deliveries(shop.deliveries)), shop.orders)
+    assert_same_rows(orders, rows_of(order_states(assigned).select(orders.columns)))
+    assert_same_rows(current_rows(output, "dead_letters"), rows_of(dead_letters(assigned)))
+    crowded = []
+    for step in ("orders", "intents", "payments"):
+        held = spark.read.format("statestore").load(f"{output.root}/_progress/{step}")
+        slots = values(held.select(F.isnull("value.groupState.rows").alias("full")), "full")
+        assert len(slots) <= 6
+        crowded += slots
+    assert set(crowded) == {False, True}
+
+
+def test_a_stream_that_began_with_a_state_per_key_keeps_that_layout(spark, tmp_path):
+    number = F.col("id").cast("string").alias("order_number")
+    entries = spark.range(memory.LARGE_BACKLOG).select(number, F.lit(1).alias("weight"))
+    inbox = Inbox(spark, f"{tmp_path}/inbox")
+    inbox.deliver(0, webhooks.ORDERS.admit(entries))
+    (tmp_path / "begun" / "offsets").mkdir(parents=True)
+    begun, new = (Folder(spark, f"{tmp_path}/{name}") for name in ("begun", "new"))
+    assert webhooks.ORDERS.sized_for(inbox, begun).slots is None
+    assert webhooks.ORDERS.sized_for(inbox, new).slots == memory.FEWEST_SLOTS
+
+
 def test_a_key_that_crowds_one_batch_sends_the_machine_a_single_row(spark):
     number = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     entries = spark.range(9_000).select(number.alias("order_number"), F.lit(1).alias("weight"))
