@@ -5,6 +5,8 @@ deliver an event many times: the lowest seq is the event, and the others are rep
 is missing, null, empty or of the wrong form reads as null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,21 @@ ADDRESS_PARTS = ("line1", "line2", "city", "postal_code", "country")
 AMOUNT_DIGITS = 10
 EPOCH_DIGITS = 11
 
+# Where an event's object has the texts that are read.
+_TEXT_PATHS = (
+    "id",
+    "payment_intent",
+    "customer_email",
+    "receipt_email",
+    "payment_method_types[0]",
+    "shipping_rate.display_name",
+    "last_payment_error.message",
+    *(f"customer_details.{key}" for key in ("email", "name", "phone")),
+    *(f"metadata.{key}" for key in ("order_number", "shipping_method", "items")),
+    *(f"metadata.{key}" for key in ("user_id", "user_name", "account_email")),
+    *(f"shipping_details.address.{part}" for part in ADDRESS_PARTS),
+)
+
 
 def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
@@ -45,9 +62,10 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
     the payment intent that the event is about, and `email` is where a confirmation would go.
     """
     document, subject = F.col("document"), F.col("subject")
+    texts = {path: f"_text_{at}" for at, path in enumerate(_TEXT_PATHS)}
 
-    def text(path: str, within: Column = subject) -> Column:
-        return non_empty(js.as_string(js.member(within, path)))
+    def text(path: str) -> Column:
+        return F.col(texts[path])
 
     def cents(path: str) -> Column:
         return js.as_whole_number(js.member(subject, path), AMOUNT_DIGITS)
@@ -55,17 +73,14 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
     valid = F.col("event_id").isNotNull() & F.col("event_type").isNotNull()
     created = js.as_whole_number(js.member(document, "created"), EPOCH_DIGITS)
     known_kind = F.coalesce(translate("event_type", KINDS), F.lit("ignored"))
-    envelopes = (
-        raw.withColumn("document", computed_once(js.parse("body")))
-        .withColumns({"event_id": text("id", document), "event_type": text("type", document)})
-        .select(
-            *raw.columns,
-            F.when(valid, F.col("event_id")).alias("event_id"),
-            F.when(valid, F.col("event_type")).alias("event_type"),
-            F.when(valid, F.timestamp_seconds(created)).alias("event_time"),
-            F.when(valid, known_kind).otherwise("invalid").alias("kind"),
-            F.when(valid, js.member(document, "data.object")).alias("subject"),
-        )
+    documents = raw.withColumn("document", computed_once(js.parse("body")))
+    envelopes = _with_texts(documents, document, {"id": "event_id", "type": "event_type"}).select(
+        *raw.columns,
+        F.when(valid, F.col("event_id")).alias("event_id"),
+        F.when(valid, F.col("event_type")).alias("event_type"),
+        F.when(valid, F.timestamp_seconds(created)).alias("event_time"),
+        F.when(valid, known_kind).otherwise("invalid").alias("kind"),
+        F.when(valid, js.member(document, "data.object")).alias("subject"),
     )
 
     checkout = is_kind(CHECKOUT)
@@ -92,7 +107,20 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
         "error": text("last_payment_error.message"),
         "metadata": F.to_json(js.member(subject, "metadata")),
     }
-    return envelopes.withColumns(fields).drop("subject")
+    described = _with_texts(envelopes, subject, texts).withColumns(fields)
+    return described.drop("subject", *texts.values())
+
+
+def _with_texts(rows: DataFrame, within: Column, names: Mapping[str, str]) -> DataFrame:
+    """Add the non-empty string at each path, under its name in `names`.
+
+    Spark repeats an expression in every branch that uses it, so each step makes columns of its own.
+    """
+    return (
+        rows.withColumns({name: js.member(within, path) for path, name in names.items()})
+        .withColumns({name: js.as_string(F.col(name)) for name in names.values()})
+        .withColumns({name: non_empty(name) for name in names.values()})
+    )
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -232,7 +232,8 @@ def _open_ledger(batch: MicroBatch) -> Effects:
     """
     events, orders = _event_changes(batch).drop(*LOG_FIELDS), batch.shop.orders
     named = reachable_numbers(events, orders)
-    stored = named_orders(in_scope(orders, batch.scope(named, ["order_number"])), named)
+    within_reach = in_scope(orders, batch.scope(named, ["order_number"]))
+    stored = materialize(named_orders(within_reach, named))
     entries = ledger.open_ledger(events, stored.withColumn("weight", F.lit(1)), batch.shop.version)
     return Effects(entries, _logs(batch) if "body" in batch.rows.columns else {})
 

@@ -141,6 +141,14 @@ def test_a_key_that_crowds_one_batch_sends_the_machine_a_single_row(spark):
     assert (len(sent), sent.count("hot"), admitted.count()) == (6_001, 1, 9_001)
 
 
+def test_a_delivery_has_each_of_its_texts_looked_up_once(spark, make_shop, plan_of):
+    shop = Shop.open(spark, make_shop(payment_events=[delivery(1, "checkout", "pay_a", "ORD-A")]))
+    parsed = parse_deliveries(shop.deliveries)
+    plan = plan_of(parsed)
+    assert values(parsed, "order_number", "email") == [("ORD-A", "sam@example.com")]
+    assert (plan.count("$.metadata.order_number"), plan.count("$.customer_email")) == (1, 1)
+
+
 def test_ever_lower_seqs_overturn_a_route_again_and_again(spark, make_shop, tmp_path):
     data_dir, seen = make_shop(payment_events=None), set()
     for seqs in ([50, 60], [70, 50], [30, 40, 20], [10]):
