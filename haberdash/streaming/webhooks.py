@@ -129,7 +129,10 @@ def payment_dead_letters(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every payment event that applies to no order, with the reason, as JSON lines."""
-    steps = _up_to_intents(LETTER_FIELDS, lambda batch: Effects(tables=_dead_letters(batch)))
+    steps = [
+        *_up_to_orders(LETTER_FIELDS, _pass_on_unapplied),
+        Step("intents", INTENTS, lambda batch: Effects(tables=_dead_letters(batch))),
+    ]
     job = StreamingJob("payment_dead_letters", FEED, steps)
     state = job.run(spark, data_dir, output_dir, progress_dir, pace)
     return current_rows(state, "dead_letters").select(
@@ -262,6 +265,12 @@ def _update_checkout_items(batch: MicroBatch) -> Effects:
     return Effects(tables={name: replace(checkouts, rows=rows) for name, rows in tables.items()})
 
 
+def _pass_on_unapplied(batch: MicroBatch) -> Effects:
+    """An event that applied by its number is no dead letter, so only its hold goes on."""
+    matters = F.col("reason").isNotNull() | ledger.contested_intent().isNotNull()
+    return Effects(ledger.with_holds(batch.rows).filter(matters))
+
+
 def _dead_letters(batch: MicroBatch) -> dict[str, Upsert]:
     letters = batch.upsert(lambda rows: dead_letters(rows.filter(~is_kind(ledger.STORED))), ["seq"])
     return {"dead_letters": replace(letters, layout=as_json_lines)}

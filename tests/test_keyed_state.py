@@ -149,6 +149,20 @@ def test_a_delivery_has_each_of_its_texts_looked_up_once(spark, make_shop, plan_
     assert (plan.count("$.metadata.order_number"), plan.count("$.customer_email")) == (1, 1)
 
 
+def test_the_dead_letter_stream_does_not_carry_applied_events_on(spark, make_shop, tmp_path):
+    events = [
+        delivery(1, "checkout", "pay_a", "ORD-A"),
+        delivery(2, "checkout", "pay_b", "ORD-A"),
+        delivery(3, "success", "pay_a"),
+        delivery(4, "success", "pay_b"),
+    ]
+    letters = webhooks.payment_dead_letters(spark, make_shop(payment_events=events), str(tmp_path))
+    assert values(letters, "seq", "reason") == [(2, "duplicate"), (4, "unknown_intent")]
+    carried = Inbox(spark, f"{tmp_path}/_progress/intents/inbox").history().select("row.*")
+    kinds = ["hold", "checkout", "success", "success"]
+    assert values(carried, "seq", "kind") == list(enumerate(kinds, start=1))
+
+
 def test_ever_lower_seqs_overturn_a_route_again_and_again(spark, make_shop, tmp_path):
     data_dir, seen = make_shop(payment_events=None), set()
     for seqs in ([50, 60], [70, 50], [30, 40, 20], [10]):
