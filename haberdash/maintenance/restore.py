@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from haberdash.functions.values import constant_array, first_match, or_zero
 from haberdash.maintenance.gate import RuleViolation, publish_gated
-from haberdash.operators.joins import drop_matching, union_all, with_first_seq
+from haberdash.operators.joins import drop_matching, union_all
 from haberdash.sources.csv_records import read_records
 from haberdash.sources.schemas import TABLES
 from haberdash.sources.shop import Output, Shop
-from haberdash.sources.storage import materialize, scratch_scope
+from haberdash.sources.storage import materialize, scratch_scope, with_bounded_tasks
 from haberdash.sources.text_files import check_headers, parse_records
 from haberdash.vocabulary import MAIN
 
@@ -57,10 +57,11 @@ def restore_database(
     If `strict`, a refused record or a null in a required column raises RuleViolation, and nothing
     is published. The products of other stores stay as they are.
     """
-    shop = Shop.open(spark, output_dir)
+    files = {f"{name}.csv": TABLES[home.table] for name, home in DUMPED_TABLES.items()}
+    paths = [f"{dump_dir}/{file}" for file in files]
+    shop = Shop.open(with_bounded_tasks(spark, paths), output_dir)
     with scratch_scope():
-        files = {f"{name}.csv": TABLES[home.table] for name, home in DUMPED_TABLES.items()}
-        records = read_records(spark, [f"{dump_dir}/{file}" for file in files], range_bytes)
+        records = read_records(shop.spark, paths, range_bytes)
         check_headers(records, files.get)
         judged = _judge(records)
         refused = judged.filter(F.col("outcome") != RESTORED)
@@ -82,8 +83,10 @@ def restore_database(
             "id_counters": counters,
         }
         if strict:
-            return publish_gated(shop, output_dir, tables).shop
-        return shop.publish(output_dir, tables)
+            published = publish_gated(shop, output_dir, tables).shop
+        else:
+            published = shop.publish(output_dir, tables)
+    return Shop.open(spark, output_dir, published.version)
 
 
 def _judge(records: DataFrame) -> DataFrame:
@@ -103,18 +106,29 @@ def _judge(records: DataFrame) -> DataFrame:
         )
 
     parsed = materialize(union_all(read(*each) for each in DUMPED_TABLES.items()))
-    # Only keys are shuffled to find the duplicates, which are few.
-    keys = parsed.select("table_name", "seq", "id").dropna()
-    ranked = with_first_seq(keys, F.lit(True), ["table_name", "id"])
-    repeats = materialize(ranked.filter(F.col("first_seq") < F.col("seq")).drop("id"))
-    outcome = first_match((F.col("first_seq").isNotNull(), "duplicate"), otherwise=RESTORED)
+    outcome = first_match((F.col("first_seq") < F.col("seq"), "duplicate"), otherwise=RESTORED)
     return (
-        parsed.join(repeats, ["table_name", "seq"], "left")
+        parsed.join(materialize(_repeated_ids(parsed)), ["table_name", "id"], "left")
         .withColumn("outcome", F.coalesce("problem", outcome))
         .withColumnRenamed("seq", "record_no")
     )
 
 
+def _repeated_ids(parsed: DataFrame) -> DataFrame:
+    """The ids that several readable records of a table have, with the `first_seq` among those.
+
+    The keys are grouped, not joined to themselves: Spark takes three columns of so wide a table
+    for a small one, and would broadcast the key of every record.
+    """
+    return (
+        parsed.dropna(subset="id")
+        .groupBy("table_name", "id")
+        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("records"))
+        .filter(F.col("records") > 1)
+        .drop("records")
+    )
+
+
 def _restored_tables(restored: DataFrame, shop: Shop) -> dict[str, Output]:
     tables = {}
     for table, column in {home.table: home.column for home in DUMPED_TABLES.values()}.items():

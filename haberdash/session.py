@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 QUERY_SETTINGS = {
@@ -50,7 +51,13 @@ def apply_query_settings(spark: SparkSession) -> None:
 def copy_session(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
     """A session with the settings of `spark` but for `changes`, which no other query then sees."""
     session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in [*inherited, *changes.items()]:
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as error:
+            # A builder that reuses a session leaves start-up settings in it, which cannot be set.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
+    for name, value in changes.items():
         session.conf.set(name, value)
     return session

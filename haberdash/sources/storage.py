@@ -3,12 +3,17 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haberdash.session import copy_session
+
+# What one task reads of files and of a shuffle. Both may unpack to many times that in memory.
+SPLIT_BYTES, SHUFFLE_BYTES = 32 << 20, 16 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_tables: ContextVar[list | None] = ContextVar("scoped_tables", default=None)
@@ -33,6 +38,11 @@ class Folder:
     def modified_at(self) -> int:
         return self._fs.getFileStatus(self._path_of(self.uri)).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location; 0 if it is absent."""
+        path = self._path_of(self.uri)
+        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -120,6 +130,23 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(table.uri)
 
 
+def with_bounded_tasks(spark: SparkSession, paths: Iterable[str]) -> SparkSession:
+    """A copy of the session in which more data at `paths` makes more tasks, not larger ones.
+
+    Settings that already make smaller tasks stay as they are.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
+    }
+    changes = {name: min(most, as_bytes(spark.conf.get(name))) for name, most in limits.items()}
+    splits = sum(Folder(spark, path).size() for path in paths) // SPLIT_BYTES
+    if splits > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        changes["spark.sql.shuffle.partitions"] = splits
+    return copy_session(spark, changes)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete the tables that this thread materializes inside the block as soon as it ends."""

@@ -2,15 +2,17 @@
 
 import csv
 import io
+import re
 from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from haberdash import Shop
+from haberdash.maintenance import restore
 from haberdash.maintenance.gate import RuleViolation
 from haberdash.maintenance.restore import DUMPED_TABLES, restore_database
-from haberdash.sources import csv_records
+from haberdash.sources import csv_records, storage
 from haberdash.sources.csv_records import read_records
 from haberdash.sources.text_files import export_csv, import_csv
 from tests.support.tables import arrow_schema, assert_same_rows, read_shop, values
@@ -133,3 +135,39 @@ def test_bad_records_are_set_aside_unchanged_or_stop_a_strict_restore(spark, tmp
     ]
     summary = values(shop.table("restore_summary"), "table_name", "restored", "refused", "next_id")
     assert {("categories", 2, 7, 3), ("users", 0, 2, 1), ("orders", 0, 0, 1)} < set(summary)
+
+
+def test_duplicates_are_found_without_broadcasting_every_key(spark, tmp_path, monkeypatch, plan_of):
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return storage.materialize(rows)
+
+    plans, ids = [], [*range(1, 101), 7, 50, 7]
+    monkeypatch.setattr(restore, "materialize", recording)
+    dump_dir = write_dump(
+        tmp_path / "dump",
+        categories="".join(f"{each},Hats {at},\n" for at, each in enumerate(ids, start=1)),
+        reviews="7,review,,,,,,,\n",
+    )
+    shop = restore_database(spark, dump_dir, str(tmp_path))
+
+    assert shop.spark is spark
+    assert values(shop.categories, "id", "name") == [(n, f"Hats {n}") for n in range(1, 101)]
+    refused = values(shop.table("restore_quarantine"), "table_name", "record_no", "reason")
+    assert refused == [("categories", number, "duplicate") for number in (101, 102, 103)]
+    broadcast = re.findall(r"(?s)BroadcastExchange.*?FileScan parquet \[(.*?)\]", "".join(plans))
+    assert broadcast and not any(re.search(r"\bseq#.*\bid#", columns) for columns in broadcast)
+
+
+def test_more_input_makes_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, settings):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings({"spark.sql.shuffle.partitions": "3", advisory: "1k"})
+    monkeypatch.setattr(storage, "SPLIT_BYTES", 100)
+    for splits in (1, 5, 50):
+        path = tmp_path / f"{splits}.csv"
+        path.write_text("1\n" * 50 * splits)
+        bounded = storage.with_bounded_tasks(spark, [str(path), f"{tmp_path}/absent.csv"])
+        assert bounded.read.text(str(path)).rdd.getNumPartitions() == splits
+        assert bounded.conf.get("spark.sql.shuffle.partitions") == str(max(3, splits))
+        assert bounded.conf.get(advisory) == "1024"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
